@@ -32,8 +32,13 @@ _TUNING_METRICS = ("f1", "precision", "recall", "auc_score")
 
 
 def boosted_classifier() -> Candidate:
-    """Gradient-boosted trees, the kind of model that recommendations use."""
-    return Candidate("boosted", GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=SEED))
+    """Gradient-boosted trees, the kind of model that recommendations use.
+
+    New customers have no history and so lie at the very edge of the training data. Without a
+    minimum leaf size, a few odd receipts there would decide all their scores.
+    """
+    trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, minInstancesPerNode=20, seed=SEED)
+    return Candidate("boosted", trees)
 
 
 def forest_classifier() -> Candidate:

@@ -24,6 +24,7 @@ _VERSION_NAME = re.compile(r"v(?P<number>\d+)-(?:(?P<label>.+)-)?[0-9a-f]{8}")
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
