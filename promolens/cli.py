@@ -14,7 +14,7 @@ from promolens.plans.prepare import control_totals, prepare_campaign_data
 from promolens.plans.refresh import FunnelStore
 from promolens.plans.serve import Recommender, recommend_offers
 from promolens.plans.study import run_campaign_study
-from promolens.plans.train import Training, TrainingSettings
+from promolens.plans.train import TrainingSettings, train_models
 from promolens.queries.directory import all_queries
 from promolens.session import build_session
 from promolens.settings import HORIZON_HOURS, SCORING_DATE
@@ -71,7 +71,7 @@ def _prepare(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train, evaluate and save all models from the prepared tables."""
-    Training(SavedCampaign(spark, args.tables), TrainingSettings(args.tune)).save(args.models)
+    train_models(SavedCampaign(spark, args.tables), TrainingSettings(args.tune)).save(args.models)
 
 
 def _recommend(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from promolens.functions.expressions import named
-from promolens.functions.skew import spread
+from promolens.functions.skew import join_group_summary, spread
 
 GRID_POINTS = 100
 BINS_PER_BANDWIDTH = 6
@@ -39,7 +39,7 @@ def kernel_density(values: DataFrame, keys: Sequence[str], points: int = GRID_PO
     )
     bin_index = f"floor((value - low) / bandwidth * {BINS_PER_BANDWIDTH})"
     bins = (
-        values.join(grids, list(keys))
+        join_group_summary(values, grids, keys)
         .groupBy(*keys, "n", "bandwidth", "low", "high", *named(bin=bin_index))
         .agg(
             *named(

@@ -1,8 +1,10 @@
 """Exact quantiles of columns with too many distinct values for one task to hold."""
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from promolens.functions.expressions import named
 
@@ -18,18 +20,19 @@ def exact_quantile(
     Spark's ``percentile`` gathers every distinct value in a single task. Here a sketch brackets the
     position instead, and an exact count places the bracket; each round leaves about a thousandth of
     the values, until few enough remain to sort. ``rows`` is scanned several times, so it should be
-    a stored or checkpointed table. Nulls are ignored, and a column without values gives ``None``.
+    a stored table. Nulls are ignored, and a column without values gives ``None``.
     """
     values = rows.selectExpr(f"double({column}) AS value").where("value IS NOT NULL")
     count = values.count()
     if count == 0:
         return None
-    position = quantile * (count - 1)
+    # In floating point a whole position can come out a little high, and lift the result off a tie.
+    position = Fraction(str(quantile)) * (count - 1)
     below, above = math.floor(position), math.ceil(position)
     found = _values_at(values, count, {below, above}, max_candidates)
     if found[below] == found[above]:
         return found[below]
-    return found[below] + (position - below) * (found[above] - found[below])
+    return found[below] + float(position - below) * (found[above] - found[below])
 
 
 def _values_at(
@@ -45,14 +48,12 @@ def _values_at(
     low, high = values.selectExpr(
         f"percentile_approx(value, array{shares}, {SKETCH_ACCURACY})"
     ).first()[0]
-    side = (values.value > low).cast("int") + (values.value >= high).cast("int") * 2
-    sizes = dict(values.groupBy(side).count().collect())
-    up_to_low, between = sizes.get(0, 0) + sizes.get(2, 0), sizes.get(1, 0)
+    inside = (values.value > low) & (values.value < high)
+    up_to_low, between = values.agg(F.count_if(values.value <= low), F.count_if(inside)).first()
 
     found = {rank: low if rank < up_to_low else high for rank in ranks}
     inner_ranks = {rank - up_to_low for rank in ranks if 0 <= rank - up_to_low < between}
     if inner_ranks:
-        inner_values = values.where((values.value > low) & (values.value < high))
-        inner = _values_at(inner_values, between, inner_ranks, max_candidates)
+        inner = _values_at(values.where(inside), between, inner_ranks, max_candidates)
         found.update({rank + up_to_low: value for rank, value in inner.items()})
     return found

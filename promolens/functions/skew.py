@@ -1,12 +1,16 @@
 """Joins and expansions that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.expressions import named
+from promolens.functions.frames import literal_table
 
 ROWS_PER_SLICE = 100_000
 MAX_HOT_KEYS = 1_000
+MAX_SUMMARY_ROWS = 10_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ROW = 48
 
@@ -67,20 +71,35 @@ def salted_lookup(
     return salted_facts.join(salted_dimension, [key, "salt"], "left").drop("salt")
 
 
+def keys_fit_broadcast(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure whether a table of one text column is small enough to send to every executor."""
+    (key,) = keys.columns
+    size = f"coalesce(sum(octet_length({key}) + {_BYTES_PER_ROW}), 0)"
+    return keys.selectExpr(f"{size} <= {max_bytes}").first()[0]
+
+
 def semi_join(
-    facts: DataFrame,
-    keys: DataFrame,
-    salt_by: str,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    facts: DataFrame, keys: DataFrame, salt_by: str, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """The facts whose key occurs in ``keys``, a table with that one text column.
-
-    The keys are measured, and broadcast if they are small; otherwise the join is salted.
-    """
+    """The facts whose key occurs in ``keys``: by broadcast if these fit, and otherwise salted."""
     (key,) = keys.columns
     keys = keys.distinct()
-    size = keys.selectExpr(f"coalesce(sum(octet_length({key}) + {_BYTES_PER_ROW}), 0)").first()[0]
-    if size <= max_broadcast_bytes:
+    if keys_fit_broadcast(keys, max_bytes):
         return facts.join(F.broadcast(keys), key, "left_semi").select(*facts.columns)
     wanted = keys.selectExpr(key, "true AS wanted")
     return salted_lookup(facts, wanted, key, salt_by).where("wanted").select(*facts.columns)
+
+
+def join_group_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], max_groups: int = MAX_SUMMARY_ROWS
+) -> DataFrame:
+    """Inner-join one row per group back to the rows that it summarises.
+
+    Few groups are huge groups, so their summary is computed first and broadcast, and the rows stay
+    where they are. Beyond ``max_groups`` it is an ordinary join.
+    """
+    groups = summary.take(max_groups + 1)
+    if len(groups) <= max_groups:
+        computed = [group.asDict() for group in groups]
+        summary = F.broadcast(literal_table(rows.sparkSession, computed, summary.schema.toDDL()))
+    return rows.join(summary, list(keys))

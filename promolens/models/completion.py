@@ -3,25 +3,25 @@
 from collections import Counter
 from collections.abc import Sequence
 from functools import partial
+from itertools import product
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
 
 from promolens.functions.expressions import flag, string_literal
 from promolens.functions.frames import literal_table, run_concurrently
-from promolens.models.design import CompletionDesign
-from promolens.models.estimators import (
+from promolens.models.candidates import (
     Candidate,
-    Predictor,
-    SparkPredictor,
-    grid,
-    in_training_order,
+    boosted_classifier,
+    default_classifier_grid,
+    default_classifiers,
     mark_best,
 )
+from promolens.models.design import CompletionDesign
+from promolens.models.estimators import Predictor, SparkPredictor, in_training_order
 from promolens.models.linear import LinearPredictor
 from promolens.models.logistic import LogisticLearner
 from promolens.models.metrics import DECISION_THRESHOLD, classification_metrics, sides_as_columns
-from promolens.models.splits import FOLDS, holdout_split, training_folds
+from promolens.models.splits import FOLDS, holdout_split, training_folds, validation_sides
 from promolens.models.store import ALL_OFFERS, COMPLETION, Model
 from promolens.operators.attribution import RECEIPT_KEY
 from promolens.operators.features import FEATURES, zero_filled
@@ -29,34 +29,7 @@ from promolens.settings import SEED
 from promolens.sources.scratch import materialize
 
 _TUNING_METRICS = ("f1", "precision", "recall", "auc_score")
-
-
-def boosted_classifier() -> Candidate:
-    """Gradient-boosted trees, the kind of model that recommendations use.
-
-    New customers have no history and so lie at the very edge of the training data. Without a
-    minimum leaf size, a few odd receipts there would decide all their scores.
-    """
-    trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, minInstancesPerNode=20, seed=SEED)
-    return Candidate("boosted", trees)
-
-
-def forest_classifier() -> Candidate:
-    """A random forest. Most terms are 0 for most rows, so each split sees a third of them."""
-    forest = RandomForestClassifier(
-        numTrees=16, maxDepth=7, minInstancesPerNode=5, featureSubsetStrategy="onethird", seed=SEED
-    )
-    return Candidate("forest", forest)
-
-
-def default_classifiers() -> list[Candidate]:
-    """The kinds of model that are compared unless the caller brings others."""
-    return [Candidate("logistic", LogisticLearner()), forest_classifier(), boosted_classifier()]
-
-
-def default_classifier_grid() -> list[Candidate]:
-    """The settings that are searched unless the caller brings others."""
-    return grid("boosted", boosted_classifier().learner, subsamplingRate=[0.75, 1.0])
+_ZERO_WITHOUT_ROWS = ["tp", "fp", "fn", "tn", "precision", "recall", "f1"]
 
 
 def labelled_receipts(features: DataFrame, seed: int = SEED) -> DataFrame:
@@ -101,7 +74,7 @@ def logistic_coefficients(features: DataFrame, penalty: float = 1.0) -> DataFram
 class CompletionTrainer:
     """Fits classifiers to one split of the receipts, whose vectors it caches within a ``with``.
 
-    ``features`` is scanned several times, so it should be a stored or checkpointed table.
+    ``features`` is scanned several times, so it should be a stored table.
     """
 
     def __init__(self, features: DataFrame, seed: int = SEED):
@@ -131,9 +104,12 @@ class CompletionTrainer:
 
     def compare(self, candidates: Sequence[Candidate] | None = None) -> DataFrame:
         """Each candidate's metrics on the training and on the test rows."""
-        scores = self._fit_and_score([(each, None) for each in candidates or default_classifiers()])
+        candidates = candidates or default_classifiers()
+        scores = self._fit_and_score([(each, None) for each in candidates])
+        metrics = _metrics_for_each(
+            scores, setting=[each.name for each in candidates], split=["train", "test"]
+        )
         successes = sum(count for (_, label), count in self._counts.items() if label == 1)
-        metrics = classification_metrics(scores, ["setting", "split"], "success", "score")
         return materialize(
             metrics.selectExpr(
                 "setting AS model",
@@ -147,22 +123,21 @@ class CompletionTrainer:
     def tune(self, candidates: Sequence[Candidate] | None = None) -> tuple[DataFrame, Model | None]:
         """Cross-validate candidates on the training rows, and refit the one with the best F1."""
         candidates = candidates or default_classifier_grid()
-        scores = self._fit_and_score([(each, fold) for each in candidates for fold in range(FOLDS)])
-        sides = scores.where("split = 'train'").selectExpr(
-            "setting",
-            "held_out AS fold",
-            "if(fold = held_out, 'valid', 'train') AS side",
-            "success",
-            "score",
+        scores = self._fit_and_score(list(product(candidates, range(FOLDS))))
+        metrics = _metrics_for_each(
+            validation_sides(scores),
+            setting=[each.name for each in candidates],
+            fold=range(FOLDS),
+            side=["valid", "train"],
         )
         per_fold = sides_as_columns(
-            classification_metrics(sides, ["setting", "fold", "side"], "success", "score"),
+            metrics,
             ["setting", "fold"],
             "side",
             n_valid=("valid", "tp + fp + fn + tn"),
             valid_successes=("valid", "tp + fn"),
             **{f"{side}_{m}": (side, m) for side in ("valid", "train") for m in _TUNING_METRICS},
-        ).fillna(0, ["n_valid", "valid_successes"])
+        )
         results = materialize(mark_best(per_fold, "-valid_f1"))
         best = {row.setting for row in results.where("is_best").collect()}
         winner = next((each for each in candidates if each.name in best), candidates[0])
@@ -173,9 +148,10 @@ class CompletionTrainer:
         labels = {label for fold, label in self._counts if fold in folds}
         if len(labels) < 2:
             return LinearPredictor(float(max(labels, default=0)))
+        in_folds = f"fold IN {folds}"
         if isinstance(candidate.learner, LogisticLearner):
-            return candidate.learner.fit(self.rows.where(f"fold IN {folds}"), self.design, "success")
-        return SparkPredictor.fit(candidate.learner, self._vectors.where(f"fold IN {folds}"))
+            return candidate.learner.fit(self.rows.where(in_folds), self.design, "success")
+        return SparkPredictor.fit(candidate.learner, self._vectors.where(in_folds))
 
     def _fit_and_score(self, fits: Sequence[tuple[Candidate, int | None]]) -> DataFrame:
         """Every row's ``score`` under every fit, which ``setting`` and ``held_out`` identify."""
@@ -188,3 +164,14 @@ class CompletionTrainer:
             entries.append(f"{string_literal(candidate.name)}, {fold}, score_{index}")
         stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (setting, held_out, score)"
         return scored.selectExpr("split", "fold", "success", stacked)
+
+
+def _metrics_for_each(scores: DataFrame, **values: Sequence) -> DataFrame:
+    """Metrics for every combination of the columns' values, even one that no row has."""
+    keys = list(values)
+    groups = [dict(zip(keys, combination)) for combination in product(*values.values())]
+    return (
+        literal_table(scores.sparkSession, groups, scores.select(*keys).schema.toDDL())
+        .join(classification_metrics(scores, keys, "success", "score"), keys, "left")
+        .fillna(0, _ZERO_WITHOUT_ROWS)
+    )

@@ -1,17 +1,15 @@
-"""Fitting any ``pyspark.ml`` estimator repeatably, and describing the candidates of a search."""
+"""Fitting any ``pyspark.ml`` estimator repeatably, and predicting with the result."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
-from typing import Any
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from promolens.models.linear import LinearLearner, LinearPredictor
-from promolens.models.logistic import LogisticLearner, LogisticPredictor
+from promolens.models.linear import LinearPredictor
+from promolens.models.logistic import LogisticPredictor
 
 MAX_ROWS_PER_PARTITION = 1_000_000
 _ROWS_FOR_ONE_TASK = 5_000
@@ -29,7 +27,7 @@ class SparkPredictor:
         return cls(estimator.copy().fit(rows))
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add ``output``: the probability of label 1 if the model gives one, else its prediction."""
+        """Add ``output``: the probability of label 1 if the model has one, else its prediction."""
         scored = self.model.transform(rows)
         added = set(scored.columns) - set(rows.columns)
         value = vector_to_array("probability")[1] if "probability" in added else scored.prediction
@@ -39,44 +37,6 @@ class SparkPredictor:
 Predictor = SparkPredictor | LinearPredictor | LogisticPredictor
 
 
-@dataclass(frozen=True)
-class Candidate:
-    """A named way to fit a model. An estimator must keep its default column names."""
-
-    name: str
-    learner: Estimator | LinearLearner | LogisticLearner
-
-    @property
-    def loss(self) -> str:
-        """The loss that a spend model of this kind minimises."""
-        if isinstance(self.learner, LinearLearner):
-            return self.learner.loss
-        for parameter in ("lossType", "family"):
-            if self.learner.hasParam(parameter):
-                return self.learner.getOrDefault(parameter)
-        return "squared"
-
-
-def grid(name: str, estimator: Estimator, **choices: Sequence[Any]) -> list[Candidate]:
-    """One candidate for every combination of the listed values of an estimator's parameters."""
-    candidates = []
-    for values in product(*choices.values()):
-        setting = dict(zip(choices, values))
-        text = ", ".join(f"{parameter}={value}" for parameter, value in setting.items())
-        candidates.append(Candidate(f"{name}({text})", estimator.copy().setParams(**setting)))
-    return candidates
-
-
-def mark_best(results: DataFrame, cost: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``is_best`` to the folds of the ``setting`` with the lowest mean cost, ties by name."""
-    per_setting = f"OVER (PARTITION BY {', '.join([*within, 'setting'])})"
-    per_search = f"PARTITION BY {', '.join(within)}" if within else ""
-    winner = f"first(setting) OVER ({per_search} ORDER BY mean_cost NULLS LAST, setting)"
-    return results.selectExpr("*", f"avg({cost}) {per_setting} AS mean_cost").selectExpr(
-        *results.columns, f"setting = {winner} AS is_best"
-    )
-
-
 def in_training_order(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     """Partition and sort ``count`` rows in a way that depends on nothing but the rows.
 

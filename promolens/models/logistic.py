@@ -54,7 +54,7 @@ class LogisticLearner:
     penalty: float = 1.0
 
     def fit(self, rows: DataFrame, design: CompletionDesign, label: str) -> LogisticPredictor:
-        """Fit to rows that have an ``offer_id``, the twelve features and both values of ``label``."""
+        """Fit to rows with an ``offer_id``, the twelve features and both values of ``label``."""
         grouped = GroupedRows(
             rows.selectExpr(*FEATURES, f"{design.offer_index} AS model", f"double({label}) AS y"),
             FEATURES,
@@ -74,5 +74,5 @@ class LogisticLearner:
             curvature = stacked.T @ (parts.curvature @ maps).reshape(stacked.shape)
             return Derivatives(loss[None], gradient[None], (curvature + np.diag(penalties))[None])
 
-        coefficients, _ = minimise(objective, np.zeros((1, len(penalties))))
+        coefficients, _ = minimise(objective, np.zeros((1, len(penalties))), tolerance=1e-6)
         return LogisticPredictor(design.offers, coefficients[0].tolist())

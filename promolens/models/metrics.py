@@ -64,7 +64,9 @@ def classification_metrics(rows: DataFrame, by: Sequence[str], label: str, score
     )
 
 
-def regression_metrics(rows: DataFrame, by: Sequence[str], label: str, prediction: str) -> DataFrame:
+def regression_metrics(
+    rows: DataFrame, by: Sequence[str], label: str, prediction: str
+) -> DataFrame:
     """Row count, mean squared error and R squared per group; equal labels give no R squared."""
     mse = f"avg(({label} - {prediction}) * ({label} - {prediction}))"
     r2 = f"if(min({label}) < max({label}), 1 - try_divide({mse}, var_pop({label})), NULL)"

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from promolens.functions.expressions import json_literal, named
 
 MAX_PASSES = 100
-_TOLERANCE = 1e-8
 _RELATIVE_NOISE = 1e-12
 
 # Each loss of the label y at the linear score z, with its first and second derivative by z.
@@ -105,11 +104,12 @@ def _newton_step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
 
 
 def minimise(
-    evaluate: Callable[[np.ndarray], Derivatives], start: np.ndarray
+    evaluate: Callable[[np.ndarray], Derivatives], start: np.ndarray, tolerance: float = 1e-8
 ) -> tuple[np.ndarray, Derivatives]:
     """Minimise several convex objectives in step, halving any step that overshoots.
 
-    Returns the weights and the last evaluation, which lies one negligible step before them.
+    The search ends once a step changes the scores by less than ``tolerance`` in the mean square.
+    Returns the weights after that step, and the evaluation before it.
     """
     weights, step = start.astype(float), np.zeros(start.shape)
     lowest = np.full(len(start), np.inf)
@@ -123,7 +123,7 @@ def minimise(
             lowest[model] = found.loss[model]
             step[model] = _newton_step(found.gradient[model], found.curvature[model])
             gain = -found.gradient[model] @ step[model]
-            settled[model] = gain <= _TOLERANCE * found.curvature[model, 0, 0]
+            settled[model] = gain <= tolerance * found.curvature[model, 0, 0]
         if settled.all():
             return weights + step, found
     raise ArithmeticError(f"The fit did not converge in {MAX_PASSES} passes.")

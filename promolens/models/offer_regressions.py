@@ -1,4 +1,4 @@
-"""Linear models of each offer's spend over all its rows, for reading rather than for forecasting."""
+"""Linear models of each offer's spend over all its rows, whose weights can be read."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -28,7 +28,9 @@ def fit_offer_regressions(
     sizes = rows.groupBy("offer_id").count().where(f"count >= {min_rows}")
     offers = sorted(row.offer_id for row in sizes.collect())
     position = f"int(array_position({json_literal(offers, 'ARRAY<STRING>')}, offer_id))"
-    numbered = rows.selectExpr(*FEATURES, "amount AS y", f"{position} - 1 AS model").where("model >= 0")
+    numbered = rows.where(f"{position} > 0").selectExpr(
+        *FEATURES, "amount AS y", f"{position} - 1 AS model"
+    )
     actions = [partial(each.fit_all, numbered, FEATURES) for each in learners.values() if offers]
     fitted = run_concurrently(rows.sparkSession, actions)
     weights = [

@@ -10,7 +10,7 @@ from promolens.functions.skew import spread
 from promolens.models.completion import predict_completion
 from promolens.models.design import CompletionDesign
 from promolens.models.linear import LinearPredictor
-from promolens.models.spend import predict_spend
+from promolens.models.spend_fits import predict_spend
 from promolens.models.store import ModelSet
 from promolens.operators.catalogue import Catalogue
 from promolens.operators.recommend import net_uplift, top_offers
@@ -18,7 +18,7 @@ from promolens.settings import TOP_OFFERS
 
 
 def score_completion(customers: DataFrame, models: ModelSet) -> DataFrame:
-    """One row per customer and ``offer_id`` the model knows, with the ``probability`` of completing."""
+    """One row per customer and offer the model knows, with the ``probability`` of completing."""
     model = models.completion
     design = CompletionDesign.from_terms(model.inputs) if model else CompletionDesign(())
     candidates = customers.selectExpr("*", f"explode({design.offer_list}) AS offer_id")
@@ -45,9 +45,8 @@ def score_spend_uplift(customers: DataFrame, models: ModelSet) -> DataFrame:
         for name, model in outputs.items()
     )
     per_offer = f"CAST(array({pairs}) AS ARRAY<STRUCT<offer_id: STRING, offer_spend: DOUBLE>>)"
-    return scored.selectExpr(*customers.columns, "baseline_spend", f"inline({per_offer})").selectExpr(
-        "*", "offer_spend - baseline_spend AS uplift_rev"
-    )
+    spend = scored.selectExpr(*customers.columns, "baseline_spend", f"inline({per_offer})")
+    return spend.selectExpr("*", "offer_spend - baseline_spend AS uplift_rev")
 
 
 def recommend(

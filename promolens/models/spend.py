@@ -1,27 +1,22 @@
 """Comparing, tuning and fitting the spend models: one per offer, and one for spend without any."""
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import product
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from promolens.functions.expressions import json_literal, named, string_literal
-from promolens.functions.frames import run_concurrently, union_all
-from promolens.models.estimators import (
+from promolens.functions.expressions import double_literal
+from promolens.functions.frames import union_all
+from promolens.models.candidates import (
     Candidate,
-    Predictor,
-    SparkPredictor,
-    grid,
-    in_training_order,
+    boosted_regressor,
+    default_regressor_grid,
+    default_regressors,
     mark_best,
 )
-from promolens.models.linear import LinearLearner, LinearPredictor
 from promolens.models.metrics import regression_metrics, sides_as_columns
-from promolens.models.splits import FOLDS, holdout_split, training_folds
+from promolens.models.spend_fits import Fit, Scope, find_scopes, fit_all, predict_spend, score_all
+from promolens.models.splits import FOLDS, holdout_split, validation_sides
 from promolens.models.store import ALL_OFFERS, BASELINE_SPEND, OFFER_SPEND, Model
 from promolens.operators.attribution import RECEIPT_KEY
 from promolens.operators.features import FEATURES, HISTORY_FEATURES
@@ -29,46 +24,11 @@ from promolens.operators.profiles import PROFILE_ATTRIBUTES
 from promolens.settings import SEED
 from promolens.sources.scratch import materialize
 
-# A scope with fewer rows than this predicts its mean training amount.
 MIN_ROWS_FOR_MODEL = 50
-_MEAN = Candidate("mean", LinearLearner())
-
-
-def boosted_regressor() -> Candidate:
-    """Gradient-boosted trees with squared loss, the kind of model used without tuning."""
-    trees = GBTRegressor(maxIter=6, maxDepth=3, stepSize=0.25, minInstancesPerNode=8, seed=SEED)
-    return Candidate("boosted", trees)
-
-
-def forest_regressor() -> Candidate:
-    """A random forest."""
-    forest = RandomForestRegressor(
-        numTrees=20, maxDepth=6, minInstancesPerNode=4, featureSubsetStrategy="0.7", seed=SEED
-    )
-    return Candidate("forest", forest)
-
-
-def default_regressors() -> list[Candidate]:
-    """The kinds of model that are compared unless the caller brings others."""
-    return [
-        Candidate("linear", LinearLearner()),
-        Candidate("ridge", LinearLearner(penalty=1.0)),
-        Candidate("gamma", LinearLearner("gamma")),
-        forest_regressor(),
-    ]
-
-
-def default_regressor_grid() -> list[Candidate]:
-    """The losses and settings that are searched unless the caller brings others."""
-    return [
-        *grid("boosted", boosted_regressor().learner, subsamplingRate=[0.75, 1.0]),
-        Candidate("log-linear(loss=gamma)", LinearLearner("gamma")),
-        Candidate("log-linear(loss=tweedie)", LinearLearner("tweedie")),
-    ]
 
 
 def labelled_offer_spend(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """Offer spend rows as a :class:`SpendTrainer` takes them."""
+    """Offer spend rows with their scope and split, as a :class:`SpendTrainer` takes them."""
     scoped = rows.selectExpr(
         f"'{OFFER_SPEND}' AS role", "offer_id AS scope", *RECEIPT_KEY, "amount", *FEATURES
     )
@@ -76,7 +36,7 @@ def labelled_offer_spend(rows: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def labelled_baseline_spend(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """Baseline spend rows as a :class:`SpendTrainer` takes them; their history stays unused."""
+    """Baseline spend rows in the same form; their history is constant, so no model can use it."""
     scoped = rows.selectExpr(
         f"'{BASELINE_SPEND}' AS role",
         f"'{ALL_OFFERS}' AS scope",
@@ -90,136 +50,43 @@ def labelled_baseline_spend(rows: DataFrame, seed: int = SEED) -> DataFrame:
     return holdout_split(scoped, ["person"], seed=seed)
 
 
-def predict_spend(
-    predictors: Mapping[str, Predictor], inputs: Sequence[str], rows: DataFrame
-) -> DataFrame:
-    """Add one column per named predictor; they all read the same ``inputs``."""
-    if any(isinstance(predictor, SparkPredictor) for predictor in predictors.values()):
-        rows = _vectorize(rows, inputs)
-    for output, predictor in predictors.items():
-        rows = predictor.predict(rows, output)
-    return rows.drop("features")
-
-
-def _vectorize(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(rows)
-
-
-@dataclass(frozen=True)
-class _Scope:
-    """What one model is about, with a summary of its rows in each fold and in the test split."""
-
-    role: str
-    name: str
-    cells: tuple[Row, ...]
-
-    @property
-    def inputs(self) -> tuple[str, ...]:
-        return tuple(FEATURES if self.role == OFFER_SPEND else PROFILE_ATTRIBUTES)
-
-    @property
-    def condition(self) -> str:
-        return f"role = '{self.role}' AND scope = {string_literal(self.name)}"
-
-    @property
-    def size(self) -> int:
-        return sum(cell.size for cell in self.cells)
-
-    def training_cells(self, held_out: int | None = None) -> list[Row]:
-        """The cells to learn from, which are all of them if the split has left none."""
-        folds = training_folds(held_out)
-        return [cell for cell in self.cells if cell.fold in folds] or list(self.cells)
-
-
-@dataclass(frozen=True)
-class _Fit:
-    scope: _Scope
-    candidate: Candidate
-    held_out: int | None = None
-
-    @property
-    def fallback(self) -> LinearPredictor | None:
-        """The mean training amount, if the rows do not support the candidate."""
-        cells = self.scope.training_cells(self.held_out)
-        learnable = sum(c.positives for c in cells if c.fold in training_folds(self.held_out))
-        if learnable and self.candidate is not _MEAN:
-            return None
-        return LinearPredictor(sum(cell.total for cell in cells) / sum(cell.size for cell in cells))
-
-
 class SpendTrainer:
-    """Fits spend models to every scope of labelled rows, which it caches within a ``with``.
+    """Fits spend models to every scope of one or more tables of labelled rows.
 
-    Linear kinds fit all scopes and folds in shared passes. Tree ensembles are fitted one by one,
-    each distributed over the cluster, and several at a time.
+    A scope with under :data:`MIN_ROWS_FOR_MODEL` rows is left out of comparisons and searches. Its
+    model, like that of a scope without a positive training amount, is the mean training amount.
     """
 
     def __init__(self, *labelled: DataFrame):
         self.rows = materialize(union_all(labelled))
-        summary = self.rows.groupBy("role", "scope", "fold").agg(
-            *named(
-                size="count(*)",
-                positives="count_if(amount > 0)",
-                total="sum(amount)",
-                low="min(amount)",
-                high="max(amount)",
-            )
-        )
-        cells = defaultdict(list)
-        for cell in sorted(summary.collect(), key=str):
-            cells[cell.role, cell.scope].append(cell)
-        self._scopes = [_Scope(*key, tuple(found)) for key, found in cells.items()]
+        self._scopes = find_scopes(self.rows)
         self._large_scopes = [scope for scope in self._scopes if scope.size >= MIN_ROWS_FOR_MODEL]
-        self._vectors: dict[_Scope, DataFrame] = {}
-
-    def __enter__(self) -> "SpendTrainer":
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        while self._vectors:
-            self._vectors.popitem()[1].unpersist()
 
     def fit(self, candidate: Candidate | None = None) -> list[Model]:
         """One model per scope, each of all that scope's training rows."""
         return self._models(dict.fromkeys(self._large_scopes, candidate or boosted_regressor()))
 
     def compare(self, candidates: Sequence[Candidate] | None = None) -> DataFrame:
-        """Each candidate's training and test error in every scope that is large enough."""
-        candidates = candidates or default_regressors()
-        scored = self._fit_and_score([_Fit(s, c) for s in self._large_scopes for c in candidates])
+        """Each candidate's training and test error in every scope."""
+        scored = self._fit_and_score(candidates or default_regressors(), [None])
         keys = ["scope", "setting", "n_rows"]
-        return (
-            sides_as_columns(
-                regression_metrics(scored, [*keys, "split"], "amount", "predicted"),
-                keys,
-                "split",
-                n_train=("train", "n"),
-                n_test=("test", "n"),
-                **{f"{side}_{m}": (side, m) for m in ("mse", "r2") for side in ("train", "test")},
-            )
-            .fillna(0, ["n_train", "n_test"])
-            .withColumnRenamed("setting", "model")
+        report = sides_as_columns(
+            regression_metrics(scored, [*keys, "split"], "amount", "predicted"),
+            keys,
+            "split",
+            n_train=("train", "n"),
+            n_test=("test", "n"),
+            **{f"{side}_{m}": (side, m) for m in ("mse", "r2") for side in ("train", "test")},
         )
+        return report.fillna(0, ["n_train", "n_test"]).withColumnRenamed("setting", "model")
 
     def tune(self, candidates: Sequence[Candidate] | None = None) -> tuple[DataFrame, list[Model]]:
         """Cross-validate candidates per scope, and refit the one with the least squared error."""
         by_name = {each.name: each for each in candidates or default_regressor_grid()}
-        fits = [
-            _Fit(scope, candidate, fold)
-            for fold in range(FOLDS)
-            for candidate in by_name.values()
-            for scope in self._large_scopes
-        ]
-        sides = (
-            self._fit_and_score(fits)
-            .where("split = 'train'")
-            .selectExpr(
-                "* EXCEPT (fold)", "held_out AS fold", "if(fold = held_out, 'valid', 'train') AS side"
-            )
-        )
+        scored = validation_sides(self._fit_and_score(by_name.values(), range(FOLDS)))
         keys = ["scope", "setting", "fold", "loss", "n_rows"]
         per_fold = sides_as_columns(
-            regression_metrics(sides, [*keys, "side"], "amount", "predicted"),
+            regression_metrics(scored, [*keys, "side"], "amount", "predicted"),
             keys,
             "side",
             n_valid=("valid", "n"),
@@ -227,114 +94,48 @@ class SpendTrainer:
         ).fillna(0, ["n_valid"])
         results = materialize(mark_best(per_fold, "valid_mse", ["scope"]))
         best = {row.scope: by_name[row.setting] for row in results.where("is_best").collect()}
-        winners = {scope: best.get(_label(scope), _MEAN) for scope in self._large_scopes}
+        winners = {scope: best[scope.label] for scope in self._large_scopes if scope.label in best}
         return results, self._models(winners)
 
-    def predictions(self, models: Sequence[Model], clip: bool = False) -> DataFrame:
+    def predictions(self, models: Iterable[Model], clip: bool = False) -> DataFrame:
         """All rows with their scope's ``predicted`` amount.
 
-        ``clip`` holds predictions within the range of the scope's training amounts.
+        ``clip`` holds predictions within the range of the scope's training amounts. In a scope that
+        the split left without training rows, all rows count as training rows.
         """
         predictors = {(model.role, model.scope): model.predictor for model in models}
         columns = ["role", "scope", *RECEIPT_KEY, "amount"]
         parts = [self.rows.where("false").selectExpr(*columns, "split", "0D AS predicted")]
         for scope in self._scopes:
-            cells = scope.training_cells()
-            split = "'train'" if cells[0].fold is None else "split"
-            low, high = min(cell.low for cell in cells), max(cell.high for cell in cells)
-            predicted = f"least(greatest(raw, {low!r}D), {high!r}D)" if clip else "raw"
-            scored = predict_spend(
-                {"raw": predictors[scope.role, scope.name]},
-                scope.inputs,
-                self.rows.where(scope.condition),
-            )
-            parts.append(
-                scored.selectExpr(*columns, f"{split} AS split", f"{predicted} AS predicted")
-            )
+            predictor = predictors[scope.role, scope.name]
+            rows = predict_spend({"raw": predictor}, scope.inputs, self.rows.where(scope.condition))
+            split = "split" if scope.training_cells() else "'train' AS split"
+            predicted = _clipped("raw", scope) if clip else "raw"
+            parts.append(rows.selectExpr(*columns, split, f"{predicted} AS predicted"))
         return union_all(parts)
 
-    def _models(self, chosen: Mapping[_Scope, Candidate]) -> list[Model]:
-        fits = [_Fit(scope, chosen.get(scope, _MEAN)) for scope in self._scopes]
-        predictors = self._fit_all(fits)
-        return [
-            Model(
-                fit.scope.role,
-                fit.scope.name,
-                fit.scope.inputs,
-                (_MEAN if fit.fallback else fit.candidate).name,
-                predictors[fit],
-            )
-            for fit in fits
+    def _fit_and_score(
+        self, candidates: Iterable[Candidate], held_out: Iterable[int | None]
+    ) -> DataFrame:
+        fits = [
+            Fit(scope, candidate, fold)
+            for fold, candidate, scope in product(held_out, candidates, self._large_scopes)
         ]
+        return score_all(self.rows, fit_all(self.rows, fits))
 
-    def _fit_all(self, fits: Sequence[_Fit]) -> dict[_Fit, Predictor]:
-        fitted: dict[_Fit, Predictor] = {}
-        linear_fits, estimator_actions = defaultdict(list), []
-        for fit in fits:
-            if fit.fallback:
-                fitted[fit] = fit.fallback
-            elif isinstance(fit.candidate.learner, LinearLearner):
-                linear_fits[fit.candidate.learner].append(fit)
-            else:
-                estimator_actions.append(partial(_fit_estimator, fit, self._cached(fit.scope)))
-        linear_actions = [partial(self._fit_linear, *group) for group in linear_fits.items()]
-        for found in run_concurrently(self.rows.sparkSession, linear_actions + estimator_actions):
-            fitted.update(found)
-        return fitted
-
-    def _cached(self, scope: _Scope) -> DataFrame:
-        if scope not in self._vectors:
-            ordered = in_training_order(self.rows.where(scope.condition), RECEIPT_KEY, scope.size)
-            vectors = _vectorize(ordered, scope.inputs)
-            self._vectors[scope] = vectors.selectExpr("fold", "features", "amount AS label").persist()
-        return self._vectors[scope]
-
-    def _fit_linear(self, learner: LinearLearner, fits: Sequence[_Fit]) -> dict[_Fit, Predictor]:
-        """Send each row to every model that learns from its scope and fold."""
-        learners_of = defaultdict(list)
-        for number, fit in enumerate(fits):
-            for fold in training_folds(fit.held_out):
-                learners_of[f"{fold}/{fit.scope.role}/{fit.scope.name}"].append(number)
-        lookup = json_literal(learners_of, "MAP<STRING, ARRAY<INT>>")
-        rows = self.rows.where("amount > 0") if learner.log_link else self.rows
-        numbered = rows.selectExpr(
-            *FEATURES, "amount AS y", f"explode({lookup}[concat(fold, '/', role, '/', scope)]) AS model"
-        )
-        return dict(zip(fits, learner.fit_all(numbered, FEATURES)))
-
-    def _fit_and_score(self, fits: Sequence[_Fit]) -> DataFrame:
-        """Each large scope's rows, once for every fit of that scope, with its prediction."""
-        by_scope = defaultdict(dict)
-        for fit, predictor in self._fit_all(fits).items():
-            by_scope[fit.scope][fit] = predictor
-        parts = [_stacked(self.rows.where("false"), "", 0, ["'', '', 0, 0D"])]
-        for scope, predictors in by_scope.items():
-            outputs = {f"fit_{i}": predictor for i, predictor in enumerate(predictors.values())}
-            entries = [
-                f"{string_literal(fit.candidate.name)}, '{fit.candidate.loss}', "
-                f"{'int(NULL)' if fit.held_out is None else fit.held_out}, {output}"
-                for fit, output in zip(predictors, outputs)
-            ]
-            scored = predict_spend(outputs, scope.inputs, self.rows.where(scope.condition))
-            parts.append(_stacked(scored, _label(scope), scope.size, entries))
-        return union_all(parts)
-
-
-def _fit_estimator(fit: _Fit, vectors: DataFrame) -> dict[_Fit, Predictor]:
-    rows = vectors.where(f"fold IN {training_folds(fit.held_out)}")
-    return {fit: SparkPredictor.fit(fit.candidate.learner, rows)}
-
-
-def _label(scope: _Scope) -> str:
-    return scope.name if scope.role == OFFER_SPEND else "baseline"
+    def _models(self, chosen: Mapping[Scope, Candidate]) -> list[Model]:
+        fits = [
+            Fit(scope, candidate)
+            for scope, candidate in chosen.items()
+            if any(cell.positives for cell in scope.training_cells())
+        ]
+        outcome = {scope: ("mean", scope.mean_predictor()) for scope in self._scopes}
+        for fit, predictor in fit_all(self.rows, fits).items():
+            outcome[fit.scope] = fit.candidate.name, predictor
+        return [Model(each.role, each.name, each.inputs, *outcome[each]) for each in self._scopes]
 
 
-def _stacked(scored: DataFrame, label: str, size: int, entries: Sequence[str]) -> DataFrame:
-    return scored.selectExpr(
-        f"{string_literal(label)} AS scope",
-        f"{size}L AS n_rows",
-        "split",
-        "fold",
-        "amount",
-        f"stack({len(entries)}, {', '.join(entries)}) AS (setting, loss, held_out, predicted)",
-    )
+def _clipped(prediction: str, scope: Scope) -> str:
+    cells = scope.training_cells() or scope.cells
+    low, high = min(cell.low for cell in cells), max(cell.high for cell in cells)
+    return f"least(greatest({prediction}, {double_literal(low)}), {double_literal(high)})"

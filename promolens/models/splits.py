@@ -31,3 +31,15 @@ def holdout_split(
 def training_folds(held_out: int | None) -> tuple[int, ...]:
     """The folds that a model learns from when one of them, or none, is held out."""
     return tuple(fold for fold in range(FOLDS) if fold != held_out)
+
+
+def validation_sides(scores: DataFrame) -> DataFrame:
+    """Relabel training rows scored by a model without the fold ``held_out``.
+
+    ``fold`` becomes that fold, and ``side`` says whether the row is 'valid' or 'train' for it.
+    """
+    return scores.where("split = 'train'").selectExpr(
+        "* EXCEPT (fold, held_out)",
+        "if(fold = held_out, 'valid', 'train') AS side",
+        "held_out AS fold",
+    )

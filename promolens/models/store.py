@@ -28,7 +28,7 @@ _PLAIN_PREDICTORS = {"linear": LinearPredictor, "logistic": LogisticPredictor}
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted predictor with its role, its offer id or 'all', its inputs in order and its setting."""
+    """A fitted predictor with its role, offer id or 'all', ordered inputs and setting."""
 
     role: str
     scope: str

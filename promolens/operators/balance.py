@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from promolens.functions.density import kernel_density
 from promolens.functions.expressions import named
+from promolens.operators.catalogue import Catalogue
 from promolens.operators.segments import by_segment
 
 COVARIATES = (
@@ -22,6 +23,8 @@ COVARIATES = (
 SPEND_RANGE = (0.0, 50.0)
 DRAWN_RANGES = {"amount": SPEND_RANGE, "avg_purch_amt_prior": SPEND_RANGE}
 
+_MANY_OFFERS = 3
+
 
 def _long_form(features: DataFrame, variables: Sequence[str]) -> DataFrame:
     numbers = features.selectExpr("offer_id", *[f"double({name}) AS {name}" for name in variables])
@@ -107,3 +110,29 @@ def treatment_balance(features: DataFrame, variables: Sequence[str] = COVARIATES
         f"""if(n >= 2 AND rest_n >= 2, try_divide(offer_mean - rest_mean, {deviation}), NULL)
             AS std_diff""",
     )
+
+
+def offer_overlap(timeline: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Response to each offer by how many other valid offers the customer held when it was sent.
+
+    Reports and models treat receipts as independent, which holds if these rates are about level.
+    The last group, ``others_held`` of 3, also takes in all higher counts. Offers missing from the
+    catalogue have no validity and are left out.
+    """
+    moments = "array(time_rec, floor(time_rec + duration_h) + 1)"
+    held = "sum(if(expiry = 1, -1, 1)) OVER (PARTITION BY person ORDER BY moment)"
+    return (
+        catalogue.attach(timeline.where("is_receipt"), ["duration_h"])
+        .where("duration_h >= 0")
+        .selectExpr("*", f"posexplode({moments}) AS (expiry, moment)")
+        .selectExpr("*", f"int(least({held} - 1, {_MANY_OFFERS})) AS others_held")
+        .where("expiry = 0")
+        .groupBy("offer_id", "others_held")
+        .agg(
+            *named(
+                receipts="count(*)",
+                view_rate="count(time_view) / count(*)",
+                success_rate="count(time_comp) / count(*)",
+            )
+        )
+    )

@@ -3,11 +3,12 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType
 
 from promolens.functions.expressions import named, without_nan
 from promolens.functions.frames import side_by_side, union_all
-from promolens.functions.skew import repeat_rows
+from promolens.functions.skew import join_group_summary, keys_fit_broadcast, repeat_rows
 from promolens.operators.catalogue import IS_ADVERT, OFFER_TERMS, Catalogue
 from promolens.operators.events import PURCHASE_EVENT
 
@@ -61,12 +62,14 @@ def preview_tables(tables: Mapping[str, DataFrame], rows: int = PREVIEW_ROWS) ->
 
 def category_counts(table: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Every distinct value of each field, null too, with its count and share of non-null rows."""
-    known = "if(category IS NULL, NULL, n)"
-    return (
+    counts = (
         table.unpivot([], list(fields), "field", "category")
         .groupBy("field", "category")
-        .agg(*named(n="count(*)"))
-        .selectExpr("*", f"{known} / sum({known}) OVER (PARTITION BY field) AS share")
+        .agg(*named(n="count(*)", known="if(category IS NULL, NULL, count(*))"))
+    )
+    one_total_per_field = F.broadcast(counts.groupBy("field").agg(*named(total="sum(known)")))
+    return counts.join(one_total_per_field, "field").selectExpr(
+        "field", "category", "n", "known / total AS share"
     )
 
 
@@ -106,7 +109,7 @@ def grouped_histograms(
     )
     counts = ", ".join(f"count_if(bin = {index})" for index in range(bins))
     return (
-        values.join(ranges, keys)
+        join_group_summary(values, ranges, keys)
         .selectExpr("*", f"least(floor({bins} * (value - low) / (high - low)), {bins - 1}) AS bin")
         .groupBy(*keys, "low", "high")
         .agg(*named(counts=f"array({counts})"))
@@ -151,7 +154,7 @@ def control_group_size(profiles: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def offer_event_counts(parsed: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """The number of logged rows per offer and event name, under either spelling of the offer key."""
+    """Logged rows per offer and event name, under either spelling of the offer key."""
     counts = (
         parsed.where("offer_id IS NOT NULL AND event IS NOT NULL")
         .groupBy("offer_id", "event")
@@ -180,16 +183,20 @@ def customer_timelines(parsed: DataFrame, customers: DataFrame, catalogue: Catal
     """Every logged row of the persons in ``customers``, numbered from 1 in ``seq`` by time.
 
     Rows are numbered within each hour and then shifted by the rows of the earlier hours, so one
-    customer's history is sorted by many tasks.
+    customer's history is sorted by many tasks. A short list of customers also filters the scan.
     """
     events = parsed.where("person IS NOT NULL").select(
         "person", "time", "event", "offer_id", "amount"
     )
+    wanted = customers.select("person").distinct()
+    if keys_fit_broadcast(wanted):
+        wanted = F.broadcast(wanted)
+        events = events.join(wanted, "person", "left_semi")
     earlier_hours = "PARTITION BY person ORDER BY time NULLS LAST ROWS UNBOUNDED PRECEDING"
     hour_offsets = (
         events.groupBy("person", "time")
         .agg(*named(size="count(*)"))
-        .join(customers.select("person").distinct(), "person", "left_semi")
+        .join(wanted, "person", "left_semi")
         .selectExpr(
             "person", "struct(time) AS hour", f"sum(size) OVER ({earlier_hours}) - size AS skipped"
         )

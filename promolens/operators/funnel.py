@@ -9,7 +9,7 @@ OUTCOME = ["time_view", "time_comp", "time_trans", "amount"]
 
 
 def offer_funnel(timeline: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """One row per receipt with its offer's terms and the view, completion and purchase it led to."""
+    """One row per receipt with its offer's terms and its view, completion and purchase."""
     return catalogue.attach(timeline.where("is_receipt")).selectExpr(
         *RECEIPT_KEY,
         *OFFER_TERMS,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from promolens.functions.expressions import named
-from promolens.functions.frames import side_by_side
+from promolens.functions.frames import literal_table, side_by_side
 from promolens.operators.attribution import RECEIPT, VIEW, link_views
 from promolens.operators.events import KINDS
 
@@ -69,10 +69,9 @@ def require_invariants(invariants: DataFrame) -> None:
 
 def _problems(rows: DataFrame, time: str, **excess: str) -> DataFrame:
     cases = ", ".join(f"'{problem}', bigint({count})" for problem, count in excess.items())
+    problems = f"stack({len(excess)}, {cases}) AS (problem, n)"
     return (
-        rows.selectExpr(
-            "person", "offer_id", f"{time} AS time", f"stack({len(excess)}, {cases}) AS (problem, n)"
-        )
+        rows.selectExpr("person", "offer_id", f"{time} AS time", problems)
         .where("n > 0")
         .select("problem", "person", "offer_id", "time", "n")
     )
@@ -135,7 +134,8 @@ def funnel_counts(events: DataFrame, timeline: DataFrame) -> DataFrame:
 def duplicate_event_keys(events: DataFrame) -> DataFrame:
     """Per kind of event, how often its key repeats. A purchase's key is its customer and hour."""
     per_key = events.groupBy("kind", "person", "offer_id", "time").agg(*named(copies="count(*)"))
-    every_kind = events.sparkSession.sql(f"SELECT explode(array{tuple(KINDS)}) AS kind, 0L AS copies")
+    blanks = [{"kind": kind, "copies": 0} for kind in KINDS]
+    every_kind = literal_table(events.sparkSession, blanks, "kind STRING, copies BIGINT")
     return (
         per_key.select("kind", "copies")
         .unionByName(every_kind)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from promolens.functions.expressions import named
 from promolens.functions.frames import rank_offers, union_all
@@ -55,7 +56,7 @@ def recommend_by_group_means(
 ) -> DataFrame:
     """Recommend without fitted models, from how each member's gender and income group responded.
 
-    Offers are ranked once per group, and the members then look their group up.
+    Offers are ranked once for each of the at most twelve groups, and broadcast to the members.
     """
     members = profiles.selectExpr(
         "id AS person", f"concat_ws('/', {', '.join(GENDER_FLAGS)}, {_INCOME_BAND}) AS cohort"
@@ -79,7 +80,8 @@ def recommend_by_group_means(
         "probability",
         f"if(abs(net_uplift) <= {_ROUNDING_NOISE}, 0D, net_uplift) AS net_uplift",
     )
-    return members.join(top_offers(candidates, ["cohort"], limit).hint("broadcast"), "cohort").select(
+    best = F.broadcast(top_offers(candidates, ["cohort"], limit))
+    return members.join(best, "cohort").select(
         "person", "offer_rank", "offer_id", "probability", "net_uplift", "expected_uplift"
     )
 

@@ -35,7 +35,7 @@ def route_requests(requests: DataFrame, members: DataFrame) -> DataFrame:
     """Each request once, with its ``route`` and, if that is 'rejected', the ``reason``.
 
     'existing' is a known member, 'new' a customer who gave all four details, and 'default' one who
-    gave none. ``members`` has one row per ``person``, which a request gets as the struct ``member``.
+    gave none. ``members`` has one row per ``person``, which is joined as the struct ``member``.
     """
     distinct = requests.distinct().selectExpr(
         "*", "if(entry_type = 'customer_id', customer_id, NULL) AS person"

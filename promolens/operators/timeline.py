@@ -81,7 +81,7 @@ def _purchase_hours(events: DataFrame, catalogue: Catalogue) -> DataFrame:
 
 
 def _attach_to_completions(rows: DataFrame) -> DataFrame:
-    """Share each hour's largest purchase among its completions, and mark what is still contested."""
+    """Share each hour's largest purchase among its completions, and mark what is contested."""
     in_order = "PARTITION BY person ORDER BY hour"
     same_hour = f"OVER ({in_order} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
     attached = flag("offers_served > 0 AND purchases > 0")
@@ -165,8 +165,8 @@ def build_timeline(events: DataFrame, catalogue: Catalogue) -> DataFrame:
         )
         .selectExpr(
             "* EXCEPT (rest_spend, advert_amounts)",
-            "aggregate(advert_amounts, 0D, (total, next) -> total + next) AS advert_spend",
-            "aggregate(organic_amounts, rest_spend, (total, next) -> total + next) AS organic_spend",
+            "aggregate(advert_amounts, 0D, (total, x) -> total + x) AS advert_spend",
+            "aggregate(organic_amounts, rest_spend, (total, x) -> total + x) AS organic_spend",
         )
     )
 

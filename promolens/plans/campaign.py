@@ -48,9 +48,14 @@ class CampaignTables(ABC):
     def tenure_date(self) -> date | None:
         """The day on which the cleaned profiles measure tenure."""
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the tables belong to."""
+        return self.catalogue.offers.sparkSession
+
     @cached_property
     def stored_features(self) -> DataFrame:
-        """The analysis table as a checkpoint, for work that scans it more than once."""
+        """The analysis table in working space, for work that scans it more than once."""
         return materialize(self.features)
 
     @cached_property
@@ -74,7 +79,7 @@ class CampaignTables(ABC):
 class Campaign(CampaignTables):
     """A campaign's raw inputs and everything that follows from them.
 
-    ``table`` returns an input by name. With ``reuse_timeline`` the attribution is checkpointed,
+    ``table`` returns an input by name. With ``reuse_timeline`` the attribution is stored,
     which pays off as soon as a job reads two of the tables that derive from it.
     """
 
@@ -169,5 +174,7 @@ class SavedCampaign(CampaignTables):
     @cached_property
     def history(self) -> DataFrame:
         purchases = self.tables["organic_purchases"].read()
-        organic = purchases.selectExpr("person", "1 AS organic_purchases", "amount AS organic_spend")
+        organic = purchases.selectExpr(
+            "person", "1 AS organic_purchases", "amount AS organic_spend"
+        )
         return customer_history(union_all([self.stored_features, organic]))

@@ -15,29 +15,27 @@ def _bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("status != 'ok'").select("line_id", "status", "line")
 
 
-def _ingest(parsed: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+def _ingest(parsed: DataFrame, output_folder: str, table: str) -> DataFrame:
     parsed = materialize(parsed)
     good = parsed.where("status = 'ok'").drop("status", "line")
     run_concurrently(
         parsed.sparkSession,
         [
-            lambda: save_table(good, table_path),
-            lambda: save_table(_bad_lines(parsed), quarantine_path),
+            lambda: save_table(good, f"{output_folder}/{table}"),
+            lambda: save_table(_bad_lines(parsed), f"{output_folder}/quarantine"),
         ],
     )
     return parsed.drop("line")
 
 
 def ingest_event_lines(lines: DataFrame, output_folder: str) -> DataFrame:
-    """Save good lines as ``events`` and bad ones as ``quarantine``; return every line's verdict."""
-    return _ingest(parse_event_lines(lines), f"{output_folder}/events", f"{output_folder}/quarantine")
+    """Save good lines as ``events`` and bad ones as ``quarantine``; return all verdicts."""
+    return _ingest(parse_event_lines(lines), output_folder, "events")
 
 
 def ingest_profile_lines(lines: DataFrame, output_folder: str) -> DataFrame:
-    """Save good lines as ``profiles`` and bad ones as ``quarantine``; return every line's verdict."""
-    return _ingest(
-        parse_profile_lines(lines), f"{output_folder}/profiles", f"{output_folder}/quarantine"
-    )
+    """Save good lines as ``profiles`` and bad ones as ``quarantine``; return all verdicts."""
+    return _ingest(parse_profile_lines(lines), output_folder, "profiles")
 
 
 def split_event_log(parsed_log: DataFrame, output_folder: str) -> DataFrame:
@@ -53,7 +51,9 @@ def split_event_log(parsed_log: DataFrame, output_folder: str) -> DataFrame:
     return saved.select(*events.columns)
 
 
-def upsert_profiles(lines: DataFrame, store_folder: str, initial: DataFrame | None = None) -> DataFrame:
+def upsert_profiles(
+    lines: DataFrame, store_folder: str, initial: DataFrame | None = None
+) -> DataFrame:
     """Merge raw profile lines into the stored ``profiles``, and return them with ``change_type``.
 
     ``initial`` stands in for the stored table until there is one. The merged table replaces the

@@ -42,9 +42,9 @@ def prepare_campaign_data(
 ) -> SavedCampaign:
     """Check the log, then save cleaned offers and profiles, receipt features and organic purchases.
 
-    Broken rules are logged and saved as a report; with ``strict`` they stop the job before it writes
-    any of the four tables. Running again with the same output folder finishes what is missing, so
-    new input needs a new output folder.
+    Broken rules are logged and saved as a report; with ``strict`` they stop the job before it
+    writes any of the four tables. Running again with the same output folder finishes what is
+    missing, so new input needs a new output folder.
     """
     campaign = Campaign.read(spark, input_folder, extension, reuse_timeline=True)
     saved = SavedCampaign(spark, output_folder)

@@ -18,7 +18,8 @@ _STATE = """
 _SCHEMAS = {
     "events": EVENTS_SCHEMA,
     "receipts": f"""
-        person STRING, offer_id STRING, time_rec BIGINT, version INT, state {_STATE}, former {_STATE}
+        person STRING, offer_id STRING, time_rec BIGINT, version INT,
+        state {_STATE}, former {_STATE}
     """,
     "organic": "person STRING, time_trans BIGINT, amount DOUBLE, copies BIGINT",
 }
@@ -59,7 +60,7 @@ class FunnelStore:
             entry.write("organic", _organic_changes(arrived, changed))
 
     def merge_days(self, log: DataFrame, through_day: int | None = None) -> None:
-        """Take in the log's daily loads after the last one merged, up to ``through_day`` if given."""
+        """Take in the daily loads after the last one merged, up to ``through_day`` if given."""
         days = [
             int(delivery.removeprefix(_DAY_PREFIX))
             for delivery in self._journal.deliveries()
@@ -135,7 +136,8 @@ def _organic_changes(arrived: DataFrame, changed: DataFrame) -> DataFrame:
     claims = changed.selectExpr(
         "person",
         """stack(2, former.time_trans, former.amount, former.share,
-                    state.time_trans, state.amount, -state.share) AS (time_trans, amount, change)""",
+                    state.time_trans, state.amount, -state.share)
+           AS (time_trans, amount, change)""",
     ).where("time_trans IS NOT NULL")
     return (
         purchases.unionByName(claims)

@@ -12,7 +12,7 @@ from promolens.operators.recommend import recommend_default
 from promolens.operators.requests import rejected_requests, request_features, route_requests
 from promolens.plans.campaign import Campaign, CampaignTables, SavedCampaign
 from promolens.plans.prepare import save_tables
-from promolens.plans.train import Training
+from promolens.plans.train import train_models
 from promolens.settings import HORIZON_HOURS, SCORING_DATE
 from promolens.sources.schemas import OFFER_REQUESTS
 from promolens.sources.scratch import materialize
@@ -74,11 +74,11 @@ class Recommender:
         return union_all([by_models.select(*_ANSWER_TYPES), by_lift]), rejected_requests(routed)
 
 
-def deploy(spark: SparkSession, campaign: Campaign, folder: str) -> tuple[str, str]:
+def deploy(campaign: Campaign, folder: str) -> tuple[str, str]:
     """Save a campaign's tables and default models for serving, and return their two folders."""
     tables_folder, models_folder = f"{folder}/tables", f"{folder}/models"
-    save_tables(campaign, SavedCampaign(spark, tables_folder))
-    ModelStore(spark, models_folder).save(Training(campaign).models)
+    save_tables(campaign, SavedCampaign(campaign.spark, tables_folder))
+    ModelStore(campaign.spark, models_folder).save(train_models(campaign).models)
     return tables_folder, models_folder
 
 

@@ -10,7 +10,7 @@ from promolens.models.store import OFFER_SPEND, ModelStore
 from promolens.operators.lift import offer_lift
 from promolens.plans.prepare import prepare_campaign_data
 from promolens.plans.serve import recommend_offers, saved_answers
-from promolens.plans.train import Training, TrainingSettings
+from promolens.plans.train import UNTUNED, TrainingSettings, train_models
 from promolens.settings import HORIZON_HOURS, SCORING_DATE
 from promolens.sources.tables import CsvTable, read_input
 
@@ -26,7 +26,7 @@ def run_campaign_study(
     spark: SparkSession,
     input_folder: str,
     output_folder: str,
-    settings: TrainingSettings = TrainingSettings(),
+    settings: TrainingSettings = UNTUNED,
     scoring_date: date = SCORING_DATE,
     horizon_hours: int = HORIZON_HOURS,
     strict: bool = False,
@@ -46,7 +46,7 @@ def run_campaign_study(
     store = ModelStore(spark, models_folder)
     if not store.exists():
         logger.info("Training the models")
-        Training(tables, settings).save(models_folder)
+        train_models(tables, settings).save(models_folder)
 
     answers = saved_answers(spark, output_folder)
     if not answers.exists():
@@ -67,7 +67,9 @@ def _summary(lift: DataFrame, store: ModelStore, answers: DataFrame) -> DataFram
         .agg(*named(spend_rows="sum(bigint(value))"))
     )
     picks = answers.groupBy("offer_id").agg(
-        *named(default_picks="count_if(route = 'default')", model_picks="count_if(route != 'default')")
+        *named(
+            default_picks="count_if(route = 'default')", model_picks="count_if(route != 'default')"
+        )
     )
     return (
         lift.join(spend_rows, "offer_id", "left")

@@ -5,24 +5,20 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from promolens.functions.expressions import named, string_literal
 from promolens.functions.frames import literal_table, run_concurrently, union_all
+from promolens.models.candidates import Candidate
 from promolens.models.completion import (
     CompletionTrainer,
     completion_predictions,
     labelled_receipts,
     predict_completion,
 )
-from promolens.models.estimators import Candidate
 from promolens.models.metrics import classification_metrics, regression_metrics
-from promolens.models.spend import (
-    SpendTrainer,
-    labelled_baseline_spend,
-    labelled_offer_spend,
-    predict_spend,
-)
+from promolens.models.spend import SpendTrainer, labelled_baseline_spend, labelled_offer_spend
+from promolens.models.spend_fits import predict_spend
 from promolens.models.store import (
     ALL_OFFERS,
     BASELINE_SPEND,
@@ -54,70 +50,39 @@ class TrainingSettings:
     seed: int = SEED
 
 
+UNTUNED, TUNED = TrainingSettings(), TrainingSettings(tune=True)
+
+
+@dataclass(frozen=True)
 class Training:
-    """The models of the chosen roles, fitted side by side, and how they do on their own rows."""
-
-    def __init__(
-        self,
-        tables: CampaignTables,
-        settings: TrainingSettings = TrainingSettings(),
-        roles: Collection[str] = ROLES,
-    ):
-        self.spark = tables.clean_profiles.sparkSession
-        self._settings = settings
-        self._receipts: DataFrame | None = None
-        self._spend: SpendTrainer | None = None
-        actions, spend_rows = [], []
-        if COMPLETION in roles:
-            actions.append(partial(self._fit_completion, tables.stored_features))
-        if OFFER_SPEND in roles:
-            spend_rows.append(lambda: labelled_offer_spend(tables.offer_spend_rows, settings.seed))
-        if BASELINE_SPEND in roles:
-            spend_rows.append(
-                lambda: labelled_baseline_spend(tables.baseline_spend_rows, settings.seed)
-            )
-        if spend_rows:
-            actions.append(lambda: self._fit_spend([rows() for rows in spend_rows]))
-        fitted = run_concurrently(self.spark, actions)
-        self.models = ModelSet(model for models in fitted for model in models)
-        for model in self.models:
-            logger.info("Fitted %s for %s: %s", model.role, model.scope, model.setting)
-
-    def _choose(self, trainer: CompletionTrainer | SpendTrainer, candidates: Sequence[Candidate]):
-        if self._settings.tune:
-            return trainer.tune(candidates)[1]
-        return trainer.fit(next(iter(candidates), None))
-
-    def _fit_completion(self, features: DataFrame) -> list[Model]:
-        with CompletionTrainer(features, self._settings.seed) as trainer:
-            self._receipts = trainer.rows
-            model = self._choose(trainer, self._settings.classifiers)
-        return [model] if model else []
-
-    def _fit_spend(self, labelled: Sequence[DataFrame]) -> list[Model]:
-        with SpendTrainer(*labelled) as self._spend:
-            return self._choose(self._spend, self._settings.regressors)
+    """Fitted models, together with the rows on which they were trained and can be tested."""
+
+    spark: SparkSession
+    models: ModelSet
+    receipts: DataFrame | None
+    spend: SpendTrainer | None
 
     def completion_predictions(self) -> DataFrame:
         """The completion model's verdict on every training and test receipt."""
-        return completion_predictions(self.models.completion, self._receipts)
+        return completion_predictions(self.models.completion, self.receipts)
 
     def spend_predictions(self) -> DataFrame:
         """The spend models' predictions for all their training and test rows."""
-        return self._spend.predictions(list(self.models))
+        return self.spend.predictions(self.models)
 
     def scores(self) -> DataFrame:
         """Every model's metrics on its training and test rows, one ``metric`` per row."""
         keys = ["role", "scope", "split"]
         reports = []
-        if self._receipts is not None:
+        if self.receipts is not None:
             verdicts = self.completion_predictions().selectExpr(
                 "*", f"'{COMPLETION}' AS role", f"'{ALL_OFFERS}' AS scope"
             )
             metrics = classification_metrics(verdicts, keys, "success", "probability")
             reports.append(metrics.selectExpr("*", "tp + fp + fn + tn AS n"))
-        if self._spend is not None:
-            reports.append(regression_metrics(self.spend_predictions(), keys, "amount", "predicted"))
+        if self.spend is not None:
+            amounts = self.spend_predictions()
+            reports.append(regression_metrics(amounts, keys, "amount", "predicted"))
         return union_all(report.unpivot(keys, None, "metric", "value") for report in reports)
 
     def save(self, folder: str) -> None:
@@ -129,26 +94,79 @@ class Training:
                 logger.info("%s for %s, %s rows: %s = %s", *score)
 
 
+def train_models(
+    tables: CampaignTables, settings: TrainingSettings = UNTUNED, roles: Collection[str] = ROLES
+) -> Training:
+    """Fit the models of the chosen roles; completion and spend models train side by side."""
+    # Stored here, so that the two branches share one copy.
+    features = tables.stored_features if COMPLETION in roles else None
+    (receipts, completion), (spend, spend_models) = run_concurrently(
+        tables.spark,
+        [
+            partial(_train_completion, features, settings),
+            partial(_train_spend, tables, settings, roles),
+        ],
+    )
+    models = ModelSet(filter(None, [completion, *spend_models]))
+    for model in models:
+        logger.info("Fitted %s for %s: %s", model.role, model.scope, model.setting)
+    return Training(tables.spark, models, receipts, spend)
+
+
+def _train_completion(
+    features: DataFrame | None, settings: TrainingSettings
+) -> tuple[DataFrame | None, Model | None]:
+    if features is None:
+        return None, None
+    with CompletionTrainer(features, settings.seed) as trainer:
+        if settings.tune:
+            return trainer.rows, trainer.tune(settings.classifiers)[1]
+        return trainer.rows, trainer.fit(*settings.classifiers[:1])
+
+
+def _train_spend(
+    tables: CampaignTables, settings: TrainingSettings, roles: Collection[str]
+) -> tuple[SpendTrainer | None, list[Model]]:
+    labelled = []
+    if OFFER_SPEND in roles:
+        labelled.append(labelled_offer_spend(tables.offer_spend_rows, settings.seed))
+    if BASELINE_SPEND in roles:
+        labelled.append(labelled_baseline_spend(tables.baseline_spend_rows, settings.seed))
+    if not labelled:
+        return None, []
+    trainer = SpendTrainer(*labelled)
+    if settings.tune:
+        return trainer, trainer.tune(settings.regressors)[1]
+    return trainer, trainer.fit(*settings.regressors[:1])
+
+
+def _own_rows(tables: CampaignTables, model: Model) -> DataFrame:
+    if model.role == COMPLETION:
+        return labelled_receipts(tables.stored_features)
+    if model.role == OFFER_SPEND:
+        return tables.offer_spend_rows.where(f"offer_id = {string_literal(model.scope)}")
+    return tables.baseline_spend_rows
+
+
+def _predict(model: Model, rows: DataFrame, output: str) -> DataFrame:
+    if model.role == COMPLETION:
+        return predict_completion(model, rows, output)
+    return predict_spend({output: model.predictor}, model.inputs, rows)
+
+
 def compare_model_sets(tables: CampaignTables, before: ModelSet, after: ModelSet) -> DataFrame:
     """Score each model's own rows with both sets, and count the predictions that differ."""
     earlier = {(model.role, model.scope): model for model in before}
     schema = "role STRING, scope STRING, n_inputs INT, was DOUBLE, now DOUBLE"
-    parts = [literal_table(tables.clean_profiles.sparkSession, [], schema)]
+    parts = [literal_table(tables.spark, [], schema)]
     for model in after:
-        twin = earlier[model.role, model.scope]
-        scope = string_literal(model.scope)
-        if model.role == COMPLETION:
-            rows = labelled_receipts(tables.stored_features)
-            scored = predict_completion(model, predict_completion(twin, rows, "was"), "now")
-        else:
-            if model.role == OFFER_SPEND:
-                rows = tables.offer_spend_rows.where(f"offer_id = {scope}")
-            else:
-                rows = tables.baseline_spend_rows
-            scored = predict_spend({"was": twin.predictor}, twin.inputs, rows)
-            scored = predict_spend({"now": model.predictor}, model.inputs, scored)
-        labels = named(role=f"'{model.role}'", scope=scope, n_inputs=str(len(model.inputs)))
-        parts.append(scored.select(*labels, "was", "now"))
+        scored = _predict(earlier[model.role, model.scope], _own_rows(tables, model), "was")
+        labels = named(
+            role=f"'{model.role}'",
+            scope=string_literal(model.scope),
+            n_inputs=str(len(model.inputs)),
+        )
+        parts.append(_predict(model, scored, "now").select(*labels, "was", "now"))
     changed = f"count_if(NOT coalesce(abs(now - was) <= {_SAME_PREDICTION}, false))"
     return (
         union_all(parts)

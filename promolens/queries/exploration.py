@@ -10,7 +10,8 @@ from promolens.sources.tables import read_input, save_table
 
 
 def _inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {name: read_input(spark, folder, name) for name in ("offers", "profiles", "offer_events")}
+    names = ("offers", "profiles", "offer_events")
+    return {name: read_input(spark, folder, name) for name in names}
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +44,7 @@ def category_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def input_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    """The span of join dates and event hours, the most channels and the top advertisement reward."""
+    """The span of join dates and event hours, the most channels and any advertisement reward."""
     return exploration.input_ranges(*_inputs(spark, folder).values())
 
 

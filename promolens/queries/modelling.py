@@ -4,18 +4,31 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.models import completion, metrics, mixture, offer_regressions, spend, splits
+from promolens.models import (
+    completion,
+    diagnostics,
+    metrics,
+    mixture,
+    offer_regressions,
+    spend,
+    splits,
+)
+from promolens.models.candidates import Candidate, forest_classifier, forest_regressor
 from promolens.models.design import CompletionDesign
-from promolens.models.estimators import Candidate
 from promolens.models.linear import LinearLearner
 from promolens.models.store import BASELINE_SPEND, COMPLETION, OFFER_SPEND, ModelStore
 from promolens.operators.attribution import RECEIPT_KEY
 from promolens.plans.campaign import Campaign
-from promolens.plans.train import Training, TrainingSettings, compare_model_sets
+from promolens.plans.train import (
+    TUNED,
+    Training,
+    TrainingSettings,
+    compare_model_sets,
+    train_models,
+)
 from promolens.sources.scratch import scratch_folder
 from promolens.sources.tables import Versions, save_table
 
-_TUNED = TrainingSettings(tune=True)
 _OFFER_PREDICTIONS = [*RECEIPT_KEY, "amount", "split", "predicted"]
 
 
@@ -65,8 +78,9 @@ def fit_logistic_completion(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_forest_completion(spark: SparkSession, folder: str) -> DataFrame:
     """A random forest's chance of completion for every training and test receipt."""
-    settings = TrainingSettings(classifiers=[completion.forest_classifier()])
-    return Training(Campaign.read(spark, folder), settings, [COMPLETION]).completion_predictions()
+    settings = TrainingSettings(classifiers=[forest_classifier()])
+    training = train_models(Campaign.read(spark, folder), settings, [COMPLETION])
+    return training.completion_predictions()
 
 
 def compare_completion_models(
@@ -93,13 +107,17 @@ def _fit_per_offer(
     return offer_regressions.fitted_values(rows, saved, list(learners))
 
 
-def fit_linear_spend(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+def fit_linear_spend(
+    spark: SparkSession, folder: str, output_folder: str | None = None
+) -> DataFrame:
     """Least-squares and ridge fits of spend for each offer; the weights are saved."""
     rows = Campaign.read(spark, folder).offer_spend_rows
     return _fit_per_offer(rows, offer_regressions.LEAST_SQUARES, 1, output_folder)
 
 
-def fit_skewed_spend(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+def fit_skewed_spend(
+    spark: SparkSession, folder: str, output_folder: str | None = None
+) -> DataFrame:
     """Gamma and Tweedie fits of positive spend for each offer; the weights are saved."""
     return _fit_per_offer(
         Campaign.read(spark, folder).offer_spend_rows.where("amount > 0"),
@@ -112,8 +130,8 @@ def fit_skewed_spend(spark: SparkSession, folder: str, output_folder: str | None
 def fit_forest_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Each offer's random forest prediction of spend for its training and test rows."""
     rows = spend.labelled_offer_spend(Campaign.read(spark, folder).offer_spend_rows)
-    with spend.SpendTrainer(rows) as trainer:
-        models = trainer.fit(spend.forest_regressor())
+    trainer = spend.SpendTrainer(rows)
+    models = trainer.fit(forest_regressor())
     return trainer.predictions(models, clip=True).select(*_OFFER_PREDICTIONS)
 
 
@@ -134,22 +152,23 @@ def compare_spend_models(
     spark: SparkSession, folder: str, candidates: Sequence[Candidate] | None = None
 ) -> DataFrame:
     """Training and test errors of several kinds of spend model, per offer and for the baseline."""
-    with _all_spend_scopes(spark, folder) as trainer:
-        return trainer.compare(candidates)
+    return _all_spend_scopes(spark, folder).compare(candidates)
 
 
 def tune_spend_models(
     spark: SparkSession, folder: str, candidates: Sequence[Candidate] | None = None
 ) -> DataFrame:
     """Cross-validation errors of each loss and setting, with each scope's best marked."""
-    with _all_spend_scopes(spark, folder) as trainer:
-        return trainer.tune(candidates)[0]
+    return _all_spend_scopes(spark, folder).tune(candidates)[0]
 
 
 def _train_and_save(
-    campaign: Campaign, settings: TrainingSettings, roles: Collection[str], output_folder: str | None
+    campaign: Campaign,
+    settings: TrainingSettings,
+    roles: Collection[str],
+    output_folder: str | None,
 ) -> Training:
-    training = Training(campaign, settings, roles)
+    training = train_models(campaign, settings, roles)
     training.save(output_folder or scratch_folder(training.spark, "models"))
     return training
 
@@ -158,7 +177,7 @@ def train_completion_model(
     spark: SparkSession,
     folder: str,
     output_folder: str | None = None,
-    settings: TrainingSettings = _TUNED,
+    settings: TrainingSettings = TUNED,
 ) -> DataFrame:
     """Tune, evaluate and save the completion model, and give its verdict on every receipt."""
     training = _train_and_save(Campaign.read(spark, folder), settings, [COMPLETION], output_folder)
@@ -169,7 +188,7 @@ def train_offer_spend_models(
     spark: SparkSession,
     folder: str,
     output_folder: str | None = None,
-    settings: TrainingSettings = _TUNED,
+    settings: TrainingSettings = TUNED,
 ) -> DataFrame:
     """Tune, evaluate and save each offer's spend model, and give its predictions."""
     training = _train_and_save(Campaign.read(spark, folder), settings, [OFFER_SPEND], output_folder)
@@ -180,7 +199,7 @@ def train_baseline_spend_model(
     spark: SparkSession,
     folder: str,
     output_folder: str | None = None,
-    settings: TrainingSettings = _TUNED,
+    settings: TrainingSettings = TUNED,
 ) -> DataFrame:
     """Tune, evaluate and save the model of spend without an offer, and give its predictions."""
     campaign = Campaign.read(spark, folder)
@@ -190,7 +209,19 @@ def train_baseline_spend_model(
 
 def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Training and test metrics of all the models that recommendations use."""
-    return Training(Campaign.read(spark, folder, reuse_timeline=True)).scores()
+    return train_models(Campaign.read(spark, folder, reuse_timeline=True)).scores()
+
+
+def completion_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """The completion model's predicted against observed rates on the test receipts."""
+    training = train_models(Campaign.read(spark, folder), roles=[COMPLETION])
+    return diagnostics.calibration(training.completion_predictions().where("split = 'test'"))
+
+
+def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
+    """Which customer traits drive completion, each offer's spend and spend without an offer."""
+    training = train_models(Campaign.read(spark, folder, reuse_timeline=True))
+    return diagnostics.feature_importances(spark, training.models)
 
 
 def reload_saved_models(
@@ -199,6 +230,6 @@ def reload_saved_models(
     """Save all models, load them from the folder alone, and count predictions that changed."""
     campaign = Campaign.read(spark, folder, reuse_timeline=True)
     output_folder = output_folder or scratch_folder(spark, "models")
-    fitted = Training(campaign).models
+    fitted = train_models(campaign).models
     ModelStore(spark, output_folder).save(fitted)
     return compare_model_sets(campaign, fitted, ModelStore(spark, output_folder).load())

@@ -11,7 +11,8 @@ from promolens.sources.tables import read_input
 
 def _save_csv(rows: DataFrame, name: str, output_folder: str | None) -> DataFrame:
     spark = rows.sparkSession
-    return SavedCampaign(spark, output_folder or scratch_folder(spark, name)).tables[name].write(rows)
+    saved = SavedCampaign(spark, output_folder or scratch_folder(spark, name))
+    return saved.tables[name].write(rows)
 
 
 def clean_offers(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
@@ -44,7 +45,9 @@ def parse_event_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return Campaign.read(spark, folder).parsed_log.drop("value")
 
 
-def split_event_log(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+def split_event_log(
+    spark: SparkSession, folder: str, output_folder: str | None = None
+) -> DataFrame:
     """Receipts, views, completions and purchases, saved by kind beside the unusable rows."""
     output_folder = output_folder or scratch_folder(spark, "split-log")
     return ingest.split_event_log(Campaign.read(spark, folder).parsed_log, output_folder)
@@ -72,7 +75,9 @@ def ingest_profile_lines(
     return ingest.ingest_profile_lines(read_input(spark, folder, "profile_lines"), output_folder)
 
 
-def upsert_profiles(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+def upsert_profiles(
+    spark: SparkSession, folder: str, output_folder: str | None = None
+) -> DataFrame:
     """A stored copy of the profiles with the raw profile lines merged in, and what changed."""
     return ingest.upsert_profiles(
         read_input(spark, folder, "profile_lines"),

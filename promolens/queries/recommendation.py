@@ -19,7 +19,7 @@ from promolens.operators import recommend, requests
 from promolens.operators.lift import offer_lift
 from promolens.plans import serve
 from promolens.plans.campaign import Campaign
-from promolens.plans.train import Training
+from promolens.plans.train import train_models
 from promolens.settings import HORIZON_HOURS, SCORING_DATE
 from promolens.sources.scratch import scratch_folder
 
@@ -35,7 +35,7 @@ def _saved_models(
     """The models in ``models_folder``; without one, default models are fitted and saved first."""
     if models_folder is None:
         models_folder = scratch_folder(spark, "models")
-        ModelStore(spark, models_folder).save(Training(campaign, roles=roles).models)
+        ModelStore(spark, models_folder).save(train_models(campaign, roles=roles).models)
     return ModelStore(spark, models_folder).load()
 
 
@@ -44,6 +44,11 @@ def _best_offers(spark: SparkSession, campaign: Campaign, models_folder: str | N
     return scoring.recommend(campaign.customer_features(), "person", models, campaign.catalogue)
 
 
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers received, viewed and completed, and mean organic spend, also without a profile."""
+    return Campaign.read(spark, folder).history
+
+
 def customer_features(
     spark: SparkSession,
     folder: str,
@@ -74,7 +79,9 @@ def request_features(
     return requests.request_features(routed, scoring_date)
 
 
-def score_completion(spark: SparkSession, folder: str, models_folder: str | None = None) -> DataFrame:
+def score_completion(
+    spark: SparkSession, folder: str, models_folder: str | None = None
+) -> DataFrame:
     """Every member's chance of completing every offer that has been sent."""
     campaign = Campaign.read(spark, folder, reuse_timeline=True)
     models = _saved_models(spark, campaign, models_folder, [COMPLETION])
@@ -126,7 +133,7 @@ def recommend_default(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_by_group_means(spark: SparkSession, folder: str) -> DataFrame:
-    """Up to three offers per member without models, from their gender and income group's response."""
+    """Up to three offers per member without models, from their gender and income group's means."""
     campaign = Campaign.read(spark, folder, reuse_timeline=True)
     return recommend.recommend_by_group_means(
         campaign.clean_profiles,
@@ -146,7 +153,7 @@ def recommend_offers(
     """Save the prepared tables and default models, then answer every request from them."""
     output_folder = output_folder or scratch_folder(spark, "recommendations")
     campaign = Campaign.read(spark, folder, reuse_timeline=True)
-    tables_folder, models_folder = serve.deploy(spark, campaign, output_folder)
+    tables_folder, models_folder = serve.deploy(campaign, output_folder)
     return serve.recommend_offers(
         campaign.table("offer_requests"), tables_folder, models_folder, output_folder, scoring_date
     )

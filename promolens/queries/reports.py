@@ -69,7 +69,7 @@ def response_delays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily revenue split into offer-driven and organic, with what per-offer reports count twice."""
+    """Daily revenue split into offer-driven and organic, and what offer reports count twice."""
     return reports.revenue_reconciliation(Campaign.read(spark, folder).timeline)
 
 
@@ -85,6 +85,12 @@ def treatment_balance(spark: SparkSession, folder: str) -> DataFrame:
     return balance.treatment_balance(Campaign.read(spark, folder).features)
 
 
+def offer_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether offers do better or worse when the customer already holds others."""
+    campaign = Campaign.read(spark, folder)
+    return balance.offer_overlap(campaign.timeline, campaign.catalogue)
+
+
 def covariate_density_by_offer(spark: SparkSession, folder: str) -> DataFrame:
     """Density curves of eight variables among each offer's recipients."""
     return balance.covariate_density_by_offer(Campaign.read(spark, folder).stored_features)

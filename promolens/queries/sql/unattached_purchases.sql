@@ -1,6 +1,7 @@
 -- Purchases that no completion took, each served to the advertisement that it converts, if any.
 WITH RECURSIVE spare AS (
-    SELECT person, time, amount, row_number() OVER (PARTITION BY person ORDER BY time, place) AS turn
+    SELECT person, time, amount,
+        row_number() OVER (PARTITION BY person ORDER BY time, place) AS turn
     FROM ranked_purchases p
     WHERE place > 1 OR NOT EXISTS (
         SELECT 1 FROM completion_purchases c WHERE c.person = p.person AND c.time_comp = p.time

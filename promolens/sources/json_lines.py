@@ -60,7 +60,9 @@ def _fits(field: Field) -> str:
     return f"({_has_type(value, field.type)}{absent})"
 
 
-def _parse_lines(lines: DataFrame, fields: Sequence[Field], outputs: Mapping[str, str]) -> DataFrame:
+def _parse_lines(
+    lines: DataFrame, fields: Sequence[Field], outputs: Mapping[str, str]
+) -> DataFrame:
     """``line_id``, ``line``, ``status`` and, for 'ok' lines, ``outputs`` over the ``record``."""
     # The line is parsed inside an array, followed by its own hash. Only a line that is exactly one
     # JSON value leaves that hash in second place.
@@ -105,10 +107,11 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
         f"""try_variant_get(record.value, '$["{key}"]')"""
         for key in ("offer_id", "offer id", "amount")
     )
+    number, text = _typed(amount, "DOUBLE"), _typed(amount, "STRING")
     outputs = {
         **_plain_fields(EVENT_FIELDS),
         "offer_id": unified_offer_id(_typed(underscored, "STRING"), _typed(spaced, "STRING")),
-        "amount": f"coalesce({_typed(amount, 'DOUBLE')}, {plain_decimal(_typed(amount, 'STRING'))})",
+        "amount": f"coalesce({number}, {plain_decimal(text)})",
     }
     return _parse_lines(lines, EVENT_FIELDS, outputs)
 

@@ -33,7 +33,9 @@ _CSV_DIALECT = {
 _CSV_ROWS_PER_FILE = 1_000_000
 
 
-def read_input(spark: SparkSession, folder: str, name: str, extension: str = "parquet") -> DataFrame:
+def read_input(
+    spark: SparkSession, folder: str, name: str, extension: str = "parquet"
+) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` or the JSON Lines ``<folder>/<name>.json``.
 
     Either may be one file or a folder of parts. A line that does not fit the declared schema fails

@@ -86,7 +86,8 @@ def random_log(seed: int, customers: int, busiest: int = 1500) -> list[tuple]:
             code = rng.choice("RRRVVVCTTT")
             amount = rng.choice([-3, 0, 2, 5, 5, round(rng.uniform(1, 60), 2)])
             detail = amount if code == "T" else rng.choice(own_offers)
-            log.append(event(f"p{number}", code, rng.randint(-3, hours), detail, rng.randint(0, 34)))
+            hour, load_day = rng.randint(-3, hours), rng.randint(0, 34)
+            log.append(event(f"p{number}", code, hour, detail, load_day))
     log += [event("p0", "T", 7, rng.choice([1, 4, 70]), rng.randint(0, 34)) for _ in range(120)]
     rng.shuffle(log)
     return log

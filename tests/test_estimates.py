@@ -72,7 +72,8 @@ def test_standard_errors_match_resampling_customers_one_by_one(spark):
     assert found["rare"].std_error is None
 
     present = np.unique(person)
-    draws = [np.bincount(rng.choice(present, len(present)), minlength=customers) for _ in range(2000)]
+    samples = rng.choice(present, (2000, len(present)))
+    draws = [np.bincount(sample, minlength=customers) for sample in samples]
     for offer in ("common", "uncommon"):
         own = table[table.offer_id == offer]
         weights = np.array(draws)[:, own.person]

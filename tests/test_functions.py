@@ -33,6 +33,11 @@ def test_a_quantile_between_equal_values_is_exactly_that_value(spark):
     assert exact_quantile(rows.where("false"), "x", 0.9) is None
 
 
+def test_a_quantile_at_a_whole_position_is_exactly_the_value_there(spark):
+    rows = spark.range(101).selectExpr("if(id > 7, 1e9, id) AS x")
+    assert exact_quantile(rows, "x", 0.07) == 7
+
+
 def test_a_large_count_is_expanded_by_several_tasks(spark):
     counts = frame(spark, [("none", 0), ("one", 1), ("many", 1003)], "name STRING, n BIGINT")
     repeated = repeat_rows(counts, "n", rows_per_slice=10)
@@ -57,7 +62,9 @@ def shuffle_joins_only(spark):
         spark.conf.unset(name)
 
 
-def test_a_salted_lookup_equals_a_left_join_and_is_balanced(spark, skewed_facts, shuffle_joins_only):
+def test_a_salted_lookup_equals_a_left_join_and_is_balanced(
+    spark, skewed_facts, shuffle_joins_only
+):
     people = [("hot", -1), ("absent", -2), *[(str(number), number) for number in range(250)]]
     dimension = frame(spark, people, "person STRING, detail INT")
     joined = salted_lookup(skewed_facts, dimension, "person", "id", rows_per_slice=50)

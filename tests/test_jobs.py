@@ -72,7 +72,8 @@ def test_a_stopped_study_resumes_without_touching_finished_stages(
     finished = _snapshot(tmp_path)
 
     summary = study.run_campaign_study(spark, planted_files, str(tmp_path))
-    added = {path.relative_to(tmp_path).parts[0] for path, _ in _snapshot(tmp_path).items() ^ finished.items()}
+    touched = _snapshot(tmp_path).items() ^ finished.items()
+    added = {path.relative_to(tmp_path).parts[0] for path, _ in touched}
     assert added == {"recommendations", "rejected_requests"}
 
     offers = {row.offer_id: row for row in summary.collect()}

@@ -13,9 +13,10 @@ from promolens.operators.features import FEATURES
 from tests.campaigns import frame
 from tests.comparisons import to_pandas
 
-SCHEMA = "person STRING, offer_id STRING, time_rec BIGINT, amount DOUBLE, success INT, " + ", ".join(
-    f"{name} DOUBLE" for name in FEATURES
-)
+SCHEMA = f"""
+    person STRING, offer_id STRING, time_rec BIGINT, amount DOUBLE, success INT,
+    {", ".join(f"{name} DOUBLE" for name in FEATURES)}
+"""
 # Offers with plenty of rows, with fewer rows than features, and with a single row.
 SIZES = {"large": 800, "small": 35, "tiny": 5, "single": 1}
 
@@ -29,7 +30,7 @@ def table():
     rows["gender_o"] = 0.0
     rows["days_joined"] = 0.1 + 0.2
     rows["income"] = 1000.0 * rng.integers(20, 120, size)
-    rows["num_rec_prior"] = rng.choice([0, 1, 2, 3, 2000], size, p=[0.3, 0.3, 0.2, 0.18, 0.02]) * 1.0
+    rows["num_rec_prior"] = rng.choice([0.0, 1, 2, 3, 2000], size, p=[0.3, 0.3, 0.2, 0.18, 0.02])
     labels = pd.DataFrame(
         {
             "person": [f"c{number}" for number in range(size)],
@@ -100,7 +101,8 @@ def test_design_vectors_follow_the_order_of_the_terms(rows, table):
     design = CompletionDesign.of(rows)
     vectors = dict(design.vectorize(rows).select("person", "features").collect())
     assert np.array_equal([vectors[each].toArray() for each in table.person], _design_matrix(table))
-    assert design.terms[11:18:2] == ("percent_comp_prior", "offer:single", "offer:tiny", "income:large")
+    assert design.terms[11:14] == ("percent_comp_prior", "offer:large", "offer:single")
+    assert design.terms[15:18] == ("offer:tiny", "age:large", "income:large")
     assert CompletionDesign.from_terms(design.terms) == design
     with pytest.raises(ValueError, match="other inputs"):
         CompletionDesign.from_terms(design.terms[::-1])

@@ -18,8 +18,8 @@ def campaign(spark, planted_folder):
 
 
 @pytest.fixture(scope="module")
-def folders(spark, campaign, tmp_path_factory):
-    return serve.deploy(spark, campaign, str(tmp_path_factory.mktemp("serving")))
+def folders(campaign, tmp_path_factory):
+    return serve.deploy(campaign, str(tmp_path_factory.mktemp("serving")))
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +46,9 @@ def test_ranking_keeps_zero_drops_losses_and_breaks_ties_by_offer(spark):
     scores = [("a", "bogo", 0.5, 9.0), ("a", "inf3", 0.25, 6.0), ("a", "disc", 0.9, 10.0)]
     scores += [("a", "inf4", 0.8, -1.0), ("b", "inf4", 0.5, 2.0), ("b", "inf3", 0.5, 2.0)]
     scores += [("b", "disc", 0.5, 2.0), ("c", "disc", 0.5, 2.0)]
-    table = frame(spark, scores, "who STRING, offer_id STRING, probability DOUBLE, uplift_rev DOUBLE")
+    table = frame(
+        spark, scores, "who STRING, offer_id STRING, probability DOUBLE, uplift_rev DOUBLE"
+    )
     ranked = top_offers(net_uplift(table, campaign_of(spark).catalogue), ["who"])
     assert_same_rows(
         ranked.select("who", "offer_rank", "offer_id", "expected_uplift"),
@@ -69,7 +71,8 @@ def test_recommendations_are_the_best_of_all_scored_pairs(campaign, models, best
     pairs = spend.merge(chances[["person", "offer_id", "probability"]])
     difficulty = pairs.offer_id.map(dict(campaign.catalogue.offers["id", "difficulty"].collect()))
     pairs["expected"] = (pairs.offer_spend - pairs.baseline_spend - difficulty) * pairs.probability
-    pairs = pairs[pairs.expected >= 0].sort_values(["expected", "offer_id"], ascending=[False, True])
+    pairs = pairs[pairs.expected >= 0]
+    pairs = pairs.sort_values(["expected", "offer_id"], ascending=[False, True])
     pairs["place"] = pairs.groupby("person").cumcount() + 1
     assert_same_rows(
         best.select("person", "offer_id", "offer_rank", "expected_uplift"),
@@ -84,9 +87,12 @@ def test_the_forecast_accounts_for_every_member(campaign, best):
     firsts = to_pandas(young.where("offer_rank = 1 AND offer_id = 'twin-young'"))
     assert plan.sends.sum() == campaign.clean_profiles.count()
     chances, uplift = firsts.probability.sum(), firsts.expected_uplift.sum()
-    assert list(plan.loc["twin-young"]) == pytest.approx([2, len(firsts), chances, 2 * chances, uplift])
+    assert list(plan.loc["twin-young"]) == pytest.approx(
+        [2, len(firsts), chances, 2 * chances, uplift]
+    )
     assert list(plan.loc["rare"]) == [1, 0, 0, 0, 0]
-    assert list(plan.loc["none"]) == [0, campaign.clean_profiles.where("age >= 50").count(), 0, 0, 0]
+    older = campaign.clean_profiles.where("age >= 50").count()
+    assert list(plan.loc["none"]) == [0, older, 0, 0, 0]
 
 
 def test_each_route_gets_its_kind_of_answer(spark, campaign, best, answers, output):
@@ -100,7 +106,9 @@ def test_each_route_gets_its_kind_of_answer(spark, campaign, best, answers, outp
     assert answer(2).first().offer_id == "twin-young"
     assert answer(3).first().offer_id == "twin-old"
     lift = offer_lift(campaign.stored_features).where("lift_rank <= 3")
-    assert_same_rows(answer(4), lift.select("lift_rank", "offer_id", "prob_comp", "expected_uplift"))
+    assert_same_rows(
+        answer(4), lift.select("lift_rank", "offer_id", "prob_comp", "expected_uplift")
+    )
     assert answers.where("request_id > 4").isEmpty()
 
     rejected = SavedTable(spark, f"{output}/rejected_requests", serve.REJECTED_SCHEMA).read()

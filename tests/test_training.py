@@ -2,19 +2,15 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.regression import DecisionTreeRegressor
 
+from promolens.models.candidates import Candidate, forest_regressor, grid
 from promolens.models.completion import CompletionTrainer, completion_predictions
-from promolens.models.estimators import Candidate, grid
+from promolens.models.diagnostics import calibration, feature_importances
 from promolens.models.linear import LinearLearner
 from promolens.models.logistic import LogisticLearner
-from promolens.models.spend import (
-    SpendTrainer,
-    forest_regressor,
-    labelled_baseline_spend,
-    labelled_offer_spend,
-)
+from promolens.models.spend import SpendTrainer, labelled_baseline_spend, labelled_offer_spend
 from promolens.models.store import COMPLETION, OFFER_SPEND, ModelStore
 from promolens.plans.campaign import Campaign
-from promolens.plans.train import Training, TrainingSettings, compare_model_sets
+from promolens.plans.train import TrainingSettings, compare_model_sets, train_models
 from tests.comparisons import area_under_roc, assert_same_rows, to_pandas
 
 
@@ -25,16 +21,15 @@ def campaign(spark, planted_folder):
 
 @pytest.fixture(scope="module")
 def training(campaign):
-    return Training(campaign)
+    return train_models(campaign)
 
 
 @pytest.fixture(scope="module")
 def spend_trainer(campaign):
-    with SpendTrainer(
+    return SpendTrainer(
         labelled_offer_spend(campaign.offer_spend_rows),
         labelled_baseline_spend(campaign.baseline_spend_rows),
-    ) as trainer:
-        yield trainer
+    )
 
 
 def test_the_completion_model_finds_the_planted_signal_in_held_out_rows(training):
@@ -47,19 +42,34 @@ def test_the_completion_model_finds_the_planted_signal_in_held_out_rows(training
 
 
 def test_spend_models_explain_held_out_spend_and_small_offers_predict_their_mean(training):
-    r2 = dict(
-        training.scores().where("metric = 'r2' AND split = 'test'").select("scope", "value").collect()
-    )
+    held_out = training.scores().where("metric = 'r2' AND split = 'test'")
+    r2 = dict(held_out.select("scope", "value").collect())
     assert min(r2["twin-young"], r2["twin-old"], r2["all"]) > 0.85
     rare = to_pandas(training.spend_predictions().where("offer_id = 'rare'"))
     mean = rare[rare.split == "train"].amount.mean()
     assert list(rare.predicted) == pytest.approx([mean] * len(rare))
 
 
+def test_importances_name_the_planted_drivers(spark, training):
+    shares = to_pandas(feature_importances(spark, training.models)).set_index("feature")
+    per_model = shares.groupby(["role", "scope"]).importance
+    assert list(per_model.sum()) == pytest.approx([1] * 4)
+    assert list(per_model.idxmax()) == ["income", "age", "income", "income"]
+
+
+def test_calibration_tells_a_sound_model_from_one_that_is_off_in_level(training):
+    def worst(predictions):
+        return to_pandas(calibration(predictions)).z_score.abs().max()
+
+    held_out = training.completion_predictions().where("split = 'test'")
+    assert worst(held_out) < 4
+    assert worst(held_out.withColumn("probability", held_out.probability / 2)) > 6
+
+
 def test_fits_do_not_depend_on_the_order_or_partitioning_of_the_input(campaign, training):
     shuffled = Campaign(lambda name: campaign.table(name).repartition(5), reuse_timeline=True)
-    differences = compare_model_sets(campaign, training.models, Training(shuffled).models).collect()
-    assert [row.n_changed for row in differences] == [0] * 5
+    differences = compare_model_sets(campaign, training.models, train_models(shuffled).models)
+    assert [row.n_changed for row in differences.collect()] == [0] * 5
 
 
 def test_saved_models_predict_as_before_and_a_new_save_replaces_them(
@@ -82,12 +92,13 @@ def test_saved_models_predict_as_before_and_a_new_save_replaces_them(
         classifiers=[Candidate("logistic", LogisticLearner())],
         regressors=[Candidate("gamma", LinearLearner("gamma"))],
     )
-    second = Training(campaign, linear, [COMPLETION, OFFER_SPEND]).models
+    second = train_models(campaign, linear, [COMPLETION, OFFER_SPEND]).models
     store.save(second)
     reloaded = store.load()
     assert reloaded.baseline_spend is None
     assert compare_model_sets(campaign, second, reloaded).where("n_changed > 0").isEmpty()
-    assert compare_model_sets(campaign, training.models, reloaded).where("n_changed > 0").count() == 3
+    against_first = compare_model_sets(campaign, training.models, reloaded)
+    assert against_first.where("n_changed > 0").count() == 3
 
 
 def test_all_classifiers_are_compared_on_the_same_rows(campaign):
@@ -155,17 +166,17 @@ def test_tuning_picks_each_scopes_least_error_from_the_callers_grid(spend_traine
 def test_test_rows_never_reach_a_spend_model(campaign):
     rows = labelled_offer_spend(campaign.offer_spend_rows)
     poisoned = rows.selectExpr("* EXCEPT (amount)", "if(split = 'test', 1e6, amount) AS amount")
-    with SpendTrainer(poisoned) as trainer:
-        for candidate in (forest_regressor(), Candidate("linear", LinearLearner())):
-            assert to_pandas(trainer.predictions(trainer.fit(candidate))).predicted.max() < 100
+    trainer = SpendTrainer(poisoned)
+    for candidate in (forest_regressor(), Candidate("linear", LinearLearner())):
+        assert to_pandas(trainer.predictions(trainer.fit(candidate))).predicted.max() < 100
 
 
 def test_a_scope_without_training_rows_or_positive_amounts_predicts_its_mean(campaign):
     rows = labelled_offer_spend(campaign.offer_spend_rows)
     only_test = rows.where("scope = 'twin-young' AND split = 'test'")
     refunds = rows.where("scope = 'twin-old'").selectExpr("* EXCEPT (amount)", "-amount AS amount")
-    with SpendTrainer(only_test, refunds) as trainer:
-        found = to_pandas(trainer.predictions(trainer.fit()))
+    trainer = SpendTrainer(only_test, refunds)
+    found = to_pandas(trainer.predictions(trainer.fit()))
     assert set(found[found.scope == "twin-young"].split) == {"train"}
     for _, scope in found.groupby("scope"):
         mean = scope[scope.split == "train"].amount.mean()
