@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolens.operators.quality import BrokenLogError
 from promolens.plans.campaign import Campaign, SavedCampaign
+from promolens.plans.ingest import ingest_event_lines, upsert_profiles
 from promolens.plans.prepare import control_totals, prepare_campaign_data
 from promolens.plans.refresh import FunnelStore
 from promolens.plans.serve import Recommender, recommend_offers
@@ -18,6 +19,7 @@ from promolens.plans.train import TrainingSettings, train_models
 from promolens.queries.directory import all_queries
 from promolens.session import build_session
 from promolens.settings import HORIZON_HOURS, SCORING_DATE
+from promolens.sources.json_lines import read_lines
 from promolens.sources.tables import read_input, save_table
 from promolens.streaming.deliveries import DeliveryStream
 from promolens.streaming.funnel import LiveFunnel
@@ -30,6 +32,7 @@ _SHOWN_ROWS = 60
 _OPTIONS = {
     "--input": {"required": True, "help": "folder of the input tables"},
     "--output": {"required": True, "help": "folder for the results"},
+    "--lines": {"required": True, "help": "file or folder of raw JSON Lines"},
     "--inbox": {"required": True, "help": "folder in which deliveries arrive"},
     "--tables": {"required": True, "help": "folder of the prepared tables"},
     "--models": {"required": True, "help": "folder of the saved models"},
@@ -105,6 +108,18 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     return store.changes_since(before).groupBy("change_type").count()
 
 
+def _ingest_events(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Type a raw delivery of event lines, and set the bad ones aside."""
+    return ingest_event_lines(read_lines(spark, args.lines), args.output).groupBy("status").count()
+
+
+def _upsert_profiles(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge a raw delivery of profile lines into a stored copy of the input's profiles."""
+    initial = read_input(spark, args.input, "profiles", args.format)
+    merged = upsert_profiles(read_lines(spark, args.lines), args.output, initial)
+    return merged.groupBy("change_type").count()
+
+
 def _follow(stream: DeliveryStream, args: Arguments) -> None:
     stream.start(args.inbox, args.format, args.every).awaitTermination()
 
@@ -141,6 +156,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None]
     "recommend": (_recommend, f"--input --tables --models --output --format {_SCORING}"),
     "study": (_study, f"--input --output --format --strict --tune {_SCORING}"),
     "refresh": (_refresh, "--input --output --format --through-day"),
+    "ingest-events": (_ingest_events, "--lines --output"),
+    "upsert-profiles": (_upsert_profiles, "--lines --input --output --format"),
     "stream-intake": (_stream_intake, _STREAM),
     "stream-activity": (_stream_activity, _STREAM),
     "stream-funnel": (_stream_funnel, f"--input {_STREAM}"),

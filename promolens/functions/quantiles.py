@@ -18,7 +18,7 @@ def exact_quantile(
     """The value at position ``quantile * (n - 1)`` of the sorted column, interpolated linearly.
 
     Spark's ``percentile`` gathers every distinct value in a single task. Here a sketch brackets the
-    position instead, and an exact count places the bracket; each round leaves about a thousandth of
+    position instead, and an exact count places the bracket; each step leaves about a thousandth of
     the values, until few enough remain to sort. ``rows`` is scanned several times, so it should be
     a stored table. Nulls are ignored, and a column without values gives ``None``.
     """

@@ -21,7 +21,13 @@ from promolens.models.estimators import Predictor, SparkPredictor, in_training_o
 from promolens.models.linear import LinearPredictor
 from promolens.models.logistic import LogisticLearner
 from promolens.models.metrics import DECISION_THRESHOLD, classification_metrics, sides_as_columns
-from promolens.models.splits import FOLDS, holdout_split, training_folds, validation_sides
+from promolens.models.splits import (
+    FOLDS,
+    fold_literal,
+    holdout_split,
+    training_folds,
+    validation_sides,
+)
 from promolens.models.store import ALL_OFFERS, COMPLETION, Model
 from promolens.operators.attribution import RECEIPT_KEY
 from promolens.operators.features import FEATURES, zero_filled
@@ -160,7 +166,7 @@ class CompletionTrainer:
         for index, predictor in enumerate(run_concurrently(self.rows.sparkSession, actions)):
             candidate, held_out = fits[index]
             scored = predictor.predict(scored, f"score_{index}")
-            fold = "int(NULL)" if held_out is None else held_out
+            fold = fold_literal(held_out)
             entries.append(f"{string_literal(candidate.name)}, {fold}, score_{index}")
         stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (setting, held_out, score)"
         return scored.selectExpr("split", "fold", "success", stacked)

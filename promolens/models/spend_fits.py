@@ -16,7 +16,7 @@ from promolens.functions.frames import literal_table, run_concurrently, union_al
 from promolens.models.candidates import Candidate
 from promolens.models.estimators import Predictor, SparkPredictor, in_training_order
 from promolens.models.linear import LinearLearner, LinearPredictor
-from promolens.models.splits import training_folds
+from promolens.models.splits import fold_literal, training_folds
 from promolens.models.store import OFFER_SPEND
 from promolens.operators.attribution import RECEIPT_KEY
 from promolens.operators.features import FEATURES
@@ -134,27 +134,11 @@ def fit_all(rows: DataFrame, fits: Sequence[Fit]) -> dict[Fit, Predictor]:
 def score_all(rows: DataFrame, fitted: Mapping[Fit, Predictor]) -> DataFrame:
     """Each scope's rows once for every fit of that scope, with the ``predicted`` amount."""
     by_scope = defaultdict(dict)
-    for index, fit in enumerate(fitted):
-        by_scope[fit.scope][f"fit_{index}"] = fit
-    parts = [literal_table(rows.sparkSession, [], _SCORED_SCHEMA)]
-    for scope, fits in by_scope.items():
-        predictors = {column: fitted[fit] for column, fit in fits.items()}
-        entries = ", ".join(
-            f"{string_literal(fit.candidate.name)}, '{fit.candidate.loss}', "
-            f"{'int(NULL)' if fit.held_out is None else fit.held_out}, {column}"
-            for column, fit in fits.items()
-        )
-        parts.append(
-            predict_spend(predictors, scope.inputs, rows.where(scope.condition)).selectExpr(
-                f"{string_literal(scope.label)} AS scope",
-                f"{scope.size}L AS n_rows",
-                "split",
-                "fold",
-                "amount",
-                f"stack({len(fits)}, {entries}) AS (setting, loss, held_out, predicted)",
-            )
-        )
-    return union_all(parts)
+    for fit, predictor in fitted.items():
+        by_scope[fit.scope][fit] = predictor
+    plans = [partial(_score_scope, rows, scope, own) for scope, own in by_scope.items()]
+    no_rows = literal_table(rows.sparkSession, [], _SCORED_SCHEMA)
+    return union_all([no_rows, *run_concurrently(rows.sparkSession, plans)])
 
 
 def predict_spend(
@@ -168,6 +152,23 @@ def predict_spend(
     return rows.drop("features")
 
 
+def _score_scope(rows: DataFrame, scope: Scope, fitted: Mapping[Fit, Predictor]) -> DataFrame:
+    predictors = {f"fit_{index}": predictor for index, predictor in enumerate(fitted.values())}
+    entries = ", ".join(
+        f"{string_literal(fit.candidate.name)}, '{fit.candidate.loss}', "
+        f"{fold_literal(fit.held_out)}, {column}"
+        for fit, column in zip(fitted, predictors)
+    )
+    return predict_spend(predictors, scope.inputs, rows.where(scope.condition)).selectExpr(
+        f"{string_literal(scope.label)} AS scope",
+        f"{scope.size}L AS n_rows",
+        "split",
+        "fold",
+        "amount",
+        f"stack({len(fitted)}, {entries}) AS (setting, loss, held_out, predicted)",
+    )
+
+
 def _usable_amounts(loss: str) -> str:
     return "amount > 0" if loss in _POSITIVE_LOSSES else "true"
 

@@ -33,6 +33,11 @@ def training_folds(held_out: int | None) -> tuple[int, ...]:
     return tuple(fold for fold in range(FOLDS) if fold != held_out)
 
 
+def fold_literal(fold: int | None) -> str:
+    """SQL for a fold's number, or for none."""
+    return "int(NULL)" if fold is None else str(fold)
+
+
 def validation_sides(scores: DataFrame) -> DataFrame:
     """Relabel training rows scored by a model without the fold ``held_out``.
 

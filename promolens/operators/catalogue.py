@@ -38,7 +38,7 @@ class Catalogue:
 
     @cached_property
     def _bounds(self) -> Row:
-        advert_hours = f"if({IS_ADVERT}, floor(least(greatest(duration_h, 0D), 1e9)) + 1, 0)"
+        advert_hours = f"if({IS_ADVERT}, ceil(least(greatest(duration_h, 0D), 1e9)) + 1, 0)"
         return self.offers.agg(
             *named(
                 size="count(*)",

@@ -10,7 +10,12 @@ OUTCOME = ["time_view", "time_comp", "time_trans", "amount"]
 
 def offer_funnel(timeline: DataFrame, catalogue: Catalogue) -> DataFrame:
     """One row per receipt with its offer's terms and its view, completion and purchase."""
-    return catalogue.attach(timeline.where("is_receipt")).selectExpr(
+    return with_offer_terms(timeline.where("is_receipt"), catalogue)
+
+
+def with_offer_terms(receipts: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Complete receipts and their outcomes to the columns of the funnel."""
+    return catalogue.attach(receipts).selectExpr(
         *RECEIPT_KEY,
         *OFFER_TERMS,
         "time_view",

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.functions.expressions import named
+from promolens.functions.frames import union_all
 from promolens.functions.skew import repeat_rows, semi_join
 from promolens.operators.attribution import RECEIPT_KEY
 from promolens.operators.catalogue import Catalogue
 from promolens.operators.events import EVENTS_SCHEMA, parse_payloads, usable_events
-from promolens.operators.funnel import OUTCOME
+from promolens.operators.funnel import OUTCOME, with_offer_terms
 from promolens.operators.timeline import build_timeline
 from promolens.sources.journal import Journal
 
@@ -39,25 +40,21 @@ class FunnelStore:
         self._journal = Journal(spark, folder, _SCHEMAS)
         self._catalogue = catalogue
 
-    def merge(self, log: DataFrame, delivery: str) -> None:
-        """Take in raw log rows, unless a delivery of that name has been merged before."""
-        merged = self._journal.deliveries()
-        if delivery in merged:
+    def merge(self, parsed: DataFrame, delivery: str) -> None:
+        """Take in parsed log rows, unless a delivery of that name has been merged before."""
+        if self._journal.has(delivery):
             return
         with self._journal.append(delivery) as entry:
-            arrived = entry.write("events", usable_events(parse_payloads(log)))
-            events, states = arrived, self._journal.read("receipts").drop("former")
-            if merged:
-                customers = arrived.select("person")
-                events = events.unionByName(_of_customers(self._journal.read("events"), customers))
-                states = _of_customers(self._journal.read("receipts"), customers).drop("former")
             version = entry.version.number
-            compared = _states(states.unionByName(self._attribute(events, version)), version)
-            changed = entry.write(
-                "receipts",
-                compared.where("NOT state <=> former").selectExpr("*", f"{version} AS version"),
+            arrived = entry.write("events", usable_events(parsed))
+            customers = arrived.select("person")
+            events = arrived.unionByName(self._saved_rows("events", customers))
+            states = union_all(
+                [self._saved_rows("receipts", customers), self._attribute(events, version)]
             )
-            entry.write("organic", _organic_changes(arrived, changed))
+            changed = _states(states, version).where("NOT state <=> former")
+            saved = entry.write("receipts", changed.selectExpr("*", f"{version} AS version"))
+            entry.write("organic", _organic_changes(arrived, saved))
 
     def merge_days(self, log: DataFrame, through_day: int | None = None) -> None:
         """Take in the daily loads after the last one merged, up to ``through_day`` if given."""
@@ -71,7 +68,8 @@ class FunnelStore:
         if through_day is None or any(day >= through_day for day in days):
             return
         pending = log.where(f"load_day > {max(days)}") if days else log
-        self.merge(pending.where(f"load_day <= {through_day}"), f"{_DAY_PREFIX}{through_day}")
+        parsed = parse_payloads(pending.where(f"load_day <= {through_day}"))
+        self.merge(parsed, f"{_DAY_PREFIX}{through_day}")
 
     def version(self) -> int:
         """A number that every merge raises, for :meth:`changes_since`."""
@@ -81,6 +79,10 @@ class FunnelStore:
         """The present outcome of every receipt."""
         return self.changes_since(0).drop("change_type")
 
+    def funnel(self) -> DataFrame:
+        """The present funnel, with each offer's terms."""
+        return with_offer_terms(self.receipts(), self._catalogue)
+
     def changes_since(self, version: int) -> DataFrame:
         """Every receipt's outcome, and whether it was 'inserted', 'updated' or left 'unchanged'."""
         same = " AND ".join(f"state.{name} <=> former.{name}" for name in OUTCOME)
@@ -100,6 +102,13 @@ class FunnelStore:
         )
         return repeat_rows(counts, "copies").drop("copies", "copy")
 
+    def _saved_rows(self, table: str, customers: DataFrame) -> DataFrame:
+        saved = self._journal.read(table)
+        if not self._journal.deliveries():
+            return saved.limit(0)
+        numbered = saved.selectExpr("*", "_metadata.row_index AS row_in_file")
+        return semi_join(numbered, customers, salt_by="row_in_file").drop("row_in_file")
+
     def _attribute(self, events: DataFrame, version: int) -> DataFrame:
         share = "if(time_trans IS NULL, 0D, 1 / if(logged, offers_served, 1)) AS share"
         return (
@@ -113,11 +122,6 @@ class FunnelStore:
         )
 
 
-def _of_customers(saved: DataFrame, customers: DataFrame) -> DataFrame:
-    numbered = saved.selectExpr("*", "_metadata.row_index AS row_in_file")
-    return semi_join(numbered, customers, salt_by="row_in_file").drop("row_in_file")
-
-
 def _states(history: DataFrame, version: int) -> DataFrame:
     """Each receipt's newest ``state``, and its ``former`` one from before ``version``."""
     return history.groupBy(*RECEIPT_KEY).agg(

@@ -3,6 +3,8 @@ WITH tallied AS (
     SELECT scope, percent_comp_prior AS score, sum(success) AS hits, sum(1 - success) AS misses
     FROM (SELECT *, unnest([offer_id, 'all']) AS scope FROM receipt_features)
     GROUP BY ALL
+    UNION ALL
+    SELECT 'all', 0, 0, 0
 ),
 pairs AS (
     SELECT scope,

@@ -20,6 +20,10 @@ class Journal:
         """The names of the deliveries taken in, oldest first."""
         return [version.label for version in self.versions.finished()]
 
+    def has(self, delivery: str) -> bool:
+        """Whether a delivery of this name has been taken in completely."""
+        return delivery in self.deliveries()
+
     def read(self, table: str, versions: Sequence[Version] | None = None) -> DataFrame:
         """A table's rows from the given deliveries, by default from all complete ones."""
         if versions is None:

@@ -8,9 +8,11 @@ each field's JSON type, and checked against the declared fields.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from promolens.functions.expressions import named
 from promolens.functions.payloads import plain_decimal, unified_offer_id
+from promolens.functions.skew import join_group_summary
 
 # For each declared type, the variant types that a JSON value of it can have.
 _VARIANT_TYPES = {
@@ -45,6 +47,28 @@ PROFILE_FIELDS = (
 )
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files, with a ``line_id`` that counts through them in order of file name.
+
+    Each piece of a file is numbered by its own task, and shifted by the sizes of earlier pieces.
+    """
+    piece = ["file_path", "file_block_start"]
+    lines = spark.read.text(path).selectExpr(
+        "value AS line",
+        "monotonically_increasing_id() AS position",
+        *[f"_metadata.{name}" for name in piece],
+    )
+    earlier = f"sum(size) OVER (ORDER BY {', '.join(piece)}) - size"
+    shifts = (
+        lines.groupBy(*piece)
+        .agg(*named(size="count(*)", start="min(position)"))
+        .selectExpr(*piece, f"{earlier} - start AS shift")
+    )
+    return join_group_summary(lines, shifts, piece).selectExpr(
+        "position + shift AS line_id", "line"
+    )
+
+
 def _has_type(variant: str, declared: str) -> str:
     pattern = "|".join(_VARIANT_TYPES[declared])
     return f"schema_of_variant({variant}) RLIKE '^(?:{pattern})'"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.operators.catalogue import Catalogue
+from promolens.operators.events import parse_payloads
 from promolens.plans.refresh import FunnelStore
 from promolens.sources.schemas import OFFER_EVENTS
 from promolens.streaming.deliveries import DeliveryStream
@@ -18,4 +19,4 @@ class LiveFunnel(DeliveryStream):
         self.store = FunnelStore(spark, self.tables_folder, catalogue)
 
     def take_in(self, rows: DataFrame, delivery: str) -> None:
-        self.store.merge(rows, delivery)
+        self.store.merge(parse_payloads(rows), delivery)

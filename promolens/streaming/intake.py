@@ -41,7 +41,7 @@ class EventIntake(DeliveryStream):
         self._journal = Journal(spark, self.tables_folder, schemas)
 
     def take_in(self, rows: DataFrame, delivery: str) -> None:
-        if delivery in self._journal.deliveries():
+        if self._journal.has(delivery):
             return
         parsed = parse_payloads(rows)
         usable = usable_events(parsed)
@@ -73,7 +73,7 @@ class DailyOfferActivity(DeliveryStream):
         self._journal = Journal(spark, self.tables_folder, schemas)
 
     def take_in(self, rows: DataFrame, delivery: str) -> None:
-        if delivery in self._journal.deliveries():
+        if self._journal.has(delivery):
             return
         unseen = unseen_offer_events(
             usable_events(parse_payloads(rows)), self._journal.read("counted")

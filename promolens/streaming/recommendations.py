@@ -21,7 +21,7 @@ class LiveRecommendations(DeliveryStream):
         self._journal = Journal(spark, self.tables_folder, _SCHEMAS)
 
     def take_in(self, rows: DataFrame, delivery: str) -> None:
-        if delivery in self._journal.deliveries():
+        if self._journal.has(delivery):
             return
         unseen = rows.distinct().join(self._journal.read("requests"), "request_id", "left_anti")
         with self._journal.append(delivery) as entry:

@@ -27,6 +27,21 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def sql_settings(spark):
+    """Applies session settings until the end of the test."""
+    earlier = {}
+
+    def apply(settings):
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

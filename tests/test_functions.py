@@ -5,7 +5,7 @@ import pytest
 
 from promolens.functions.expressions import json_literal, period, string_literal
 from promolens.functions.quantiles import exact_quantile
-from promolens.functions.skew import repeat_rows, salted_lookup, semi_join
+from promolens.functions.skew import join_group_summary, repeat_rows, salted_lookup, semi_join
 from tests.campaigns import frame
 from tests.comparisons import assert_same_rows
 
@@ -52,19 +52,8 @@ def skewed_facts(spark):
     return spark.range(9_000).selectExpr("id", f"{key} AS person")
 
 
-@pytest.fixture
-def shuffle_joins_only(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
-def test_a_salted_lookup_equals_a_left_join_and_is_balanced(
-    spark, skewed_facts, shuffle_joins_only
-):
+def test_a_salted_lookup_equals_a_left_join_and_is_balanced(spark, skewed_facts, sql_settings):
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
     people = [("hot", -1), ("absent", -2), *[(str(number), number) for number in range(250)]]
     dimension = frame(spark, people, "person STRING, detail INT")
     joined = salted_lookup(skewed_facts, dimension, "person", "id", rows_per_slice=50)
@@ -80,6 +69,13 @@ def test_a_semi_join_gives_the_same_rows_either_way(spark, skewed_facts, broadca
     assert_same_rows(kept, skewed_facts.where("person IN ('hot', '7')"))
 
 
+@pytest.mark.parametrize("max_groups", [3, 1000])
+def test_a_group_summary_joins_back_either_way(skewed_facts, max_groups):
+    means = skewed_facts.groupBy("person").avg("id").toDF("person", "mean")
+    joined = join_group_summary(skewed_facts, means, ["person"], max_groups)
+    assert_same_rows(joined, skewed_facts.join(means, "person"), tolerance=0)
+
+
 def test_periods_round_down_before_hour_zero(spark):
     days = spark.range(-49, 50).selectExpr("id", period("id", 24)).collect()
     assert all(day == hour // 24 for hour, day in days)

@@ -3,9 +3,8 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from promolens.operators.attribution import RECEIPT_KEY
 from promolens.operators.events import collapse_repeats, unusable_events
-from promolens.operators.funnel import OUTCOME
+from promolens.operators.funnel import offer_funnel
 from promolens.plans.campaign import Campaign
 from promolens.plans.refresh import FunnelStore
 from promolens.sources.journal import Entry
@@ -96,6 +95,5 @@ def test_daily_counts_take_in_late_rows_and_ignore_repeats(spark, campaign, repl
 
 def test_the_live_funnel_corrects_earlier_outcomes(spark, campaign, replay):
     store = replay(lambda output: LiveFunnel(spark, output, campaign.catalogue)).store
-    receipts = campaign.timeline.where("is_receipt").select(*RECEIPT_KEY, *OUTCOME)
-    assert_same_rows(store.receipts(), receipts)
+    assert_same_rows(store.funnel(), offer_funnel(campaign.timeline, campaign.catalogue))
     assert_same_rows(store.organic_purchases(), campaign.organic_purchases)

@@ -3,6 +3,7 @@ import re
 
 from promolens.plans import ingest
 from promolens.queries import preparation
+from promolens.sources.json_lines import read_lines
 from promolens.sources.schemas import PROFILES, RAW_LINES
 from promolens.sources.tables import SavedTable, Versions, read_input
 from tests.campaigns import frame
@@ -112,6 +113,14 @@ def test_sample_lines_are_judged_like_a_strict_parser_would(spark, sample_folder
         assert_same_rows(query(spark, sample_folder), [(n, *judge(line)) for n, line in lines])
 
 
+def test_lines_are_numbered_in_order_across_files_and_their_pieces(spark, tmp_path, sql_settings):
+    texts = [f"line {number}" if number % 7 else "" for number in range(3000)]
+    (tmp_path / "a.jsonl").write_text("\n".join(texts[:500]) + "\n")
+    (tmp_path / "b.jsonl").write_text("\n".join(texts[500:]) + "\n")
+    sql_settings({"spark.sql.files.maxPartitionBytes": "2k"})
+    assert_same_rows(read_lines(spark, str(tmp_path)), enumerate(texts))
+
+
 def test_upsert_takes_the_last_good_line_and_can_be_repeated(spark, tmp_path):
     stored = [(person, 30, "F", 1000.0, 20200101) for person in ("kept", "same", "changed")]
     same = {"age": 30, "gender": "F", "income": 1000, "became_member_on": 20200101}

@@ -50,7 +50,7 @@ def test_spend_models_explain_held_out_spend_and_small_offers_predict_their_mean
     assert list(rare.predicted) == pytest.approx([mean] * len(rare))
 
 
-def test_importances_name_the_planted_drivers(spark, training):
+def test_importances_name_the_planted_causes(spark, training):
     shares = to_pandas(feature_importances(spark, training.models)).set_index("feature")
     per_model = shares.groupby(["role", "scope"]).importance
     assert list(per_model.sum()) == pytest.approx([1] * 4)
