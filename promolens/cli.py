@@ -124,28 +124,36 @@ def _follow(stream: DeliveryStream, args: Arguments) -> None:
     stream.start(args.inbox, args.format, args.every).awaitTermination()
 
 
-def _stream_intake(spark: SparkSession, args: Arguments) -> None:
+def _stream_intake(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append arriving events to a clean table."""
-    _follow(EventIntake(spark, args.output), args)
+    stream = EventIntake(spark, args.output)
+    _follow(stream, args)
+    return stream.events()
 
 
-def _stream_activity(spark: SparkSession, args: Arguments) -> None:
+def _stream_activity(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep daily counts of arriving offer events."""
-    _follow(DailyOfferActivity(spark, args.output), args)
+    stream = DailyOfferActivity(spark, args.output)
+    _follow(stream, args)
+    return stream.counts()
 
 
-def _stream_funnel(spark: SparkSession, args: Arguments) -> None:
+def _stream_funnel(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep the funnel up to date with arriving events; the input holds the offers."""
     catalogue = Campaign.read(spark, args.input, args.format).catalogue
-    _follow(LiveFunnel(spark, args.output, catalogue), args)
+    stream = LiveFunnel(spark, args.output, catalogue)
+    _follow(stream, args)
+    return stream.store.receipts()
 
 
-def _stream_recommendations(spark: SparkSession, args: Arguments) -> None:
+def _stream_recommendations(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer arriving requests."""
     recommender = Recommender.load(
         spark, args.tables, args.models, args.scoring_date, args.horizon_hours
     )
-    _follow(LiveRecommendations(spark, args.output, recommender), args)
+    stream = LiveRecommendations(spark, args.output, recommender)
+    _follow(stream, args)
+    return stream.answers()
 
 
 _SCORING = "--scoring-date --horizon-hours"

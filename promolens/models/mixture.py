@@ -6,17 +6,38 @@ from itertools import groupby
 import numpy as np
 from pyspark.sql import DataFrame
 
-from promolens.functions.expressions import json_literal, named
+from promolens.functions.expressions import json_literal, named, ratio_or_zero
+from promolens.functions.skew import join_group_summary
 
 MIN_AMOUNTS = 30
 MIN_DEVIATION = 0.1
 EM_STEPS = 300
 
-# Bins are equal on a log scale: two cents wide at twenty dollars, and some thousands in all.
-_BINS_PER_LOG_UNIT = 1024
+_STEPS_PER_SCALE = 2048
 _COMPONENTS = "MAP<STRING, ARRAY<STRUCT<weight: DOUBLE, mean_amount: DOUBLE, deviation: DOUBLE>>>"
 
 
+def _histograms(amounts: DataFrame) -> DataFrame:
+    """At most about four thousand bins per offer, each with its size, mean and variance.
+
+    An offer's range is cut evenly both in dollars and in their logarithm, so that the bins are fine
+    among large amounts and also below a long tail.
+    """
+    ranges = (
+        amounts.groupBy("offer_id")
+        .agg(*named(n="count(*)", low="min(amount)", high="max(amount)"))
+        .where(f"n >= {MIN_AMOUNTS}")
+    )
+    linear = ratio_or_zero("amount - low", "high - low")
+    logarithmic = ratio_or_zero("ln(amount / low)", "ln(high / low)")
+    bin_index = f"floor({_STEPS_PER_SCALE} * {linear}) + floor({_STEPS_PER_SCALE} * {logarithmic})"
+    return (
+        join_group_summary(amounts, ranges, ["offer_id"])
+        .groupBy("offer_id", *named(bin=bin_index))
+        .agg(*named(moments="array(count(*), avg(amount), var_pop(amount))"))
+    )
+
+
 def _fit_histogram(sizes: np.ndarray, means: np.ndarray, variances: np.ndarray) -> list[dict]:
     """Expectation-maximisation over ascending bins, from a split at the median."""
     in_lower_half = np.clip(sizes.sum() // 2 - (np.cumsum(sizes) - sizes), 0, sizes)
@@ -43,20 +64,15 @@ def _log_density(component: str) -> str:
 def spend_mixture_by_offer(spend_rows: DataFrame) -> DataFrame:
     """Two components per offer with enough positive amounts, and their mean log-likelihood.
 
-    One pass reduces the amounts to a fine histogram with each bin's mean and variance. The fit
-    iterates on that instead of scanning the rows hundreds of times, and a second pass measures the
-    exact likelihood.
+    Spark reduces the amounts to a fine histogram of bounded size. The fit iterates on that instead
+    of scanning the rows hundreds of times, and a last pass measures the exact likelihood.
     """
     amounts = spend_rows.where("amount > 0").select("offer_id", "amount")
-    histograms = amounts.groupBy(
-        "offer_id", *named(bin=f"floor(log1p(amount) * {_BINS_PER_LOG_UNIT})")
-    ).agg(*named(moments="array(count(*), avg(amount), var_pop(amount))"))
-    mixtures = {}
-    for offer, bins in groupby(sorted(histograms.collect()), key=lambda row: row.offer_id):
-        sizes, means, variances = np.array([row.moments for row in bins]).T
-        if sizes.sum() >= MIN_AMOUNTS:
-            mixtures[offer] = _fit_histogram(sizes, means, variances)
-
+    by_offer = groupby(sorted(_histograms(amounts).collect()), key=lambda row: row.offer_id)
+    mixtures = {
+        offer: _fit_histogram(*np.array([row.moments for row in bins]).T)
+        for offer, bins in by_offer
+    }
     components = f"{json_literal(mixtures, _COMPONENTS)}[offer_id]"
     return (
         amounts.selectExpr("*", f"{components} AS parts")

@@ -4,11 +4,14 @@ The timeline has a row per receipt and a row per hour in which the customer boug
 account with millions of purchases thus has no more rows than the calendar and the catalogue allow.
 It is built with a single shuffle by customer, which later windows and joins on ``person`` reuse.
 
-Receipt rows (``is_receipt``) hold the outcome: ``time_view``, ``time_comp``, ``time_trans``,
-``amount``, the purchase's ``purchase_rank`` by amount within its hour, and whether the completion
-was ``logged`` or inferred from a purchase. Purchase rows split the ``hour``'s spend by what
-prompted it. On both, ``purchases`` and ``offers_served`` count the purchases and the credited
-completions of that hour.
+Its columns:
+
+- On all rows: ``person``, ``hour`` and ``is_receipt``; ``purchases`` and ``offers_served`` count
+  the customer's purchases and credited completions in that hour.
+- On receipts: ``offer_id``, ``time_rec``, the outcome (``time_view``, ``time_comp``,
+  ``time_trans``, ``amount``), and whether the completion was ``logged`` or only inferred.
+- On purchase hours: ``completion_spend``, ``advert_spend`` and ``organic_spend``; the number of
+  ``organic_purchases``, and the largest of them as ``organic_amounts``.
 """
 
 from pyspark.sql import DataFrame
@@ -28,7 +31,7 @@ _WHOLE_HOUR = f"OVER ({_BY_AMOUNT} {_WHOLE_PARTITION})"
 _MATCH_ADVERTS = """
     aggregate(
         reverse(hours),
-        CAST(array() AS ARRAY<STRUCT<advert: INT, hour: BIGINT, rank: INT, amount: DOUBLE>>),
+        CAST(array() AS ARRAY<STRUCT<advert: INT, hour: BIGINT, amount: DOUBLE>>),
         (claims, h) -> concat(claims, transform(
             slice(
                 array_except(
@@ -37,13 +40,15 @@ _MATCH_ADVERTS = """
                     claims.advert),
                 1, size(h.largest) - h.attached),
             (winner, i) -> named_struct(
-                'advert', winner, 'hour', h.hour,
-                'rank', h.attached + i + 1, 'amount', h.largest[h.attached + i]))))
+                'advert', winner, 'hour', h.hour, 'amount', h.largest[h.attached + i]))))
 """
 
 
 def _ranked_purchases(events: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """Distinct purchases with their hour's totals, and how many ``copies`` are ``claimable``."""
+    """Distinct purchases with their hour's totals, and how many ``copies`` are ``claimable``.
+
+    Offers take an hour's purchases from the largest down, and the catalogue limits how many.
+    """
     ahead = f"sum(copies) OVER ({_BY_AMOUNT} ROWS UNBOUNDED PRECEDING) - copies"
     room = f"{catalogue.claims_per_hour} - ({ahead})"
     return (
@@ -81,7 +86,11 @@ def _purchase_hours(events: DataFrame, catalogue: Catalogue) -> DataFrame:
 
 
 def _attach_to_completions(rows: DataFrame) -> DataFrame:
-    """Share each hour's largest purchase among its completions, and mark what is contested."""
+    """Share each hour's largest purchase among its completions, and mark what is contested.
+
+    ``attached`` is 1 if completions took a purchase of the hour. ``contested`` marks the rows that
+    are still to be paired: open advertisements, and hours with a spare purchase while one is live.
+    """
     in_order = "PARTITION BY person ORDER BY hour"
     same_hour = f"OVER ({in_order} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
     attached = flag("offers_served > 0 AND purchases > 0")
@@ -153,7 +162,6 @@ def build_timeline(events: DataFrame, catalogue: Catalogue) -> DataFrame:
             f"coalesce(time_comp, {claim}.hour) AS time_comp",
             f"if({paid}, hour, {claim}.hour) AS time_trans",
             f"if({paid}, top_amount, {claim}.amount) AS amount",
-            f"if({paid}, 1, {claim}.rank) AS purchase_rank",
             "hour",
             "purchases",
             "offers_served",

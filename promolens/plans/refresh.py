@@ -33,7 +33,7 @@ class FunnelStore:
     A late event can change any earlier outcome of its customer, but of nobody else. A merge thus
     attributes only the delivery's customers again, over their whole history, and appends only what
     changed: new states of receipts, and signed counts of organic purchases. Reading folds these
-    changes together. The catalogue may gain offers, but the terms of an offer must stay fixed.
+    changes together. An offer's entry in the catalogue must stay fixed once it has been sent.
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalogue: Catalogue):

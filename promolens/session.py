@@ -11,6 +11,7 @@ SESSION_DEFAULTS = {
     # Attribution alone generates more classes than the default cache of 100 holds; without room
     # for them, every job compiles and warms up the same code again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # These two let different plans, and the sessions of streaming batches, share those classes.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
 }

@@ -123,7 +123,7 @@ def _plain_fields(fields: Sequence[Field]) -> dict[str, str]:
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:
-    """Judge event lines 'ok', 'invalid' or 'malformed', and flatten the payload of good ones.
+    """Mark event lines 'ok', 'invalid' or 'malformed', and flatten the payload of good ones.
 
     An offer counts only as a JSON string, an amount as a JSON number or as plain decimal text.
     """
@@ -141,5 +141,5 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_profile_lines(lines: DataFrame) -> DataFrame:
-    """Judge profile lines 'ok', 'invalid' or 'malformed', and type good ones without cleaning."""
+    """Mark profile lines 'ok', 'invalid' or 'malformed', and type good ones without cleaning."""
     return _parse_lines(lines, PROFILE_FIELDS, _plain_fields(PROFILE_FIELDS))

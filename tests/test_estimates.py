@@ -107,6 +107,8 @@ def test_the_binned_mixture_fits_as_well_as_one_on_every_amount(spark):
     samples = {
         "two_peaks": np.r_[rng.normal(5, 1, 3000), rng.normal(18, 2.5, 1000)].round(2),
         "skewed": rng.lognormal(1, 0.8, 40),
+        "far_from_zero": 1e5 + np.r_[rng.normal(0, 0.3, 200), rng.normal(4, 0.5, 100)],
+        "long_tail": np.r_[rng.normal(3, 0.2, 300), rng.lognormal(6, 3, 30)],
         "constant": np.full(30, 4.0),
     }
     rows = [(offer, amount) for offer, amounts in samples.items() for amount in amounts.tolist()]

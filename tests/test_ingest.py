@@ -60,7 +60,7 @@ def _is_long(value):
     return type(value) is int and -(2**63) <= value < 2**63
 
 
-def _judge_event(line):
+def _expected_event(line):
     if (record := _object(line)) is None:
         return "malformed", *[None] * 5
     person, name, hour, value = map(record.get, ["person", "event", "time", "value"])
@@ -74,7 +74,7 @@ def _judge_event(line):
     return "ok", person, name, hour, offer, number
 
 
-def _judge_profile(line):
+def _expected_profile(line):
     if (record := _object(line)) is None:
         return "malformed", *[None] * 5
     fields = [record.get(key) for key in ("id", "age", "gender", "income", "became_member_on")]
@@ -93,10 +93,10 @@ def _saved(spark, path):
     return spark.read.parquet(Versions(spark, str(path)).latest().folder.path)
 
 
-def test_event_lines_are_judged_like_a_strict_parser_would(spark, tmp_path):
+def test_event_lines_are_read_like_a_strict_parser_would(spark, tmp_path):
     lines = list(enumerate(EVENT_LINES))
     verdicts = ingest.ingest_event_lines(frame(spark, lines, RAW_LINES), str(tmp_path))
-    expected = [(number, *_judge_event(line)) for number, line in lines]
+    expected = [(number, *_expected_event(line)) for number, line in lines]
     assert_same_rows(verdicts, expected)
     good = [(row[0], *row[2:]) for row in expected if row[1] == "ok"]
     bad = [(row[0], row[1], EVENT_LINES[row[0]]) for row in expected if row[1] != "ok"]
@@ -104,13 +104,13 @@ def test_event_lines_are_judged_like_a_strict_parser_would(spark, tmp_path):
     assert_same_rows(_saved(spark, tmp_path / "quarantine"), bad)
 
 
-def test_sample_lines_are_judged_like_a_strict_parser_would(spark, sample_folder):
-    for table, query, judge in [
-        ("event_lines", preparation.ingest_event_lines, _judge_event),
-        ("profile_lines", preparation.ingest_profile_lines, _judge_profile),
+def test_sample_lines_are_read_like_a_strict_parser_would(spark, sample_folder):
+    for table, query, expected in [
+        ("event_lines", preparation.ingest_event_lines, _expected_event),
+        ("profile_lines", preparation.ingest_profile_lines, _expected_profile),
     ]:
         lines = read_input(spark, sample_folder, table).collect()
-        assert_same_rows(query(spark, sample_folder), [(n, *judge(line)) for n, line in lines])
+        assert_same_rows(query(spark, sample_folder), [(n, *expected(line)) for n, line in lines])
 
 
 def test_lines_are_numbered_in_order_across_files_and_their_pieces(spark, tmp_path, sql_settings):
