@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from promolens.functions.expressions import named, ratio_or_zero
+from promolens.functions.frames import literal_table, union_all
 
 DECISION_THRESHOLD = 0.5
 
@@ -64,6 +65,13 @@ def classification_metrics(rows: DataFrame, by: Sequence[str], label: str, score
     )
 
 
+def classification_metrics_by_offer(rows: DataFrame, label: str, score: str) -> DataFrame:
+    """Classification metrics per offer and for 'all', which is reported even over no rows."""
+    unlabelled = literal_table(rows.sparkSession, [{"scope": "all"}], "scope STRING")
+    scoped = union_all([with_overall_scope(rows), unlabelled])
+    return classification_metrics(scoped, ["scope"], label, score)
+
+
 def regression_metrics(
     rows: DataFrame, by: Sequence[str], label: str, prediction: str
 ) -> DataFrame:

@@ -18,26 +18,30 @@ _IN_ORDER = "PARTITION BY person, offer_id ORDER BY time, step"
 _SO_FAR = f"{_IN_ORDER} ROWS UNBOUNDED PRECEDING"
 
 
+def distinct_offer_events(events: DataFrame) -> DataFrame:
+    """Each receipt, view and completion once, with its kind as ``step`` and its ``copies``."""
+    return (
+        events.where("kind != 'purchase'")
+        .groupBy("person", "offer_id", "time", *named(step=_STEP))
+        .agg(*named(copies="count(*)"))
+    )
+
+
 def link_views(events: DataFrame) -> DataFrame:
     """The distinct offer events, each placed against the latest receipt at or before it.
 
-    ``step`` is the event's kind, ``copies`` its number of rows in the log and ``time_rec`` the hour
-    of that receipt. ``first_view`` marks the earliest view of a receipt, and ``unviewed`` a receipt
-    that no view belongs to. Every receipt thus has exactly one row with one of the two marks.
+    ``time_rec`` is the hour of that receipt. ``first_view`` marks the earliest view of a receipt,
+    and ``unviewed`` a receipt that no view belongs to. Every receipt thus has exactly one row with
+    one of the two marks.
     """
     receipt_or_view = f"nullif(step, {COMPLETION})"
     before = f"lag({receipt_or_view}) IGNORE NULLS OVER ({_IN_ORDER})"
     after = f"lead({receipt_or_view}) IGNORE NULLS OVER ({_IN_ORDER})"
-    return (
-        events.where("kind != 'purchase'")
-        .groupBy("person", "offer_id", "time", *named(step=_STEP))
-        .agg(*named(copies="count(*)"))
-        .selectExpr(
-            "*",
-            f"max(if(step = {RECEIPT}, time, NULL)) OVER ({_SO_FAR}) AS time_rec",
-            f"step = {VIEW} AND {before} <=> {RECEIPT} AS first_view",
-            f"step = {RECEIPT} AND NOT {after} <=> {VIEW} AS unviewed",
-        )
+    return distinct_offer_events(events).selectExpr(
+        "*",
+        f"max(if(step = {RECEIPT}, time, NULL)) OVER ({_SO_FAR}) AS time_rec",
+        f"step = {VIEW} AND {before} <=> {RECEIPT} AS first_view",
+        f"step = {RECEIPT} AND NOT {after} <=> {VIEW} AS unviewed",
     )
 
 

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 
 from promolens.functions.expressions import named
 from promolens.functions.frames import literal_table, side_by_side
-from promolens.operators.attribution import RECEIPT, VIEW, link_views
+from promolens.operators.attribution import (
+    COMPLETION,
+    RECEIPT,
+    VIEW,
+    distinct_offer_events,
+    link_views,
+)
 from promolens.operators.events import KINDS
 
 # For each rule, the two counts that a sound log makes equal.
@@ -101,34 +107,33 @@ def funnel_counts(events: DataFrame, timeline: DataFrame) -> DataFrame:
 
     ``ambiguous_views`` counts the extra rows that a plain join of views to receipts would make.
     """
-    offer_kinds = {"receipts": "receipt", "views": "view", "completions": "completion"}
+    steps = {"receipts": RECEIPT, "views": VIEW, "completions": COMPLETION}
     taken_in = (
-        events.where("kind != 'purchase'")
-        .distinct()
+        distinct_offer_events(events)
         .groupBy("person", "offer_id")
-        .agg(*named(**{name: f"count_if(kind = '{kind}')" for name, kind in offer_kinds.items()}))
+        .agg(*named(**{name: f"count_if(step = {step})" for name, step in steps.items()}))
         .agg(
             *named(
-                **{name: f"coalesce(sum({name}), 0)" for name in offer_kinds},
+                **{name: f"coalesce(sum({name}), 0)" for name in steps},
                 ambiguous_views="coalesce(sum(views * greatest(receipts - 1, 0)), 0)",
             )
         )
     )
-    conversions = "count_if(NOT logged AND time_trans IS NOT NULL)"
+
+    def over_hours(count: str) -> str:
+        return f"coalesce(sum({count}) FILTER (WHERE NOT is_receipt), 0)"
+
     credited = {
         "attributed_views": "count(time_view)",
         "credited_completions": "count_if(logged)",
-        "unattached_purchases": (
-            "coalesce(sum(purchases - least(offers_served, 1)) FILTER (WHERE NOT is_receipt), 0)"
-        ),
-        "informational_conversions": conversions,
+        "unattached_purchases": over_hours("purchases - least(offers_served, 1)"),
+        "informational_conversions": "count_if(NOT logged AND time_trans IS NOT NULL)",
         "receipts_with_purchase": "count(time_trans)",
-        "organic": "coalesce(sum(organic_purchases), 0)",
+        "organic": over_hours("organic_purchases"),
     }
-    purchases = "coalesce(sum(purchases) FILTER (WHERE NOT is_receipt), 0)"
-    return side_by_side(taken_in, timeline.agg(*named(purchases=purchases, **credited))).select(
-        *offer_kinds, "purchases", "ambiguous_views", *credited
-    )
+    attributed = timeline.agg(*named(purchases=over_hours("purchases"), **credited))
+    counts = side_by_side(taken_in, attributed)
+    return counts.select(*steps, "purchases", "ambiguous_views", *credited)
 
 
 def duplicate_event_keys(events: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.functions.frames import literal_table, union_all
 from promolens.models import (
     completion,
     diagnostics,
@@ -62,10 +61,8 @@ def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """How well a customer's past completion share predicts completion: the bar for any model."""
-    scoped = metrics.with_overall_scope(Campaign.read(spark, folder).features)
-    # An unlabelled row counts for nothing, but lets 'all' be reported even without receipts.
-    rows = union_all([scoped, literal_table(spark, [{"scope": "all"}], "scope STRING")])
-    return metrics.classification_metrics(rows, ["scope"], "success", "percent_comp_prior")
+    features = Campaign.read(spark, folder).features
+    return metrics.classification_metrics_by_offer(features, "success", "percent_comp_prior")
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:

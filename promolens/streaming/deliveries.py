@@ -6,10 +6,36 @@ cheaply and no executor has to hold.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+MAX_BROADCAST_HASHES = 2_000_000
+
+
+def unseen_rows(
+    arrived: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    rising: str,
+    max_hashes: int = MAX_BROADCAST_HASHES,
+) -> DataFrame:
+    """The distinct rows of a delivery whose ``key`` the stored table does not hold yet.
+
+    ``rising`` is a numeric key column that tends to grow from delivery to delivery, so most stored
+    files are skipped by their statistics. A small delivery also broadcasts the hashes of its keys,
+    and then only the stored rows that match one of them are shuffled.
+    """
+    size, least = arrived.selectExpr("count(*)", f"coalesce(min({rising}), 0)").first()
+    seen = stored.where(f"{rising} >= {least}")
+    if size <= max_hashes:
+        key_hash = f"xxhash64({', '.join(key)}) AS key_hash"
+        hashes = F.broadcast(arrived.selectExpr(key_hash))
+        seen = seen.selectExpr(*key, key_hash).join(hashes, "key_hash", "left_semi")
+    return arrived.distinct().join(seen, list(key), "left_anti")
+
 
 class DeliveryStream(ABC):
     """A job that takes in the files arriving in a folder and keeps tables in ``output_folder``.

@@ -11,7 +11,7 @@ from promolens.operators.events import (
 )
 from promolens.sources.journal import Journal
 from promolens.sources.schemas import OFFER_EVENTS
-from promolens.streaming.deliveries import DeliveryStream
+from promolens.streaming.deliveries import DeliveryStream, unseen_rows
 
 _COUNTED_KINDS = {"receipts": "receipt", "views": "view", "completions": "completion"}
 _COUNTS_SCHEMA = """
@@ -19,15 +19,9 @@ _COUNTS_SCHEMA = """
 """
 
 
-def unseen_offer_events(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct receipts, views and completions that ``stored`` does not hold yet.
-
-    Stored files that end before the delivery's earliest hour are skipped by their statistics.
-    """
-    arrived = events.where("kind != 'purchase'")
-    earliest = arrived.selectExpr("coalesce(min(time), 0)").first()[0]
-    seen = stored.where(f"kind != 'purchase' AND time >= {earliest}")
-    return arrived.distinct().join(seen, ["kind", "person", "offer_id", "time"], "left_anti")
+def _unseen_offer_events(events: DataFrame, stored: DataFrame) -> DataFrame:
+    arrived, seen = (rows.where("kind != 'purchase'") for rows in (events, stored))
+    return unseen_rows(arrived, seen, ["kind", "person", "offer_id", "time"], rising="time")
 
 
 class EventIntake(DeliveryStream):
@@ -45,9 +39,9 @@ class EventIntake(DeliveryStream):
             return
         parsed = parse_payloads(rows)
         usable = usable_events(parsed)
-        purchases = usable.where("kind = 'purchase'")
+        unseen = _unseen_offer_events(usable, self.events())
         with self._journal.append(delivery) as entry:
-            entry.write("events", unseen_offer_events(usable, self.events()).unionByName(purchases))
+            entry.write("events", unseen.unionByName(usable.where("kind = 'purchase'")))
             entry.write("quarantine", unusable_events(parsed))
 
     def events(self) -> DataFrame:
@@ -75,7 +69,7 @@ class DailyOfferActivity(DeliveryStream):
     def take_in(self, rows: DataFrame, delivery: str) -> None:
         if self._journal.has(delivery):
             return
-        unseen = unseen_offer_events(
+        unseen = _unseen_offer_events(
             usable_events(parse_payloads(rows)), self._journal.read("counted")
         )
         with self._journal.append(delivery) as entry:

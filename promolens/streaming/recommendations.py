@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from promolens.plans.serve import ANSWERS_SCHEMA, REJECTED_SCHEMA, Recommender
 from promolens.sources.journal import Journal
 from promolens.sources.schemas import OFFER_REQUESTS
-from promolens.streaming.deliveries import DeliveryStream
+from promolens.streaming.deliveries import DeliveryStream, unseen_rows
 
 _SCHEMAS = {"requests": OFFER_REQUESTS, "answers": ANSWERS_SCHEMA, "rejected": REJECTED_SCHEMA}
 
@@ -23,7 +23,7 @@ class LiveRecommendations(DeliveryStream):
     def take_in(self, rows: DataFrame, delivery: str) -> None:
         if self._journal.has(delivery):
             return
-        unseen = rows.distinct().join(self._journal.read("requests"), "request_id", "left_anti")
+        unseen = unseen_rows(rows, self._journal.read("requests"), ["request_id"], "request_id")
         with self._journal.append(delivery) as entry:
             answers, rejected = self._recommender.answer(entry.write("requests", unseen))
             entry.write("answers", answers)

@@ -8,6 +8,7 @@ from promolens.operators.funnel import offer_funnel
 from promolens.plans.campaign import Campaign
 from promolens.plans.refresh import FunnelStore
 from promolens.sources.journal import Entry
+from promolens.streaming.deliveries import unseen_rows
 from promolens.streaming.funnel import LiveFunnel
 from promolens.streaming.intake import DailyOfferActivity, EventIntake
 from tests import brute_force
@@ -44,6 +45,13 @@ def test_each_merge_gives_the_funnel_of_the_log_so_far_and_reports_changes(spark
     assert store.version() == version
 
 
+@pytest.mark.parametrize("max_hashes", [0, 1000])
+def test_unseen_rows_are_the_same_with_and_without_the_broadcast(spark, max_hashes):
+    arrived = spark.range(40, 60).union(spark.range(55, 70))
+    unseen = unseen_rows(arrived, spark.range(0, 100, 2), ["id"], "id", max_hashes)
+    assert_same_rows(unseen, spark.range(41, 70, 2))
+
+
 @pytest.fixture
 def replay(campaign, tmp_path, monkeypatch):
     """Streams the log in two deliveries, with a crash inside and a lost commit after the second."""
