@@ -47,6 +47,14 @@ def grid(name: str, estimator: Estimator, **choices: Sequence[Any]) -> list[Cand
     return candidates
 
 
+def by_name(candidates: Sequence[Candidate]) -> dict[str, Candidate]:
+    """Index candidates by the name under which results report them."""
+    index = {candidate.name: candidate for candidate in candidates}
+    if len(index) < len(candidates):
+        raise ValueError("Candidates need distinct names.")
+    return index
+
+
 def mark_best(results: DataFrame, cost: str, within: Sequence[str] = ()) -> DataFrame:
     """Add ``is_best`` to the folds of the ``setting`` with the lowest mean cost, ties by name."""
     per_setting = f"OVER (PARTITION BY {', '.join([*within, 'setting'])})"

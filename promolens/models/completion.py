@@ -12,6 +12,7 @@ from promolens.functions.frames import literal_table, run_concurrently
 from promolens.models.candidates import (
     Candidate,
     boosted_classifier,
+    by_name,
     default_classifier_grid,
     default_classifiers,
     mark_best,
@@ -110,11 +111,9 @@ class CompletionTrainer:
 
     def compare(self, candidates: Sequence[Candidate] | None = None) -> DataFrame:
         """Each candidate's metrics on the training and on the test rows."""
-        candidates = candidates or default_classifiers()
-        scores = self._fit_and_score([(each, None) for each in candidates])
-        metrics = _metrics_for_each(
-            scores, setting=[each.name for each in candidates], split=["train", "test"]
-        )
+        settings = by_name(candidates or default_classifiers())
+        scores = self._fit_and_score([(each, None) for each in settings.values()])
+        metrics = _metrics_for_each(scores, setting=list(settings), split=["train", "test"])
         successes = sum(count for (_, label), count in self._counts.items() if label == 1)
         return materialize(
             metrics.selectExpr(
@@ -128,11 +127,11 @@ class CompletionTrainer:
 
     def tune(self, candidates: Sequence[Candidate] | None = None) -> tuple[DataFrame, Model | None]:
         """Cross-validate candidates on the training rows, and refit the one with the best F1."""
-        candidates = candidates or default_classifier_grid()
-        scores = self._fit_and_score(list(product(candidates, range(FOLDS))))
+        settings = by_name(candidates or default_classifier_grid())
+        scores = self._fit_and_score(list(product(settings.values(), range(FOLDS))))
         metrics = _metrics_for_each(
             validation_sides(scores),
-            setting=[each.name for each in candidates],
+            setting=list(settings),
             fold=range(FOLDS),
             side=["valid", "train"],
         )
@@ -145,9 +144,7 @@ class CompletionTrainer:
             **{f"{side}_{m}": (side, m) for side in ("valid", "train") for m in _TUNING_METRICS},
         )
         results = materialize(mark_best(per_fold, "-valid_f1"))
-        best = {row.setting for row in results.where("is_best").collect()}
-        winner = next((each for each in candidates if each.name in best), candidates[0])
-        return results, self.fit(winner)
+        return results, self.fit(settings[results.where("is_best").first().setting])
 
     def _fit(self, candidate: Candidate, held_out: int | None) -> Predictor:
         folds = training_folds(held_out)

@@ -65,35 +65,52 @@ class GroupedRows:
         self.mean = mean
         self.deviation = np.where(varies, deviation, 0.0)
         self.factor = np.divide(1.0, deviation, out=np.zeros_like(deviation), where=varies)
-
-        scaled = ", ".join(f"({name} - mean[{i}]) * factor[{i}]" for i, name in enumerate(inputs))
-        self._rows = rows.selectExpr(
-            "*", f"{self._per_model(mean)} AS mean", f"{self._per_model(self.factor)} AS factor"
-        ).selectExpr("model", "y", f"array(1D, {scaled}) AS x")
-
-    def _per_model(self, values: np.ndarray) -> str:
-        by_number = np.zeros((self.models.max() + 1, values.shape[1]))
-        by_number[self.models] = values
-        return f"{json_literal(by_number.tolist(), 'ARRAY<ARRAY<DOUBLE>>')}[model]"
+        self._rows = rows
+        self._inputs = list(inputs)
 
     def derivatives(self, loss: str, weights: np.ndarray) -> Derivatives:
         """One pass over the rows, at the given weights of the standardised inputs."""
-        models, width = weights.shape
+        scale = np.pad(self.factor, ((0, 0), (1, 0)), constant_values=1.0)
         value, slope, bend = LOSSES[loss]
-        score = " + ".join(f"x[{i}] * w[{i}]" for i in range(width))
-        curvature_row = ", ".join(f"sum(bend * x_i * x[{j}])" for j in range(width))
-        sums = f"array(sum(value), min(z), max(z), sum(slope * x_i), {curvature_row})"
+        terms = ["1D", *self._inputs]
+        curvature_row = ", ".join(f"sum(bend * x * {term})" for term in terms)
+        sums = f"array(sum(value), min(z), max(z), sum(slope * x), {curvature_row})"
         matrix_rows = (
-            self._rows.selectExpr("*", f"{self._per_model(weights)} AS w")
-            .selectExpr("model", "y", "x", f"{score} AS z")
+            self._centred_and_scored(weights * scale)
             .selectExpr("*", f"{value} AS value", f"{slope} AS slope", f"{bend} AS bend")
-            .selectExpr("*", "posexplode_outer(x) AS (i, x_i)")
+            .selectExpr("*", f"posexplode_outer(array({', '.join(terms)})) AS (i, x)")
             .groupBy("model", "i")
             .agg(*named(sums=sums))
         )
         table = np.array([row.sums for row in sorted(matrix_rows.collect())], dtype=float)
-        table = table.reshape(models, width, -1)
-        return Derivatives(table[:, 0, 0], table[:, :, 3], table[:, :, 4:], table[:, 0, 1:3])
+        table = table.reshape(*weights.shape, -1)
+        return Derivatives(
+            loss=table[:, 0, 0],
+            gradient=table[:, :, 3] * scale,
+            curvature=table[:, :, 4:] * scale[:, :, None] * scale[:, None, :],
+            score_range=table[:, 0, 1:3],
+        )
+
+    def _centred_and_scored(self, weights: np.ndarray) -> DataFrame:
+        centred = [f"{name} - mean.{name} AS {name}" for name in self._inputs]
+        score = " + ".join(["w.intercept", *(f"w.{name} * {name}" for name in self._inputs)])
+        return (
+            self._rows.selectExpr(
+                "*",
+                f"{self._per_model(self.mean, self._inputs)} AS mean",
+                f"{self._per_model(weights, ['intercept', *self._inputs])} AS w",
+            )
+            .selectExpr("model", "y", "w", *centred)
+            .selectExpr("*", f"{score} AS z")
+        )
+
+    def _per_model(self, values: np.ndarray, fields: Sequence[str]) -> str:
+        # Structs rather than arrays: bounds checks would make the generated code too long to JIT.
+        by_number = [None] * (self.models.max() + 1)
+        for model, row in zip(self.models, values.tolist()):
+            by_number[model] = dict(zip(fields, row))
+        struct = ", ".join(f"{name}: DOUBLE" for name in fields)
+        return f"{json_literal(by_number, f'ARRAY<STRUCT<{struct}>>')}[model]"
 
 
 def _newton_step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from promolens.functions.expressions import json_literal, named
 from promolens.functions.frames import literal_table, run_concurrently
+from promolens.functions.skew import join_group_summary
 from promolens.models.linear import LinearLearner
 from promolens.operators.attribution import RECEIPT_KEY
 from promolens.operators.features import FEATURES
@@ -49,15 +50,14 @@ def fit_offer_regressions(
 
 def fitted_values(rows: DataFrame, weights: DataFrame, models: list[str]) -> DataFrame:
     """Score the rows of the offers in ``weights``, with one column per model."""
-    per_offer = weights.groupBy("offer_id").agg(
-        *named(**{name: f"first(struct(*)) FILTER (WHERE model = '{name}')" for name in models})
-    )
-
-    def value(model: str) -> str:
-        terms = " + ".join(f"{model}.weights['{name}'] * {name}" for name in FEATURES)
-        score = f"({model}.intercept + {terms})"
-        return f"if({model}.log_link, exp({score}), if(abs({score}) < {_NEGLIGIBLE}, 0D, {score}))"
-
-    return rows.join(per_offer, "offer_id").selectExpr(
-        *RECEIPT_KEY, "amount", *[f"{value(name)} AS {name}" for name in models]
-    )
+    slopes = {f"per_{name}": f"weights['{name}']" for name in FEATURES}
+    score = " + ".join(["intercept", *(f"per_{name} * {name}" for name in FEATURES)])
+    value = f"if(log_link, exp(score), if(abs(score) < {_NEGLIGIBLE}, 0D, score))"
+    for model in models:
+        own = weights.where(f"model = '{model}'").select("*", *named(**slopes))
+        rows = (
+            join_group_summary(rows, own.drop("model", "weights"), ["offer_id"])
+            .selectExpr("*", f"{score} AS score")
+            .selectExpr(*rows.columns, f"{value} AS {model}")
+        )
+    return rows.select(*RECEIPT_KEY, "amount", *models)

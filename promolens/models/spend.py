@@ -10,6 +10,7 @@ from promolens.functions.frames import union_all
 from promolens.models.candidates import (
     Candidate,
     boosted_regressor,
+    by_name,
     default_regressor_grid,
     default_regressors,
     mark_best,
@@ -68,7 +69,7 @@ class SpendTrainer:
 
     def compare(self, candidates: Sequence[Candidate] | None = None) -> DataFrame:
         """Each candidate's training and test error in every scope."""
-        scored = self._fit_and_score(candidates or default_regressors(), [None])
+        scored = self._fit_and_score(by_name(candidates or default_regressors()).values(), [None])
         keys = ["scope", "setting", "n_rows"]
         report = sides_as_columns(
             regression_metrics(scored, [*keys, "split"], "amount", "predicted"),
@@ -82,8 +83,8 @@ class SpendTrainer:
 
     def tune(self, candidates: Sequence[Candidate] | None = None) -> tuple[DataFrame, list[Model]]:
         """Cross-validate candidates per scope, and refit the one with the least squared error."""
-        by_name = {each.name: each for each in candidates or default_regressor_grid()}
-        scored = validation_sides(self._fit_and_score(by_name.values(), range(FOLDS)))
+        settings = by_name(candidates or default_regressor_grid())
+        scored = validation_sides(self._fit_and_score(settings.values(), range(FOLDS)))
         keys = ["scope", "setting", "fold", "loss", "n_rows"]
         per_fold = sides_as_columns(
             regression_metrics(scored, [*keys, "side"], "amount", "predicted"),
@@ -93,7 +94,7 @@ class SpendTrainer:
             **{f"{side}_{m}": (side, m) for side in ("valid", "train") for m in ("mse", "r2")},
         ).fillna(0, ["n_valid"])
         results = materialize(mark_best(per_fold, "valid_mse", ["scope"]))
-        best = {row.scope: by_name[row.setting] for row in results.where("is_best").collect()}
+        best = {row.scope: settings[row.setting] for row in results.where("is_best").collect()}
         winners = {scope: best[scope.label] for scope in self._large_scopes if scope.label in best}
         return results, self._models(winners)
 

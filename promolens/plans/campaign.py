@@ -23,6 +23,9 @@ from promolens.sources.tables import CsvTable, SavedTable, read_input
 class CampaignTables(ABC):
     """What training and scoring need, wherever it comes from."""
 
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
     @property
     @abstractmethod
     def catalogue(self) -> Catalogue:
@@ -48,11 +51,6 @@ class CampaignTables(ABC):
     def tenure_date(self) -> date | None:
         """The day on which the cleaned profiles measure tenure."""
 
-    @property
-    def spark(self) -> SparkSession:
-        """The session that the tables belong to."""
-        return self.catalogue.offers.sparkSession
-
     @cached_property
     def stored_features(self) -> DataFrame:
         """The analysis table in working space, for work that scans it more than once."""
@@ -80,12 +78,21 @@ class Campaign(CampaignTables):
     """A campaign's raw inputs and everything that follows from them.
 
     ``table`` returns an input by name. With ``reuse_timeline`` the attribution is stored,
-    which pays off as soon as a job reads two of the tables that derive from it.
+    which pays off as soon as a job reads two of the tables that derive from it. With
+    ``reuse_log`` the parsed log is stored too, so that a text format is parsed only once.
     """
 
-    def __init__(self, table: Callable[[str], DataFrame], reuse_timeline: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        table: Callable[[str], DataFrame],
+        reuse_timeline: bool = False,
+        reuse_log: bool = False,
+    ):
+        super().__init__(spark)
         self.table = table
         self.reuse_timeline = reuse_timeline
+        self.reuse_log = reuse_log
 
     @classmethod
     def read(
@@ -96,7 +103,8 @@ class Campaign(CampaignTables):
         reuse_timeline: bool = False,
     ) -> "Campaign":
         """The campaign whose inputs lie in ``folder`` as Parquet or JSON Lines."""
-        return cls(partial(read_input, spark, folder, extension=extension), reuse_timeline)
+        table = partial(read_input, spark, folder, extension=extension)
+        return cls(spark, table, reuse_timeline, reuse_log=extension != "parquet")
 
     @cached_property
     def catalogue(self) -> Catalogue:
@@ -118,7 +126,8 @@ class Campaign(CampaignTables):
     @cached_property
     def events(self) -> DataFrame:
         """The usable receipts, views, completions and purchases, repeats included."""
-        return usable_events(self.parsed_log)
+        flat = self.parsed_log.drop("value", "load_day")
+        return usable_events(materialize(flat) if self.reuse_log else flat)
 
     @cached_property
     def timeline(self) -> DataFrame:
@@ -144,6 +153,7 @@ class SavedCampaign(CampaignTables):
     """The four prepared CSV tables in a folder, and the small reports saved beside them."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark)
         self.tables = {
             name: CsvTable(spark, f"{folder}/{name}", schema)
             for name, schema in PREPARED_TABLES.items()

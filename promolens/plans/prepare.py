@@ -15,11 +15,10 @@ logger = logging.getLogger(__name__)
 
 def save_tables(campaign: Campaign, saved: SavedCampaign) -> None:
     """Write those of the prepared tables that no earlier run has finished."""
-    spark = saved.tenure.spark
 
     def tenure() -> DataFrame:
         day = campaign.tenure_date
-        return literal_table(spark, [{"measured_on": day and str(day)}], saved.tenure.schema)
+        return literal_table(saved.spark, [{"measured_on": day and str(day)}], saved.tenure.schema)
 
     builders = {
         saved.tables["receipt_features"]: lambda: campaign.features,
@@ -28,9 +27,8 @@ def save_tables(campaign: Campaign, saved: SavedCampaign) -> None:
         saved.tables["clean_offers"]: lambda: campaign.catalogue.offers,
         saved.tenure: tenure,
     }
-    run_concurrently(
-        spark, [partial(t.write, build()) for t, build in builders.items() if not t.exists()]
-    )
+    missing = {table: build() for table, build in builders.items() if not table.exists()}
+    run_concurrently(saved.spark, [partial(table.write, rows) for table, rows in missing.items()])
 
 
 def prepare_campaign_data(

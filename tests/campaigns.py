@@ -42,9 +42,13 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(_arrow(rows, schema))
 
 
-def campaign_of(spark: SparkSession, reuse_timeline: bool = True, **tables: list) -> Campaign:
+def campaign_of(spark: SparkSession, **tables: list) -> Campaign:
     tables.setdefault("offers", OFFERS)
-    return Campaign(lambda name: frame(spark, tables.get(name, []), INPUTS[name]), reuse_timeline)
+
+    def table(name: str) -> DataFrame:
+        return frame(spark, tables.get(name, []), INPUTS[name])
+
+    return Campaign(spark, table, reuse_timeline=True)
 
 
 def write_inputs(spark: SparkSession, folder: Path, tables: dict, extension="parquet") -> str:

@@ -67,7 +67,7 @@ def test_calibration_tells_a_sound_model_from_one_that_is_off_in_level(training)
 
 
 def test_fits_do_not_depend_on_the_order_or_partitioning_of_the_input(campaign, training):
-    shuffled = Campaign(lambda name: campaign.table(name).repartition(5), reuse_timeline=True)
+    shuffled = Campaign(campaign.spark, lambda name: campaign.table(name).repartition(5), True)
     differences = compare_model_sets(campaign, training.models, train_models(shuffled).models)
     assert [row.n_changed for row in differences.collect()] == [0] * 5
 
@@ -122,6 +122,11 @@ def test_tuning_picks_the_classifier_with_the_best_f1_from_the_callers_grid(camp
     assert set(folds.groupby("setting").n_valid.sum()) == {training_rows}
 
 
+def test_candidates_need_distinct_names(spend_trainer):
+    with pytest.raises(ValueError, match="distinct names"):
+        spend_trainer.tune([Candidate("x", LinearLearner(loss)) for loss in ("gamma", "tweedie")])
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_class_is_predicted_with_certainty(campaign, label):
     with CompletionTrainer(campaign.stored_features.where(f"success = {label}")) as trainer:
