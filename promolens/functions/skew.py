@@ -71,20 +71,28 @@ def salted_lookup(
     return salted_facts.join(salted_dimension, [key, "salt"], "left").drop("salt")
 
 
-def keys_fit_broadcast(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+def _fit_broadcast(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure whether a table of one text column is small enough to send to every executor."""
     (key,) = keys.columns
     size = f"coalesce(sum(octet_length({key}) + {_BYTES_PER_ROW}), 0)"
     return keys.selectExpr(f"{size} <= {max_bytes}").first()[0]
 
 
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join on ``keys``, drop the rows that cannot match, if a broadcast can do it."""
+    keys = keys.distinct()
+    if not _fit_broadcast(keys):
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
+
+
 def semi_join(
     facts: DataFrame, keys: DataFrame, salt_by: str, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """The facts whose key occurs in ``keys``: by broadcast if these fit, and otherwise salted."""
     (key,) = keys.columns
     keys = keys.distinct()
-    if keys_fit_broadcast(keys, max_bytes):
+    if _fit_broadcast(keys, max_bytes):
         return facts.join(F.broadcast(keys), key, "left_semi").select(*facts.columns)
     wanted = keys.selectExpr(key, "true AS wanted")
     return salted_lookup(facts, wanted, key, salt_by).where("wanted").select(*facts.columns)

@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, MapType, NumericType
 
 from promolens.functions.expressions import named, without_nan
 from promolens.functions.frames import side_by_side, union_all
-from promolens.functions.skew import join_group_summary, keys_fit_broadcast, repeat_rows
+from promolens.functions.skew import join_group_summary, prefilter, repeat_rows
 from promolens.operators.catalogue import IS_ADVERT, OFFER_TERMS, Catalogue
 from promolens.operators.events import PURCHASE_EVENT
 
@@ -183,13 +183,8 @@ def customer_timelines(parsed: DataFrame, customers: DataFrame, catalogue: Catal
     Rows are numbered within each hour and then shifted by the rows of the earlier hours, so one
     customer's history is sorted by many tasks. A short list of customers also filters the scan.
     """
-    events = parsed.where("person IS NOT NULL").select(
-        "person", "time", "event", "offer_id", "amount"
-    )
     wanted = customers.select("person").distinct()
-    if keys_fit_broadcast(wanted):
-        wanted = F.broadcast(wanted)
-        events = events.join(wanted, "person", "left_semi")
+    events = prefilter(parsed.select("person", "time", "event", "offer_id", "amount"), wanted)
     earlier_hours = "PARTITION BY person ORDER BY time NULLS LAST ROWS UNBOUNDED PRECEDING"
     hour_offsets = (
         events.groupBy("person", "time")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from promolens.functions.expressions import calendar_date, named, without_nan
-from promolens.functions.skew import salted_lookup
+from promolens.functions.skew import prefilter, salted_lookup
 from promolens.operators.features import FEATURES
 from promolens.operators.profiles import GENDER_FLAGS
 from promolens.settings import SCORING_DATE
@@ -37,10 +37,10 @@ def route_requests(requests: DataFrame, members: DataFrame) -> DataFrame:
     'existing' is a known member, 'new' a customer who gave all four details, and 'default' one who
     gave none. ``members`` has one row per ``person``, which is joined as the struct ``member``.
     """
-    distinct = requests.distinct().selectExpr(
-        "*", "if(entry_type = 'customer_id', customer_id, NULL) AS person"
-    )
-    known = members.selectExpr("person", "struct(*) AS member")
+    person = "if(entry_type = 'customer_id', customer_id, NULL) AS person"
+    distinct = requests.distinct().selectExpr("*", person)
+    asked_for = prefilter(members, requests.selectExpr(person))
+    known = asked_for.selectExpr("person", "struct(*) AS member")
     return (
         salted_lookup(distinct, known, "person", salt_by="request_id")
         .selectExpr("*", f"{_DETAILS_GIVEN} AS details")

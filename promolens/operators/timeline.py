@@ -192,3 +192,14 @@ def organic_purchases(timeline: DataFrame, events: DataFrame, catalogue: Catalog
         "person", "time AS time_trans", "amount", "copies - claimable AS copies"
     )
     return unclaimed.unionByName(repeat_rows(out_of_reach, "copies").drop("copies", "copy"))
+
+
+def deciding_events(events: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Just the events on which a receipt's outcome can depend, whatever else arrives later.
+
+    These are the distinct offer events and each hour's claimable purchases.
+    """
+    purchases = _ranked_purchases(events, catalogue).selectExpr(
+        "'purchase' AS kind", "person", "time", "explode(array_repeat(amount, claimable)) AS amount"
+    )
+    return union_all([events.where("kind != 'purchase'").distinct(), purchases])

@@ -9,7 +9,7 @@ from promolens.operators.attribution import RECEIPT_KEY
 from promolens.operators.catalogue import Catalogue
 from promolens.operators.events import EVENTS_SCHEMA, parse_payloads, usable_events
 from promolens.operators.funnel import OUTCOME, with_offer_terms
-from promolens.operators.timeline import build_timeline
+from promolens.operators.timeline import build_timeline, deciding_events
 from promolens.sources.journal import Journal
 
 # ``share`` is the part of its purchase that a receipt accounts for; completions split one evenly.
@@ -33,7 +33,9 @@ class FunnelStore:
     A late event can change any earlier outcome of its customer, but of nobody else. A merge thus
     attributes only the delivery's customers again, over their whole history, and appends only what
     changed: new states of receipts, and signed counts of organic purchases. Reading folds these
-    changes together. An offer's entry in the catalogue must stay fixed once it has been sent.
+    changes together. The saved history holds only events that can decide an outcome, so an account
+    that is in every delivery stays cheap. An offer must be in the catalogue before it is sent, and
+    its terms must then stay fixed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalogue: Catalogue):
@@ -46,9 +48,10 @@ class FunnelStore:
             return
         with self._journal.append(delivery) as entry:
             version = entry.version.number
-            arrived = entry.write("events", usable_events(parsed))
-            customers = arrived.select("person")
-            events = arrived.unionByName(self._saved_rows("events", customers))
+            arrived = usable_events(parsed)
+            kept = entry.write("events", deciding_events(arrived, self._catalogue))
+            customers = kept.select("person")
+            events = kept.unionByName(self._saved_rows("events", customers))
             states = union_all(
                 [self._saved_rows("receipts", customers), self._attribute(events, version)]
             )
