@@ -18,7 +18,7 @@ from promolens.sources.files import Folder
 from promolens.sources.schemas import INPUTS
 
 FINISHED_MARKER = "_FINISHED"
-_VERSION_NAME = re.compile(r"v(?P<number>\d+)-(?:(?P<label>.+)-)?[0-9a-f]{8}")
+_VERSION_NAME = re.compile(r"v(?P<number>\d+)-(?:(?P<label>[\w.-]+)-)?[0-9a-f]{8}")
 
 # Quotes are doubled and white space is kept, so that any text survives a round trip.
 _CSV_DIALECT = {
@@ -81,6 +81,8 @@ class Versions:
         """Hand out a new version to fill, which becomes visible if the block ends without error."""
         number = max((version.number for version in self._attempts()), default=0) + 1
         name = "-".join(filter(None, [f"v{number:06d}", label, uuid.uuid4().hex[:8]]))
+        if not _VERSION_NAME.fullmatch(name):
+            raise ValueError(f"A label may hold only letters, digits and '_.-', unlike {label!r}.")
         version = Version(number, label, self.folder / name)
         yield version
         version.folder.create(FINISHED_MARKER)

@@ -4,6 +4,7 @@ from promolens.operators.attribution import RECEIPT_KEY
 from promolens.operators.funnel import OUTCOME, offer_funnel
 from promolens.operators.lift import offer_lift
 from promolens.operators.quality import BrokenLogError, funnel_invariants, require_invariants
+from promolens.operators.timeline import deciding_events
 from tests import brute_force
 from tests.campaigns import SHORT_OFFERS, campaign_of, event, member, random_log, story
 from tests.comparisons import assert_same_rows
@@ -154,3 +155,5 @@ def test_the_timeline_of_a_busy_account_grows_with_hours_and_not_with_purchases(
     assert all(len(hour.organic_amounts) == campaign.catalogue.claims_per_hour for hour in hours)
     assert sum(hour.organic_spend for hour in hours) == pytest.approx(sum(range(20_000)) / 100)
     assert campaign.organic_purchases.count() == 20_000
+    worth_saving = deciding_events(campaign.events, campaign.catalogue)
+    assert worth_saving.count() == 5 * campaign.catalogue.claims_per_hour

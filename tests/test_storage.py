@@ -1,4 +1,5 @@
 import random
+from types import SimpleNamespace
 
 import pytest
 
@@ -62,6 +63,19 @@ def test_a_journal_shows_all_tables_of_a_delivery_or_none(spark, tmp_path):
     assert (journal.read("left").count(), journal.read("right").count()) == (10, 2)
 
 
+def test_a_delivery_name_must_be_usable_as_a_folder_name(spark, tmp_path):
+    with pytest.raises(ValueError, match="label"), Journal(spark, str(tmp_path), {}).append("a/b"):
+        pass
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})
+    assert shared_folder(named) == "hdfs:///work"
+
+
 def test_working_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(shared_folder(spark))
     assert scratch_folder(spark, "x") != scratch_folder(spark, "x")
