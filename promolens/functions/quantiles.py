@@ -10,6 +10,7 @@ from promolens.functions.expressions import named
 
 SKETCH_ACCURACY = 10_000
 MAX_CANDIDATES = 50_000
+_SKETCH_MARGIN = 3 / SKETCH_ACCURACY
 
 
 def exact_quantile(
@@ -43,17 +44,29 @@ def _values_at(
         picks = {f"rank_{rank}": f"sort_array(collect_list(value))[{rank}]" for rank in ranks}
         return dict(zip(ranks, values.agg(*named(**picks)).first()))
 
-    margin = 3 / SKETCH_ACCURACY + 1 / count
+    margin = _SKETCH_MARGIN + 1 / count
     shares = (max(min(ranks) / count - margin, 0.0), min(max(ranks) / count + margin, 1.0))
     low, high = values.selectExpr(
         f"percentile_approx(value, array{shares}, {SKETCH_ACCURACY})"
     ).first()[0]
-    inside = (values.value > low) & (values.value < high)
-    up_to_low, between = values.agg(F.count_if(values.value <= low), F.count_if(inside)).first()
-
-    found = {rank: low if rank < up_to_low else high for rank in ranks}
-    inner_ranks = {rank - up_to_low for rank in ranks if 0 <= rank - up_to_low < between}
-    if inner_ranks:
-        inner = _values_at(values.where(inside), between, inner_ranks, max_candidates)
-        found.update({rank + up_to_low: value for rank, value in inner.items()})
+    value = values.value
+    # The zones in ascending order, each with the value that all its rows share, if there is one.
+    zones = [
+        (value < low, None),
+        (value == low, low),
+        ((value > low) & (value < high), None),
+        ((value > low) & (value == high), high),
+        (value > high, None),
+    ]
+    sizes = values.agg(*[F.count_if(condition) for condition, _ in zones]).first()
+
+    found, start = {}, 0
+    for (condition, shared), size in zip(zones, sizes):
+        if own := {rank - start for rank in ranks if start <= rank < start + size}:
+            if shared is None:
+                inner = _values_at(values.where(condition), size, own, max_candidates)
+            else:
+                inner = dict.fromkeys(own, shared)
+            found.update({start + rank: number for rank, number in inner.items()})
+        start += size
     return found

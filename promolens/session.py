@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
     # Capturing the Python call site of every column costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Attribution alone generates more classes than the default cache of 100 holds; without room

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from promolens.functions import quantiles
 from promolens.functions.expressions import json_literal, period, string_literal
 from promolens.functions.quantiles import exact_quantile
 from promolens.functions.skew import join_group_summary, repeat_rows, salted_lookup, semi_join
@@ -27,6 +28,15 @@ def test_exact_quantile_matches_numpy_while_sorting_few_values(spark, name, quan
     assert found == pytest.approx(np.quantile(COLUMNS[name], quantile), rel=1e-12)
 
 
+def test_the_quantile_stays_exact_when_the_sketch_misses(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "_SKETCH_MARGIN", 0)
+    monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 20)
+    values = COLUMNS["distinct"][:200]
+    rows = frame(spark, [(value,) for value in values], "x DOUBLE")
+    found = exact_quantile(rows, "x", 0.6, max_candidates=150)
+    assert found == pytest.approx(np.quantile(values, 0.6), rel=1e-12)
+
+
 def test_a_quantile_between_equal_values_is_exactly_that_value(spark):
     rows = frame(spark, [(0.1,)] * 8, "x DOUBLE")
     assert exact_quantile(rows, "x", 0.9) == 0.1

@@ -3,6 +3,8 @@
 import duckdb
 import pytest
 
+from promolens.functions import skew
+from promolens.operators import catalogue
 from promolens.queries import sql
 from promolens.queries.directory import all_queries
 from promolens.sources.schemas import INPUTS
@@ -42,6 +44,16 @@ def test_query_on_sample_tables(spark, sample_folder, name):
     _assert_matches(spark, sample_folder, name)
 
 
+@pytest.mark.parametrize("name", ["receipt_features", "customer_timelines", "request_features"])
+def test_query_when_nothing_is_small_enough_to_broadcast(
+    spark, odd_folder, name, monkeypatch, sql_settings
+):
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(catalogue, "MAX_BROADCAST_OFFERS", 0)
+    monkeypatch.setattr(skew, "_fit_broadcast", lambda *_: False)
+    _assert_matches(spark, odd_folder, name)
+
+
 @pytest.mark.parametrize(
     ("name", "exact"),
     [
