@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.llm import bpe, licenses, mixing, quality, token_store, url_filter, warc
+from promolens.llm import (
+    bpe,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_passages,
+    token_store,
+    url_filter,
+    warc,
+)
 from promolens.llm.vocabulary import Vocabulary
 from promolens.sources.scratch import scratch_folder
 
@@ -62,6 +72,17 @@ def warc_revisits(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
+    return repeated_passages.cut_repeats(read_table(spark, folder, "documents")).selectExpr(
+        "document.doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality counts and its verdict under risk-controlled cutoffs."""
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
@@ -74,3 +95,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.draw_copies(docs, mixing.source_rates(docs)).selectExpr(
         "document.doc_id", "size", "source_size", "target", "size * copies AS taken", "copies"
     )
+
+
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under links of 80% or more shared five-word shingles."""
+    return near_duplicates.group_near_duplicates(read_table(spark, folder, "documents"))
