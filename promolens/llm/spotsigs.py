@@ -28,7 +28,7 @@ from promolens.llm.set_index import (
     prefix_postings,
     with_leaders,
 )
-from promolens.llm.text import bind, content_key, doc_id, whole_text
+from promolens.llm.text import bind, content_key, doc_id, whole_row
 from promolens.llm.workspace import Workspace, store
 
 # Articles and auxiliary verbs of English, German, French and Spanish, a line each.
@@ -106,11 +106,6 @@ def fingerprint(signature_set: Column) -> Column:
     return F.array_join(F.transform(signature_set, lambda signature: F.hex(signature)), " ")
 
 
-def fingerprint_key(signature_set: Column) -> Column:
-    """A short stand-in for a fingerprint."""
-    return content_key(fingerprint(signature_set)).alias("key")
-
-
 def likeness(first: Column, second: Column) -> Column:
     """The Jaccard similarity of two sets of signatures."""
     return bind(
@@ -122,32 +117,36 @@ def likeness(first: Column, second: Column) -> Column:
 def match_documents(
     docs: DataFrame, percent: int = MIN_PERCENT, settings: SpotSettings = SpotSettings()
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``text_key``, and its class's least id ``class_id`` and ``n_members``.
+    """Per row: ``doc_id``, its ``signatures``, and its class as in :func:`match_signatures`."""
+    signed = docs.select(doc_id(), signatures(F.col("text"), settings).alias("signatures"))
+    return match_signatures(store(signed), percent)
+
+
+def match_signatures(signed: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
+    """Add ``class_id``, the class's least id, and ``n_members`` to stored ``doc_id, signatures``.
 
     A class is all that is connected by a likeness of ``percent`` or more. No such link is missed.
     """
     check_percent(percent)
-    with Workspace(docs.sparkSession, "spotsigs") as work:
-        signed = docs.select(
-            doc_id(),
-            content_key(whole_text()).alias("text_key"),
-            signatures(F.col("text"), settings).alias("items"),
-        )
-        signed = work.store(signed.select("*", fingerprint_key(F.col("items"))))
+    keyed = signed.select(
+        whole_row(), doc_id(), "signatures", _set_key(F.col("signatures")).alias("key")
+    )
+    with Workspace(signed.sparkSession, "spotsigs") as work:
         sets = work.store(
-            signed.groupBy("key")
-            .agg(*named(items="first(items)", first_id="min(doc_id)", n_rows="count(*)"))
+            keyed.groupBy("key")
+            .agg(*named(items="first(signatures)", first_id="min(doc_id)", n_rows="count(*)"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        groups = work.store(document_groups(sets, _match(sets, percent, work), work))
-        return store(
-            lookup(signed.drop("items"), groups, "key", salt_by="doc_id").selectExpr(
-                "doc_id",
-                "text_key",
-                "coalesce(component_id, doc_id) AS class_id",
-                "coalesce(n_members, 1) AS n_members",
-            )
-        )
+        groups = store(document_groups(sets, _match(sets, percent, work), work))
+    return lookup(keyed, groups, "key", salt_by="doc_id").selectExpr(
+        "document.*",
+        "coalesce(component_id, doc_id) AS class_id",
+        "coalesce(n_members, 1) AS n_members",
+    )
+
+
+def _set_key(signature_set: Column) -> Column:
+    return content_key(signature_set.cast("string"))
 
 
 def _match(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
