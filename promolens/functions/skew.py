@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolens.functions.expressions import named
 from promolens.functions.frames import literal_table
 
 ROWS_PER_SLICE = 100_000
@@ -45,18 +44,20 @@ def salted_lookup(
     key: str,
     salt_by: str,
     rows_per_slice: int = ROWS_PER_SLICE,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join a dimension of any size to facts whose ``key`` is skewed or often null.
 
     The facts of each frequent key are dealt into slices by the hash of ``salt_by``, and only those
     keys' dimension rows are repeated per slice. The list of frequent keys is the one thing that is
     broadcast, so its length is limited; a key beyond it holds under a thousandth of the facts and
-    joins unsalted, with the same result.
+    joins unsalted, with the same result. ``counts``, the ``count`` of at least the frequent keys,
+    saves a pass over the facts.
     """
+    if counts is None:
+        counts = facts.where(f"{key} IS NOT NULL").groupBy(key).count()
     hot_keys = F.broadcast(
-        facts.where(f"{key} IS NOT NULL")
-        .groupBy(key)
-        .agg(*named(slices=f"ceil(count(*) / {rows_per_slice})"))
+        counts.selectExpr(key, f"ceil(count / {rows_per_slice}) AS slices")
         .where("slices > 1")
         .orderBy(F.desc("slices"), key)
         .limit(MAX_HOT_KEYS)
