@@ -25,19 +25,19 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
 
 
 def document_groups(nodes: DataFrame, roots: DataFrame, work: Workspace) -> DataFrame:
-    """``key, root, component_id, n_members`` of the nodes whose component has several documents.
+    """``key, count, root, component_id, n_members`` of nodes in components of several documents.
 
-    A node stands for the ``n_rows`` documents with one ``key``, whose least id is ``first_id``.
+    A node stands for the ``count`` documents with one ``key``, whose least id is ``first_id``.
     """
     rooted = work.store(
         nodes.join(roots, "node", "left").selectExpr(
-            "key", "first_id", "n_rows", "coalesce(root, node) AS root"
+            "key", "first_id", "count", "coalesce(root, node) AS root"
         )
     )
     totals = rooted.groupBy("root").agg(
-        *named(component_id="min(first_id)", n_members="sum(n_rows)")
+        *named(component_id="min(first_id)", n_members="sum(count)")
     )
-    return salted_lookup(rooted.select("key", "root"), totals, "root", "key").where("n_members > 1")
+    return salted_lookup(rooted.drop("first_id"), totals, "root", "key").where("n_members > 1")
 
 
 def _edges(rows: DataFrame, greater: str, lesser: str) -> DataFrame:

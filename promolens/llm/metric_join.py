@@ -1,8 +1,8 @@
 """An exact similarity join of sets in the metric space of Jaccard distance.
 
 Unrelated sets are all at distance 1, so a handful of random pivots separates nothing. Instead the
-most central holder of each indexed item is a pivot, and a set is measured only against pivots that
-it meets in the index. Then:
+most central holder of each indexed item is a pivot, unless it lies within twice the link radius of a
+more central one, and a set is measured only against pivots that it meets in the index. Then:
 
 1. Each set joins the Voronoi *cell* of its nearest pivot.
 2. A set that meets a member of another cell in the index is copied into that cell's *window*,
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from promolens.functions.expressions import named
+from promolens.functions.expressions import double_literal, named
 from promolens.functions.frames import union_all
 from promolens.functions.skew import salted_lookup
 from promolens.llm.set_index import compare, may_link, prefix_postings, with_leaders
@@ -34,8 +34,9 @@ def spanning_links(
 ) -> DataFrame:
     """Pairs of ``node`` and ``other`` that connect exactly what all links of the stored sets do."""
     postings = with_leaders(prefix_postings(sets, percent, work), work)
-    cells = work.store(_cells(postings, sets, percent))
-    regions = cells.unionByName(work.store(_windows(postings, cells, sets, percent, work)))
+    cells = work.store(_cells(postings, sets, percent, work))
+    windows = work.store(_windows(postings, cells, sets, percent, work))
+    regions = cells.drop("centrality").unionByName(windows)
     links = [regions.where("linked").selectExpr("node", "pivot AS other")]
 
     unsettled = work.store(_chunked(regions, chunk_items))
@@ -49,33 +50,49 @@ def spanning_links(
     return union_all(links)
 
 
-def _cells(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    met = postings.selectExpr("node", "size", "leader AS other").distinct()
+def _radius(percent: int) -> str:
+    return double_literal(1 - percent / 100 + TOLERANCE)
+
+
+def _cells(postings: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Each set with its nearest pivot; one that has no pivot nearby takes its nearest leader."""
+    met = postings.selectExpr("node", "size", "leader.node AS other", "leader.centrality")
+    measured = work.store(compare(met.distinct(), sets, percent))
+    nearby = f"distance <= 2 * {_radius(percent)}"
+    outranked = measured.where(f"node != other AND {nearby}").selectExpr(
+        "node AS other", "true AS outranked"
+    )
+    choice = f"struct(outranked IS NOT NULL OR NOT {nearby}, distance, other)"
     return (
-        compare(met, sets, percent)
+        salted_lookup(measured, outranked.distinct(), "other", salt_by="node")
         .groupBy("node", "size")
-        .agg(*named(nearest="min(struct(distance, other AS pivot, linked))"))
-        .select("node", "size", "nearest.*")
+        .agg(*named(cell=f"min_by(struct(distance, other AS pivot, centrality, linked), {choice})"))
+        .select("node", "size", "cell.*")
     )
 
 
 def _windows(
     postings: DataFrame, cells: DataFrame, sets: DataFrame, percent: int, work: Workspace
 ) -> DataFrame:
-    """The copies of sets in other regions. Of two cells, only the lesser pivot's takes copies."""
-    placed = work.store(postings.join(cells.select("node", "pivot", "distance"), "node"))
-    neighbours = placed.groupBy("item", placed["pivot"].alias("other")).agg(
+    """The copies of sets in other regions.
+
+    Of two cells, only that with the more central pivot takes copies, so that a crowd of near copies
+    stays in place and its outliers come to it.
+    """
+    homes = cells.selectExpr("node", "distance", "struct(centrality, pivot) AS home")
+    placed = work.store(postings.drop("leader").join(homes, "node"))
+    neighbours = placed.groupBy("item", *named(host="home")).agg(
         *named(ball="max(distance)", other_rest="max(rest)", other_size="min(size)")
     )
     met = (
         salted_lookup(placed, neighbours, "item", salt_by="node")
-        .where(f"other < pivot AND {may_link(percent)}")
-        .groupBy("node", "size", "other")
+        .where(f"host > home AND {may_link(percent)}")
+        .groupBy("node", "size", *named(other="host.pivot"))
         .agg(*named(ball="max(ball)"))
     )
     return (
         compare(work.store(met), sets, percent)
-        .where(f"distance <= ball + {1 - percent / 100 + TOLERANCE}D")
+        .where(f"distance <= ball + {_radius(percent)}")
         .selectExpr("node", "size", "distance", "other AS pivot", "linked")
     )
 
@@ -87,7 +104,7 @@ def _chunked(regions: DataFrame, chunk_items: int) -> DataFrame:
         return f"ceil(sum(if({kind}, size + {_SET_OVERHEAD}, 0)) / {chunk_items})"
 
     loads = regions.groupBy("pivot").agg(
-        *named(open_chunks=chunks("NOT linked"), linked_chunks=chunks("linked"))
+        *named(open_chunks=chunks("NOT linked"), linked_chunks=f"greatest({chunks('linked')}, 1)")
     )
     return (
         salted_lookup(regions, loads, "pivot", salt_by="node")

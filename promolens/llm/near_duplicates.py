@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.expressions import named
+from promolens.functions.skew import salted_lookup
 from promolens.llm.arrays import bounds_of, list_column, sliced
 from promolens.llm.components import connected_components, document_groups
-from promolens.llm.joins import lookup
 from promolens.llm.metric_join import CHUNK_ITEMS, spanning_links
 from promolens.llm.set_index import MIN_PERCENT, check_percent
 from promolens.llm.shingles import shingle_sets
@@ -39,7 +39,7 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Per row: ``doc_id, n_shingles``, its group's least id ``component_id``, and ``n_members``."""
     members, groups = _find_groups(docs, percent, width, chunk_items)
-    return lookup(members, groups, "key", salt_by="doc_id").selectExpr(
+    return salted_lookup(members, groups, "key", salt_by="doc_id").selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(component_id, doc_id) AS component_id",
@@ -51,9 +51,9 @@ def drop_near_duplicates(
     docs: DataFrame, percent: int = MIN_PERCENT, width: int = SHINGLE_WORDS
 ) -> DataFrame:
     """One row of each group, with all its columns: that with the least id, ties by a hash."""
-    _, groups = _find_groups(docs, percent, width, CHUNK_ITEMS)
+    members, groups = _find_groups(docs, percent, width, CHUNK_ITEMS)
     rows = docs.select(whole_row(), doc_id(), content_key(whole_text()).alias("key"))
-    marked = lookup(rows, groups, "key", salt_by="doc_id")
+    marked = salted_lookup(rows, groups, "key", "doc_id", counts=members.groupBy("key").count())
     firsts = (
         marked.where("root IS NOT NULL AND doc_id <=> component_id")
         .groupBy("root")
@@ -67,12 +67,18 @@ def _find_groups(
 ) -> tuple[DataFrame, DataFrame]:
     """Every row's text key and size, and the groups of two rows or more by text key."""
     check_percent(percent)
-    texts = docs.select(doc_id(), content_key(whole_text()).alias("key"), whole_text().alias("text"))
+    text = whole_text().alias("text")
+    texts = docs.select(doc_id(), content_key(text).alias("key"), text)
     with Workspace(docs.sparkSession, "near-duplicates") as work:
         probed = work.store(_shingled(texts, width, _PROBE_MARGIN * (1 - percent / 100)))
         suspects = work.store(_suspects(probed, percent))
-        distinct = lookup(texts, suspects, "key", salt_by="doc_id").where("n_rows IS NOT NULL")
-        sets = work.store(_shingled(distinct.drop("doc_id").dropDuplicates(["key"]), width, share=1))
+        distinct = (
+            salted_lookup(texts, suspects, "key", "doc_id", counts=probed.groupBy("key").count())
+            .where("count IS NOT NULL")
+            .drop("doc_id")
+            .dropDuplicates(["key"])
+        )
+        sets = work.store(_shingled(distinct, width, share=1))
 
         roots = connected_components(spanning_links(sets, percent, work, chunk_items), work)
         return store(probed.drop("node", "items")), store(document_groups(sets, roots, work))
@@ -112,5 +118,5 @@ def _suspects(probed: DataFrame, percent: int) -> DataFrame:
         probed.join(own, "node", "left")
         .where(f"n_shingles > 0 AND 100 * (n_shingles - coalesce(n_own, 0)) >= {percent} * n_shingles")
         .groupBy("key")
-        .agg(*named(first_id="min(doc_id)", n_rows="count(*)"))
+        .agg(*named(first_id="min(doc_id)", count="count(*)"))
     )

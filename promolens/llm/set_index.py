@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from promolens.functions.expressions import named
 from promolens.functions.skew import salted_lookup
-from promolens.llm.joins import lookup
 from promolens.llm.workspace import Workspace
 
 MIN_PERCENT = 80
@@ -32,27 +31,30 @@ def prefix_postings(sets: DataFrame, percent: int, work: Workspace) -> DataFrame
     items = sets.selectExpr("node", "bigint(size(items)) AS size", "items").selectExpr(
         "node", "size", "explode(items) AS item"
     )
-    shared = work.store(items.groupBy("item").agg(*named(holders="count(*)")).where("holders > 1"))
+    shared = work.store(items.groupBy("item").count().where("count > 1"))
     return (
-        lookup(items, shared, "item", salt_by="node")
-        .where("holders IS NOT NULL")
+        salted_lookup(items, shared, "item", salt_by="node", counts=shared)
+        .where("count IS NOT NULL")
         .selectExpr(
             "item",
             "node",
             "size",
-            "bigint(row_number() OVER (PARTITION BY node ORDER BY holders DESC, item)) AS rest",
-            "sum(holders) OVER (PARTITION BY node) / size AS centrality",
+            "bigint(row_number() OVER (PARTITION BY node ORDER BY count DESC, item)) AS rest",
+            "sum(count) OVER (PARTITION BY node) / size AS centrality",
         )
         .where(f"100 * rest >= {percent} * size")
     )
 
 
 def with_leaders(postings: DataFrame, work: Workspace) -> DataFrame:
-    """Store the postings of items that several sets post, with the most central one as ``leader``."""
+    """Store the postings of items that several sets post, each with its item's ``leader``.
+
+    That is the ``centrality`` and ``node`` of the most central set among them.
+    """
     postings = work.store(postings)
     leaders = (
         postings.groupBy("item")
-        .agg(*named(leader="max(struct(centrality, node)).node", members="count(*)"))
+        .agg(*named(leader="max(struct(centrality, node))", members="count(*)"))
         .where("members > 1")
         .drop("members")
     )

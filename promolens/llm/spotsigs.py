@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from promolens.functions.expressions import named
 from promolens.functions.skew import salted_lookup
 from promolens.llm.components import connected_components, document_groups
-from promolens.llm.joins import lookup
 from promolens.llm.set_index import (
     MIN_PERCENT,
     check_percent,
@@ -134,11 +133,11 @@ def match_signatures(signed: DataFrame, percent: int = MIN_PERCENT) -> DataFrame
     with Workspace(signed.sparkSession, "spotsigs") as work:
         sets = work.store(
             keyed.groupBy("key")
-            .agg(*named(items="first(signatures)", first_id="min(doc_id)", n_rows="count(*)"))
+            .agg(*named(items="first(signatures)", first_id="min(doc_id)", count="count(*)"))
             .withColumn("node", F.monotonically_increasing_id())
         )
         groups = store(document_groups(sets, _match(sets, percent, work), work))
-    return lookup(keyed, groups, "key", salt_by="doc_id").selectExpr(
+    return salted_lookup(keyed, groups, "key", salt_by="doc_id", counts=groups).selectExpr(
         "document.*",
         "coalesce(component_id, doc_id) AS class_id",
         "coalesce(n_members, 1) AS n_members",
@@ -152,7 +151,7 @@ def _set_key(signature_set: Column) -> Column:
 def _match(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """Compare each index list with its leader, then only pairs that this has left unconnected."""
     postings = with_leaders(_by_length(prefix_postings(sets, percent, work), percent), work)
-    to_leaders = postings.where("node != leader").selectExpr("node", "leader AS other").distinct()
+    to_leaders = postings.selectExpr("node", "leader.node AS other").where("node != other").distinct()
     roots = connected_components(compare(to_leaders, sets, percent).where("linked"), work)
 
     rooted = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
