@@ -100,3 +100,47 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group under links of 80% or more shared five-word shingles."""
     return near_duplicates.group_near_duplicates(read_table(spark, folder, "documents"))
+
+
+# The same groups in DuckDB, from every pair of documents that share a shingle.
+JACCARD_GROUPS_SQL = r"""
+WITH RECURSIVE
+texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS node, doc_id,
+        regexp_extract_all(
+            translate(
+                coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT node, unnest(list_transform(
+        range(greatest(len(words) - 4, least(len(words), 1))),
+        lambda place: array_to_string(words[place + 1 : place + 5], ' '))) AS shingle
+    FROM texts
+),
+sizes AS (SELECT node, count(*) AS size FROM shingles GROUP BY node),
+links AS MATERIALIZED (
+    SELECT pair.node, other
+    FROM (
+        SELECT a.node, b.node AS other, count(*) AS common
+        FROM shingles a JOIN shingles b USING (shingle)
+        GROUP BY ALL
+    ) pair
+    JOIN sizes a ON a.node = pair.node
+    JOIN sizes b ON b.node = other
+    WHERE 100 * common >= 80 * (a.size + b.size - common)
+),
+reached(node, other) AS (
+    SELECT node, node FROM texts
+    UNION
+    SELECT reached.node, links.other FROM reached JOIN links ON links.node = reached.other
+)
+SELECT own.doc_id, coalesce(size, 0) AS n_shingles, min(member.doc_id) AS component_id,
+    count(*) AS n_members
+FROM texts own
+LEFT JOIN sizes USING (node)
+JOIN reached USING (node)
+JOIN texts member ON member.node = reached.other
+GROUP BY own.node, own.doc_id, size
+"""
