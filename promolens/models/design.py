@@ -4,15 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Interaction, VectorAssembler
+from pyspark.ml.feature import Interaction, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 
-from promolens.functions.expressions import flag, json_literal
+from promolens.functions.expressions import json_literal
 from promolens.operators.attribution import RECEIPT_KEY
 from promolens.operators.features import FEATURES
 
-# Each offer adds thirteen inputs and a spend model, so more ids than this point to a broken log.
-MAX_MODELLED_OFFERS = 500
 _INDICATOR = "offer:"
 
 
@@ -25,9 +23,7 @@ class CompletionDesign:
     @classmethod
     def of(cls, receipts: DataFrame) -> "CompletionDesign":
         """The design for all offers that occur in ``receipts``."""
-        found = receipts.select("offer_id").distinct().limit(MAX_MODELLED_OFFERS + 1).collect()
-        if len(found) > MAX_MODELLED_OFFERS:
-            raise ValueError(f"Cannot model more than {MAX_MODELLED_OFFERS} distinct offers.")
+        found = receipts.select("offer_id").distinct().collect()
         return cls(tuple(sorted(row.offer_id for row in found)))
 
     @classmethod
@@ -51,10 +47,15 @@ class CompletionDesign:
         """SQL for the array of offer ids."""
         return json_literal(self.offers, "ARRAY<STRING>")
 
-    @property
-    def offer_index(self) -> str:
-        """SQL for the position of a row's ``offer_id`` among the offers, counted from 0."""
-        return f"(int(array_position({self.offer_list}, offer_id)) - 1)"
+    def number_offers(self, rows: DataFrame) -> DataFrame:
+        """Add ``_offer``, the position of each row's ``offer_id`` from 0, by a hash lookup.
+
+        The column is marked as categorical. An offer that the design lacks fails the job.
+        """
+        if not self.offers:
+            return rows.selectExpr("*", "double(NULL) AS _offer")
+        indexer = StringIndexerModel.from_labels(list(self.offers), "offer_id", "_offer")
+        return indexer.transform(rows)
 
     def nonzero_terms(self, receipts: DataFrame) -> DataFrame:
         """The design matrix in long form, with one row per receipt and term that is not 0."""
@@ -67,7 +68,8 @@ class CompletionDesign:
             END
         """
         return (
-            receipts.selectExpr("*", f"{self.offer_index} AS offer")
+            self.number_offers(receipts)
+            .selectExpr("*", "int(_offer) AS offer")
             .selectExpr("*", f"posexplode(array({values}, 1D, {values})) AS (slot, term_value)")
             .where("term_value != 0")
             .selectExpr(*RECEIPT_KEY, f"{term_index} AS term_index", "term_value")
@@ -81,14 +83,12 @@ class CompletionDesign:
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Add the terms as the sparse vector ``features`` to rows whose features hold no null."""
-        indicators = [f"_offer_{index}" for index in range(len(self.offers))]
-        flagged = rows.selectExpr("*", f"{self.offer_index} AS _offer").selectExpr(
-            "*", *[f"{flag(f'_offer = {i}')} AS {name}" for i, name in enumerate(indicators)]
-        )
+        # Interaction expands a categorical column to sparse indicators, even if it stands alone.
         steps = [
             VectorAssembler(inputCols=FEATURES, outputCol="_own"),
-            VectorAssembler(inputCols=indicators, outputCol="_offers"),
-            Interaction(inputCols=["_offers", "_own"], outputCol="_products"),
+            Interaction(inputCols=["_offer"], outputCol="_offers"),
+            Interaction(inputCols=["_offer", "_own"], outputCol="_products"),
             VectorAssembler(inputCols=["_own", "_offers", "_products"], outputCol="features"),
         ]
-        return PipelineModel(steps).transform(flagged).selectExpr(*rows.columns, "features")
+        vectors = PipelineModel(steps).transform(self.number_offers(rows))
+        return vectors.selectExpr(*rows.columns, "features")

@@ -52,8 +52,11 @@ class LinearLearner:
         """Whether the model predicts the logarithm of spend, and so needs positive amounts."""
         return self.loss != "squared"
 
-    def fit_all(self, rows: DataFrame, inputs: Sequence[str]) -> list[LinearPredictor]:
-        """Fit ``y`` once per ``model`` number, all in the same few passes over the rows."""
+    def fit_all(self, rows: DataFrame, inputs: Sequence[str]) -> list[LinearPredictor | None]:
+        """Fit ``y`` once per ``model`` number, all in the same few passes over the rows.
+
+        A model that does not converge is ``None``.
+        """
         grouped = GroupedRows(rows, inputs)
         penalties = self.penalty * np.pad(grouped.factor, ((0, 0), (1, 0))) ** 2
 
@@ -80,5 +83,7 @@ class LinearLearner:
                 weights[weights != 0].tolist(),
                 score_range.tolist() if self.log_link else None,
             )
+            if np.isfinite(intercept)
+            else None
             for intercept, weights, score_range in zip(intercepts, slopes, ranges)
         ]

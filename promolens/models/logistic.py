@@ -8,20 +8,21 @@ from pyspark.sql import DataFrame
 
 from promolens.functions.expressions import json_literal
 from promolens.models.design import CompletionDesign
-from promolens.models.newton import Derivatives, GroupedRows, minimise
+from promolens.models.newton import Derivatives, GroupedRows, inverse, minimise
 from promolens.operators.features import FEATURES
 
+_WIDTH = len(FEATURES) + 1
 
-def _offer_maps(offers: int) -> np.ndarray:
-    """For each offer, the matrix that adds its own terms to the shared intercept and weights."""
-    width = len(FEATURES) + 1
-    maps = np.zeros((offers, width, width * (offers + 1)))
-    for offer, matrix in enumerate(maps):
-        products = width + offers + offer * len(FEATURES)
-        matrix[:, :width] = np.eye(width)
-        matrix[0, width + offer] = 1
-        matrix[1:, products : products + len(FEATURES)] = np.eye(len(FEATURES))
-    return maps
+
+def _in_term_order(blocks: np.ndarray) -> np.ndarray:
+    """Lay out the shared intercept and weights, and each offer's additions, as the design does."""
+    return np.concatenate([blocks[0], blocks[1:, 0], blocks[1:, 1:].ravel()])
+
+
+def _per_offer(coefficients: np.ndarray, offers: int) -> np.ndarray:
+    """Each offer's whole intercept and weights, from coefficients in the order of the design."""
+    shared, indicators, products = np.split(coefficients, [_WIDTH, _WIDTH + offers])
+    return shared + np.column_stack([indicators, products.reshape(offers, -1)])
 
 
 @dataclass(frozen=True)
@@ -33,12 +34,14 @@ class LogisticPredictor:
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the probability of label 1 as the column ``output``."""
-        per_offer = _offer_maps(len(self.offers)) @ np.array(self.coefficients)
+        per_offer = _per_offer(np.array(self.coefficients), len(self.offers))
         table = json_literal(per_offer.tolist(), "ARRAY<ARRAY<DOUBLE>>")
-        index = CompletionDesign(tuple(self.offers)).offer_index
         score = " + ".join(f"_w[{i}] * {name}" for i, name in enumerate(["1", *FEATURES]))
-        return rows.selectExpr("*", f"{table}[{index}] AS _w").selectExpr(
-            "* EXCEPT (_w)", f"1 / (1 + exp(-({score}))) AS {output}"
+        return (
+            CompletionDesign(tuple(self.offers))
+            .number_offers(rows)
+            .selectExpr("*", f"{table}[int(_offer)] AS _w")
+            .selectExpr("* EXCEPT (_offer, _w)", f"1 / (1 + exp(-({score}))) AS {output}")
         )
 
 
@@ -55,24 +58,45 @@ class LogisticLearner:
 
     def fit(self, rows: DataFrame, design: CompletionDesign, label: str) -> LogisticPredictor:
         """Fit to rows with an ``offer_id``, the twelve features and both values of ``label``."""
+        numbered = design.number_offers(rows)
         grouped = GroupedRows(
-            rows.selectExpr(*FEATURES, f"{design.offer_index} AS model", f"double({label}) AS y"),
+            numbered.selectExpr(*FEATURES, "int(_offer) AS model", f"double({label}) AS y"),
             FEATURES,
         )
-        maps = _offer_maps(len(design.offers))[grouped.models]
-        maps[:, 0] += np.einsum("of,oft->ot", grouped.mean, maps[:, 1:])
-        maps[:, 1:] *= grouped.deviation[:, :, None]
-        stacked = maps.reshape(-1, maps.shape[2])
-        penalties = np.full(maps.shape[2], self.penalty)
-        penalties[0] = 0.0
+        # Per offer, the map from weights of the raw features to those of the standardised ones.
+        maps = np.eye(_WIDTH) * np.insert(grouped.deviation, 0, 1.0, axis=1)[:, :, None]
+        maps[:, 0, 1:] = grouped.mean
+        penalties = np.full((1 + len(grouped.models), _WIDTH), self.penalty)
+        penalties[0, 0] = 0.0
 
         def objective(point: np.ndarray) -> Derivatives:
-            (weights,) = point
-            parts = grouped.derivatives("logistic", maps @ weights)
-            loss = parts.loss.sum() + penalties @ weights**2 / 2
-            gradient = parts.gradient.ravel() @ stacked + penalties * weights
-            curvature = stacked.T @ (parts.curvature @ maps).reshape(stacked.shape)
-            return Derivatives(loss[None], gradient[None], (curvature + np.diag(penalties))[None])
-
-        coefficients, _ = minimise(objective, np.zeros((1, len(penalties))), tolerance=1e-6)
-        return LogisticPredictor(design.offers, coefficients[0].tolist())
+            blocks = point.reshape(penalties.shape)
+            parts = grouped.derivatives("logistic", _apply(maps, blocks[0] + blocks[1:]))
+            loss = parts.loss.sum() + (penalties * blocks**2).sum() / 2
+            slopes = _apply(maps.swapaxes(1, 2), parts.gradient)
+            gradient = np.vstack([slopes.sum(axis=0), slopes]) + penalties * blocks
+            curvature = np.moveaxis(maps.swapaxes(1, 2) @ parts.curvature @ maps, 0, -1)
+            return Derivatives(loss[None], gradient.reshape(1, -1), curvature[None])
+
+        found, _ = minimise(objective, np.zeros((1, penalties.size)), 1e-6, self._newton_step)
+        if np.isnan(found).any():
+            raise ArithmeticError(f"The logistic model of {label} did not converge.")
+        blocks = np.zeros((1 + len(design.offers), _WIDTH))
+        blocks[np.r_[0, 1 + grouped.models]] = found.reshape(penalties.shape)
+        return LogisticPredictor(design.offers, _in_term_order(blocks).tolist())
+
+    def _newton_step(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        """Eliminate each offer's own terms, solve for the shared ones, and substitute back.
+
+        Offers are coupled only through the shared terms, so time and memory are linear in them.
+        """
+        slopes, bends = gradient.reshape(-1, _WIDTH), np.moveaxis(curvature, -1, 0)
+        own_inverse = inverse(bends + self.penalty * np.eye(_WIDTH))
+        alone, follows = -_apply(own_inverse, slopes[1:]), own_inverse @ bends
+        shared_bend = self.penalty * (np.diag(np.arange(_WIDTH) > 0) + follows.sum(axis=0))
+        shared = -inverse(shared_bend) @ (slopes[0] + _apply(bends, alone).sum(axis=0))
+        return np.vstack([shared, alone - follows @ shared]).ravel()
+
+
+def _apply(matrices: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("oij,oj->oi", matrices, vectors)

@@ -113,20 +113,29 @@ class GroupedRows:
         return f"{json_literal(by_number, f'ARRAY<STRUCT<{struct}>>')}[model]"
 
 
-def _newton_step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    scale = np.sqrt(np.diag(curvature))
+def inverse(curvature: np.ndarray) -> np.ndarray:
+    """The pseudo-inverse of one or more curvature matrices, whatever their features' scales."""
+    scale = np.sqrt(np.diagonal(curvature, axis1=-2, axis2=-1))
     scale[scale == 0] = 1.0
-    balanced = curvature / np.outer(scale, scale)
-    return -np.linalg.pinv(balanced, _RELATIVE_NOISE, hermitian=True) @ (gradient / scale) / scale
+    scales = scale[..., :, None] * scale[..., None, :]
+    return np.linalg.pinv(curvature / scales, _RELATIVE_NOISE, hermitian=True) / scales
+
+
+def _dense_step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    return -inverse(curvature) @ gradient
 
 
 def minimise(
-    evaluate: Callable[[np.ndarray], Derivatives], start: np.ndarray, tolerance: float = 1e-8
+    evaluate: Callable[[np.ndarray], Derivatives],
+    start: np.ndarray,
+    tolerance: float = 1e-8,
+    newton_step: Callable[[np.ndarray, np.ndarray], np.ndarray] = _dense_step,
 ) -> tuple[np.ndarray, Derivatives]:
     """Minimise several convex objectives in step, halving any step that overshoots.
 
     The search ends once a step changes the scores by less than ``tolerance`` in the mean square.
-    Returns the weights after that step, and the evaluation before it.
+    Returns the weights after that step, and the evaluation before it. An objective that has not
+    settled after :data:`MAX_PASSES` gets NaN weights, and does not affect the others.
     """
     weights, step = start.astype(float), np.zeros(start.shape)
     lowest = np.full(len(start), np.inf)
@@ -138,9 +147,9 @@ def minimise(
         for model in np.flatnonzero(improved):
             weights[model] += step[model]
             lowest[model] = found.loss[model]
-            step[model] = _newton_step(found.gradient[model], found.curvature[model])
+            step[model] = newton_step(found.gradient[model], found.curvature[model])
             gain = -found.gradient[model] @ step[model]
-            settled[model] = gain <= tolerance * found.curvature[model, 0, 0]
+            settled[model] = gain <= tolerance * found.curvature[model, 0, 0].sum()
         if settled.all():
-            return weights + step, found
-    raise ArithmeticError(f"The fit did not converge in {MAX_PASSES} passes.")
+            break
+    return np.where(settled[:, None], weights + step, np.nan), found

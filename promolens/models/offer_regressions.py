@@ -34,6 +34,9 @@ def fit_offer_regressions(
     )
     actions = [partial(each.fit_all, numbered, FEATURES) for each in learners.values() if offers]
     fitted = run_concurrently(rows.sparkSession, actions)
+    for name, fits in zip(learners, fitted):
+        if failed := [offer for offer, fit in zip(offers, fits) if fit is None]:
+            raise ArithmeticError(f"{name} did not converge for the offers {failed}.")
     weights = [
         {
             "offer_id": offer,
