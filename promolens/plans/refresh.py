@@ -1,16 +1,19 @@
 """A saved funnel that takes in new and late deliveries of the log."""
 
+from functools import cached_property
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.functions.expressions import named
 from promolens.functions.frames import union_all
 from promolens.functions.skew import repeat_rows, semi_join
 from promolens.operators.attribution import RECEIPT_KEY
-from promolens.operators.catalogue import Catalogue
+from promolens.operators.catalogue import IS_ADVERT, Catalogue
 from promolens.operators.events import EVENTS_SCHEMA, parse_payloads, usable_events
 from promolens.operators.funnel import OUTCOME, with_offer_terms
 from promolens.operators.timeline import build_timeline, deciding_events
-from promolens.sources.journal import Journal
+from promolens.sources.journal import Entry, Journal, Snapshot
 
 # ``share`` is the part of its purchase that a receipt accounts for; completions split one evenly.
 _STATE = """
@@ -24,7 +27,11 @@ _SCHEMAS = {
     """,
     "organic": "person STRING, time_trans BIGINT, amount DOUBLE, copies BIGINT",
 }
-_DAY_PREFIX = "through-day-"
+_CUSTOMER_SHELF = "pmod(xxhash64(person), 64)"
+
+
+class StaleFunnelError(ValueError):
+    """The saved funnel cannot be brought up to date from the rows that were given."""
 
 
 class FunnelStore:
@@ -34,53 +41,68 @@ class FunnelStore:
     attributes only the delivery's customers again, over their whole history, and appends only what
     changed: new states of receipts, and signed counts of organic purchases. Reading folds these
     changes together. The saved history holds only events that can decide an outcome, so an account
-    that is in every delivery stays cheap. An offer must be in the catalogue before it is sent, and
-    its terms must then stay fixed.
+    that is in every delivery stays cheap. Which these are depends on the catalogue, whose terms are
+    therefore saved and checked at every merge.
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalogue: Catalogue):
-        self._journal = Journal(spark, folder, _SCHEMAS)
+        snapshots = {
+            "events": Snapshot(_CUSTOMER_SHELF, ["person", "time"]),
+            "receipts": Snapshot(_CUSTOMER_SHELF, RECEIPT_KEY, _newest_states),
+            "organic": Snapshot("0", ["person", "time_trans", "amount"], _net_copies),
+        }
+        self._journal = Journal(spark, folder, _SCHEMAS, snapshots)
         self._catalogue = catalogue
 
     def merge(self, parsed: DataFrame, delivery: str) -> None:
-        """Take in parsed log rows, unless a delivery of that name has been merged before."""
+        """Take in new parsed log rows, unless a delivery of that name has been merged before."""
         if self._journal.has(delivery):
             return
-        with self._journal.append(delivery) as entry:
-            version = entry.version.number
-            arrived = usable_events(parsed)
-            kept = entry.write("events", deciding_events(arrived, self._catalogue))
-            customers = kept.select("person")
-            events = kept.unionByName(self._saved_rows("events", customers))
-            states = union_all(
-                [self._saved_rows("receipts", customers), self._attribute(events, version)]
+        if not self._catalogue_fits():
+            raise StaleFunnelError(
+                "The catalogue has changed in a way that can alter saved outcomes. "
+                "Restate the funnel from the whole log before merging more deliveries."
             )
-            changed = _states(states, version).where("NOT state <=> former")
-            saved = entry.write("receipts", changed.selectExpr("*", f"{version} AS version"))
-            entry.write("organic", _organic_changes(arrived, saved))
+        with self._journal.append(delivery, self._journal.notes() | self._terms) as entry:
+            self._add(entry, usable_events(parsed))
+
+    def restate(self, parsed: DataFrame, delivery: str) -> None:
+        """Attribute the whole log again, all rows merged so far included, and save what differs."""
+        if not self._journal.has(delivery):
+            with self._journal.append(delivery, self._journal.notes() | self._terms) as entry:
+                self._correct(entry, usable_events(parsed))
 
     def merge_days(self, log: DataFrame, through_day: int | None = None) -> None:
-        """Take in the daily loads after the last one merged, up to ``through_day`` if given."""
-        days = [
-            int(delivery.removeprefix(_DAY_PREFIX))
-            for delivery in self._journal.deliveries()
-            if delivery.startswith(_DAY_PREFIX)
-        ]
-        if through_day is None:
-            through_day = log.selectExpr("max(load_day)").first()[0]
-        if through_day is None or any(day >= through_day for day in days):
+        """Take in the daily loads that have not been merged, up to ``through_day`` if given.
+
+        Each day's number of rows is remembered. If a merged day has grown since, or the catalogue
+        no longer fits, the funnel is restated; ``log`` must then still hold all merged rows.
+        """
+        sizes = dict(log.groupBy("load_day").count().collect())
+        if None in sizes:
+            raise ValueError(f"{sizes[None]} rows of the log have no load_day.")
+        merged = dict(self._journal.notes().get("loads", []))
+        new = {day for day in sizes.keys() - merged if through_day is None or day <= through_day}
+        outdated = any(sizes.get(day, size) != size for day, size in merged.items())
+        outdated = outdated or not self._catalogue_fits()
+        if outdated and (lost := [day for day in sorted(merged) if sizes.get(day, 0) < merged[day]]):
+            raise StaleFunnelError(f"Cannot restate the funnel: load days {lost} have lost rows.")
+        if not (outdated or new):
             return
-        pending = log.where(f"load_day > {max(days)}") if days else log
-        parsed = parse_payloads(pending.where(f"load_day <= {through_day}"))
-        self.merge(parsed, f"{_DAY_PREFIX}{through_day}")
+        days = sorted(new | merged.keys() if outdated else new)
+        loads = sorted((merged | {day: sizes[day] for day in days}).items())
+        events = usable_events(parse_payloads(log.where(log.load_day.isin(days))))
+        delivery = f"loads-after-{self.version()}"
+        with self._journal.append(delivery, self._terms | {"loads": loads}) as entry:
+            (self._correct if outdated else self._add)(entry, events)
 
     def version(self) -> int:
         """A number that every merge raises, for :meth:`changes_since`."""
-        return max((version.number for version in self._journal.versions.finished()), default=0)
+        return self._journal.version()
 
     def receipts(self) -> DataFrame:
         """The present outcome of every receipt."""
-        return self.changes_since(0).drop("change_type")
+        return self.changes_since(self.version()).drop("change_type")
 
     def funnel(self) -> DataFrame:
         """The present funnel, with each offer's terms."""
@@ -89,7 +111,8 @@ class FunnelStore:
     def changes_since(self, version: int) -> DataFrame:
         """Every receipt's outcome, and whether it was 'inserted', 'updated' or left 'unchanged'."""
         same = " AND ".join(f"state.{name} <=> former.{name}" for name in OUTCOME)
-        return _states(self._journal.read("receipts"), version + 1).selectExpr(
+        history = self._journal.read("receipts", unfolded_after=version)
+        return _states(history, version + 1).selectExpr(
             *RECEIPT_KEY,
             *[f"state.{name}" for name in OUTCOME],
             f"""CASE WHEN former IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged'
@@ -98,16 +121,58 @@ class FunnelStore:
 
     def organic_purchases(self) -> DataFrame:
         """The purchases that no offer is credited with at present."""
-        counts = (
-            self._journal.read("organic")
-            .groupBy("person", "time_trans", "amount")
-            .agg(*named(copies="sum(copies)"))
-        )
+        counts = _net_copies(self._journal.read("organic"))
         return repeat_rows(counts, "copies").drop("copies", "copy")
 
+    @cached_property
+    def _terms(self) -> dict[str, Any]:
+        """All that attribution reads from the catalogue."""
+        terms = f"to_json(struct({IS_ADVERT} AS advert, duration_h))"
+        offers = dict(self._catalogue.offers.selectExpr("id", terms).collect())
+        return {"offers": offers, "claims_per_hour": self._catalogue.claims_per_hour}
+
+    def _catalogue_fits(self) -> bool:
+        """Whether enough purchases were saved, and no offer in the saved events has other terms."""
+        if not self.version():
+            return True
+        saved, now = self._journal.notes(), self._terms
+        if now["claims_per_hour"] > saved.get("claims_per_hour", 0):
+            return False
+        changed = {offer for offer, _ in saved["offers"].items() ^ now["offers"].items()}
+        if not changed:
+            return True
+        events = self._journal.read("events")
+        return events.where(events.offer_id.isin(changed)).isEmpty()
+
+    def _add(self, entry: Entry, arrived: DataFrame) -> None:
+        kept = entry.write("events", deciding_events(arrived, self._catalogue))
+        customers = kept.select("person")
+        events = kept.unionByName(self._saved_rows("events", customers))
+        changed = self._save_states(entry, events, self._saved_rows("receipts", customers))
+        entry.write("organic", _organic_changes(_purchases(arrived), changed))
+
+    def _correct(self, entry: Entry, events: DataFrame) -> None:
+        saved_events, saved_states = self._journal.read("events"), self._journal.read("receipts")
+        deciding = deciding_events(events, self._catalogue).select(*saved_events.columns)
+        entry.write("events", deciding.exceptAll(saved_events))
+        changed = self._save_states(entry, events, saved_states)
+        # Every purchase that has been merged is either organic or claimed, and is not new.
+        organic = self._journal.read("organic").selectExpr("* EXCEPT (copies)", "-copies AS change")
+        claimed = _newest_states(saved_states).selectExpr(
+            "person", "state.time_trans", "state.amount", "-state.share AS change"
+        )
+        new_purchases = union_all([_purchases(events), organic, claimed])
+        entry.write("organic", _organic_changes(new_purchases, changed))
+
+    def _save_states(self, entry: Entry, events: DataFrame, saved: DataFrame) -> DataFrame:
+        version = entry.version.number
+        states = _states(union_all([saved, self._attribute(events, version)]), version)
+        changed = states.where("NOT state <=> former")
+        return entry.write("receipts", changed.selectExpr("*", f"{version} AS version"))
+
     def _saved_rows(self, table: str, customers: DataFrame) -> DataFrame:
-        saved = self._journal.read(table)
-        if not self._journal.deliveries():
+        saved = self._journal.read(table, near=customers)
+        if not self.version():
             return saved.limit(0)
         numbered = saved.selectExpr("*", "_metadata.row_index AS row_in_file")
         return semi_join(numbered, customers, salt_by="row_in_file").drop("row_in_file")
@@ -135,11 +200,24 @@ def _states(history: DataFrame, version: int) -> DataFrame:
     )
 
 
-def _organic_changes(arrived: DataFrame, changed: DataFrame) -> DataFrame:
-    """New purchases and those that receipts gave up, less those that receipts claimed."""
-    purchases = arrived.where("kind = 'purchase'").selectExpr(
-        "person", "time AS time_trans", "amount", "1D AS change"
+def _newest_states(history: DataFrame) -> DataFrame:
+    return history.groupBy(*RECEIPT_KEY).agg(
+        *named(version="max(version)", state="max_by(state, version)")
     )
+
+
+def _net_copies(organic: DataFrame) -> DataFrame:
+    totals = organic.groupBy("person", "time_trans", "amount").agg(*named(copies="sum(copies)"))
+    return totals.where("copies != 0")
+
+
+def _purchases(events: DataFrame) -> DataFrame:
+    purchases = events.where("kind = 'purchase'")
+    return purchases.selectExpr("person", "time AS time_trans", "amount", "1D AS change")
+
+
+def _organic_changes(purchases: DataFrame, changed: DataFrame) -> DataFrame:
+    """New purchases and those that receipts gave up, less those that receipts claimed."""
     claims = changed.selectExpr(
         "person",
         """stack(2, former.time_trans, former.amount, former.share,

@@ -1,51 +1,148 @@
-"""Append-only Parquet tables that take in one delivery at a time, all or nothing."""
+"""Append-only Parquet tables that take in one delivery at a time, all or nothing.
 
-from collections.abc import Iterator, Mapping, Sequence
+Every few deliveries, the tables that batches look things up in are condensed into a snapshot, which
+opens a new subfolder: an *era*. A batch lists only the present era, and reads only the entries in it
+and the snapshot's partitions that it touches. Earlier eras stay as they are, so nothing is deleted,
+and a snapshot that is interrupted is simply made again after the next delivery.
+"""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolens.sources.files import Folder
 from promolens.sources.tables import Version, Versions
 
+DELIVERIES_PER_ERA = 32
+
+_ERA_PREFIX = "era-"
+_NOTES, _DELIVERIES = "notes.json", "deliveries.json"
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """How a table is condensed: folded, partitioned by the SQL ``shelf``, and sorted by ``order``.
+
+    ``shelf`` must give a whole number from a fixed, small range.
+    """
+
+    shelf: str
+    order: Sequence[str]
+    fold: Callable[[DataFrame], DataFrame] | None = None
+
 
 class Journal:
     """Several tables under one folder; each delivery adds rows to all of them in one step."""
 
-    def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schemas: Mapping[str, str],
+        snapshots: Mapping[str, Snapshot] | None = None,
+    ):
         self.spark = spark
-        self.schemas = schemas
-        self.versions = Versions(spark, path)
+        self._root = Folder(spark, path)
+        self._schemas = schemas
+        self._snapshots = snapshots or {}
+        # The last era's snapshot may be unfinished; that of the one before cannot be.
+        self._era = max(sum(name.startswith(_ERA_PREFIX) for name in self._root.names()) - 1, 0)
+        self._versions = self._open_era(self._era)
+
+    def _open_era(self, era: int) -> Versions:
+        folder = self._root / f"{_ERA_PREFIX}{era:06d}" if era else self._root
+        return Versions(self.spark, folder.path)
+
+    def _present(self) -> list[Version]:
+        """The present era's saves. That without a label is the snapshot; the first era has none."""
+        while (following := self._open_era(self._era + 1)).finished():
+            self._era, self._versions = self._era + 1, following
+        return self._versions.finished()
+
+    def version(self) -> int:
+        """A number that every delivery raises."""
+        return max((version.number for version in self._present()), default=0)
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries taken in, oldest first."""
-        return [version.label for version in self.versions.finished()]
+        names = []
+        for version in self._present():
+            names += [version.label] if version.label else version.folder.read_json(_DELIVERIES)
+        return names
 
     def has(self, delivery: str) -> bool:
         """Whether a delivery of this name has been taken in completely."""
         return delivery in self.deliveries()
 
-    def read(self, table: str, versions: Sequence[Version] | None = None) -> DataFrame:
-        """A table's rows from the given deliveries, by default from all complete ones."""
-        if versions is None:
-            versions = self.versions.finished()
-        paths = [(version.folder / table).path for version in versions]
-        return self.spark.read.schema(self.schemas[table]).parquet(*paths)
+    def notes(self) -> dict[str, Any]:
+        """What the latest delivery noted for the next."""
+        for version in self._present()[-1:]:
+            if version.folder.has(_NOTES):
+                return version.folder.read_json(_NOTES)
+        return {}
+
+    def read(
+        self, table: str, near: DataFrame | None = None, unfolded_after: int | None = None
+    ) -> DataFrame:
+        """A table's rows.
+
+        With ``near``, rows on other shelves than those of ``near`` may be left out. Rows that came
+        after the version ``unfolded_after`` are read as they were added, and not from a snapshot.
+        """
+        versions, era = self._present(), self._era
+        newest_snapshot = unfolded_after if table in self._snapshots else 0
+        while era and newest_snapshot is not None and versions[0].number > newest_snapshot:
+            era -= 1
+            versions[:1] = self._open_era(era).finished()
+        folders = [version.folder / table for version in versions]
+        if era:
+            folders[:1] = self._shelves(folders[0], self._snapshots[table], near)
+        reader = self.spark.read.schema(self._schemas[table])
+        return reader.parquet(*[folder.path for folder in folders])
+
+    @staticmethod
+    def _shelves(folder: Folder, snapshot: Snapshot, near: DataFrame | None) -> list[Folder]:
+        names = {name for name in folder.names() if name.startswith("shelf=")}
+        if near is not None:
+            names &= {f"shelf={row[0]}" for row in near.selectExpr(snapshot.shelf).distinct().collect()}
+        return [folder / name for name in sorted(names)]
 
     @contextmanager
-    def append(self, delivery: str) -> Iterator["Entry"]:
-        """Open an entry, whose rows become visible together if the block ends without error."""
-        with self.versions.publish(delivery) as version:
-            yield Entry(self, version)
+    def append(self, delivery: str, notes: Mapping[str, Any] | None = None) -> Iterator["Entry"]:
+        """Open an entry, whose rows and notes become visible if the block ends without error."""
+        if not delivery:
+            raise ValueError("A delivery needs a name as its label.")
+        entries = sum(bool(version.label) for version in self._present())
+        with self._versions.publish(delivery) as version:
+            yield Entry(version)
+            if notes:
+                version.folder.write_json(_NOTES, notes)
+        if entries + 1 >= DELIVERIES_PER_ERA:
+            self._open_next_era(after=version.number)
+
+    def _open_next_era(self, after: int) -> None:
+        with self._open_era(self._era + 1).publish(after=after) as version:
+            for table, snapshot in self._snapshots.items():
+                rows = snapshot.fold(self.read(table)) if snapshot.fold else self.read(table)
+                order = ["shelf", *snapshot.order]
+                shelved = rows.selectExpr("*", f"{snapshot.shelf} AS shelf")
+                arranged = shelved.repartitionByRange(*order).sortWithinPartitions(*order)
+                arranged.write.parquet((version.folder / table).path, partitionBy="shelf")
+            version.folder.write_json(_DELIVERIES, self.deliveries())
+            version.folder.write_json(_NOTES, self.notes())
 
 
 class Entry:
     """The part of a journal that one delivery is writing."""
 
-    def __init__(self, journal: Journal, version: Version):
-        self.journal = journal
+    def __init__(self, version: Version):
         self.version = version
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return just these rows as read back."""
-        rows.write.parquet((self.version.folder / table).path)
-        return self.journal.read(table, [self.version])
+        folder = self.version.folder / table
+        rows.write.parquet(folder.path)
+        return folder.spark.read.schema(rows.schema).parquet(folder.path)

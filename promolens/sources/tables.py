@@ -59,6 +59,12 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
+        self._known_finished: set[str] = set()
+
+    def _is_finished(self, version: Version) -> bool:
+        if version.folder.path not in self._known_finished and version.folder.has(FINISHED_MARKER):
+            self._known_finished.add(version.folder.path)
+        return version.folder.path in self._known_finished
 
     def _attempts(self) -> list[Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, self.folder.names()))
@@ -67,19 +73,22 @@ class Versions:
 
     def finished(self) -> list[Version]:
         """All complete saves, oldest first."""
-        return [version for version in self._attempts() if version.folder.has(FINISHED_MARKER)]
+        return [version for version in self._attempts() if self._is_finished(version)]
 
     def latest(self) -> Version:
         """The newest complete save."""
         for version in reversed(self._attempts()):
-            if version.folder.has(FINISHED_MARKER):
+            if self._is_finished(version):
                 return version
         raise FileNotFoundError(f"Nothing complete has been saved in {self.folder.path}")
 
     @contextmanager
-    def publish(self, label: str | None = None) -> Iterator[Version]:
-        """Hand out a new version to fill, which becomes visible if the block ends without error."""
-        number = max((version.number for version in self._attempts()), default=0) + 1
+    def publish(self, label: str | None = None, after: int = 0) -> Iterator[Version]:
+        """Hand out a new version to fill, which becomes visible if the block ends without error.
+
+        Its number is greater than ``after`` and than that of every earlier attempt.
+        """
+        number = max([after, *(version.number for version in self._attempts())]) + 1
         name = "-".join(filter(None, [f"v{number:06d}", label, uuid.uuid4().hex[:8]]))
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits and '_.-', unlike {label!r}.")

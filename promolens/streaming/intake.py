@@ -9,7 +9,7 @@ from promolens.operators.events import (
     unusable_events,
     usable_events,
 )
-from promolens.sources.journal import Journal
+from promolens.sources.journal import Journal, Snapshot
 from promolens.sources.schemas import OFFER_EVENTS
 from promolens.streaming.deliveries import DeliveryStream, unseen_rows
 
@@ -18,12 +18,21 @@ _COUNTS_SCHEMA = """
     campaign_day BIGINT, offer_id STRING, receipts BIGINT, views BIGINT, completions BIGINT
 """
 
+# A batch looks for repeats only on the days of its own events, however late some of these are.
+_BY_EVENT_DAY = Snapshot(f"pmod({period('time', HOURS_PER_DAY)}, 512)", ["kind", "time", "person"])
 
-def _unseen_offer_events(events: DataFrame, stored: DataFrame) -> DataFrame:
-    arrived, seen = (rows.where("kind != 'purchase'") for rows in (events, stored))
+
+def _unseen_offer_events(events: DataFrame, journal: Journal, table: str) -> DataFrame:
+    arrived = events.where("kind != 'purchase'")
+    seen = journal.read(table, near=arrived).where("kind != 'purchase'")
     return unseen_rows(arrived, seen, ["kind", "person", "offer_id", "time"], rising="time")
 
 
+def _add_up(counts: DataFrame) -> DataFrame:
+    totals = named(**{name: f"sum({name})" for name in _COUNTED_KINDS})
+    return counts.groupBy("campaign_day", "offer_id").agg(*totals)
+
+
 class EventIntake(DeliveryStream):
     """Appends clean events to a table, each offer event once, and unusable rows to a quarantine."""
 
@@ -32,14 +41,14 @@ class EventIntake(DeliveryStream):
     def __init__(self, spark: SparkSession, output_folder: str):
         super().__init__(spark, output_folder)
         schemas = {"events": EVENTS_SCHEMA, "quarantine": f"{OFFER_EVENTS}, reason STRING"}
-        self._journal = Journal(spark, self.tables_folder, schemas)
+        self._journal = Journal(spark, self.tables_folder, schemas, {"events": _BY_EVENT_DAY})
 
     def take_in(self, rows: DataFrame, delivery: str) -> None:
         if self._journal.has(delivery):
             return
         parsed = parse_payloads(rows)
         usable = usable_events(parsed)
-        unseen = _unseen_offer_events(usable, self.events())
+        unseen = _unseen_offer_events(usable, self._journal, "events")
         with self._journal.append(delivery) as entry:
             entry.write("events", unseen.unionByName(usable.where("kind = 'purchase'")))
             entry.write("quarantine", unusable_events(parsed))
@@ -64,28 +73,21 @@ class DailyOfferActivity(DeliveryStream):
     def __init__(self, spark: SparkSession, output_folder: str):
         super().__init__(spark, output_folder)
         schemas = {"counted": EVENTS_SCHEMA, "counts": _COUNTS_SCHEMA}
-        self._journal = Journal(spark, self.tables_folder, schemas)
+        snapshots = {"counted": _BY_EVENT_DAY, "counts": Snapshot("0", ["campaign_day"], _add_up)}
+        self._journal = Journal(spark, self.tables_folder, schemas, snapshots)
 
     def take_in(self, rows: DataFrame, delivery: str) -> None:
         if self._journal.has(delivery):
             return
-        unseen = _unseen_offer_events(
-            usable_events(parse_payloads(rows)), self._journal.read("counted")
-        )
+        unseen = _unseen_offer_events(usable_events(parse_payloads(rows)), self._journal, "counted")
         with self._journal.append(delivery) as entry:
             increments = entry.write("counted", unseen).select(
                 "offer_id",
                 *named(campaign_day=period("time", HOURS_PER_DAY)),
                 *named(**{name: flag(f"kind = '{kind}'") for name, kind in _COUNTED_KINDS.items()}),
             )
-            totals = (
-                self.counts()
-                .unionByName(increments)
-                .groupBy("campaign_day", "offer_id")
-                .agg(*named(**{name: f"sum({name})" for name in _COUNTED_KINDS}))
-            )
-            entry.write("counts", totals)
+            entry.write("counts", _add_up(increments))
 
     def counts(self) -> DataFrame:
         """The counts after the latest delivery."""
-        return self._journal.read("counts", self._journal.versions.finished()[-1:])
+        return _add_up(self._journal.read("counts"))

@@ -6,16 +6,22 @@ from pyspark.errors import StreamingQueryException
 from promolens.operators.events import collapse_repeats, unusable_events
 from promolens.operators.funnel import offer_funnel
 from promolens.plans.campaign import Campaign
-from promolens.plans.refresh import FunnelStore
+from promolens.plans.refresh import FunnelStore, StaleFunnelError
+from promolens.queries.attribution import refresh_funnel
 from promolens.sources.journal import Entry
 from promolens.streaming.deliveries import unseen_rows
 from promolens.streaming.funnel import LiveFunnel
 from promolens.streaming.intake import DailyOfferActivity, EventIntake
 from tests import brute_force
-from tests.campaigns import SHORT_OFFERS, campaign_of, random_log
+from tests.campaigns import OFFERS, SHORT_OFFERS, campaign_of, random_log, story
 from tests.comparisons import assert_same_rows
 
 
+@pytest.fixture(autouse=True)
+def frequent_snapshots(monkeypatch):
+    monkeypatch.setattr("promolens.sources.journal.DELIVERIES_PER_ERA", 2)
+
+
 @pytest.fixture(scope="module")
 def campaign(spark, odd_folder):
     return Campaign.read(spark, odd_folder, reuse_timeline=True)
@@ -45,6 +51,44 @@ def test_each_merge_gives_the_funnel_of_the_log_so_far_and_reports_changes(spark
     assert store.version() == version
 
 
+def _refresh(spark, folder, offers, log):
+    """Merge the log's days with a freshly opened store, which must then agree with brute force."""
+    whole = campaign_of(spark, offers=offers, offer_events=log)
+    store = FunnelStore(spark, str(folder), whole.catalogue)
+    store.merge_days(whole.table("offer_events"))
+    funnel, organic = brute_force.attribute(offers, log)
+    assert_same_rows(store.receipts(), funnel)
+    assert_same_rows(store.organic_purchases(), organic)
+
+
+def test_days_that_arrive_in_two_parts_are_merged_whole(spark, tmp_path):
+    log = random_log(seed=8, customers=60, busiest=400)
+    early = [row for row in log if row[4] <= 20]
+    for so_far in (early[::2], [row for row in log if row[4] <= 25], log):
+        _refresh(spark, tmp_path, SHORT_OFFERS, so_far)
+    with pytest.raises(StaleFunnelError, match="lost rows"):
+        _refresh(spark, tmp_path, SHORT_OFFERS, log[1:])
+
+
+def test_a_catalogue_that_gains_an_advertisement_restates_or_refuses(spark, tmp_path):
+    log = story("p", "R 0 bogo; V 1 bogo; C 5 bogo; T 5 20; T 5 7")
+    _refresh(spark, tmp_path, OFFERS[:1], log)
+    late = story("p", "R 2 inf3; V 3 inf3", load_day=1)
+    delivery = campaign_of(spark, offers=OFFERS, offer_events=late)
+    with pytest.raises(StaleFunnelError, match="catalogue"):
+        FunnelStore(spark, str(tmp_path), delivery.catalogue).merge(delivery.parsed_log, "late")
+    _refresh(spark, tmp_path, OFFERS, log + late)
+
+    shorter = [("bogo", "bogo", 5, 5, 0.1, []), *OFFERS[1:]]
+    _refresh(spark, tmp_path, shorter, log + late)
+
+
+def test_the_refresh_query_ends_at_the_batch_funnel(spark, odd_folder, campaign):
+    refreshed = refresh_funnel(spark, odd_folder).drop("change_type")
+    batch = offer_funnel(campaign.timeline, campaign.catalogue)
+    assert_same_rows(refreshed, batch.select(*refreshed.columns))
+
+
 @pytest.mark.parametrize("max_hashes", [0, 1000])
 def test_unseen_rows_are_the_same_with_and_without_the_broadcast(spark, max_hashes):
     arrived = spark.range(40, 60).union(spark.range(55, 70))
@@ -55,6 +99,7 @@ def test_unseen_rows_are_the_same_with_and_without_the_broadcast(spark, max_hash
 @pytest.fixture
 def replay(campaign, tmp_path, monkeypatch):
     """Streams the log in two deliveries, with a crash inside and a lost commit after the second."""
+    monkeypatch.setattr("promolens.sources.journal.DELIVERIES_PER_ERA", 1)
     inbox, output = tmp_path / "inbox", tmp_path / "out"
     log, write = campaign.table("offer_events"), Entry.write
 
