@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, MapType, NumericType
+from pyspark.sql.types import DoubleType, NumericType
 
 from promolens.functions.expressions import named, without_nan
 from promolens.functions.frames import side_by_side, union_all
@@ -49,12 +49,11 @@ def _describe(name: str, table: DataFrame) -> DataFrame:
 
 
 def preview_tables(tables: Mapping[str, DataFrame], rows: int = PREVIEW_ROWS) -> DataFrame:
-    """A few rows of each table as JSON text, picked by hash so that every run shows the same."""
+    """A few rows of each table as JSON text, picked by its hash so that all runs agree."""
     samples = []
     for name, table in tables.items():
-        hashable = [field.name for field in table.schema if not isinstance(field.dataType, MapType)]
-        drawn = table.orderBy(F.xxhash64(*hashable)).limit(rows)
-        samples.append(drawn.select(*named(table_name=f"'{name}'", row_json="to_json(struct(*))")))
+        shown = table.select(*named(table_name=f"'{name}'", row_json="to_json(struct(*))"))
+        samples.append(shown.orderBy(F.xxhash64("row_json"), "row_json").limit(rows))
     return union_all(samples)
 
 

@@ -3,12 +3,18 @@
 Spark's JSON reader is lenient: it turns a number into the text that a string field asks for, and
 ignores whatever follows the first value. Lines are therefore parsed to variants, which remember
 each field's JSON type, and checked against the declared fields.
+
+The variant parser refuses very long numbers, names and texts, and deep nesting. The few long lines
+that it refuses are read again by Python's parser, cut down to the fields that matter, and judged in
+that form. Only nesting beyond Python's own limit, thousands of levels, still counts as malformed.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from promolens.functions.expressions import named
 from promolens.functions.payloads import plain_decimal, unified_offer_id
@@ -21,22 +27,30 @@ _VARIANT_TYPES = {
     "DOUBLE": ("BIGINT", "DECIMAL", "DOUBLE"),
     "OBJECT": ("OBJECT",),
 }
+_PAYLOAD_KEYS = ("offer_id", "offer id", "amount")
+
+# No shorter line can exceed a limit of the variant parser.
+_LONG_LINE = 1000
 
 
 @dataclass(frozen=True)
 class Field:
-    """A top-level field of a line. An optional one may be missing or null, but not mistyped."""
+    """A top-level field of a line. An optional one may be missing or null, but not mistyped.
+
+    ``members`` are the keys that are read from an object.
+    """
 
     name: str
     type: str
     optional: bool = False
+    members: Sequence[str] = ()
 
 
 EVENT_FIELDS = (
     Field("person", "STRING"),
     Field("event", "STRING"),
     Field("time", "BIGINT"),
-    Field("value", "OBJECT"),
+    Field("value", "OBJECT", members=_PAYLOAD_KEYS),
 )
 PROFILE_FIELDS = (
     Field("id", "STRING"),
@@ -84,15 +98,51 @@ def _fits(field: Field) -> str:
     return f"({_has_type(value, field.type)}{absent})"
 
 
+def _essentials(line: str, fields: Sequence[Field]) -> Column:
+    """A line of standard JSON with nothing but the declared fields; null for any other line."""
+    declared = {field.name: dict.fromkeys(field.members, {}) for field in fields}
+
+    # Nested functions travel with the job, so executors do not need this package.
+    def prune(value: object, wanted: dict) -> str:
+        if isinstance(value, dict):
+            kept = [f'"{key}":{prune(value[key], wanted[key])}' for key in wanted if key in value]
+            return "{" + ",".join(kept) + "}"
+        if isinstance(value, float):
+            return repr(value).replace("inf", "1e999")
+        return "[]" if isinstance(value, list) else json.dumps(value)
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not standard JSON.")
+
+    def whole_number(digits: str) -> int | float:
+        return int(digits) if len(digits) < 100 else float(digits)
+
+    def reduce(text: str) -> str | None:
+        try:
+            return prune(json.loads(text, parse_int=whole_number, parse_constant=refuse), declared)
+        except (ValueError, RecursionError):
+            return None
+
+    return F.udf(reduce, "string", useArrow=True)(line)
+
+
 def _parse_lines(
     lines: DataFrame, fields: Sequence[Field], outputs: Mapping[str, str]
 ) -> DataFrame:
     """``line_id``, ``line``, ``status`` and, for 'ok' lines, ``outputs`` over the ``record``."""
-    # The line is parsed inside an array, followed by its own hash. Only a line that is exactly one
+    unreadable = "try_parse_json(concat('[', line, ']')) IS NULL"
+    refused = f"if(octet_length(line) > {_LONG_LINE}, {unreadable}, false)"
+    usual = lines.where(f"NOT {refused}").withColumn("text", F.col("line"))
+    reread = lines.where(refused).withColumn("text", _essentials("line", fields))
+    return _judge(usual.union(reread), fields, outputs)
+
+
+def _judge(lines: DataFrame, fields: Sequence[Field], outputs: Mapping[str, str]) -> DataFrame:
+    # The text is parsed inside an array, followed by its own hash. Only a text that is exactly one
     # JSON value leaves that hash in second place.
-    framed = "try_parse_json(concat('[', line, ',', xxhash64(line), ']'))"
+    framed = "try_parse_json(concat('[', text, ',', xxhash64(text), ']'))"
     one_object = (
-        r"line RLIKE r'\A\s*\{' AND try_variant_get(framed, '$[1]', 'BIGINT') = xxhash64(line)"
+        r"text RLIKE r'\A\s*\{' AND try_variant_get(framed, '$[1]', 'BIGINT') = xxhash64(text)"
     )
     record_type = f"STRUCT<{', '.join(f'{field.name}: VARIANT' for field in fields)}>"
     status = f"""
@@ -102,7 +152,7 @@ def _parse_lines(
         END
     """
     return (
-        lines.selectExpr("line_id", "line", f"{framed} AS framed")
+        lines.selectExpr("line_id", "line", "text", f"{framed} AS framed")
         .selectExpr("*", f"try_variant_get(framed, '$[0]', '{record_type}') AS record")
         .selectExpr("line_id", "line", "record", f"{status} AS status")
         .selectExpr(
@@ -129,7 +179,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     """
     underscored, spaced, amount = (
         f"""try_variant_get(record.value, '$["{key}"]')"""
-        for key in ("offer_id", "offer id", "amount")
+        for key in _PAYLOAD_KEYS
     )
     number, text = _typed(amount, "DOUBLE"), _typed(amount, "STRING")
     outputs = {

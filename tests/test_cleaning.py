@@ -3,9 +3,11 @@ import json
 import pytest
 
 from promolens.operators.events import unusable_events
+from promolens.operators.exploration import preview_tables
 from promolens.queries import exploration
+from promolens.sources.schemas import OFFER_EVENTS
 from promolens.sources.tables import SavedTable
-from tests.campaigns import campaign_of, event, odd_campaign
+from tests.campaigns import campaign_of, event, frame, odd_campaign
 from tests.comparisons import assert_same_rows
 
 
@@ -81,3 +83,11 @@ def test_table_profile_counts_nan_as_null_and_saves_a_preview(spark, odd_folder,
     assert len(shown) == 5
     assert {row["id"] for row in shown} <= {row[0] for row in profiles}
     assert_same_rows(preview, exploration.preview_rows(spark, odd_folder))
+
+
+def test_the_preview_does_not_depend_on_the_order_of_rows_that_differ_only_in_payload(spark):
+    log = [event("p", "T", 5, amount) for amount in range(40)]
+    forward, backward = (frame(spark, rows, OFFER_EVENTS) for rows in (log, log[::-1]))
+    assert_same_rows(
+        preview_tables({"log": forward}), preview_tables({"log": backward.repartition(3)})
+    )

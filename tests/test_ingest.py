@@ -10,6 +10,7 @@ from tests.campaigns import frame
 from tests.comparisons import assert_same_rows
 
 GOOD = '{"person": "p", "event": "transaction", "time": 7, "value": {"amount": 2.5}}'
+OVERSIZED = [f'"x": {"1" * 1200}', f'"{"k" * 60_000}": 0', f'"x": {"[" * 1100}{"]" * 1100}']
 
 # These lines are made up for the test, and most are broken on purpose.
 EVENT_LINES = [
@@ -21,6 +22,9 @@ EVENT_LINES = [
     GOOD.replace("person", "Person"),
     GOOD.replace("person", "p\\u0065rson"),
     GOOD.replace("}}", '}, "device": {"notes": [1, {"x": null}]}}'),
+    *(GOOD.replace("2.5", f"2.5, {extra}") + tail for extra in OVERSIZED for tail in ["", " x"]),
+    *(GOOD.replace("{", f"{{{extra}, ", 1) for extra in [*OVERSIZED, f'{OVERSIZED[0]}, "y": NaN']),
+    GOOD.replace("7", "7" * 1200),
     *(GOOD.replace('"p"', person) for person in ["9", "null", '""', '" \\u00e9\\n"', '"a\tb"']),
     *(GOOD.replace("7", hour) for hour in ["7.0", "7e0", '"7"', "07", "-7", "true", "NaN"]),
     *(GOOD.replace("7", str(hour)) for hour in [2**63 - 1, 2**63, -(2**63)]),
