@@ -44,37 +44,45 @@ _MATCH_ADVERTS = """
 """
 
 
-def _ranked_purchases(events: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """Distinct purchases with their hour's totals, and how many ``copies`` are ``claimable``.
+def _distinct_purchases(events: DataFrame) -> DataFrame:
+    purchases = events.where("kind = 'purchase'")
+    return purchases.groupBy("person", "time", "amount").agg(*named(copies="count(*)"))
 
-    Offers take an hour's purchases from the largest down, and the catalogue limits how many.
+
+def _claimable_purchases(events: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """The distinct purchases that offers could take, and how many copies are ``claimable``.
+
+    Offers take an hour's purchases from the largest down, and the catalogue limits how many. Spark
+    applies a filter on the rank before it shuffles, so no task sorts all of a crowded hour.
     """
+    limit = catalogue.claims_per_hour
     ahead = f"sum(copies) OVER ({_BY_AMOUNT} ROWS UNBOUNDED PRECEDING) - copies"
-    room = f"{catalogue.claims_per_hour} - ({ahead})"
+    claimable = f"int(least(copies, greatest({limit} - ({ahead}), 0)))"
     return (
-        events.where("kind = 'purchase'")
-        .groupBy("person", "time", "amount")
-        .agg(*named(copies="count(*)"))
-        .selectExpr(
-            "*",
-            f"int(greatest(least(copies, {room}), 0)) AS claimable",
-            f"sum(copies) {_WHOLE_HOUR} AS purchases",
-            f"sum(amount * copies) {_WHOLE_HOUR} AS spend",
-        )
+        _distinct_purchases(events)
+        .selectExpr("*", f"row_number() OVER ({_BY_AMOUNT}) AS place")
+        .where(f"place <= {limit}")
+        .selectExpr("person", "time", "amount", "place", f"{claimable} AS claimable")
+        .where("claimable > 0")
     )
 
 
 def _purchase_hours(events: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Per customer and hour: the claimable amounts, ``largest`` first, and the rest as a sum."""
+    totals = (
+        _distinct_purchases(events)
+        .groupBy("person", "time")
+        .agg(*named(purchases="sum(copies)", spend="sum(amount * copies)"))
+    )
     return (
-        _ranked_purchases(events, catalogue)
-        .where("claimable > 0")
+        _claimable_purchases(events, catalogue)
         .selectExpr(
             "*",
             f"flatten(collect_list(array_repeat(amount, claimable)) {_WHOLE_HOUR}) AS largest",
             f"sum(amount * claimable) {_WHOLE_HOUR} AS claimable_spend",
         )
-        .where("amount = largest[0]")
+        .where("place = 1")
+        .join(totals.hint("merge"), ["person", "time"])
         .selectExpr(
             "person",
             "time AS hour",
@@ -188,8 +196,12 @@ def organic_purchases(timeline: DataFrame, events: DataFrame, catalogue: Catalog
     unclaimed = timeline.selectExpr(
         "person", "hour AS time_trans", "explode_outer(organic_amounts) AS amount"
     ).where("amount IS NOT NULL")
-    out_of_reach = _ranked_purchases(events, catalogue).selectExpr(
-        "person", "time AS time_trans", "amount", "copies - claimable AS copies"
+    out_of_reach = (
+        _distinct_purchases(events)
+        .join(_claimable_purchases(events, catalogue), ["person", "time", "amount"], "left")
+        .selectExpr(
+            "person", "time AS time_trans", "amount", "copies - coalesce(claimable, 0) AS copies"
+        )
     )
     return unclaimed.unionByName(repeat_rows(out_of_reach, "copies").drop("copies", "copy"))
 
@@ -199,7 +211,7 @@ def deciding_events(events: DataFrame, catalogue: Catalogue) -> DataFrame:
 
     These are the distinct offer events and each hour's claimable purchases.
     """
-    purchases = _ranked_purchases(events, catalogue).selectExpr(
+    purchases = _claimable_purchases(events, catalogue).selectExpr(
         "'purchase' AS kind", "person", "time", "explode(array_repeat(amount, claimable)) AS amount"
     )
     return union_all([events.where("kind != 'purchase'").distinct(), purchases])
