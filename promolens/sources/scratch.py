@@ -1,21 +1,27 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import tempfile
+import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+LOCAL_FOLDER_VARIABLE = "PROMOLENS_LOCAL_SCRATCH"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without naming one."""
+    """The folder that every executor can reach.
+
+    A cluster must name it. A local session that does not works in the folder that the environment
+    variable :data:`LOCAL_FOLDER_VARIABLE` names, or else in its warehouse.
+    """
     context = spark.sparkContext
-    named_folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if named_folder:
-        return named_folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
-        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="promolens-"))
-    return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -23,11 +29,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/promolens-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once for several consumers, in a form that survives the loss of executors.
 
     The rows go to Parquet rather than to a checkpoint, so each consumer reads only its columns.
     """
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

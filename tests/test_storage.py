@@ -3,10 +3,17 @@ from types import SimpleNamespace
 
 import pytest
 
-from promolens.sources.journal import Journal
-from promolens.sources.scratch import materialize, scratch_folder, shared_folder
+from promolens.sources.files import Folder
+from promolens.sources.journal import Journal, Snapshot
+from promolens.sources.scratch import (
+    LOCAL_FOLDER_VARIABLE,
+    materialize,
+    scratch_folder,
+    shared_folder,
+)
 from promolens.sources.tables import CsvTable, SavedTable
 from tests.campaigns import frame
+from tests.comparisons import assert_same_rows
 
 
 def test_any_text_number_and_null_survives_csv(spark, tmp_path):
@@ -81,3 +88,60 @@ def test_working_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x") != scratch_folder(spark, "x")
     kept = materialize(spark.range(4).selectExpr("rand() AS draw"))
     assert kept.collect() == kept.collect()
+
+
+def test_a_local_session_works_where_its_caller_says(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/house"})
+    monkeypatch.delenv(LOCAL_FOLDER_VARIABLE, raising=False)
+    assert shared_folder(session) == "file:/house"
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/elsewhere")
+    assert shared_folder(session) == "/elsewhere"
+
+
+def test_what_a_delivery_lists_and_reads_stops_growing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("promolens.sources.journal.DELIVERIES_PER_ERA", 4)
+    calls, locate = [], Folder._locate
+    monkeypatch.setattr(Folder, "_locate", lambda *given: calls.append(given) or locate(*given))
+    schemas, snapshots = dict.fromkeys(["seen", "out"], "id BIGINT"), {"seen": Snapshot("id % 8", ["id"])}
+    journal, costs = Journal(spark, str(tmp_path), schemas, snapshots), []
+    for number in range(16):
+        calls.clear()
+        rows = spark.range(number, number + 1, numPartitions=1)
+        assert not journal.has(f"d{number}")
+        files = journal.read("seen", near=spark.range(1)).inputFiles()
+        with journal.append(f"d{number}", {"last": number}) as entry:
+            entry.write("seen", rows)
+            entry.write("out", rows)
+        costs.append((len(calls), len(files)))
+    assert costs[4:8] == costs[8:12] == costs[12:]
+
+    reopened = Journal(spark, str(tmp_path), schemas, snapshots)
+    assert reopened.deliveries() == [f"d{number}" for number in range(16)]
+    assert reopened.notes() == {"last": 15}
+    for table in schemas:
+        assert_same_rows(reopened.read(table), spark.range(16))
+    assert_same_rows(reopened.read("seen", near=spark.range(3, 4)), [(3,), (11,)])
+
+
+def test_a_stop_during_a_snapshot_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("promolens.sources.journal.DELIVERIES_PER_ERA", 1)
+
+    def reopen():
+        return Journal(spark, str(tmp_path), {"seen": "id BIGINT"}, {"seen": Snapshot("0", ["id"])})
+
+    def deliver(number):
+        with reopen().append(f"d{number}") as entry:
+            entry.write("seen", spark.range(number, number + 1))
+
+    def stop(*_):
+        raise InterruptedError
+
+    deliver(0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "write_json", stop)
+        deliver(1)
+    assert reopen().has("d1")
+    assert_same_rows(reopen().read("seen"), spark.range(2))
+    deliver(2)
+    assert_same_rows(reopen().read("seen"), spark.range(3))
