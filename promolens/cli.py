@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -12,9 +13,9 @@ from promolens.operators.quality import BrokenLogError
 from promolens.plans.campaign import Campaign, SavedCampaign
 from promolens.plans.ingest import ingest_event_lines, upsert_profiles
 from promolens.plans.prepare import control_totals, prepare_campaign_data
-from promolens.plans.refresh import FunnelStore
+from promolens.plans.refresh import FunnelStore, StaleFunnelError
 from promolens.plans.serve import Recommender, recommend_offers
-from promolens.plans.study import run_campaign_study
+from promolens.plans.study import ChangedArgumentsError, run_campaign_study
 from promolens.plans.train import TrainingSettings, train_models
 from promolens.queries.directory import all_queries
 from promolens.session import build_session
@@ -28,6 +29,12 @@ from promolens.streaming.recommendations import LiveRecommendations
 
 logger = logging.getLogger(__name__)
 
+
+def _choices(text: str) -> tuple[str, list]:
+    name, values = text.split("=")
+    return name, json.loads(f"[{values}]")
+
+
 _SHOWN_ROWS = 60
 _OPTIONS = {
     "--input": {"required": True, "help": "folder of the input tables"},
@@ -39,6 +46,16 @@ _OPTIONS = {
     "--format": {"choices": ["json", "parquet"], "default": "json", "help": "format of the inputs"},
     "--strict": {"action": "store_true", "help": "fail if the log breaks a rule of attribution"},
     "--tune": {"action": "store_true", "help": "choose model settings by cross-validation"},
+    "--trees": {"type": int, "help": "boosted trees per model"},
+    "--depth": {"type": int, "help": "depth of each tree"},
+    "--grid": {
+        "type": _choices,
+        "nargs": "+",
+        "default": [],
+        "metavar": "NAME=A,B",
+        "help": "values of boosting parameters to search, such as maxDepth=3,5; implies --tune",
+    },
+    "--tasks-per-fit": {"type": int, "help": "tasks per tree fit (default: by the number of rows)"},
     "--scoring-date": {
         "type": date.fromisoformat,
         "default": SCORING_DATE,
@@ -59,11 +76,12 @@ Arguments = argparse.Namespace
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on a folder of Parquet inputs."""
     query = all_queries()[args.name]
-    if args.output is None:
-        return query(spark, args.input)
-    saves = "output_folder" in inspect.signature(query).parameters
-    result = query(spark, args.input, **({"output_folder": args.output} if saves else {}))
-    return save_table(result, f"{args.output}/result")
+    accepted = inspect.signature(query).parameters
+    if args.models and "models_folder" not in accepted:
+        raise SystemExit(f"{args.name} does not use saved models.")
+    folders = {"output_folder": args.output, "models_folder": args.models}
+    result = query(spark, args.input, **{name: folders[name] for name in folders.keys() & accepted})
+    return save_table(result, f"{args.output}/result") if args.output else result
 
 
 def _prepare(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -72,9 +90,15 @@ def _prepare(spark: SparkSession, args: Arguments) -> DataFrame:
     return control_totals(saved)
 
 
+def _training_settings(args: Arguments) -> TrainingSettings:
+    sizes = {"maxIter": args.trees, "maxDepth": args.depth}
+    choices = {name: [size] for name, size in sizes.items() if size is not None} | dict(args.grid)
+    return TrainingSettings.production(args.tune or bool(args.grid), choices, args.tasks_per_fit)
+
+
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train, evaluate and save all models from the prepared tables."""
-    train_models(SavedCampaign(spark, args.tables), TrainingSettings(args.tune)).save(args.models)
+    train_models(SavedCampaign(spark, args.tables), _training_settings(args)).save(args.models)
 
 
 def _recommend(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -91,7 +115,7 @@ def _study(spark: SparkSession, args: Arguments) -> DataFrame:
         spark,
         args.input,
         args.output,
-        TrainingSettings(args.tune),
+        _training_settings(args),
         args.scoring_date,
         args.horizon_hours,
         args.strict,
@@ -157,12 +181,13 @@ def _stream_recommendations(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 _SCORING = "--scoring-date --horizon-hours"
+_TRAINING = "--tune --trees --depth --grid --tasks-per-fit"
 _STREAM = "--inbox --output --format --every"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None], str]] = {
     "prepare": (_prepare, "--input --output --format --strict"),
-    "train": (_train, "--tables --models --tune"),
+    "train": (_train, f"--tables --models {_TRAINING}"),
     "recommend": (_recommend, f"--input --tables --models --output --format {_SCORING}"),
-    "study": (_study, f"--input --output --format --strict --tune {_SCORING}"),
+    "study": (_study, f"--input --output --format --strict {_TRAINING} {_SCORING}"),
     "refresh": (_refresh, "--input --output --format --through-day"),
     "ingest-events": (_ingest_events, "--lines --output"),
     "upsert-profiles": (_upsert_profiles, "--lines --input --output --format"),
@@ -182,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--input", **_OPTIONS["--input"])
     query.add_argument("--output", help="folder in which to save the whole result")
+    query.add_argument("--models", help="folder of saved models to use instead of new ones")
     query.set_defaults(run=_query)
 
     for name, (run, options) in _COMMANDS.items():
@@ -204,7 +230,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("promolens").setLevel(logging.INFO)
     try:
         result = args.run(build_session(), args)
-    except (BrokenLogError, FileNotFoundError) as error:
+    except (BrokenLogError, ChangedArgumentsError, FileNotFoundError, StaleFunnelError) as error:
         logger.error("%s", error)
         return 1
     if result is not None:

@@ -1,10 +1,12 @@
 """The models and settings that are compared and searched, and how a search picks its winner.
 
-The default ensembles are small, because every level of every tree is a Spark job. Callers with
-time to spare pass larger ones, or any other ``pyspark.ml`` estimator.
+Every level of every tree is a Spark job, so the ready-made queries explore with small ensembles.
+Models for production are built by :func:`production_classifiers` and :func:`production_regressors`,
+whose sizes are those at which the validation loss stops falling. Any other ``pyspark.ml`` estimator
+can be passed instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 from typing import Any
@@ -18,6 +20,11 @@ from promolens.models.linear import LinearLearner
 from promolens.models.logistic import LogisticLearner
 from promolens.settings import SEED
 
+PRODUCTION_CLASSIFIER = {"maxIter": 40, "maxDepth": 3}
+PRODUCTION_REGRESSOR = {"maxIter": 20, "maxDepth": 2}
+
+Parameters = Mapping[str, Sequence[Any]]
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -36,6 +43,14 @@ class Candidate:
                 return self.learner.getOrDefault(parameter)
         return "squared"
 
+    def describe(self) -> str:
+        """The name, kind and parameters, as text that is the same from run to run."""
+        if not isinstance(self.learner, Estimator):
+            return f"{self.name}: {self.learner!r}"
+        given = filter(self.learner.isSet, self.learner.params)
+        parameters = {each.name: self.learner.getOrDefault(each) for each in given}
+        return f"{self.name}: {type(self.learner).__name__}({parameters})"
+
 
 def grid(name: str, estimator: Estimator, **choices: Sequence[Any]) -> list[Candidate]:
     """One candidate for every combination of the listed values of an estimator's parameters."""
@@ -119,8 +134,31 @@ def default_regressors() -> list[Candidate]:
 
 def default_regressor_grid() -> list[Candidate]:
     """The losses and settings that are searched unless the caller brings others."""
-    return [
-        *grid("boosted", boosted_regressor().learner, subsamplingRate=[0.75, 1.0]),
-        Candidate("log-linear(loss=gamma)", LinearLearner("gamma")),
-        Candidate("log-linear(loss=tweedie)", LinearLearner("tweedie")),
-    ]
+    return grid("boosted", boosted_regressor().learner, subsamplingRate=[0.75, 1.0]) + _log_linear()
+
+
+def _log_linear() -> list[Candidate]:
+    losses = ("gamma", "tweedie")
+    return [Candidate(f"log-linear(loss={loss})", LinearLearner(loss)) for loss in losses]
+
+
+def _boosting_grid(trees: Estimator, tune: bool, choices: Parameters | None) -> list[Candidate]:
+    """The estimator's own setting first and, for a search, those around it."""
+    depth, step = trees.getMaxDepth(), trees.getStepSize()
+    own = {"maxIter": [trees.getMaxIter()], "maxDepth": [depth]}
+    if tune:
+        own |= dict(maxDepth=[depth, depth + 1, depth + 2], stepSize=[step, step / 2])
+        own |= dict(subsamplingRate=[1.0, 0.75])
+    return grid("boosted", trees, **{**own, **(choices or {})})
+
+
+def production_classifiers(tune: bool, choices: Parameters | None = None) -> list[Candidate]:
+    """Full-size boosted trees, or twelve settings of them; ``choices`` overrides parameters."""
+    trees = boosted_classifier().learner.setParams(**PRODUCTION_CLASSIFIER)
+    return _boosting_grid(trees, tune, choices)
+
+
+def production_regressors(tune: bool, choices: Parameters | None = None) -> list[Candidate]:
+    """The same for spend, where a search also tries the gamma and Tweedie losses."""
+    trees = boosted_regressor().learner.setParams(**PRODUCTION_REGRESSOR)
+    return _boosting_grid(trees, tune, choices) + (_log_linear() if tune else [])

@@ -57,7 +57,11 @@ def predict_completion(model: Model | None, rows: DataFrame, output: str) -> Dat
 
 def completion_predictions(model: Model | None, receipts: DataFrame) -> DataFrame:
     """The model's verdict on every row of :func:`labelled_receipts`."""
-    return predict_completion(model, receipts, "probability").selectExpr(
+    return _verdicts(predict_completion(model, receipts, "probability"))
+
+
+def _verdicts(scored: DataFrame) -> DataFrame:
+    return scored.selectExpr(
         *RECEIPT_KEY,
         "success",
         "split",
@@ -81,16 +85,17 @@ def logistic_coefficients(features: DataFrame, penalty: float = 1.0) -> DataFram
 class CompletionTrainer:
     """Fits classifiers to one split of the receipts, whose vectors it caches within a ``with``.
 
-    ``features`` is scanned several times, so it should be a stored table.
+    ``features`` is scanned several times, so it should be a stored table. Each fit is spread over
+    ``tasks_per_fit`` tasks, by default a number that follows the rows.
     """
 
-    def __init__(self, features: DataFrame, seed: int = SEED):
+    def __init__(self, features: DataFrame, seed: int = SEED, tasks_per_fit: int | None = None):
         self.rows = labelled_receipts(features, seed)
         self.design = CompletionDesign.of(self.rows)
         cells = self.rows.groupBy("fold", "success").count().collect()
         self._counts = Counter({(fold, label): count for fold, label, count in cells})
-        ordered = in_training_order(self.rows, RECEIPT_KEY, self._counts.total())
-        self._vectors = ordered.selectExpr("* EXCEPT (person, time_rec)", "success AS label")
+        ordered = in_training_order(self.rows, RECEIPT_KEY, self._counts.total(), tasks_per_fit)
+        self._vectors = ordered.selectExpr("*", "success AS label")
         if self.design.offers:
             self._vectors = self.design.vectorize(self._vectors)
 
@@ -109,6 +114,12 @@ class CompletionTrainer:
         predictor = self._fit(candidate, None)
         return Model(COMPLETION, ALL_OFFERS, self.design.terms, candidate.name, predictor)
 
+    def predictions(self, model: Model | None) -> DataFrame:
+        """The verdict of one of this trainer's models on every row, from the cached vectors."""
+        if model is None:
+            return completion_predictions(None, self.rows)
+        return _verdicts(model.predictor.predict(self._vectors, "probability"))
+
     def compare(self, candidates: Sequence[Candidate] | None = None) -> DataFrame:
         """Each candidate's metrics on the training and on the test rows."""
         settings = by_name(candidates or default_classifiers())

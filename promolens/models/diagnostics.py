@@ -1,14 +1,17 @@
 """What the fitted models rely on, and whether their probabilities can be taken at face value."""
 
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.functions.expressions import named
+from promolens.functions.expressions import double_literal, named
 from promolens.functions.frames import literal_table
 from promolens.models.estimators import SparkPredictor
 from promolens.models.metrics import with_overall_scope
+from promolens.models.scoring import predict
 from promolens.models.store import Model, ModelSet
+from promolens.operators.features import FEATURES
 
 CALIBRATION_BANDS = 10
 
@@ -35,24 +38,48 @@ def calibration(predictions: DataFrame, bands: int = CALIBRATION_BANDS) -> DataF
     )
 
 
-def _importances(model: Model) -> Counter:
-    shares = Counter()
+def _split_gains(model: Model) -> Counter:
+    gains = Counter()
     if isinstance(model.predictor, SparkPredictor):
         by_input = getattr(model.predictor.model, "featureImportances", [])
         for name, share in zip(model.inputs, by_input):
-            shares[name.partition(":")[0]] += float(share)
-    return shares
+            gains[name.partition(":")[0]] += float(share)
+    return gains
 
 
-def feature_importances(spark: SparkSession, models: ModelSet) -> DataFrame:
-    """Each feature's share of the gain of all splits, for every model made of trees.
+def _sensitivities(model: Model, rows: DataFrame) -> Counter:
+    """The mean squared change of the prediction when one feature is held at its mean."""
+    features = [name for name in FEATURES if name in model.inputs]
+    means = rows.selectExpr(*[f"coalesce(avg({name}), 0D)" for name in features]).first()
+    held = {
+        name: f"if(held = '{name}', {double_literal(mean)}, {name})"
+        for name, mean in zip(features, means)
+    }
+    variants = (
+        predict(model, rows, "as_is")
+        .selectExpr("*", f"explode(array{tuple(features)}) AS held")
+        .select(*[name for name in rows.columns if name not in held], "as_is", "held", *named(**held))
+    )
+    changes = predict(model, variants, "without").groupBy("held")
+    return Counter(dict(changes.agg(*named(change="avg(pow(without - as_is, 2))")).collect()))
+
+
+def feature_importances(
+    spark: SparkSession, models: ModelSet, rows_of: Callable[[Model], DataFrame]
+) -> DataFrame:
+    """Each feature's share in every model; the shares of a model add up to 1.
 
-    A feature's products with the offers count for the feature, and the indicators as 'offer'.
+    For trees it is the share of the gain of all splits, where a feature's products with the offers
+    count for the feature and the indicators as 'offer'. For other models it is the share of the
+    change in their predictions over ``rows_of(model)``. A model that uses none has only 'constant'.
     """
-    rows = [
-        {"role": model.role, "scope": model.scope, "feature": feature, "importance": share}
-        for model in models
-        for feature, share in _importances(model).items()
-    ]
+    rows = []
+    for model in models:
+        weights = _split_gains(model) or _sensitivities(model, rows_of(model))
+        weights = weights if weights.total() else Counter(constant=1.0)
+        rows += [
+            dict(role=model.role, scope=model.scope, feature=name, importance=weight / weights.total())
+            for name, weight in weights.items()
+        ]
     schema = "role STRING, scope STRING, feature STRING, importance DOUBLE"
     return literal_table(spark, rows, schema)

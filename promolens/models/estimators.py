@@ -37,11 +37,13 @@ class SparkPredictor:
 Predictor = SparkPredictor | LinearPredictor | LogisticPredictor
 
 
-def in_training_order(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
-    """Partition and sort ``count`` rows in a way that depends on nothing but the rows.
+def in_training_order(
+    rows: DataFrame, key: Sequence[str], count: int, tasks: int | None = None
+) -> DataFrame:
+    """Partition and sort ``count`` rows in a way that depends only on the rows and on ``tasks``.
 
     Spark ML samples by partition and position, so a seed alone does not make a fit repeatable.
-    Small tables get few partitions, because every level of every tree is a job.
+    Without ``tasks``, small tables get few partitions, because every level of every tree is a job.
     """
-    partitions = max(math.sqrt(count / _ROWS_FOR_ONE_TASK), count / MAX_ROWS_PER_PARTITION, 1)
-    return rows.repartition(math.ceil(partitions), *key).sortWithinPartitions(*key)
+    by_size = max(math.sqrt(count / _ROWS_FOR_ONE_TASK), count / MAX_ROWS_PER_PARTITION, 1)
+    return rows.repartition(tasks or math.ceil(by_size), *key).sortWithinPartitions(*key)

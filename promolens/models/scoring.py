@@ -11,12 +11,19 @@ from promolens.models.completion import predict_completion
 from promolens.models.design import CompletionDesign
 from promolens.models.linear import LinearPredictor
 from promolens.models.spend_fits import predict_spend
-from promolens.models.store import ModelSet
+from promolens.models.store import COMPLETION, Model, ModelSet
 from promolens.operators.catalogue import Catalogue
 from promolens.operators.recommend import net_uplift, top_offers
 from promolens.settings import TOP_OFFERS
 
 
+def predict(model: Model, rows: DataFrame, output: str) -> DataFrame:
+    """Add the prediction of a model of any role as the column ``output``."""
+    if model.role == COMPLETION:
+        return predict_completion(model, rows, output)
+    return predict_spend({output: model.predictor}, model.inputs, rows)
+
+
 def score_completion(customers: DataFrame, models: ModelSet) -> DataFrame:
     """One row per customer and offer the model knows, with the ``probability`` of completing."""
     model = models.completion

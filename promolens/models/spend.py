@@ -16,7 +16,16 @@ from promolens.models.candidates import (
     mark_best,
 )
 from promolens.models.metrics import regression_metrics, sides_as_columns
-from promolens.models.spend_fits import Fit, Scope, find_scopes, fit_all, predict_spend, score_all
+from promolens.models.spend_fits import (
+    Fit,
+    Scope,
+    ScopeVectors,
+    find_scopes,
+    fit_all,
+    predict_spend,
+    score_all,
+    store_by_scope,
+)
 from promolens.models.splits import FOLDS, holdout_split, validation_sides
 from promolens.models.store import ALL_OFFERS, BASELINE_SPEND, OFFER_SPEND, Model
 from promolens.operators.attribution import RECEIPT_KEY
@@ -56,20 +65,27 @@ class SpendTrainer:
 
     A scope with under :data:`MIN_ROWS_FOR_MODEL` rows is left out of comparisons and searches. Its
     model, like that of a scope without a positive training amount, is the mean training amount.
+    A candidate that does not converge in a scope is dropped there, with a warning. Each fit is
+    spread over ``tasks_per_fit`` tasks, by default a number that follows the rows.
     """
 
-    def __init__(self, *labelled: DataFrame):
-        self.rows = materialize(union_all(labelled))
+    def __init__(self, *labelled: DataFrame, tasks_per_fit: int | None = None):
+        self.rows = store_by_scope(union_all(labelled))
+        self._tasks_per_fit = tasks_per_fit
         self._scopes = find_scopes(self.rows)
         self._large_scopes = [scope for scope in self._scopes if scope.size >= MIN_ROWS_FOR_MODEL]
 
     def fit(self, candidate: Candidate | None = None) -> list[Model]:
         """One model per scope, each of all that scope's training rows."""
-        return self._models(dict.fromkeys(self._large_scopes, candidate or boosted_regressor()))
+        chosen = dict.fromkeys(self._large_scopes, candidate or boosted_regressor())
+        with ScopeVectors(self.rows, self._tasks_per_fit) as vectors:
+            return self._models(vectors, chosen)
 
     def compare(self, candidates: Sequence[Candidate] | None = None) -> DataFrame:
         """Each candidate's training and test error in every scope."""
-        scored = self._fit_and_score(by_name(candidates or default_regressors()).values(), [None])
+        settings = by_name(candidates or default_regressors())
+        with ScopeVectors(self.rows, self._tasks_per_fit) as vectors:
+            scored = self._fit_and_score(vectors, settings.values(), [None])
         keys = ["scope", "setting", "n_rows"]
         report = sides_as_columns(
             regression_metrics(scored, [*keys, "split"], "amount", "predicted"),
@@ -84,19 +100,12 @@ class SpendTrainer:
     def tune(self, candidates: Sequence[Candidate] | None = None) -> tuple[DataFrame, list[Model]]:
         """Cross-validate candidates per scope, and refit the one with the least squared error."""
         settings = by_name(candidates or default_regressor_grid())
-        scored = validation_sides(self._fit_and_score(settings.values(), range(FOLDS)))
-        keys = ["scope", "setting", "fold", "loss", "n_rows"]
-        per_fold = sides_as_columns(
-            regression_metrics(scored, [*keys, "side"], "amount", "predicted"),
-            keys,
-            "side",
-            n_valid=("valid", "n"),
-            **{f"{side}_{m}": (side, m) for side in ("valid", "train") for m in ("mse", "r2")},
-        ).fillna(0, ["n_valid"])
-        results = materialize(mark_best(per_fold, "valid_mse", ["scope"]))
-        best = {row.scope: settings[row.setting] for row in results.where("is_best").collect()}
-        winners = {scope: best[scope.label] for scope in self._large_scopes if scope.label in best}
-        return results, self._models(winners)
+        with ScopeVectors(self.rows, self._tasks_per_fit) as vectors:
+            per_fold = _fold_errors(self._fit_and_score(vectors, settings.values(), range(FOLDS)))
+            results = materialize(mark_best(per_fold, "valid_mse", ["scope"]))
+            best = {row.scope: settings[row.setting] for row in results.where("is_best").collect()}
+            winners = {each: best[each.label] for each in self._large_scopes if each.label in best}
+            return results, self._models(vectors, winners)
 
     def predictions(self, models: Iterable[Model], clip: bool = False) -> DataFrame:
         """All rows with their scope's ``predicted`` amount.
@@ -108,7 +117,8 @@ class SpendTrainer:
         columns = ["role", "scope", *RECEIPT_KEY, "amount"]
         parts = [self.rows.where("false").selectExpr(*columns, "split", "0D AS predicted")]
         for scope in self._scopes:
-            predictor = predictors[scope.role, scope.name]
+            if (predictor := predictors.get((scope.role, scope.name))) is None:
+                raise ValueError(f"There is no spend model for {scope.label}.")
             rows = predict_spend({"raw": predictor}, scope.inputs, self.rows.where(scope.condition))
             split = "split" if scope.training_cells() else "'train' AS split"
             predicted = _clipped("raw", scope) if clip else "raw"
@@ -116,26 +126,40 @@ class SpendTrainer:
         return union_all(parts)
 
     def _fit_and_score(
-        self, candidates: Iterable[Candidate], held_out: Iterable[int | None]
+        self, vectors: ScopeVectors, candidates: Iterable[Candidate], held_out: Iterable[int | None]
     ) -> DataFrame:
         fits = [
             Fit(scope, candidate, fold)
             for fold, candidate, scope in product(held_out, candidates, self._large_scopes)
         ]
-        return score_all(self.rows, fit_all(self.rows, fits))
+        fitted = fit_all(vectors, fits)
+        failed = {(fit.scope, fit.candidate) for fit in fits if fit not in fitted}
+        whole = {fit: fitted[fit] for fit in fitted if (fit.scope, fit.candidate) not in failed}
+        return score_all(self.rows, whole)
 
-    def _models(self, chosen: Mapping[Scope, Candidate]) -> list[Model]:
+    def _models(self, vectors: ScopeVectors, chosen: Mapping[Scope, Candidate]) -> list[Model]:
         fits = [
             Fit(scope, candidate)
             for scope, candidate in chosen.items()
             if any(cell.positives for cell in scope.training_cells())
         ]
         outcome = {scope: ("mean", scope.mean_predictor()) for scope in self._scopes}
-        for fit, predictor in fit_all(self.rows, fits).items():
+        for fit, predictor in fit_all(vectors, fits).items():
             outcome[fit.scope] = fit.candidate.name, predictor
         return [Model(each.role, each.name, each.inputs, *outcome[each]) for each in self._scopes]
 
 
+def _fold_errors(scored: DataFrame) -> DataFrame:
+    keys = ["scope", "setting", "fold", "loss", "n_rows"]
+    return sides_as_columns(
+        regression_metrics(validation_sides(scored), [*keys, "side"], "amount", "predicted"),
+        keys,
+        "side",
+        n_valid=("valid", "n"),
+        **{f"{side}_{m}": (side, m) for side in ("valid", "train") for m in ("mse", "r2")},
+    ).fillna(0, ["n_valid"])
+
+
 def _clipped(prediction: str, scope: Scope) -> str:
     cells = scope.training_cells() or scope.cells
     low, high = min(cell.low for cell in cells), max(cell.high for cell in cells)

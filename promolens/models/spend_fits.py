@@ -3,6 +3,7 @@
 A scope is the set of rows that one model is about: an offer's completions, or the baseline.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,9 @@ from promolens.models.store import OFFER_SPEND
 from promolens.operators.attribution import RECEIPT_KEY
 from promolens.operators.features import FEATURES
 from promolens.operators.profiles import PROFILE_ATTRIBUTES
+from promolens.sources.scratch import materialize
+
+logger = logging.getLogger(__name__)
 
 _POSITIVE_LOSSES = ("gamma", "tweedie")
 _SCORED_SCHEMA = """
@@ -49,8 +53,9 @@ class Scope:
 
     @property
     def condition(self) -> str:
-        """SQL that selects its rows."""
-        return f"role = '{self.role}' AND scope = {string_literal(self.name)}"
+        """SQL that selects its rows, and the one partition of :func:`store_by_scope` with them."""
+        role, name = f"'{self.role}'", string_literal(self.name)
+        return f"scope_hash = xxhash64({role}, {name}) AND role = {role} AND scope = {name}"
 
     @property
     def size(self) -> int:
@@ -87,6 +92,36 @@ class Fit:
         return any(cell.positives or self.candidate.loss not in _POSITIVE_LOSSES for cell in cells)
 
 
+def store_by_scope(rows: DataFrame) -> DataFrame:
+    """Store labelled rows with a folder per scope, named by a hash as ids may be any text."""
+    return materialize(rows.selectExpr("*", "xxhash64(role, scope) AS scope_hash"), ["scope_hash"])
+
+
+class ScopeVectors:
+    """Caches each scope's training vectors from their first use to the end of a ``with``."""
+
+    def __init__(self, rows: DataFrame, tasks_per_fit: int | None = None):
+        self.rows = rows
+        self._tasks_per_fit = tasks_per_fit
+        self._cached: dict[Scope, DataFrame] = {}
+
+    def __enter__(self) -> "ScopeVectors":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for vectors in self._cached.values():
+            vectors.unpersist()
+
+    def of(self, scope: Scope) -> DataFrame:
+        """The scope's ``features`` and ``label``, in a repeatable order."""
+        if scope not in self._cached:
+            own = self.rows.where(scope.condition)
+            ordered = in_training_order(own, RECEIPT_KEY, scope.size, self._tasks_per_fit)
+            columns = ["fold", "amount", "features", "amount AS label"]
+            self._cached[scope] = _vectorize(ordered, scope.inputs).selectExpr(*columns).persist()
+        return self._cached[scope]
+
+
 def find_scopes(rows: DataFrame) -> list[Scope]:
     """Summarise labelled rows by scope, of which there is at most one per catalogue offer."""
     summary = rows.groupBy("role", "scope", "fold").agg(
@@ -104,11 +139,12 @@ def find_scopes(rows: DataFrame) -> list[Scope]:
     return [Scope(role, name, tuple(found)) for (role, name), found in cells.items()]
 
 
-def fit_all(rows: DataFrame, fits: Sequence[Fit]) -> dict[Fit, Predictor]:
+def fit_all(vectors: ScopeVectors, fits: Sequence[Fit]) -> dict[Fit, Predictor]:
     """Carry out fits on labelled rows; one without rows predicts a mean.
 
     All fits of one linear kind share their passes over the rows. Spark ML estimators are fitted
-    several at a time, each distributed over a cached copy of its scope.
+    several at a time, each distributed over a cached copy of its scope. A fit that does not
+    converge is logged and left out.
     """
     fitted, linear, others = {}, defaultdict(list), []
     for fit in fits:
@@ -119,15 +155,14 @@ def fit_all(rows: DataFrame, fits: Sequence[Fit]) -> dict[Fit, Predictor]:
         else:
             others.append(fit)
 
-    cached = {scope: _vectors(rows, scope).persist() for scope in {fit.scope for fit in others}}
+    rows = vectors.rows
     actions = [partial(_fit_linear, rows, learner, alike) for learner, alike in linear.items()]
-    actions += [partial(_fit_estimator, cached[fit.scope], fit) for fit in others]
-    try:
-        for found in run_concurrently(rows.sparkSession, actions):
-            fitted.update(found)
-    finally:
-        for vectors in cached.values():
-            vectors.unpersist()
+    actions += [partial(_fit_estimator, vectors.of(fit.scope), fit) for fit in others]
+    for found in run_concurrently(rows.sparkSession, actions):
+        fitted.update(found)
+    for fit in [fit for fit, predictor in fitted.items() if predictor is None]:
+        logger.warning("%s did not converge for %s", fit.candidate.name, fit.scope.label)
+        del fitted[fit]
     return fitted
 
 
@@ -177,13 +212,6 @@ def _vectorize(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(rows)
 
 
-def _vectors(rows: DataFrame, scope: Scope) -> DataFrame:
-    ordered = in_training_order(rows.where(scope.condition), RECEIPT_KEY, scope.size)
-    return _vectorize(ordered, scope.inputs).selectExpr(
-        "fold", "amount", "features", "amount AS label"
-    )
-
-
 def _fit_estimator(vectors: DataFrame, fit: Fit) -> dict[Fit, Predictor]:
     return {fit: SparkPredictor.fit(fit.candidate.learner, vectors.where(fit.condition))}
 

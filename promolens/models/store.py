@@ -2,7 +2,7 @@
 
 import importlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
@@ -21,6 +21,7 @@ COMPLETION, OFFER_SPEND, BASELINE_SPEND = "completion", "offer_spend", "baseline
 ROLES = (COMPLETION, OFFER_SPEND, BASELINE_SPEND)
 ALL_OFFERS = "all"
 
+SCORES, COMPLETION_SEARCH, SPEND_SEARCH = "scores", "completion_search", "spend_search"
 SCORES_SCHEMA = "role STRING, scope STRING, split STRING, metric STRING, value DOUBLE"
 _MANIFEST = "manifest.json"
 _PLAIN_PREDICTORS = {"linear": LinearPredictor, "logistic": LogisticPredictor}
@@ -73,13 +74,13 @@ class ModelStore:
         """Whether a set of models has been saved completely."""
         return bool(self.versions.finished())
 
-    def save(self, models: ModelSet, scores: DataFrame | None = None) -> None:
-        """Save the models with a manifest that describes them and, if given, their scores."""
+    def save(self, models: ModelSet, reports: Mapping[str, DataFrame] | None = None) -> None:
+        """Save the models with a manifest that describes them, and any named reports on them."""
         with self.versions.publish() as version:
             actions = [partial(_save_model, model, version.folder) for model in models]
             count = len(actions)
-            if scores is not None:
-                actions.append(partial(scores.write.parquet, (version.folder / "scores").path))
+            for name, report in (reports or {}).items():
+                actions.append(partial(report.write.parquet, (version.folder / name).path))
             version.folder.write_json(_MANIFEST, run_concurrently(self.spark, actions)[:count])
 
     def manifest(self) -> list[dict[str, Any]]:
@@ -94,9 +95,13 @@ class ModelStore:
 
     def scores(self) -> DataFrame:
         """The training and test metrics saved with the models."""
-        path = (self.versions.latest().folder / "scores").path
+        path = (self.versions.latest().folder / SCORES).path
         return self.spark.read.schema(SCORES_SCHEMA).parquet(path)
 
+    def search(self, name: str) -> DataFrame:
+        """The fold table of :data:`COMPLETION_SEARCH` or :data:`SPEND_SEARCH` for tuned models."""
+        return self.spark.read.parquet((self.versions.latest().folder / name).path)
+
 
 def _save_model(model: Model, folder: Folder) -> dict[str, Any]:
     entry = {name: getattr(model, name) for name in ("role", "scope", "inputs", "setting")}

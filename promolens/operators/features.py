@@ -91,29 +91,27 @@ def customer_history(rows: DataFrame) -> DataFrame:
     )
 
 
+def member_histories(profiles: DataFrame, history: DataFrame) -> DataFrame:
+    """Every cleaned profile beside its :func:`customer_history`, which is null without events."""
+    return profiles.withColumnRenamed("id", "person").join(history, "person", "left")
+
+
 def customer_features(
-    profiles: DataFrame,
-    history: DataFrame,
-    extra_tenure_days: int,
-    horizon_hours: int = HORIZON_HOURS,
+    members: DataFrame, extra_tenure_days: int, horizon_hours: int = HORIZON_HOURS
 ) -> DataFrame:
-    """Every member's twelve features for scoring, from their whole :func:`customer_history`.
+    """The twelve features for scoring of each row of :func:`member_histories`.
 
     ``extra_tenure_days`` is the time from the day on which the cleaned profiles measure tenure to
     the scoring date.
     """
-    return (
-        profiles.withColumnRenamed("id", "person")
-        .join(history, "person", "left")
-        .selectExpr(
-            "person",
-            *zero_filled(["age", "income", "null_info"]),
-            f"coalesce(days_joined + {extra_tenure_days}, 0) AS days_joined",
-            *GENDER_FLAGS,
-            f"{ratio_or_zero(str(horizon_hours), 'purchases')} AS freq_purch_prior",
-            "coalesce(amount, 0) AS avg_purch_amt_prior",
-            "coalesce(received, 0) AS num_rec_prior",
-            f"{ratio_or_zero('viewed', 'received')} AS percent_view_prior",
-            f"{ratio_or_zero('completed', 'received')} AS percent_comp_prior",
-        )
+    return members.selectExpr(
+        "person",
+        *zero_filled(["age", "income", "null_info"]),
+        f"coalesce(days_joined + {extra_tenure_days}, 0) AS days_joined",
+        *GENDER_FLAGS,
+        f"{ratio_or_zero(str(horizon_hours), 'purchases')} AS freq_purch_prior",
+        "coalesce(amount, 0) AS avg_purch_amt_prior",
+        "coalesce(received, 0) AS num_rec_prior",
+        f"{ratio_or_zero('viewed', 'received')} AS percent_view_prior",
+        f"{ratio_or_zero('completed', 'received')} AS percent_comp_prior",
     )

@@ -7,15 +7,20 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.functions.frames import union_all
 from promolens.models.spend_rows import baseline_spend_rows, offer_spend_rows
 from promolens.operators.catalogue import Catalogue, clean_offers
 from promolens.operators.events import parse_payloads, usable_events
-from promolens.operators.features import customer_features, customer_history, receipt_features
-from promolens.operators.profiles import clean_profiles, latest_join_date
+from promolens.operators.features import (
+    customer_features,
+    customer_history,
+    member_histories,
+    receipt_features,
+)
+from promolens.operators.lift import offer_lift
+from promolens.operators.profiles import PROFILE_ATTRIBUTES, clean_profiles, latest_join_date
 from promolens.operators.timeline import build_timeline, organic_purchases
 from promolens.settings import HORIZON_HOURS, SCORING_DATE
-from promolens.sources.schemas import PREPARED_TABLES
+from promolens.sources.schemas import MEMBERS, OFFER_LIFT, PREPARED_TABLES
 from promolens.sources.scratch import materialize
 from promolens.sources.tables import CsvTable, SavedTable, read_input
 
@@ -44,7 +49,7 @@ class CampaignTables(ABC):
     @property
     @abstractmethod
     def history(self) -> DataFrame:
-        """Each customer's totals of offers and organic purchases."""
+        """The totals of offers and organic purchases of each customer, or at least each member."""
 
     @property
     @abstractmethod
@@ -56,6 +61,16 @@ class CampaignTables(ABC):
         """The analysis table in working space, for work that scans it more than once."""
         return materialize(self.features)
 
+    @cached_property
+    def members(self) -> DataFrame:
+        """Each member's cleaned profile and history."""
+        return member_histories(self.clean_profiles, self.history)
+
+    @cached_property
+    def lift(self) -> DataFrame:
+        """Each offer's expected uplift."""
+        return offer_lift(self.stored_features)
+
     @cached_property
     def offer_spend_rows(self) -> DataFrame:
         """The training rows of the offers' spend models."""
@@ -71,7 +86,7 @@ class CampaignTables(ABC):
     ) -> DataFrame:
         """Every member's twelve features on the scoring date."""
         extra_days = (scoring_date - (self.tenure_date or scoring_date)).days
-        return customer_features(self.clean_profiles, self.history, extra_days, horizon_hours)
+        return customer_features(self.members, extra_days, horizon_hours)
 
 
 class Campaign(CampaignTables):
@@ -150,7 +165,7 @@ class Campaign(CampaignTables):
 
 
 class SavedCampaign(CampaignTables):
-    """The four prepared CSV tables in a folder, and the small reports saved beside them."""
+    """The four prepared CSV tables in a folder, and the summaries saved beside them."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
@@ -158,6 +173,8 @@ class SavedCampaign(CampaignTables):
             name: CsvTable(spark, f"{folder}/{name}", schema)
             for name, schema in PREPARED_TABLES.items()
         }
+        self.saved_members = SavedTable(spark, f"{folder}/reports/members", MEMBERS)
+        self.saved_lift = SavedTable(spark, f"{folder}/reports/offer_lift", OFFER_LIFT)
         self.tenure = SavedTable(spark, f"{folder}/reports/tenure", "measured_on DATE")
         self.invariants = SavedTable(
             spark,
@@ -183,8 +200,12 @@ class SavedCampaign(CampaignTables):
 
     @cached_property
     def history(self) -> DataFrame:
-        purchases = self.tables["organic_purchases"].read()
-        organic = purchases.selectExpr(
-            "person", "1 AS organic_purchases", "amount AS organic_spend"
-        )
-        return customer_history(union_all([self.stored_features, organic]))
+        return self.members.where("received IS NOT NULL").drop(*PROFILE_ATTRIBUTES)
+
+    @cached_property
+    def members(self) -> DataFrame:
+        return self.saved_members.read()
+
+    @cached_property
+    def lift(self) -> DataFrame:
+        return self.saved_lift.read()

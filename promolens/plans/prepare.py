@@ -21,10 +21,12 @@ def save_tables(campaign: Campaign, saved: SavedCampaign) -> None:
         return literal_table(saved.spark, [{"measured_on": day and str(day)}], saved.tenure.schema)
 
     builders = {
-        saved.tables["receipt_features"]: lambda: campaign.features,
+        saved.tables["receipt_features"]: lambda: campaign.stored_features,
         saved.tables["organic_purchases"]: lambda: campaign.organic_purchases,
         saved.tables["clean_profiles"]: lambda: campaign.clean_profiles,
         saved.tables["clean_offers"]: lambda: campaign.catalogue.offers,
+        saved.saved_members: lambda: campaign.members.sortWithinPartitions("person"),
+        saved.saved_lift: lambda: campaign.lift,
         saved.tenure: tenure,
     }
     missing = {table: build() for table, build in builders.items() if not table.exists()}
@@ -40,6 +42,7 @@ def prepare_campaign_data(
 ) -> SavedCampaign:
     """Check the log, then save cleaned offers and profiles, receipt features and organic purchases.
 
+    Members' histories and the lift table are saved too, so that serving reads neither large table.
     Broken rules are logged and saved as a report; with ``strict`` they stop the job before it
     writes any of the four tables. Running again with the same output folder finishes what is
     missing, so new input needs a new output folder.

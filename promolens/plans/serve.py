@@ -4,15 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.functions.frames import run_concurrently, union_all
+from promolens.functions.frames import union_all
 from promolens.models.scoring import recommend
 from promolens.models.store import ModelSet, ModelStore
-from promolens.operators.lift import offer_lift
 from promolens.operators.recommend import recommend_default
 from promolens.operators.requests import rejected_requests, request_features, route_requests
 from promolens.plans.campaign import Campaign, CampaignTables, SavedCampaign
 from promolens.plans.prepare import save_tables
-from promolens.plans.train import train_models
+from promolens.plans.train import UNTUNED, TrainingSettings, train_models
 from promolens.settings import HORIZON_HOURS, SCORING_DATE
 from promolens.sources.schemas import OFFER_REQUESTS
 from promolens.sources.scratch import materialize
@@ -34,7 +33,7 @@ REJECTED_SCHEMA = f"{OFFER_REQUESTS}, reason STRING"
 
 
 class Recommender:
-    """Everything that answering needs, prepared once for any number of batches of requests."""
+    """Answers any number of batches of requests from the saved members, lift table and models."""
 
     def __init__(
         self,
@@ -46,11 +45,8 @@ class Recommender:
         self._catalogue = tables.catalogue
         self._models = models
         self._scoring_date = scoring_date
-        members = tables.customer_features(scoring_date, horizon_hours)
-        lift = offer_lift(tables.stored_features)
-        self._members, self._lift = run_concurrently(
-            members.sparkSession, [lambda: materialize(members), lambda: materialize(lift)]
-        )
+        self._members = tables.customer_features(scoring_date, horizon_hours)
+        self._lift = tables.lift
 
     @classmethod
     def load(
@@ -65,20 +61,34 @@ class Recommender:
         models = ModelStore(spark, models_folder).load()
         return cls(SavedCampaign(spark, tables_folder), models, scoring_date, horizon_hours)
 
-    def answer(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Up to three offers for each distinct request, and the rejected requests with reasons."""
-        routed = materialize(route_requests(requests, self._members))
+    def route(self, requests: DataFrame) -> DataFrame:
+        """Each distinct request with its route, and the features of just the members asked for."""
+        return route_requests(requests, self._members)
+
+    def answer(self, routed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """For a stored result of :meth:`route`: up to three offers each, and the rejections."""
         scorable = request_features(routed, self._scoring_date)
         by_models = recommend(scorable, "request_id", self._models, self._catalogue)
         by_lift = recommend_default(routed, self._lift).selectExpr("*", "'default' AS route")
         return union_all([by_models.select(*_ANSWER_TYPES), by_lift]), rejected_requests(routed)
 
 
-def deploy(campaign: Campaign, folder: str) -> tuple[str, str]:
-    """Save a campaign's tables and default models for serving, and return their two folders."""
-    tables_folder, models_folder = f"{folder}/tables", f"{folder}/models"
+def deploy(
+    campaign: Campaign,
+    folder: str,
+    settings: TrainingSettings = UNTUNED,
+    models_folder: str | None = None,
+) -> tuple[str, str]:
+    """Save a campaign's tables for serving, and return their folder and that of the models.
+
+    Models are trained by ``settings`` and saved beside the tables, unless ``models_folder`` has them.
+    """
+    tables_folder = f"{folder}/tables"
     save_tables(campaign, SavedCampaign(campaign.spark, tables_folder))
-    ModelStore(campaign.spark, models_folder).save(train_models(campaign).models)
+    if models_folder is None:
+        models_folder = f"{folder}/models"
+        training = train_models(campaign, settings, evaluate=False)
+        ModelStore(campaign.spark, models_folder).save(training.models, training.searches)
     return tables_folder, models_folder
 
 
@@ -98,6 +108,6 @@ def recommend_offers(
     """Save ``rejected_requests`` and then ``recommendations``, and return the latter."""
     spark = requests.sparkSession
     recommender = Recommender.load(spark, tables_folder, models_folder, scoring_date, horizon_hours)
-    answers, rejected = recommender.answer(requests)
+    answers, rejected = recommender.answer(materialize(recommender.route(requests)))
     SavedTable(spark, f"{output_folder}/rejected_requests", REJECTED_SCHEMA).write(rejected)
     return saved_answers(spark, output_folder).write(answers)

@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolens.functions.expressions import json_literal, named
 from promolens.models.store import OFFER_SPEND, ModelStore
-from promolens.operators.lift import offer_lift
+from promolens.plans.campaign import SavedCampaign
 from promolens.plans.prepare import prepare_campaign_data
 from promolens.plans.serve import recommend_offers, saved_answers
 from promolens.plans.train import UNTUNED, TrainingSettings, train_models
 from promolens.settings import HORIZON_HOURS, SCORING_DATE
-from promolens.sources.tables import CsvTable, read_input
+from promolens.sources.schemas import OFFER_LIFT
+from promolens.sources.tables import CsvTable, Versions, read_input
 
 logger = logging.getLogger(__name__)
 
-LIFT_SCHEMA = """
-    offer_id STRING, receipts BIGINT, exposed BIGINT, successes BIGINT, prob_comp DOUBLE,
-    net_amt DOUBLE, prior_amt DOUBLE, expected_uplift DOUBLE, lift_rank INT
-"""
+_ARGUMENTS = "arguments.json"
+
+
+class ChangedArgumentsError(ValueError):
+    """A study was resumed with other arguments than those of a stage that it has saved."""
 
 
 def run_campaign_study(
@@ -35,20 +37,29 @@ def run_campaign_study(
     """Prepare tables, report lift, train models and answer requests; return a summary per offer.
 
     Each stage reads what the earlier ones saved under ``output_folder`` and is skipped if its own
-    output is complete, so a stopped study resumes at the first unfinished stage.
+    output is complete, so a stopped study resumes at the first unfinished stage. A stage's arguments
+    are saved with it, and resuming with others is refused: they need a new output folder.
     """
     tables_folder, models_folder = f"{output_folder}/tables", f"{output_folder}/models"
+
+    def pin(stage: str, has_output: bool, **arguments: object) -> None:
+        _pin_arguments(Versions(spark, f"{output_folder}/arguments/{stage}"), has_output, arguments)
+
+    begun = SavedCampaign(spark, tables_folder).invariants.exists()
+    pin("prepare", begun, input_folder=input_folder.rstrip("/"), extension=extension)
     tables = prepare_campaign_data(spark, input_folder, tables_folder, strict, extension)
 
-    lift_report = CsvTable(spark, f"{output_folder}/offer_lift", LIFT_SCHEMA)
-    lift = lift_report.ensure(lambda: offer_lift(tables.stored_features))
+    lift_report = CsvTable(spark, f"{output_folder}/offer_lift", OFFER_LIFT)
+    lift = lift_report.ensure(lambda: tables.lift)
 
     store = ModelStore(spark, models_folder)
+    pin("train", store.exists(), **settings.describe())
     if not store.exists():
         logger.info("Training the models")
         train_models(tables, settings).save(models_folder)
 
     answers = saved_answers(spark, output_folder)
+    pin("recommend", answers.exists(), scoring_date=str(scoring_date), horizon_hours=horizon_hours)
     if not answers.exists():
         logger.info("Answering the requests")
         requests = read_input(spark, input_folder, "offer_requests", extension)
@@ -58,6 +69,16 @@ def run_campaign_study(
     return _summary(lift, store, answers.read())
 
 
+def _pin_arguments(record: Versions, has_output: bool, arguments: dict) -> None:
+    earlier = record.latest().folder.read_json(_ARGUMENTS) if record.finished() else {}
+    changed = sorted(name for name in arguments if arguments[name] != earlier.get(name))
+    if changed and has_output:
+        raise ChangedArgumentsError(f"The saved study was run with other values of {changed}.")
+    if changed:
+        with record.publish() as version:
+            version.folder.write_json(_ARGUMENTS, arguments)
+
+
 def _summary(lift: DataFrame, store: ModelStore, answers: DataFrame) -> DataFrame:
     modelled = [entry["scope"] for entry in store.manifest() if entry["role"] == OFFER_SPEND]
     spend_rows = (

@@ -1,36 +1,40 @@
 """Training, evaluating and saving the models behind recommendations."""
 
 import logging
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.functions.expressions import named, string_literal
 from promolens.functions.frames import literal_table, run_concurrently, union_all
-from promolens.models.candidates import Candidate
-from promolens.models.completion import (
-    CompletionTrainer,
-    completion_predictions,
-    labelled_receipts,
-    predict_completion,
+from promolens.models.candidates import (
+    Candidate,
+    Parameters,
+    production_classifiers,
+    production_regressors,
 )
+from promolens.models.completion import CompletionTrainer, completion_predictions, labelled_receipts
 from promolens.models.metrics import classification_metrics, regression_metrics
+from promolens.models.scoring import predict
 from promolens.models.spend import SpendTrainer, labelled_baseline_spend, labelled_offer_spend
-from promolens.models.spend_fits import predict_spend
 from promolens.models.store import (
     ALL_OFFERS,
     BASELINE_SPEND,
     COMPLETION,
+    COMPLETION_SEARCH,
     OFFER_SPEND,
     ROLES,
+    SCORES,
+    SPEND_SEARCH,
     Model,
     ModelSet,
     ModelStore,
 )
 from promolens.plans.campaign import CampaignTables
 from promolens.settings import SEED
+from promolens.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -41,13 +45,28 @@ _SAME_PREDICTION = 1e-9
 class TrainingSettings:
     """Which models to fit. Without ``tune`` the first candidate of each list is fitted as it is.
 
-    An empty list stands for the library's default model or, with ``tune``, its default grid.
+    An empty list stands for the library's small default model or, with ``tune``, its default grid.
+    ``tasks_per_fit`` spreads each tree fit over so many tasks; by default it follows the rows.
     """
 
     tune: bool = False
     classifiers: Sequence[Candidate] = ()
     regressors: Sequence[Candidate] = ()
     seed: int = SEED
+    tasks_per_fit: int | None = None
+
+    @classmethod
+    def production(
+        cls, tune: bool = False, choices: Parameters | None = None, tasks_per_fit: int | None = None
+    ) -> "TrainingSettings":
+        """Full-size ensembles. ``choices`` lists values for any parameter of boosted trees."""
+        candidates = production_classifiers(tune, choices), production_regressors(tune, choices)
+        return cls(tune, *candidates, tasks_per_fit=tasks_per_fit)
+
+    def describe(self) -> dict:
+        """Everything that decides the fitted models, in a form that JSON can hold."""
+        lists = {"classifiers": self.classifiers, "regressors": self.regressors}
+        return vars(self) | {name: [each.describe() for each in lists[name]] for name in lists}
 
 
 UNTUNED, TUNED = TrainingSettings(), TrainingSettings(tune=True)
@@ -55,92 +74,124 @@ UNTUNED, TUNED = TrainingSettings(), TrainingSettings(tune=True)
 
 @dataclass(frozen=True)
 class Training:
-    """Fitted models, together with the rows on which they were trained and can be tested."""
+    """Fitted models with the fold tables of their searches, and their stored predictions if any."""
 
     spark: SparkSession
     models: ModelSet
-    receipts: DataFrame | None
-    spend: SpendTrainer | None
+    searches: Mapping[str, DataFrame] = field(default_factory=dict)
+    verdicts: DataFrame | None = None
+    amounts: DataFrame | None = None
 
     def completion_predictions(self) -> DataFrame:
         """The completion model's verdict on every training and test receipt."""
-        return completion_predictions(self.models.completion, self.receipts)
+        return self.verdicts
 
     def spend_predictions(self) -> DataFrame:
         """The spend models' predictions for all their training and test rows."""
-        return self.spend.predictions(self.models)
+        return self.amounts
 
     def scores(self) -> DataFrame:
         """Every model's metrics on its training and test rows, one ``metric`` per row."""
         keys = ["role", "scope", "split"]
         reports = []
-        if self.receipts is not None:
-            verdicts = self.completion_predictions().selectExpr(
-                "*", f"'{COMPLETION}' AS role", f"'{ALL_OFFERS}' AS scope"
-            )
+        if self.verdicts is not None:
+            labels = [f"'{COMPLETION}' AS role", f"'{ALL_OFFERS}' AS scope"]
+            verdicts = self.verdicts.selectExpr("*", *labels)
             metrics = classification_metrics(verdicts, keys, "success", "probability")
             reports.append(metrics.selectExpr("*", "tp + fp + fn + tn AS n"))
-        if self.spend is not None:
-            amounts = self.spend_predictions()
-            reports.append(regression_metrics(amounts, keys, "amount", "predicted"))
+        if self.amounts is not None:
+            reports.append(regression_metrics(self.amounts, keys, "amount", "predicted"))
         return union_all(report.unpivot(keys, None, "metric", "value") for report in reports)
 
     def save(self, folder: str) -> None:
-        """Save the models with their scores, which are also logged."""
+        """Save the models with their searches and their scores, which are also logged."""
         store = ModelStore(self.spark, folder)
-        store.save(self.models, self.scores())
+        store.save(self.models, {SCORES: self.scores(), **self.searches})
         if logger.isEnabledFor(logging.INFO):
             for score in sorted(store.scores().collect(), key=lambda row: row[:-1]):
                 logger.info("%s for %s, %s rows: %s = %s", *score)
 
 
 def train_models(
-    tables: CampaignTables, settings: TrainingSettings = UNTUNED, roles: Collection[str] = ROLES
+    tables: CampaignTables,
+    settings: TrainingSettings = UNTUNED,
+    roles: Collection[str] = ROLES,
+    evaluate: bool = True,
 ) -> Training:
-    """Fit the models of the chosen roles; completion and spend models train side by side."""
+    """Fit the models of the chosen roles; completion and spend models train side by side.
+
+    With ``evaluate``, each model predicts its training and test rows once, for all later reports.
+    """
     # Stored here, so that the two branches share one copy.
     features = tables.stored_features if COMPLETION in roles else None
-    (receipts, completion), (spend, spend_models) = run_concurrently(
+    completion, spend = run_concurrently(
         tables.spark,
         [
-            partial(_train_completion, features, settings),
-            partial(_train_spend, tables, settings, roles),
+            partial(_train_completion, tables.spark, features, settings, evaluate),
+            partial(_train_spend, tables, roles, settings, evaluate),
         ],
     )
-    models = ModelSet(filter(None, [completion, *spend_models]))
+    models = ModelSet([*completion.models, *spend.models])
     for model in models:
         logger.info("Fitted %s for %s: %s", model.role, model.scope, model.setting)
-    return Training(tables.spark, models, receipts, spend)
+    searches = {**completion.searches, **spend.searches}
+    return Training(tables.spark, models, searches, completion.verdicts, spend.amounts)
+
+
+def evaluate_models(tables: CampaignTables, models: ModelSet, seed: int = SEED) -> Training:
+    """Predict a campaign's rows with models fitted earlier; ``seed`` should be the one used then."""
+    verdicts = completion_predictions(models.completion, labelled_receipts(tables.features, seed))
+    spend = _spend_trainer(tables, {model.role for model in models}, TrainingSettings(seed=seed))
+    return Training(
+        tables.spark,
+        models,
+        verdicts=materialize(verdicts) if models.completion else None,
+        amounts=spend.predictions(models) if spend else None,
+    )
 
 
 def _train_completion(
-    features: DataFrame | None, settings: TrainingSettings
-) -> tuple[DataFrame | None, Model | None]:
+    spark: SparkSession, features: DataFrame | None, settings: TrainingSettings, evaluate: bool
+) -> Training:
     if features is None:
-        return None, None
-    with CompletionTrainer(features, settings.seed) as trainer:
+        return Training(spark, ModelSet([]))
+    searches = {}
+    with CompletionTrainer(features, settings.seed, settings.tasks_per_fit) as trainer:
         if settings.tune:
-            return trainer.rows, trainer.tune(settings.classifiers)[1]
-        return trainer.rows, trainer.fit(*settings.classifiers[:1])
+            searches[COMPLETION_SEARCH], model = trainer.tune(settings.classifiers)
+        else:
+            model = trainer.fit(*settings.classifiers[:1])
+        verdicts = materialize(trainer.predictions(model)) if evaluate else None
+    return Training(spark, ModelSet(filter(None, [model])), searches, verdicts)
 
 
-def _train_spend(
-    tables: CampaignTables, settings: TrainingSettings, roles: Collection[str]
-) -> tuple[SpendTrainer | None, list[Model]]:
+def _spend_trainer(
+    tables: CampaignTables, roles: Collection[str], settings: TrainingSettings
+) -> SpendTrainer | None:
     labelled = []
     if OFFER_SPEND in roles:
         labelled.append(labelled_offer_spend(tables.offer_spend_rows, settings.seed))
     if BASELINE_SPEND in roles:
         labelled.append(labelled_baseline_spend(tables.baseline_spend_rows, settings.seed))
-    if not labelled:
-        return None, []
-    trainer = SpendTrainer(*labelled)
+    return SpendTrainer(*labelled, tasks_per_fit=settings.tasks_per_fit) if labelled else None
+
+
+def _train_spend(
+    tables: CampaignTables, roles: Collection[str], settings: TrainingSettings, evaluate: bool
+) -> Training:
+    if (trainer := _spend_trainer(tables, roles, settings)) is None:
+        return Training(tables.spark, ModelSet([]))
+    searches = {}
     if settings.tune:
-        return trainer, trainer.tune(settings.regressors)[1]
-    return trainer, trainer.fit(*settings.regressors[:1])
+        searches[SPEND_SEARCH], models = trainer.tune(settings.regressors)
+    else:
+        models = trainer.fit(*settings.regressors[:1])
+    amounts = materialize(trainer.predictions(models)) if evaluate else None
+    return Training(tables.spark, ModelSet(models), searches, amounts=amounts)
 
 
-def _own_rows(tables: CampaignTables, model: Model) -> DataFrame:
+def own_rows(tables: CampaignTables, model: Model) -> DataFrame:
+    """The training and test rows that a model is about."""
     if model.role == COMPLETION:
         return labelled_receipts(tables.stored_features)
     if model.role == OFFER_SPEND:
@@ -148,25 +199,19 @@ def _own_rows(tables: CampaignTables, model: Model) -> DataFrame:
     return tables.baseline_spend_rows
 
 
-def _predict(model: Model, rows: DataFrame, output: str) -> DataFrame:
-    if model.role == COMPLETION:
-        return predict_completion(model, rows, output)
-    return predict_spend({output: model.predictor}, model.inputs, rows)
-
-
 def compare_model_sets(tables: CampaignTables, before: ModelSet, after: ModelSet) -> DataFrame:
     """Score each model's own rows with both sets, and count the predictions that differ."""
     earlier = {(model.role, model.scope): model for model in before}
     schema = "role STRING, scope STRING, n_inputs INT, was DOUBLE, now DOUBLE"
     parts = [literal_table(tables.spark, [], schema)]
     for model in after:
-        scored = _predict(earlier[model.role, model.scope], _own_rows(tables, model), "was")
+        scored = predict(earlier[model.role, model.scope], own_rows(tables, model), "was")
         labels = named(
             role=f"'{model.role}'",
             scope=string_literal(model.scope),
             n_inputs=str(len(model.inputs)),
         )
-        parts.append(_predict(model, scored, "now").select(*labels, "was", "now"))
+        parts.append(predict(model, scored, "now").select(*labels, "was", "now"))
     changed = f"count_if(NOT coalesce(abs(now - was) <= {_SAME_PREDICTION}, false))"
     return (
         union_all(parts)

@@ -1,6 +1,7 @@
 """Queries that build training data, and that fit, tune, evaluate and save models."""
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,16 @@ from promolens.models import (
 from promolens.models.candidates import Candidate, forest_classifier, forest_regressor
 from promolens.models.design import CompletionDesign
 from promolens.models.linear import LinearLearner
-from promolens.models.store import BASELINE_SPEND, COMPLETION, OFFER_SPEND, ModelStore
+from promolens.models.store import (
+    BASELINE_SPEND,
+    COMPLETION,
+    COMPLETION_SEARCH,
+    OFFER_SPEND,
+    ROLES,
+    SPEND_SEARCH,
+    ModelSet,
+    ModelStore,
+)
 from promolens.operators.attribution import RECEIPT_KEY
 from promolens.plans.campaign import Campaign
 from promolens.plans.train import (
@@ -24,6 +34,8 @@ from promolens.plans.train import (
     Training,
     TrainingSettings,
     compare_model_sets,
+    evaluate_models,
+    own_rows,
     train_models,
 )
 from promolens.sources.scratch import scratch_folder
@@ -92,11 +104,15 @@ def compare_completion_models(
 
 
 def tune_completion_model(
-    spark: SparkSession, folder: str, candidates: Sequence[Candidate] | None = None
+    spark: SparkSession,
+    folder: str,
+    candidates: Sequence[Candidate] = (),
+    output_folder: str | None = None,
 ) -> DataFrame:
-    """Cross-validation scores of each classifier setting, with the best by F1 marked."""
-    with completion.CompletionTrainer(Campaign.read(spark, folder).stored_features) as trainer:
-        return trainer.tune(candidates)[0]
+    """Cross-validation scores of each classifier setting; the best by F1 is refitted and saved."""
+    settings = TrainingSettings(tune=True, classifiers=candidates)
+    training = _train_and_save(Campaign.read(spark, folder), settings, [COMPLETION], output_folder)
+    return training.searches[COMPLETION_SEARCH]
 
 
 def _fit_per_offer(
@@ -140,26 +156,29 @@ def spend_mixture_by_offer(spark: SparkSession, folder: str) -> DataFrame:
     return mixture.spend_mixture_by_offer(Campaign.read(spark, folder).offer_spend_rows)
 
 
-def _all_spend_scopes(spark: SparkSession, folder: str) -> spend.SpendTrainer:
-    campaign = Campaign.read(spark, folder, reuse_timeline=True)
-    return spend.SpendTrainer(
-        spend.labelled_offer_spend(campaign.offer_spend_rows),
-        spend.labelled_baseline_spend(campaign.baseline_spend_rows),
-    )
-
-
 def compare_spend_models(
     spark: SparkSession, folder: str, candidates: Sequence[Candidate] | None = None
 ) -> DataFrame:
     """Training and test errors of several kinds of spend model, per offer and for the baseline."""
-    return _all_spend_scopes(spark, folder).compare(candidates)
+    campaign = Campaign.read(spark, folder, reuse_timeline=True)
+    trainer = spend.SpendTrainer(
+        spend.labelled_offer_spend(campaign.offer_spend_rows),
+        spend.labelled_baseline_spend(campaign.baseline_spend_rows),
+    )
+    return trainer.compare(candidates)
 
 
 def tune_spend_models(
-    spark: SparkSession, folder: str, candidates: Sequence[Candidate] | None = None
+    spark: SparkSession,
+    folder: str,
+    candidates: Sequence[Candidate] = (),
+    output_folder: str | None = None,
 ) -> DataFrame:
-    """Cross-validation errors of each loss and setting, with each scope's best marked."""
-    return _all_spend_scopes(spark, folder).tune(candidates)[0]
+    """Cross-validation errors of each loss and setting; each scope's best is refitted and saved."""
+    campaign = Campaign.read(spark, folder, reuse_timeline=True)
+    settings = TrainingSettings(tune=True, regressors=candidates)
+    training = _train_and_save(campaign, settings, [OFFER_SPEND, BASELINE_SPEND], output_folder)
+    return training.searches[SPEND_SEARCH]
 
 
 def _train_and_save(
@@ -207,21 +226,39 @@ def train_baseline_spend_model(
     return training.spend_predictions().select("person", "amount", "split", "predicted")
 
 
-def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
-    """Training and test metrics of all the models that recommendations use."""
-    return train_models(Campaign.read(spark, folder, reuse_timeline=True)).scores()
+def _models(campaign: Campaign, models_folder: str | None, roles: Collection[str]) -> ModelSet:
+    if models_folder is None:
+        return train_models(campaign, roles=roles, evaluate=False).models
+    return ModelStore(campaign.spark, models_folder).load()
 
 
-def completion_calibration(spark: SparkSession, folder: str) -> DataFrame:
-    """The completion model's predicted against observed rates on the test receipts."""
-    training = train_models(Campaign.read(spark, folder), roles=[COMPLETION])
-    return diagnostics.calibration(training.completion_predictions().where("split = 'test'"))
+def train_and_evaluate(
+    spark: SparkSession, folder: str, models_folder: str | None = None
+) -> DataFrame:
+    """Training and test metrics of the saved models, or of newly fitted ones."""
+    campaign = Campaign.read(spark, folder, reuse_timeline=True)
+    if models_folder is None:
+        return train_models(campaign).scores()
+    return evaluate_models(campaign, ModelStore(spark, models_folder).load()).scores()
+
 
+def completion_calibration(
+    spark: SparkSession, folder: str, models_folder: str | None = None
+) -> DataFrame:
+    """A saved or new completion model's predicted against observed rates on the test receipts."""
+    campaign = Campaign.read(spark, folder)
+    model = _models(campaign, models_folder, [COMPLETION]).completion
+    test_rows = completion.labelled_receipts(campaign.stored_features).where("split = 'test'")
+    return diagnostics.calibration(completion.completion_predictions(model, test_rows))
 
-def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
-    """Which customer traits drive completion, each offer's spend and spend without an offer."""
-    training = train_models(Campaign.read(spark, folder, reuse_timeline=True))
-    return diagnostics.feature_importances(spark, training.models)
+
+def feature_importances(
+    spark: SparkSession, folder: str, models_folder: str | None = None
+) -> DataFrame:
+    """Which customer traits drive the saved or new models of completion and of spend."""
+    campaign = Campaign.read(spark, folder, reuse_timeline=True)
+    models = _models(campaign, models_folder, ROLES)
+    return diagnostics.feature_importances(spark, models, partial(own_rows, campaign))
 
 
 def reload_saved_models(
@@ -230,6 +267,6 @@ def reload_saved_models(
     """Save all models, load them from the folder alone, and count predictions that changed."""
     campaign = Campaign.read(spark, folder, reuse_timeline=True)
     output_folder = output_folder or scratch_folder(spark, "models")
-    fitted = train_models(campaign).models
+    fitted = train_models(campaign, evaluate=False).models
     ModelStore(spark, output_folder).save(fitted)
     return compare_model_sets(campaign, fitted, ModelStore(spark, output_folder).load())

@@ -19,7 +19,7 @@ from promolens.operators import recommend, requests
 from promolens.operators.lift import offer_lift
 from promolens.plans import serve
 from promolens.plans.campaign import Campaign
-from promolens.plans.train import train_models
+from promolens.plans.train import UNTUNED, TrainingSettings, train_models
 from promolens.settings import HORIZON_HOURS, SCORING_DATE
 from promolens.sources.scratch import scratch_folder
 
@@ -35,7 +35,8 @@ def _saved_models(
     """The models in ``models_folder``; without one, default models are fitted and saved first."""
     if models_folder is None:
         models_folder = scratch_folder(spark, "models")
-        ModelStore(spark, models_folder).save(train_models(campaign, roles=roles).models)
+        models = train_models(campaign, roles=roles, evaluate=False).models
+        ModelStore(spark, models_folder).save(models)
     return ModelStore(spark, models_folder).load()
 
 
@@ -149,11 +150,13 @@ def recommend_offers(
     folder: str,
     output_folder: str | None = None,
     scoring_date: date = SCORING_DATE,
+    models_folder: str | None = None,
+    settings: TrainingSettings = UNTUNED,
 ) -> DataFrame:
-    """Save the prepared tables and default models, then answer every request from them."""
+    """Save the prepared tables, and answer every request with saved or newly trained models."""
     output_folder = output_folder or scratch_folder(spark, "recommendations")
     campaign = Campaign.read(spark, folder, reuse_timeline=True)
-    tables_folder, models_folder = serve.deploy(campaign, output_folder)
+    tables_folder, models_folder = serve.deploy(campaign, output_folder, settings, models_folder)
     return serve.recommend_offers(
         campaign.table("offer_requests"), tables_folder, models_folder, output_folder, scoring_date
     )

@@ -46,6 +46,14 @@ RECEIPT_FEATURES = f"""
     percent_view_prior DOUBLE, percent_comp_prior DOUBLE,
     num_purch_prior BIGINT, num_view_prior BIGINT, num_comp_prior BIGINT, success INT
 """
+MEMBERS = f"""
+    person STRING, {_PROFILE_ATTRIBUTES},
+    received BIGINT, viewed BIGINT, completed BIGINT, purchases BIGINT, amount DOUBLE
+"""
+OFFER_LIFT = """
+    offer_id STRING, receipts BIGINT, exposed BIGINT, successes BIGINT, prob_comp DOUBLE,
+    net_amt DOUBLE, prior_amt DOUBLE, expected_uplift DOUBLE, lift_rank INT
+"""
 
 PREPARED_TABLES = {
     "clean_offers": CLEAN_OFFERS,

@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.plans.serve import ANSWERS_SCHEMA, REJECTED_SCHEMA, Recommender
-from promolens.sources.journal import Journal
+from promolens.sources.journal import Journal, Snapshot
 from promolens.sources.schemas import OFFER_REQUESTS
 from promolens.streaming.deliveries import DeliveryStream, unseen_rows
 
 _SCHEMAS = {"requests": OFFER_REQUESTS, "answers": ANSWERS_SCHEMA, "rejected": REJECTED_SCHEMA}
+_SNAPSHOTS = {
+    "requests": Snapshot(
+        "pmod(request_id DIV 65536, 512)", ["request_id"], lambda rows: rows.select("request_id")
+    )
+}
 
 
 class LiveRecommendations(DeliveryStream):
@@ -18,14 +23,16 @@ class LiveRecommendations(DeliveryStream):
     def __init__(self, spark: SparkSession, output_folder: str, recommender: Recommender):
         super().__init__(spark, output_folder)
         self._recommender = recommender
-        self._journal = Journal(spark, self.tables_folder, _SCHEMAS)
+        self._journal = Journal(spark, self.tables_folder, _SCHEMAS, _SNAPSHOTS)
 
     def take_in(self, rows: DataFrame, delivery: str) -> None:
         if self._journal.has(delivery):
             return
-        unseen = unseen_rows(rows, self._journal.read("requests"), ["request_id"], "request_id")
+        seen = self._journal.read("requests", near=rows)
+        unseen = unseen_rows(rows, seen, ["request_id"], "request_id")
         with self._journal.append(delivery) as entry:
-            answers, rejected = self._recommender.answer(entry.write("requests", unseen))
+            routed = entry.write("routed", self._recommender.route(entry.write("requests", unseen)))
+            answers, rejected = self._recommender.answer(routed)
             entry.write("answers", answers)
             entry.write("rejected", rejected)
 

@@ -1,13 +1,17 @@
 """The batch jobs and the command line, from raw files to saved results."""
 
+from datetime import date
+
 import pytest
 
 from promolens.cli import main
+from promolens.models.store import COMPLETION_SEARCH, ModelStore
 from promolens.operators.quality import BrokenLogError
 from promolens.plans import study
 from promolens.plans.campaign import Campaign, SavedCampaign
 from promolens.plans.prepare import control_totals, prepare_campaign_data
 from promolens.plans.serve import saved_answers
+from promolens.plans.train import TUNED
 from promolens.queries.directory import all_queries
 from tests.campaigns import odd_campaign, planted_campaign, write_inputs
 from tests.comparisons import assert_same_rows
@@ -84,6 +88,14 @@ def test_a_stopped_study_resumes_without_touching_finished_stages(
     assert (offers["twin-young"].default_picks, offers["twin-young"].model_picks) == (1, 3)
     assert (offers["unlisted"].default_picks, offers["unlisted"].model_picks) == (0, 0)
 
+    complete = _snapshot(tmp_path)
+    for changed in ({"settings": TUNED}, {"scoring_date": date(2025, 1, 1)}):
+        with pytest.raises(study.ChangedArgumentsError, match="tune|scoring_date"):
+            study.run_campaign_study(spark, planted_files, str(tmp_path), **changed)
+    with pytest.raises(study.ChangedArgumentsError, match="input_folder"):
+        study.run_campaign_study(spark, "other-input", str(tmp_path))
+    assert _snapshot(tmp_path) == complete
+
 
 def test_the_command_line_chains_prepare_train_and_recommend(spark, planted_files, tmp_path):
     tables, models, output = (str(tmp_path / name) for name in ("tables", "models", "answers"))
@@ -95,6 +107,14 @@ def test_the_command_line_chains_prepare_train_and_recommend(spark, planted_file
     answered = saved_answers(spark, output).read().select("request_id").distinct()
     assert_same_rows(answered, [(1,), (2,), (3,), (4,)])
 
+    store = ModelStore(spark, models)
+    assert store.load().completion.predictor.model.getNumTrees == 40
+    choices = ["--trees", "1", "--depth", "2", "--grid", "stepSize=0.1", "subsamplingRate=0.9"]
+    assert main(["train", *saved, *choices]) == 0
+    assert {row.setting for row in store.search(COMPLETION_SEARCH).collect()} == {
+        "boosted(maxIter=1, maxDepth=2, stepSize=0.1, subsamplingRate=0.9)"
+    }
+
 
 def test_the_command_line_lists_and_runs_queries(spark, odd_folder, tmp_path, capsys):
     assert main(["list"]) == 0

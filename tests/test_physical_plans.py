@@ -4,7 +4,11 @@ import re
 
 import pytest
 
-from promolens.queries import exploration, preparation, reports
+from promolens.models.candidates import Candidate
+from promolens.models.linear import LinearLearner
+from promolens.models.spend import SpendTrainer, labelled_offer_spend
+from promolens.plans.campaign import Campaign
+from promolens.queries import attribution, exploration, preparation, reports
 
 
 @pytest.fixture
@@ -27,8 +31,8 @@ def test_the_lift_report_aggregates_before_its_one_shuffle_by_customer(plan_of):
         ("person",),
         ("person", "offer_id"),
         ("person", "offer_id", "time"),
-        ("person", "time"),
-        ("person", "time", "amount"),
+        *[("person", "time")] * 2,
+        *[("person", "time", "amount")] * 2,
     ]
 
 
@@ -46,3 +50,18 @@ def test_joining_offer_terms_does_not_shuffle_the_log(plan_of):
 
 def test_payloads_are_not_read_when_they_do_not_matter(plan_of):
     assert "map<string,string>" not in plan_of(exploration.control_group_size)
+
+
+def test_a_crowded_hour_is_cut_to_its_largest_purchases_before_it_meets_in_one_task(plan_of):
+    plan = plan_of(attribution.offer_funnel)
+    assert re.search(r"\[amount#\d+ DESC NULLS LAST\], row_number\(\), \d+, Partial", plan)
+
+
+def test_each_spend_model_reads_only_the_partition_of_its_scope(plan_of):
+    def predictions(spark, folder):
+        trainer = SpendTrainer(labelled_offer_spend(Campaign.read(spark, folder).offer_spend_rows))
+        return trainer.predictions(trainer.fit(Candidate("linear", LinearLearner())))
+
+    filters = re.findall(r"PartitionFilters: (.*)", plan := plan_of(predictions))
+    assert len(set(filters)) == plan.count("ReadSchema") > 1
+    assert all(re.search(r"scope_hash#\d+L = -?\d+", each) for each in filters)

@@ -1,14 +1,19 @@
 import pytest
 
 from promolens.models import scoring
+from promolens.models.completion import logistic_coefficients
+from promolens.models.design import CompletionDesign
 from promolens.models.store import ModelStore
 from promolens.operators.lift import offer_lift
 from promolens.operators.recommend import net_uplift, send_plan_forecast, top_offers
 from promolens.plans import serve
 from promolens.plans.campaign import Campaign
+from promolens.plans.train import train_models
+from promolens.sources.files import Folder
+from promolens.sources.scratch import shared_folder
 from promolens.sources.tables import SavedTable
 from promolens.streaming.recommendations import LiveRecommendations
-from tests.campaigns import campaign_of, frame
+from tests.campaigns import campaign_of, frame, planted_campaign, story
 from tests.comparisons import assert_same_rows, to_pandas
 
 
@@ -121,6 +126,8 @@ def test_the_stream_answers_each_request_once_like_the_batch_job(
     spark, campaign, folders, answers, tmp_path
 ):
     requests, inbox = campaign.table("offer_requests"), str(tmp_path / "inbox")
+    scratch = Folder(spark, shared_folder(spark))
+    before = scratch.names()
     recommender = serve.Recommender.load(spark, *folders)
     for delivery in ("request_id IN (1, 4, 5)", "true"):
         requests.where(delivery).write.mode("append").parquet(inbox)
@@ -129,3 +136,37 @@ def test_the_stream_answers_each_request_once_like_the_batch_job(
     stream.take_in(requests, "batch-1")
     assert_same_rows(stream.answers(), answers)
     assert sorted(row.request_id for row in stream.rejected().collect()) == [5, 6]
+    assert scratch.names() == before
+
+
+def test_answering_reads_saved_summaries_and_neither_large_table(
+    campaign, folders, tmp_path, monkeypatch
+):
+    opened, read = set(), SavedTable.read
+
+    def note_and_read(table):
+        opened.add(table.versions.folder.path.rpartition("/")[2])
+        return read(table)
+
+    monkeypatch.setattr(SavedTable, "read", note_and_read)
+    serve.recommend_offers(campaign.table("offer_requests"), *folders, str(tmp_path))
+    assert opened == {"members", "offer_lift", "clean_offers", "tenure"}
+
+
+def test_hundreds_of_stray_offer_ids_are_all_modelled(spark):
+    tables = planted_campaign(customers=600)
+    for number in range(600):
+        tables["offer_events"] += story(f"c{number}", f"R 700 stray-{number}")
+    campaign, offers = campaign_of(spark, **tables), 604
+    design = CompletionDesign.of(campaign.stored_features)
+    indicators = design.nonzero_terms(campaign.stored_features).where("term LIKE 'offer:%'")
+    assert indicators.select("term_index").distinct().count() == offers
+
+    weights = dict(logistic_coefficients(campaign.stored_features).collect())
+    assert len(weights) == 1 + 12 + 13 * offers
+    assert weights["age:twin-young"] < 0 < weights["age:twin-old"]
+
+    models = train_models(campaign, evaluate=False).models
+    best = scoring.recommend(campaign.customer_features(), "person", models, campaign.catalogue)
+    firsts = to_pandas(best.where("offer_rank = 1 AND age < 45"))
+    assert (firsts.offer_id == "twin-young").mean() > 0.9

@@ -1,16 +1,20 @@
+from functools import partial
+
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.regression import DecisionTreeRegressor
 
+from promolens.models import newton
 from promolens.models.candidates import Candidate, forest_regressor, grid
 from promolens.models.completion import CompletionTrainer, completion_predictions
 from promolens.models.diagnostics import calibration, feature_importances
 from promolens.models.linear import LinearLearner
 from promolens.models.logistic import LogisticLearner
 from promolens.models.spend import SpendTrainer, labelled_baseline_spend, labelled_offer_spend
+from promolens.models.spend_fits import ScopeVectors, find_scopes
 from promolens.models.store import COMPLETION, OFFER_SPEND, ModelStore
 from promolens.plans.campaign import Campaign
-from promolens.plans.train import TrainingSettings, compare_model_sets, train_models
+from promolens.plans.train import TrainingSettings, compare_model_sets, own_rows, train_models
 from tests.comparisons import area_under_roc, assert_same_rows, to_pandas
 
 
@@ -50,11 +54,11 @@ def test_spend_models_explain_held_out_spend_and_small_offers_predict_their_mean
     assert list(rare.predicted) == pytest.approx([mean] * len(rare))
 
 
-def test_importances_name_the_planted_causes(spark, training):
-    shares = to_pandas(feature_importances(spark, training.models)).set_index("feature")
-    per_model = shares.groupby(["role", "scope"]).importance
-    assert list(per_model.sum()) == pytest.approx([1] * 4)
-    assert list(per_model.idxmax()) == ["income", "age", "income", "income"]
+def test_importances_name_the_planted_causes(spark, campaign, training):
+    shares = to_pandas(feature_importances(spark, training.models, partial(own_rows, campaign)))
+    per_model = shares.set_index("feature").groupby(["role", "scope"]).importance
+    assert list(per_model.sum()) == pytest.approx([1] * 5)
+    assert list(per_model.idxmax()) == ["income", "age", "constant", "income", "income"]
 
 
 def test_calibration_tells_a_sound_model_from_one_that_is_off_in_level(training):
@@ -186,3 +190,18 @@ def test_a_scope_without_training_rows_or_positive_amounts_predicts_its_mean(cam
     for _, scope in found.groupby("scope"):
         mean = scope[scope.split == "train"].amount.mean()
         assert list(scope.predicted) == pytest.approx([mean] * len(scope))
+
+
+def test_a_candidate_that_does_not_converge_is_dropped_by_name(spend_trainer, monkeypatch, caplog):
+    monkeypatch.setattr(newton, "MAX_PASSES", 2)
+    candidates = [Candidate(loss, LinearLearner(loss)) for loss in ("squared", "gamma")]
+    results, models = spend_trainer.tune(candidates)
+    assert {row.setting for row in results.collect()} == {"squared"}
+    assert {model.setting for model in models} == {"squared", "mean"}
+    assert "gamma did not converge for twin-old" in caplog.text
+
+
+def test_the_tasks_of_a_fit_can_be_set(spend_trainer):
+    with ScopeVectors(spend_trainer.rows, tasks_per_fit=5) as vectors:
+        largest = max(find_scopes(spend_trainer.rows), key=lambda scope: scope.size)
+        assert vectors.of(largest).selectExpr("spark_partition_id()").distinct().count() == 5
