@@ -1,22 +1,32 @@
+import inspect
 import os
+from functools import cache
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
+from promolens.queries.directory import all_queries
 from promolens.session import build_session
 from tests.campaigns import odd_campaign, planted_campaign, write_inputs
+from tests.shapes import assert_shape
 
 pytest.register_assert_rewrite("tests.comparisons")
 
+_JVM_FOR_SHORT_JOBS = (
+    "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+)
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
+            "spark.driver.extraJavaOptions": _JVM_FOR_SHORT_JOBS,
             "spark.buffer.pageSize": "1m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -44,6 +54,8 @@ def sql_settings(spark):
 
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
@@ -55,3 +67,24 @@ def odd_folder(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def planted_folder(spark, tmp_path_factory) -> str:
     return write_inputs(spark, tmp_path_factory.mktemp("planted"), planted_campaign())
+
+
+@pytest.fixture(scope="session")
+def planted_outputs(tmp_path_factory) -> Path:
+    """Holds a folder per query with what :func:`planted_result` made it save."""
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture(scope="session")
+def planted_result(spark, planted_folder, planted_outputs):
+    """Runs a ready-made query once with its default settings, and checks the result's shape."""
+
+    @cache
+    def run(name: str) -> pd.DataFrame:
+        query = all_queries()[name]
+        saves = "output_folder" in inspect.signature(query).parameters
+        options = {"output_folder": str(planted_outputs / name)} if saves else {}
+        result = query(spark, planted_folder, **options)
+        return pd.DataFrame(assert_shape(name, result), columns=result.columns)
+
+    return run

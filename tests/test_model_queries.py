@@ -8,13 +8,17 @@ from pyspark.ml.regression import DecisionTreeRegressor
 
 from promolens.models.candidates import Candidate
 from promolens.models.linear import LinearLearner
+from promolens.models.logistic import LogisticLearner
 from promolens.models.offer_regressions import WEIGHTS_SCHEMA
-from promolens.models.store import ModelStore
+from promolens.models.store import COMPLETION_SEARCH, SPEND_SEARCH, ModelStore
 from promolens.operators.features import FEATURES
-from promolens.plans.train import TrainingSettings
-from promolens.queries import modelling, recommendation
+from promolens.plans.campaign import Campaign
+from promolens.plans.train import TrainingSettings, train_models
+from promolens.queries import modelling, recommendation, sql
+from promolens.queries.directory import all_queries
 from promolens.sources.tables import SavedTable
-from tests.comparisons import area_under_roc, to_pandas
+from tests.campaigns import planted_campaign, story, write_inputs
+from tests.comparisons import area_under_roc, assert_same_rows, to_pandas
 
 
 @pytest.fixture
@@ -23,8 +27,7 @@ def small_search(spark):
     return TrainingSettings(True, regressors=[stump, Candidate("gamma", LinearLearner("gamma"))])
 
 
-def _held_out(predictions):
-    rows = to_pandas(predictions)
+def _held_out(rows):
     return rows[rows.split == "test"]
 
 
@@ -33,23 +36,24 @@ def _explained(rows, column="predicted"):
 
 
 def test_the_tuned_completion_model_is_saved_with_its_scores_and_scores_members(
-    spark, planted_folder, tmp_path
+    spark, planted_folder, planted_result, planted_outputs
 ):
-    test = _held_out(modelling.train_completion_model(spark, planted_folder, str(tmp_path)))
+    test = _held_out(planted_result("train_completion_model"))
+    folder = str(planted_outputs / "train_completion_model")
     area = area_under_roc(test.success, test.probability)
     assert area > 0.85
-    saved = ModelStore(spark, str(tmp_path)).scores().where("split = 'test'")
+    saved = ModelStore(spark, folder).scores().where("split = 'test'")
     scores = dict(saved.select("metric", "value").collect())
     assert scores["auc_score"] == pytest.approx(area)
     assert scores["precision"] == pytest.approx(test[test.predicted == 1].success.mean())
 
-    chances = to_pandas(recommendation.score_completion(spark, planted_folder, str(tmp_path)))
+    chances = to_pandas(recommendation.score_completion(spark, planted_folder, folder))
     means = chances.groupby("offer_id").probability.mean()
     assert means["twin-young"] > means["twin-old"] + 0.1
 
 
-def test_the_completion_forest_finds_the_signal(spark, planted_folder):
-    test = _held_out(modelling.fit_forest_completion(spark, planted_folder))
+def test_the_completion_forest_finds_the_signal(planted_result):
+    test = _held_out(planted_result("fit_forest_completion"))
     assert area_under_roc(test.success, test.probability) > 0.85
 
 
@@ -66,13 +70,14 @@ def test_the_completion_forest_finds_the_signal(spark, planted_folder):
 def test_tuned_spend_models_are_saved_by_scope(
     spark, planted_folder, tmp_path, small_search, query, settings
 ):
-    assert _explained(_held_out(query(spark, planted_folder, str(tmp_path), small_search))) > 0.85
+    predictions = to_pandas(query(spark, planted_folder, str(tmp_path), small_search))
+    assert _explained(_held_out(predictions)) > 0.85
     manifest = ModelStore(spark, str(tmp_path)).manifest()
     assert {entry["scope"]: entry["setting"] for entry in manifest} == settings
 
 
-def test_spend_forests_stay_within_each_offers_training_amounts(spark, planted_folder):
-    rows = to_pandas(modelling.fit_forest_spend(spark, planted_folder))
+def test_spend_forests_stay_within_each_offers_training_amounts(planted_result):
+    rows = planted_result("fit_forest_spend")
     assert _explained(rows[rows.split == "test"]) > 0.85
     for _, offer in rows.groupby("offer_id"):
         seen = offer[offer.split == "train"].amount
@@ -103,3 +108,71 @@ def test_the_saved_term_list_names_the_columns_of_the_design(spark, planted_fold
     assert len(terms) == 12 + 13 * 4
     used = design.select("term_index", "term").distinct().collect()
     assert all(terms[index] == term for index, term in used)
+
+
+@pytest.mark.parametrize("name", sorted(all_queries().keys() - set(sql.names())))
+def test_a_query_without_a_statement_has_its_columns_types_and_key(planted_result, name):
+    assert len(planted_result(name)) > 0 or name.startswith("ingest_")
+
+
+@pytest.mark.parametrize(
+    ("name", "search"),
+    [("tune_completion_model", COMPLETION_SEARCH), ("tune_spend_models", SPEND_SEARCH)],
+)
+def test_one_search_saves_its_folds_and_its_refitted_winners(
+    spark, planted_result, planted_outputs, name, search
+):
+    folds = planted_result(name)
+    store = ModelStore(spark, str(planted_outputs / name))
+    assert_same_rows(store.search(search), folds.itertuples(index=False))
+    winners = folds[folds.is_best & (folds.fold == 0)].setting
+    assert sorted(winners) == sorted(m["setting"] for m in store.manifest() if m["setting"] != "mean")
+
+
+def test_skewed_fits_leave_out_refunds_and_stay_positive(spark, tmp_path):
+    tables = planted_campaign(customers=300)
+    tables["offer_events"] += story("c1", "R 700 twin-old; V 701 twin-old; C 702 twin-old; T 702 -5")
+    folder = write_inputs(spark, tmp_path, tables)
+    assert modelling.offer_spend_rows(spark, folder).where("amount = -5").count() == 1
+    fitted = to_pandas(modelling.fit_skewed_spend(spark, folder))
+    assert fitted[["amount", "gamma_fit", "tweedie_fit"]].min(axis=None) > 0
+
+
+def test_every_member_gets_the_best_scored_offers_and_the_forecast_counts_them(planted_result):
+    pairs = planted_result("score_spend_uplift").merge(planted_result("score_completion"))
+    difficulty = pairs.offer_id.map({"twin-young": 2, "twin-old": 2, "rare": 50})
+    pairs["expected"] = (pairs.uplift_rev - difficulty) * pairs.probability
+    best = pairs[pairs.expected >= 0].groupby("person").expected.max()
+    firsts = planted_result("recommend_all_customers").query("offer_rank == 1").set_index("person")
+    assert firsts.expected_uplift.to_dict() == pytest.approx(best.to_dict())
+
+    sends = planted_result("send_plan_forecast").set_index("offer_id").sends
+    assert sends.sum() == pairs.person.nunique()
+    assert sends["twin-old"] == (firsts.offer_id == "twin-old").sum()
+    answer = planted_result("recommend_offers").query("request_id == 1 and offer_rank == 1")
+    assert list(answer.offer_id) == [firsts.offer_id["c20"]]
+
+
+def test_reloaded_models_change_no_prediction_and_splits_agree(planted_result):
+    assert not planted_result("reload_saved_models").n_changed.any()
+    split = planted_result("holdout_split")
+    assert len(split.merge(planted_result("train_completion_model"))) == len(split)
+    assert (split.split == "test").mean() == pytest.approx(0.2, abs=0.03)
+
+
+def test_diagnostics_inspect_saved_linear_models(spark, planted_folder, tmp_path, monkeypatch):
+    linear = TrainingSettings(
+        classifiers=[Candidate("logistic", LogisticLearner())],
+        regressors=[Candidate("gamma", LinearLearner("gamma"))],
+    )
+    training = train_models(Campaign.read(spark, planted_folder, reuse_timeline=True), linear)
+    training.save(str(tmp_path))
+    monkeypatch.delattr(modelling, "train_models")
+    saved = spark, planted_folder, str(tmp_path)
+
+    assert_same_rows(modelling.train_and_evaluate(*saved), training.scores())
+    overall = to_pandas(modelling.completion_calibration(*saved).where("scope = 'all'"))
+    assert overall.n.sum() == training.completion_predictions().where("split = 'test'").count()
+    shares = to_pandas(modelling.feature_importances(*saved)).set_index("feature")
+    leading = shares.groupby(["role", "scope"]).importance.idxmax()
+    assert list(leading) == ["income", "age", "constant", "income", "income"]

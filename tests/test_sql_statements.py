@@ -9,6 +9,7 @@ from promolens.queries import sql
 from promolens.queries.directory import all_queries
 from promolens.sources.schemas import INPUTS
 from tests.comparisons import assert_same_rows, to_pandas
+from tests.shapes import assert_shape
 
 QUERIES = all_queries()
 EXACT = [name for name in sql.names() if name in QUERIES]
@@ -28,7 +29,7 @@ def _assert_matches(spark, folder, name):
     with _database(folder) as database:
         expected = database.sql(sql.statement(name))
         assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+        assert_same_rows(assert_shape(name, result), expected.fetchall())
     return result
 
 
