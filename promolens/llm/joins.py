@@ -2,38 +2,19 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from promolens.functions.skew import salted_lookup
 
 MAX_BROADCAST_BYTES = 16 * 2**20
-_ROW_OVERHEAD_BYTES = 32
-_FIELD_BYTES = 8
-
-
-def _bytes(value: Column, kind: DataType) -> Column:
-    """About how much memory a value takes in a row."""
-    own = F.lit(_FIELD_BYTES).cast("long")
-    if isinstance(kind, (StringType, BinaryType)):
-        content = F.octet_length(value)
-    elif isinstance(kind, StructType):
-        content = sum(_bytes(value[field.name], field.dataType) for field in kind)
-    elif not isinstance(kind, ArrayType):
-        return own
-    elif isinstance(kind.elementType, (StringType, BinaryType, StructType, ArrayType)):
-        content = F.aggregate(value, own, lambda total, x: total + _bytes(x, kind.elementType))
-    else:
-        content = F.array_size(value) * own
-    return own + F.coalesce(content, F.lit(0))
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, salt_by: str) -> DataFrame:
-    """Left-join a stored dimension: by broadcast if it measures small, and otherwise salted.
+    """Left-join a stored and usually small table: by broadcast if it measures so, else salted.
 
     ``salt_by`` is an SQL expression on the facts that varies among the rows of one key.
     """
-    row_bytes = _bytes(F.struct("*"), dimension.schema) + _ROW_OVERHEAD_BYTES
-    if (dimension.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+    size = dimension.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    if size <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(dimension), key, "left")
     return salted_lookup(facts, dimension, key, salt_by)
 

@@ -96,7 +96,7 @@ def filter_quality(
         judged = _judge(work.store(grade_documents(docs, settings)), labels, settings)
         rejected = store(judged.where("NOT kept").select("case_key", "kept").distinct())
     rows = docs.select(whole_row(), _case_key(settings))
-    marked = lookup(rows, rejected, "case_key", salt_by="document.doc_id")
+    marked = salted_lookup(rows, rejected, "case_key", salt_by="document.doc_id")
     return marked.where("kept IS NULL").select("document.*")
 
 

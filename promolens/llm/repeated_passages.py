@@ -15,6 +15,7 @@ copies like any others, so all of them lose their text.
 """
 
 import itertools
+import math
 from collections.abc import Iterator
 from operator import itemgetter
 
@@ -25,10 +26,9 @@ from pyspark.sql import functions as F
 
 from promolens.functions.expressions import named
 from promolens.functions.frames import union_all
-from promolens.functions.skew import spread
+from promolens.functions.skew import salted_lookup, spread
 from promolens.llm.arrays import flat_bytes, list_column, sliced
 from promolens.llm.bwt import SHARD_BYTES, repeated_intervals
-from promolens.llm.joins import lookup
 from promolens.llm.text import bind, content_key, doc_id, whole_row, whole_text
 from promolens.llm.winnowing import Winnower
 from promolens.llm.workspace import Workspace, store
@@ -36,6 +36,8 @@ from promolens.llm.workspace import Workspace, store
 MIN_BYTES = 400
 MAX_GROUP_BYTES = 2**20
 
+# Shorter anchors are fewer, but more often shared by stretches that hold no repeat.
+_FIRST_ANCHOR_SHARE = 0.4
 _STRETCHES = "array<struct<anchor: long, start: long, end: long, recurs: boolean>>"
 _WHOLE = ("key", "0L AS start", "n_bytes AS end")
 
@@ -50,13 +52,19 @@ def cut_repeats(
     """
     if min_bytes < 1:
         raise ValueError("A repeat is at least one byte long.")
-    content = whole_text().cast("binary")
-    rows = docs.select(whole_row(), doc_id(), content_key(content).alias("key"), content.alias("content"))
+    content = whole_text().cast("binary").alias("content")
+    rows = docs.select(whole_row(), doc_id(), content_key(content).alias("key"), content)
     with Workspace(docs.sparkSession, "repeats") as work:
         strings = rows.where(F.length("content") >= min_bytes).drop("document")
-        search = _Search(min_bytes, max_group_bytes, work)
-        spans = store(_maximal_runs(search.intervals(strings, max(2 * min_bytes // 5, 1), "doc_id")))
-    cut = lookup(rows, spans, "key", salt_by="doc_id").withColumn("spans", F.coalesce("spans", F.array()))
+        anchor_bytes = math.ceil(_FIRST_ANCHOR_SHARE * min_bytes)
+        found = _Search(min_bytes, max_group_bytes, work).intervals(strings, anchor_bytes, "doc_id")
+        spans = store(_maximal_runs(found))
+    cut = salted_lookup(rows.drop("content"), spans, "key", salt_by="doc_id").withColumns(
+        {
+            "content": whole_text("document.text").cast("binary"),
+            "spans": F.coalesce("spans", F.array()),
+        }
+    )
     return cut.select(
         "document",
         F.length("content").cast("long").alias("n_bytes"),
@@ -88,8 +96,9 @@ class _Search:
         """Repeated intervals ``key, start, end``, which may overlap, of ``key`` and ``content``."""
         outlines = self._work.store(_outlines(strings, self._min_bytes, anchor_bytes))
         cuts = self._work.store(self._shared_stretches(outlines))
+        counts = outlines.selectExpr("key", "copies AS count")
         stretches = self._work.store(
-            lookup(strings, cuts, "key", salt_by)
+            salted_lookup(strings, cuts, "key", salt_by, counts=counts)
             .where("stretches IS NOT NULL")
             .dropDuplicates(["key"])
             .select(F.col("key").alias("owner"), F.inline(_cut_out()))
@@ -97,7 +106,7 @@ class _Search:
         )
         found = self._work.store(self._within_groups(stretches, anchor_bytes))
         placed = (
-            lookup(stretches.select("key", "owner", "offset"), found, "key", "owner, offset")
+            salted_lookup(stretches.select("key", "owner", "offset"), found, "key", "owner, offset")
             .where("start IS NOT NULL")
             .selectExpr("owner AS key", "offset + start AS start", "offset + end AS end")
         )
@@ -106,11 +115,11 @@ class _Search:
     def _shared_stretches(self, outlines: DataFrame) -> DataFrame:
         """Per string, the stretches whose anchor stands in more than one place."""
         stretches = outlines.selectExpr("key", "inline(stretches)")
-        places = stretches.groupBy("anchor").agg(*named(places="sum(1 + int(recurs))"))
-        shared = self._work.store(places.where("places > 1"))
+        places = stretches.groupBy("anchor").agg(*named(count="sum(1 + int(recurs))"))
+        shared = self._work.store(places.where("count > 1"))
         return (
-            lookup(stretches, shared, "anchor", salt_by="key, start")
-            .where("places IS NOT NULL")
+            salted_lookup(stretches, shared, "anchor", salt_by="key, start", counts=shared)
+            .where("count IS NOT NULL")
             .groupBy("key")
             .agg(*named(stretches="collect_list(struct(anchor, start, end, recurs))"))
         )
@@ -131,7 +140,7 @@ class _Search:
         # Once the anchor is the whole window, a group is one window in stretches of a few lengths.
         divisible = anchor_bytes < self._min_bytes
         too_large = (F.col("load") > self._max_group_bytes) & F.lit(divisible)
-        grouped = lookup(distinct, undecided, "anchor", salt_by="key").where("load IS NOT NULL")
+        grouped = salted_lookup(distinct, undecided, "anchor", "key").where("load IS NOT NULL")
         found = [
             distinct.where("copies > 1").selectExpr(*_WHOLE),
             _merge_groups(grouped.where(~too_large), self._min_bytes),

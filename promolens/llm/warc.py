@@ -24,9 +24,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from promolens.functions.expressions import named
 from promolens.functions.frames import union_all
-from promolens.functions.skew import spread
+from promolens.functions.skew import salted_lookup, spread
 from promolens.llm.arrays import SLICE_BYTES, sliced
-from promolens.llm.joins import lookup
 from promolens.llm.task_files import MANIFEST, create_file, open_file, require_empty
 from promolens.llm.text import content_key, whole_text
 from promolens.llm.warc_records import header_block, pack_record, read_records, split_http
@@ -96,11 +95,11 @@ def _revisits(captures: DataFrame, work: Workspace) -> DataFrame:
     headers = work.store(_numbered(captures.selectExpr("page", "digest", *sizes)))
     originals = work.store(
         headers.groupBy("digest")
-        .agg(*named(original="max(struct(page, serial))", n_pages="count(*)"))
-        .where("n_pages > 1")
+        .agg(*named(original="max(struct(page, serial))", count="count(*)"))
+        .where("count > 1")
     )
     return (
-        lookup(headers, originals, "digest", salt_by="serial")
+        salted_lookup(headers, originals, "digest", salt_by="serial", counts=originals)
         .where("serial != original.serial")
         .selectExpr(*headers.columns, "original.page AS original", "X'' AS payload")
     )
@@ -219,5 +218,5 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     responses = records.where("record_type = 'response'")
     payloads = responses.selectExpr("record_id AS refers_to_record", "payload")
     revisits = records.where("record_type = 'revisit'").drop("payload")
-    filled = lookup(revisits, payloads, "refers_to_record", salt_by="record_id")
+    filled = salted_lookup(revisits, payloads, "refers_to_record", salt_by="record_id")
     return responses.unionByName(filled).selectExpr("page_id", "url", "string(payload) AS html")
