@@ -45,6 +45,7 @@ def salted_lookup(
     salt_by: str,
     rows_per_slice: int = ROWS_PER_SLICE,
     counts: DataFrame | None = None,
+    hint: str | None = None,
 ) -> DataFrame:
     """Left-join a dimension of any size to facts whose ``key`` is skewed or often null.
 
@@ -52,7 +53,7 @@ def salted_lookup(
     keys' dimension rows are repeated per slice. The list of frequent keys is the one thing that is
     broadcast, so its length is limited; a key beyond it holds under a thousandth of the facts and
     joins unsalted, with the same result. ``counts``, the ``count`` of at least the frequent keys,
-    saves a pass over the facts.
+    saves a pass over the facts, and ``hint`` fixes the strategy of the join.
     """
     if counts is None:
         counts = facts.where(f"{key} IS NOT NULL").groupBy(key).count()
@@ -69,6 +70,8 @@ def salted_lookup(
     salted_dimension = dimension.join(hot_keys, key, "left").selectExpr(
         *dimension.columns, "explode(sequence(0L, coalesce(slices, 1) - 1)) AS salt"
     )
+    if hint:
+        salted_dimension = salted_dimension.hint(hint)
     return salted_facts.join(salted_dimension, [key, "salt"], "left").drop("salt")
 
 
