@@ -55,10 +55,11 @@ def _sensitivities(model: Model, rows: DataFrame) -> Counter:
         name: f"if(held = '{name}', {double_literal(mean)}, {name})"
         for name, mean in zip(features, means)
     }
+    others = [name for name in rows.columns if name not in held]
     variants = (
         predict(model, rows, "as_is")
         .selectExpr("*", f"explode(array{tuple(features)}) AS held")
-        .select(*[name for name in rows.columns if name not in held], "as_is", "held", *named(**held))
+        .select(*others, "as_is", "held", *named(**held))
     )
     changes = predict(model, variants, "without").groupBy("held")
     return Counter(dict(changes.agg(*named(change="avg(pow(without - as_is, 2))")).collect()))
@@ -77,8 +78,9 @@ def feature_importances(
     for model in models:
         weights = _split_gains(model) or _sensitivities(model, rows_of(model))
         weights = weights if weights.total() else Counter(constant=1.0)
+        owner = {"role": model.role, "scope": model.scope}
         rows += [
-            dict(role=model.role, scope=model.scope, feature=name, importance=weight / weights.total())
+            owner | {"feature": name, "importance": weight / weights.total()}
             for name, weight in weights.items()
         ]
     schema = "role STRING, scope STRING, feature STRING, importance DOUBLE"

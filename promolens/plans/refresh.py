@@ -85,7 +85,8 @@ class FunnelStore:
         new = {day for day in sizes.keys() - merged if through_day is None or day <= through_day}
         outdated = any(sizes.get(day, size) != size for day, size in merged.items())
         outdated = outdated or not self._catalogue_fits()
-        if outdated and (lost := [day for day in sorted(merged) if sizes.get(day, 0) < merged[day]]):
+        lost = [day for day in sorted(merged) if sizes.get(day, 0) < merged[day]]
+        if outdated and lost:
             raise StaleFunnelError(f"Cannot restate the funnel: load days {lost} have lost rows.")
         if not (outdated or new):
             return

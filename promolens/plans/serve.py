@@ -81,7 +81,7 @@ def deploy(
 ) -> tuple[str, str]:
     """Save a campaign's tables for serving, and return their folder and that of the models.
 
-    Models are trained by ``settings`` and saved beside the tables, unless ``models_folder`` has them.
+    Without a ``models_folder``, models are trained by ``settings`` and saved beside the tables.
     """
     tables_folder = f"{folder}/tables"
     save_tables(campaign, SavedCampaign(campaign.spark, tables_folder))

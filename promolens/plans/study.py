@@ -37,8 +37,8 @@ def run_campaign_study(
     """Prepare tables, report lift, train models and answer requests; return a summary per offer.
 
     Each stage reads what the earlier ones saved under ``output_folder`` and is skipped if its own
-    output is complete, so a stopped study resumes at the first unfinished stage. A stage's arguments
-    are saved with it, and resuming with others is refused: they need a new output folder.
+    output is complete, so a stopped study resumes at the first unfinished stage. A stage's
+    arguments are saved with it, and resuming with others is refused: they need a new output folder.
     """
     tables_folder, models_folder = f"{output_folder}/tables", f"{output_folder}/models"
 

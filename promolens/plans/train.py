@@ -139,7 +139,7 @@ def train_models(
 
 
 def evaluate_models(tables: CampaignTables, models: ModelSet, seed: int = SEED) -> Training:
-    """Predict a campaign's rows with models fitted earlier; ``seed`` should be the one used then."""
+    """Predict a campaign's rows with saved models; ``seed`` should be that of their training."""
     verdicts = completion_predictions(models.completion, labelled_receipts(tables.features, seed))
     spend = _spend_trainer(tables, {model.role for model in models}, TrainingSettings(seed=seed))
     return Training(

@@ -1,7 +1,7 @@
 """Append-only Parquet tables that take in one delivery at a time, all or nothing.
 
 Every few deliveries, the tables that batches look things up in are condensed into a snapshot, which
-opens a new subfolder: an *era*. A batch lists only the present era, and reads only the entries in it
+opens a new subfolder: an *era*. A batch lists only the present era, and reads only its entries
 and the snapshot's partitions that it touches. Earlier eras stay as they are, so nothing is deleted,
 and a snapshot that is interrupted is simply made again after the next delivery.
 """
@@ -107,7 +107,8 @@ class Journal:
     def _shelves(folder: Folder, snapshot: Snapshot, near: DataFrame | None) -> list[Folder]:
         names = {name for name in folder.names() if name.startswith("shelf=")}
         if near is not None:
-            names &= {f"shelf={row[0]}" for row in near.selectExpr(snapshot.shelf).distinct().collect()}
+            touched = near.selectExpr(snapshot.shelf).distinct().collect()
+            names &= {f"shelf={shelf}" for (shelf,) in touched}
         return [folder / name for name in sorted(names)]
 
     @contextmanager

@@ -126,12 +126,14 @@ def test_one_search_saves_its_folds_and_its_refitted_winners(
     store = ModelStore(spark, str(planted_outputs / name))
     assert_same_rows(store.search(search), folds.itertuples(index=False))
     winners = folds[folds.is_best & (folds.fold == 0)].setting
-    assert sorted(winners) == sorted(m["setting"] for m in store.manifest() if m["setting"] != "mean")
+    refitted = [entry["setting"] for entry in store.manifest() if entry["setting"] != "mean"]
+    assert sorted(winners) == sorted(refitted)
 
 
 def test_skewed_fits_leave_out_refunds_and_stay_positive(spark, tmp_path):
     tables = planted_campaign(customers=300)
-    tables["offer_events"] += story("c1", "R 700 twin-old; V 701 twin-old; C 702 twin-old; T 702 -5")
+    refund = story("c1", "R 700 twin-old; V 701 twin-old; C 702 twin-old; T 702 -5")
+    tables["offer_events"] += refund
     folder = write_inputs(spark, tmp_path, tables)
     assert modelling.offer_spend_rows(spark, folder).where("amount = -5").count() == 1
     fitted = to_pandas(modelling.fit_skewed_spend(spark, folder))

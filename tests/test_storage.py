@@ -103,7 +103,8 @@ def test_what_a_delivery_lists_and_reads_stops_growing(spark, tmp_path, monkeypa
     monkeypatch.setattr("promolens.sources.journal.DELIVERIES_PER_ERA", 4)
     calls, locate = [], Folder._locate
     monkeypatch.setattr(Folder, "_locate", lambda *given: calls.append(given) or locate(*given))
-    schemas, snapshots = dict.fromkeys(["seen", "out"], "id BIGINT"), {"seen": Snapshot("id % 8", ["id"])}
+    schemas = dict.fromkeys(["seen", "out"], "id BIGINT")
+    snapshots = {"seen": Snapshot("id % 8", ["id"])}
     journal, costs = Journal(spark, str(tmp_path), schemas, snapshots), []
     for number in range(16):
         calls.clear()
