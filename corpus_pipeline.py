@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate twice, mix and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the input tables. All but the last
-return the columns of ``docs``, extra ones included. Null and empty texts fail the first stage, and
-repeated rows leave the second as one; each operator states what it does with them by itself. An
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the input tables. All but the
+last return the columns of ``docs``, extra ones included. Null and empty texts fail the first stage,
+and repeated rows leave the second as one; each operator states what it does with them by itself. An
 empty table passes through as an empty table.
 """
 
@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents; each result is written as Parquet and read back."""
+    """Apply the stages to the folder's documents, writing each result as Parquet for the next."""
     *earlier, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with Workspace(spark, "pipeline") as work:
