@@ -58,18 +58,20 @@ class FunnelStore:
         """Take in new parsed log rows, unless a delivery of that name has been merged before."""
         if self._journal.has(delivery):
             return
+        self._require_feed(daily=False)
         if not self._catalogue_fits():
             raise StaleFunnelError(
                 "The catalogue has changed in a way that can alter saved outcomes. "
                 "Restate the funnel from the whole log before merging more deliveries."
             )
-        with self._journal.append(delivery, self._journal.notes() | self._terms) as entry:
+        with self._journal.append(delivery, self._terms) as entry:
             self._add(entry, usable_events(parsed))
 
     def restate(self, parsed: DataFrame, delivery: str) -> None:
         """Attribute the whole log again, all rows merged so far included, and save what differs."""
+        self._require_feed(daily=False)
         if not self._journal.has(delivery):
-            with self._journal.append(delivery, self._journal.notes() | self._terms) as entry:
+            with self._journal.append(delivery, self._terms) as entry:
                 self._correct(entry, usable_events(parsed))
 
     def merge_days(self, log: DataFrame, through_day: int | None = None) -> None:
@@ -78,6 +80,7 @@ class FunnelStore:
         Each day's number of rows is remembered. If a merged day has grown since, or the catalogue
         no longer fits, the funnel is restated; ``log`` must then still hold all merged rows.
         """
+        self._require_feed(daily=True)
         sizes = dict(log.groupBy("load_day").count().collect())
         if None in sizes:
             raise ValueError(f"{sizes[None]} rows of the log have no load_day.")
@@ -125,6 +128,11 @@ class FunnelStore:
         counts = _net_copies(self._journal.read("organic"))
         return repeat_rows(counts, "copies").drop("copies", "copy")
 
+    def _require_feed(self, daily: bool) -> None:
+        """Named deliveries are not counted by day, so mixing the two could repeat or lose rows."""
+        if (notes := self._journal.notes()) and ("loads" in notes) != daily:
+            raise StaleFunnelError("A funnel takes either daily loads or named deliveries.")
+
     @cached_property
     def _terms(self) -> dict[str, Any]:
         """All that attribution reads from the catalogue."""

@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     # These two let different plans, and the sessions of streaming batches, share those classes.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A crowded hour is cut to its largest purchases before the shuffle only up to this rank.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
 }
 
 

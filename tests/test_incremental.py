@@ -70,17 +70,34 @@ def test_days_that_arrive_in_two_parts_are_merged_whole(spark, tmp_path):
         _refresh(spark, tmp_path, SHORT_OFFERS, log[1:])
 
 
-def test_a_catalogue_that_gains_an_advertisement_restates_or_refuses(spark, tmp_path):
-    log = story("p", "R 0 bogo; V 1 bogo; C 5 bogo; T 5 20; T 5 7")
-    _refresh(spark, tmp_path, OFFERS[:1], log)
-    late = story("p", "R 2 inf3; V 3 inf3", load_day=1)
-    delivery = campaign_of(spark, offers=OFFERS, offer_events=late)
-    with pytest.raises(StaleFunnelError, match="catalogue"):
-        FunnelStore(spark, str(tmp_path), delivery.catalogue).merge(delivery.parsed_log, "late")
-    _refresh(spark, tmp_path, OFFERS, log + late)
+EARLY = story("p", "R 0 bogo; V 1 bogo; C 5 bogo; T 5 20; T 5 7")
+LATE_ADVERT = story("p", "R 2 inf3; V 3 inf3", load_day=1)
+
 
+def test_a_changed_catalogue_restates_the_daily_funnel(spark, tmp_path):
+    _refresh(spark, tmp_path, OFFERS[:1], EARLY)
+    _refresh(spark, tmp_path, OFFERS, EARLY + LATE_ADVERT)
     shorter = [("bogo", "bogo", 5, 5, 0.1, []), *OFFERS[1:]]
-    _refresh(spark, tmp_path, shorter, log + late)
+    _refresh(spark, tmp_path, shorter, EARLY + LATE_ADVERT)
+
+
+def test_a_changed_catalogue_stops_deliveries_until_the_funnel_is_restated(spark, tmp_path):
+    def open_store(offers, log):
+        given = campaign_of(spark, offers=offers, offer_events=log)
+        return FunnelStore(spark, str(tmp_path), given.catalogue), given.parsed_log
+
+    store, early = open_store(OFFERS[:1], EARLY)
+    store.merge(early, "early")
+    store, late = open_store(OFFERS, LATE_ADVERT)
+    with pytest.raises(StaleFunnelError, match="catalogue"):
+        store.merge(late, "late")
+    with pytest.raises(StaleFunnelError, match="either"):
+        store.merge_days(late)
+    store.restate(early, "restated")
+    store.merge(late, "late")
+    funnel, organic = brute_force.attribute(OFFERS, EARLY + LATE_ADVERT)
+    assert_same_rows(store.receipts(), funnel)
+    assert_same_rows(store.organic_purchases(), organic)
 
 
 def test_the_refresh_query_ends_at_the_batch_funnel(spark, odd_folder, campaign):
