@@ -4,12 +4,13 @@ Every row is handled by itself and nothing is shuffled, so repeated rows give re
 A null text is empty and has no tokens. Texts of any length are encoded whole.
 """
 
+import codecs
 import string
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,23 +19,45 @@ from promolens.llm.arrays import binary_column, bounds_of, flat_bytes, list_colu
 from promolens.llm.text import doc_id, whole_text
 from promolens.llm.vocabulary import Vocabulary, byte_characters
 
-_MEMO_BYTES = 16 * 2**20
-_PIECES_PER_CALL = 4096
+_MEMO_PIECES = 400_000
+_MEMO_PIECE_BYTES = 40
 _ROWS_PER_DECODE = 256
+_CUT_BETWEEN, _CUT_BEFORE = 1, 2
 
 
 def _certain_cuts() -> np.ndarray:
-    """For each pair of bytes, whether the split pattern ends a match between them in any text."""
-    wide_spaces = [chr(point) for point in range(0x80, 0x3001) if chr(point).isspace()]
-    space_endings = {space.encode()[-1] for space in wide_spaces}
-    never_space = sorted({*range(0x21, 0x7F), *range(0x80, 0xC0)} - space_endings)
+    """For each pair of bytes, where the split pattern starts a match whatever surrounds them."""
+    wide_spaces = [chr(point).encode() for point in range(0x80, 0x3001) if chr(point).isspace()]
+    visible = set(range(0x21, 0x7F))
+    ends_no_space = sorted(visible | set(range(0x80, 0xC0)) - {space[-1] for space in wide_spaces})
+    starts_no_space = sorted(visible | set(range(0xC0, 0x100)) - {space[0] for space in wide_spaces})
     alphanumeric = list((string.ascii_letters + string.digits).encode())
-    cuts = np.zeros((256, 256), bool)
-    cuts[np.ix_(never_space, list(string.whitespace.encode()))] = True
-    cuts[np.ix_(alphanumeric, list(string.punctuation.encode()))] = True
+    cuts = np.zeros((256, 256), np.uint8)
+    cuts[np.ix_(ends_no_space, list(string.whitespace.encode()))] = _CUT_BETWEEN
+    cuts[np.ix_(alphanumeric, list(string.punctuation.encode()))] = _CUT_BETWEEN
+    cuts[ord(" "), starts_no_space] = _CUT_BEFORE
     return cuts.ravel()
 
 
+class _PieceIds(dict):
+    """Maps a piece of text to its packed ids, and remembers a bounded number of short ones."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._merge = tokenizer.model.tokenize
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._byte_table = "".join(byte_characters())
+
+    def __missing__(self, piece: bytes) -> bytes:
+        if piece.removeprefix(b" ").decode().isalpha():
+            tokens = self._merge(codecs.charmap_decode(piece, "strict", self._byte_table)[0])
+        else:
+            tokens = [token for word, _ in self._split(piece.decode()) for token in self._merge(word)]
+        packed = array("i", [token.id for token in tokens]).tobytes()
+        if len(piece) <= _MEMO_PIECE_BYTES and len(self) < _MEMO_PIECES:
+            self[piece] = packed
+        return packed
+
+
 class Encoder:
     """Encodes columns of text, and gives the tokenizer each distinct piece of them only once.
 
@@ -42,44 +65,25 @@ class Encoder:
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+        self._piece_ids = _PieceIds(tokenizer)
         self._cuts = _certain_cuts()
-        self._forget()
-
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.binary())
-        self._piece_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         content, bounds = flat_bytes(texts)
+        kinds = self._cuts[content[:-1].astype(np.uint16) << 8 | content[1:]]
         cut = np.zeros(len(content) + 1, bool)
-        cut[1:-1] = self._cuts[content[:-1].astype(np.uint16) << 8 | content[1:]]
+        cut[1:-1] = kinds == _CUT_BETWEEN
+        cut[:-2] |= kinds == _CUT_BEFORE
         cut[bounds] = True
         piece_bounds = np.flatnonzero(cut)
         pieces = binary_column(content, piece_bounds).dictionary_encode()
-        ids = self._encode_distinct(pieces.dictionary).take(pieces.indices)
-        return list_column(ids.values, ids.offsets.to_numpy()[piece_bounds.searchsorted(bounds)])
-
-    def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
-        if self._pieces.nbytes + self._piece_ids.nbytes > _MEMO_BYTES:
-            self._forget()
-        slots = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().copy()
-        unseen = pieces.filter(slots < 0)
-        slots[slots < 0] = len(self._pieces) + np.arange(len(unseen))
-        encoded = [
-            self._call_tokenizer(unseen.slice(first, _PIECES_PER_CALL))
-            for first in range(0, len(unseen), _PIECES_PER_CALL)
-        ]
-        self._pieces = pa.concat_arrays([self._pieces, unseen])
-        self._piece_ids = pa.concat_arrays([self._piece_ids, *encoded])
-        return self._piece_ids.take(slots)
-
-    def _call_tokenizer(self, pieces: pa.Array) -> pa.ListArray:
-        texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(encoding.word_ids, minlength=len(texts))
-        return list_column(np.array(encoding.ids, np.int32), bounds_of(lengths))
+
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array([self._piece_ids[piece] for piece in distinct], pa.large_binary())
+        id_bytes, id_bounds = flat_bytes(packed.take(pieces.indices))
+        ids = id_bytes.view(np.int32)
+        return list_column(ids, id_bounds[piece_bounds.searchsorted(bounds)] // ids.itemsize)
 
 
 class Decoder:
