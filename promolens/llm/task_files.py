@@ -5,11 +5,10 @@ repeated task leaves nothing half-written in view. The set of files counts once
 the manifest table that lists them.
 """
 
-import os
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,14 +25,18 @@ def require_empty(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"{folder} is not empty.")
 
 
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder if urlsplit(folder).scheme else os.path.abspath(folder))
+def full_address(spark: SparkSession, folder: str) -> str:
+    """The URI by which tasks reach the folder that Spark means by this path."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    # Hadoop and Arrow have different names for the scheme of S3.
+    return re.sub("^s3a:", "s3:", system.makeQualified(path).toUri().toASCIIString())
 
 
 @contextmanager
-def create_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
+def create_file(address: str, name: str) -> Iterator[pa.NativeFile]:
     """A stream to a file that appears under its name when the block ends without error."""
-    system, path = _locate(folder)
+    system, path = fs.FileSystem.from_uri(address)
     system.create_dir(path)
     attempt = f"{path}/.{name}.{uuid.uuid4().hex}"
     with system.open_output_stream(attempt, compression=None, buffer_size=2**20) as stream:
@@ -41,7 +44,7 @@ def create_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     system.move(attempt, f"{path}/{name}")
 
 
-def open_file(folder: str, name: str) -> pa.NativeFile:
+def open_file(address: str, name: str) -> pa.NativeFile:
     """A file for random access."""
-    system, path = _locate(folder)
+    system, path = fs.FileSystem.from_uri(address)
     return system.open_input_file(f"{path}/{name}")

@@ -24,7 +24,7 @@ from promolens.llm.addressable_codes import CodeReader, pack_codes
 from promolens.llm.arrays import binary_column, bounds_of, sliced
 from promolens.llm.bpe import Encoder
 from promolens.llm.joins import lookup, total_before
-from promolens.llm.task_files import MANIFEST, create_file, open_file, require_empty
+from promolens.llm.task_files import MANIFEST, create_file, full_address, open_file, require_empty
 from promolens.llm.text import doc_id, whole_text
 from promolens.llm.vocabulary import Vocabulary
 from promolens.llm.workspace import Workspace, store
@@ -48,6 +48,7 @@ def write_tokens(
     """Encode all documents into a new or empty folder. A task holds one segment at a time."""
     spark = docs.sparkSession
     require_empty(spark, folder)
+    address = full_address(spark, folder)
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = sliced(batches, "text")
@@ -57,7 +58,7 @@ def write_tokens(
         encoded = (_encode(rows, encoder, end_id) for rows in itertools.chain([first], slices))
         part = TaskContext.get().partitionId()
         name, listed = f"tokens-{part:06d}.dac", []
-        with create_file(folder, name) as file:
+        with create_file(address, name) as file:
             for documents, ids in _segments(encoded, segment_tokens):
                 listed.append(dict(part=part, file=name, offset=file.tell(), n_tokens=len(ids)))
                 file.write(struct.pack(_HEADER, _MAGIC, len(documents)) + documents.tobytes())
@@ -127,8 +128,8 @@ def _read_documents(folder: str, segment: dict) -> pa.RecordBatch:
 
 
 def _read_tokens(folder: str, requests: pa.RecordBatch) -> pa.RecordBatch:
-    tokens = []
-    for (name, offset), rows in itertools.groupby(requests.to_pylist(), itemgetter("file", "offset")):
+    tokens, segment = [], itemgetter("file", "offset")
+    for (name, offset), rows in itertools.groupby(requests.to_pylist(), segment):
         with open_file(folder, name) as file:
             _, codes = _open_segment(file, offset)
             tokens += [int(codes.ids(row["place"], row["place"] + 1)[0]) for row in rows]
@@ -139,11 +140,12 @@ class TokenStore:
     """The files that :func:`write_tokens` left in a folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
-        self.segments = spark.read.schema(f"{_SEGMENTS}, start long").parquet(f"{folder}/{MANIFEST}")
+        manifest = f"{folder}/{MANIFEST}"
+        self.segments = spark.read.schema(f"{_SEGMENTS}, start long").parquet(manifest)
+        self.folder = full_address(spark, folder)
 
     def documents(self) -> DataFrame:
-        """Per document: ``doc_id, start, n_tokens`` and ``ids``, as little-endian 32-bit integers."""
+        """Per document: ``doc_id, start, n_tokens`` and ``ids``, four little-endian bytes each."""
         folder = self.folder
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +155,7 @@ class TokenStore:
         return spread(self.segments, "file", "offset").mapInArrow(read, schema)
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
-        """The ``id`` at each ``position``, counted from 0; positions outside the store give no row."""
+        """The ``id`` at each ``position``, counted from 0; those outside the store give no row."""
         folder = self.folder
         last = f"(start + n_tokens - 1) DIV {SEGMENT_TOKENS}"
         stretches = self.segments.selectExpr(

@@ -26,7 +26,7 @@ from promolens.functions.expressions import named
 from promolens.functions.frames import union_all
 from promolens.functions.skew import salted_lookup, spread
 from promolens.llm.arrays import SLICE_BYTES, sliced
-from promolens.llm.task_files import MANIFEST, create_file, open_file, require_empty
+from promolens.llm.task_files import MANIFEST, create_file, full_address, open_file, require_empty
 from promolens.llm.text import content_key, whole_text
 from promolens.llm.warc_records import header_block, pack_record, read_records, split_http
 from promolens.llm.workspace import Workspace, store
@@ -65,7 +65,7 @@ def write_archives(
     spark = pages.sparkSession
     require_empty(spark, folder)
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    writer = _ArchiveWriter(folder, date, gzip_level)
+    writer = _ArchiveWriter(full_address(spark, folder), date, gzip_level)
     payload = whole_text("html").cast("binary")
     captures = pages.select(
         F.struct(F.col("page_id").cast("long").alias("page_id"), "url").alias("page"),
@@ -73,8 +73,9 @@ def write_archives(
         payload.alias("payload"),
     )
     may_revisit = F.length("payload") >= min_revisit_bytes
+    shareable = captures.where(may_revisit)
     with Workspace(spark, "warc") as work:
-        parts = [_responses(captures.where(may_revisit)), _revisits(captures.where(may_revisit), work)]
+        parts = [_responses(shareable), _revisits(shareable, work)]
         if min_revisit_bytes > 0:
             parts.append(work.store(_numbered(captures.where(~may_revisit))))
         return store(union_all(parts).mapInArrow(writer.write_file, _FILES), f"{folder}/{MANIFEST}")
@@ -173,12 +174,13 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The response and revisit records of a folder, one task per file.
 
     ``payload_bytes`` and ``payload_digest`` describe the full payload, which only responses carry.
-    ``refers_to`` is the page id of a revisit's response. A payload that fails its digest is an error.
+    ``refers_to`` is the page id of a revisit's response. A wrong digest is an error.
     """
+    address = full_address(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (name for batch in batches for name in batch["file"].to_pylist()):
-            with open_file(folder, name) as file:
+            with open_file(address, name) as file:
                 rows, size = [], 0
                 for fields, block in read_records(file):
                     if fields["warc-type"] in ("response", "revisit"):

@@ -64,7 +64,7 @@ def test_odd_rows_survive_the_round_trip(spark, ranks, encode_by_tiktoken):
     assert Counter(map(tuple, decoded)) == Counter((doc_id, text or "") for doc_id, text in rows)
 
 
-def test_split_characters_and_unknown_ids_decode_to_the_replacement(spark, ranks, encode_by_tiktoken):
+def test_split_characters_and_unknown_ids_are_replaced(spark, ranks, encode_by_tiktoken):
     first_part = encode_by_tiktoken("日")[:1]
     rows = [(1, first_part), (2, None), (3, [None, -5, 10**6])]
     decoded = decode_documents(table(spark, rows, "doc_id long, ids array<int>"), ranks).collect()
@@ -106,7 +106,8 @@ def test_token_files_hold_all_documents_in_id_order(spark, tmp_path, sql_setting
     sql_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(15)
     rows = [(n, prose(rng, rng.randrange(200))) for n in rng.sample(range(800), 60)] + odd_texts()
-    docs, folder, vocabulary = documents(spark, rows), str(tmp_path / "ids"), Vocabulary.from_json()
+    docs, vocabulary = documents(spark, rows), Vocabulary.from_json()
+    folder = str(tmp_path / "token ids")
     written = write_tokens(docs, folder, vocabulary, end_id=2, segment_tokens=1000)
 
     found = written.documents().orderBy("start").collect()
