@@ -28,9 +28,9 @@ _CUT_BETWEEN, _CUT_BEFORE = 1, 2
 def _certain_cuts() -> np.ndarray:
     """For each pair of bytes, where the split pattern starts a match whatever surrounds them."""
     wide_spaces = [chr(point).encode() for point in range(0x80, 0x3001) if chr(point).isspace()]
-    visible = set(range(0x21, 0x7F))
-    ends_no_space = sorted(visible | set(range(0x80, 0xC0)) - {space[-1] for space in wide_spaces})
-    starts_no_space = sorted(visible | set(range(0xC0, 0x100)) - {space[0] for space in wide_spaces})
+    visible = range(0x21, 0x7F)
+    ends_no_space = [*visible, *set(range(0x80, 0xC0)) - {space[-1] for space in wide_spaces}]
+    starts_no_space = [*visible, *set(range(0xC0, 0x100)) - {space[0] for space in wide_spaces}]
     alphanumeric = list((string.ascii_letters + string.digits).encode())
     cuts = np.zeros((256, 256), np.uint8)
     cuts[np.ix_(ends_no_space, list(string.whitespace.encode()))] = _CUT_BETWEEN
@@ -48,10 +48,12 @@ class _PieceIds(dict):
         self._byte_table = "".join(byte_characters())
 
     def __missing__(self, piece: bytes) -> bytes:
+        # A run of letters is one match of the split pattern, and splitting costs more than merging.
         if piece.removeprefix(b" ").decode().isalpha():
             tokens = self._merge(codecs.charmap_decode(piece, "strict", self._byte_table)[0])
         else:
-            tokens = [token for word, _ in self._split(piece.decode()) for token in self._merge(word)]
+            words = self._split(piece.decode())
+            tokens = [token for word, _ in words for token in self._merge(word)]
         packed = array("i", [token.id for token in tokens]).tobytes()
         if len(piece) <= _MEMO_PIECE_BYTES and len(self) < _MEMO_PIECES:
             self[piece] = packed

@@ -51,7 +51,8 @@ def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.n
     """
     bases = bounds_of([len(transform) for transform in transforms])
     # A stable counting sort of a transform leads from each row to that of the suffix one shorter.
-    step = np.concatenate([base + bwt.argsort(kind="stable") for base, bwt in zip(bases, transforms)])
+    steps = [base + bwt.argsort(kind="stable") for base, bwt in zip(bases, transforms)]
+    step = np.concatenate(steps)
     first_symbol = np.concatenate(transforms)[step].astype(np.int64)
 
     def refine(heads: np.ndarray, tails: np.ndarray | int) -> tuple[np.ndarray, ...]:

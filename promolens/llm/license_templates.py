@@ -31,19 +31,21 @@ _BSD_CONDITIONS = """
     binary form must reproduce the above copyright notice, this list of conditions and the following
     disclaimer in the documentation and/or other materials provided with the distribution."""
 _BSD_ENDORSEMENT = """
-    Neither the name of the copyright holder nor the names of its contributors may be used to endorse
-    or promote products derived from this software without specific prior written permission."""
+    Neither the name of the copyright holder nor the names of its contributors may be used to
+    endorse or promote products derived from this software without specific prior written
+    permission."""
 _MIT_GRANT = """
-    Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-    associated documentation files (the "Software"), to deal in the Software without restriction,
-    including without limitation the rights to use, copy, modify, merge, publish, distribute,
-    sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
-    furnished to do so, subject to the following conditions: The above copyright notice and this
-    permission notice shall be included in all copies or substantial portions of the Software."""
+    Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+    and associated documentation files (the "Software"), to deal in the Software without
+    restriction, including without limitation the rights to use, copy, modify, merge, publish,
+    distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+    Software is furnished to do so, subject to the following conditions: The above copyright
+    notice and this permission notice shall be included in all copies or substantial portions of
+    the Software."""
 _ISC_GRANT = """
-    Permission to use, copy, modify, and/or distribute this software for any purpose with or without
-    fee is hereby granted, provided that the above copyright notice and this permission notice appear
-    in all copies."""
+    Permission to use, copy, modify, and/or distribute this software for any purpose with or
+    without fee is hereby granted, provided that the above copyright notice and this permission
+    notice appear in all copies."""
 
 
 def _gnu_templates(name: str, kind: str, version: str) -> tuple[Template, Template]:

@@ -98,8 +98,8 @@ class LicenseScanner:
         for match in sorted(match for pattern in possible for match in pattern.find(words)):
             if taken.isdisjoint(covered := range(match.first_word, match.last_word + 1)):
                 taken.update(covered)
-                start, end = spans[match.first_word][0], spans[match.last_word][1]
-                matches.append(dict(license=match.license, coverage=match.coverage, start=start, end=end))
+                place = {"start": spans[match.first_word][0], "end": spans[match.last_word][1]}
+                matches.append({"license": match.license, "coverage": match.coverage, **place})
         return sorted(matches, key=lambda match: match["start"])
 
 

@@ -29,7 +29,8 @@ def _grams(strings: pa.Array, context: int) -> tuple[list[np.ndarray], np.ndarra
     place = ranges(np.zeros_like(lengths), lengths)
     grams, packed = [], 0
     for back in range(context + 1):
-        packed = packed | np.where(place >= back, np.roll(symbols, back), _EDGE) << _SYMBOL_BITS * back
+        earlier = np.where(place >= back, np.roll(symbols, back), _EDGE)
+        packed = packed | earlier << _SYMBOL_BITS * back
         grams.append(packed | 1 << _SYMBOL_BITS * (back + 1))
     return grams, lengths
 

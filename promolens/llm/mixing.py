@@ -85,7 +85,7 @@ def _words_per_weight(sources: DataFrame, ceiling: Column, budget: float) -> flo
 
 
 def draw_copies(docs: DataFrame, rates: DataFrame, seed: int = SEED) -> DataFrame:
-    """Per row: the struct ``document``, its ``size``, ``source_size``, ``target`` and ``copies``."""
+    """Per row: the struct ``document``, then ``size, source_size, target, copies``."""
     coin = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id(), whole_text()), 11) / 2.0**53
     rows = docs.select(whole_row(), _source_key(), _size().alias("size"), coin.alias("coin"))
     keyed_rates = rates.select(_source_key(), "source_size", "target", "rate")

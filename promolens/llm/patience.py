@@ -3,6 +3,7 @@
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import pairwise
 
 Pair = tuple[int, int]
 
@@ -21,7 +22,7 @@ def align(text: Sequence[str], template: Sequence[str]) -> list[Pair]:
         if anchors:
             aligned += anchors
             fences = [(here.start - 1, there.start - 1), *anchors, (here.stop, there.stop)]
-            between = [(range(a + 1, c), range(b + 1, d)) for (a, b), (c, d) in zip(fences, fences[1:])]
+            between = [(range(a + 1, c), range(b + 1, d)) for (a, b), (c, d) in pairwise(fences)]
             gaps += filter(all, between)
     return sorted(aligned)
 

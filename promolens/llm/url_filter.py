@@ -62,14 +62,14 @@ def _path() -> Column:
 
 
 def seed_examples(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORDS) -> DataFrame:
-    """Examples for when there are no labels: a URL is ``rejected`` if its host has a listed word."""
+    """Examples in place of labels: a URL is ``rejected`` if its host has a listed word."""
     listed = F.arrays_overlap(F.split(_host(), "[^a-z]+"), F.lit(list(words)).cast("array<string>"))
     return pages.select("url", listed.alias("rejected"))
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two character models, and the score in bits per character above which URLs are blocked."""
+    """The two character models, and the bits per character above which a URL is blocked."""
 
     accepted: MarkovModel
     rejected: MarkovModel
@@ -82,8 +82,9 @@ class UrlModel:
         Repeated examples count once, and those with a null are ignored. Without training examples
         of both kinds nothing is blocked, and without held-out ones the threshold is 0.
         """
+        string = F.concat(_host(), _path()).alias("string")
         distinct = (
-            examples.select(F.concat(_host(), _path()).alias("string"), F.col("rejected").alias("label"))
+            examples.select(string, F.col("rejected").alias("label"))
             .where("string != '' AND label IS NOT NULL")
             .distinct()
         )
@@ -141,7 +142,9 @@ def _fitting_rule(rules: Sequence[UrlRule]) -> Column:
     candidates = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]

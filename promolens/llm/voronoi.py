@@ -10,7 +10,7 @@ _LEAF_SETS = 24
 
 
 class Region:
-    """Sets as bitmaps over the items that two or more of them hold, and what is known to connect."""
+    """Sets as bitmaps over the items that several of them hold, and what is known to connect."""
 
     def __init__(self, items: np.ndarray, sizes: np.ndarray, percent: int):
         self._sizes, self._percent = sizes.astype(np.int64), percent

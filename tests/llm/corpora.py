@@ -62,7 +62,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """Rows of id and text, optionally with language and source, beside columns of clashing names."""
+    """Rows of id and text, optionally language and source, beside columns of clashing names."""
     full = [(*row, *("en", "web")[len(row) - 2 :], len(row[1] or "")) for row in rows]
     return with_clashing_columns(table(spark, full, DOCUMENTS))
 

@@ -112,4 +112,5 @@ def test_documents_keep_their_columns_and_whole_characters(spark):
     left = remove_repeats(docs, 20)
     assert left.dtypes == docs.dtypes
     found = sorted(map(tuple, left.select("doc_id", "text", "n_chars", "key").collect()))
-    assert found == [(1, "AB", 2, "key"), (2, "CD", 2, "key"), (4, None, 0, "key"), (5, "", 0, "key")]
+    expected = [(1, "AB", 2), (2, "CD", 2), (4, None, 0), (5, "", 0)]
+    assert found == [(*row, "key") for row in expected]

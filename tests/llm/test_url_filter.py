@@ -67,7 +67,8 @@ def test_unseen_urls_are_told_apart(spark, max_grams):
     bad = made_up_urls(rng, "casino lucky win bets pills cheap jackpot bonus", 300)
     examples = [(url, False) for url in good[200:]] + [(url, True) for url in bad[200:]]
     examples += [(None, True), (good[0], None)]
-    model = UrlModel.fit(table(spark, examples, "url string, rejected boolean"), max_grams=max_grams)
+    labelled = table(spark, examples, "url string, rejected boolean")
+    model = UrlModel.fit(labelled, max_grams=max_grams)
     assert len(model.accepted.grams) <= max_grams
     pages = table(spark, [(n, url, "") for n, url in enumerate(good[:200] + bad[:200])], PAGES)
     verdicts = judge_urls(pages, model, rules=[]).collect()
