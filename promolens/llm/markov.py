@@ -55,6 +55,16 @@ def count_grams(examples: DataFrame, context: int) -> DataFrame:
     return partial.groupBy("label", "gram").agg(F.sum("count").alias("count"))
 
 
+def _contending_count(counts: DataFrame, max_grams: int) -> int:
+    """A count that the most frequent n-grams all reach, so the long tail need not be ranked."""
+    bands = counts.groupBy(F.length(F.bin("count")).alias("bits")).count().collect()
+    for bits, size in sorted(bands, reverse=True):
+        max_grams -= size
+        if max_grams <= 0:
+            return 2 ** (bits - 1)
+    return 1
+
+
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
     if not len(keys):
         return np.full(len(wanted), default)
@@ -81,7 +91,8 @@ class MarkovModel:
         """
         siblings = Window.partitionBy(F.shiftright("gram", _SYMBOL_BITS))
         share = F.col("count") / F.sum(F.col("count") + 1).over(siblings)
-        ranked = counts.withColumn("share", share).orderBy(F.desc("count"), "gram")
+        enough = F.col("count") >= _contending_count(counts, max_grams)
+        ranked = counts.withColumn("share", share).where(enough).orderBy(F.desc("count"), "gram")
         kept = ranked.limit(max_grams).toArrow().sort_by("gram")
         grams, shares = kept["gram"].to_numpy(), kept["share"].to_numpy()
         contexts, owner = np.unique(grams >> _SYMBOL_BITS, return_inverse=True)
