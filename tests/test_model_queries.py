@@ -1,6 +1,7 @@
 """The ready-made model queries, end to end on a campaign with a planted signal."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -20,6 +21,8 @@ from promolens.sources.tables import SavedTable
 from tests.campaigns import planted_campaign, story, write_inputs
 from tests.comparisons import area_under_roc, assert_same_rows, to_pandas
 
+WITHOUT_STATEMENT = sorted(all_queries().keys() - set(sql.names()), reverse=True)
+
 
 @pytest.fixture
 def small_search(spark):
@@ -35,6 +38,20 @@ def _explained(rows, column="predicted"):
     return 1 - ((rows.amount - rows[column]) ** 2).mean() / rows.amount.var()
 
 
+@pytest.fixture(scope="module")
+def all_results(planted_result):
+    """Runs the queries side by side ahead of their tests, where a failed one fails again."""
+    with ThreadPoolExecutor(4) as pool:
+        for name in WITHOUT_STATEMENT:
+            pool.submit(planted_result, name)
+    return planted_result
+
+
+@pytest.mark.parametrize("name", WITHOUT_STATEMENT)
+def test_a_query_without_a_statement_has_its_columns_types_and_key(all_results, name):
+    assert len(all_results(name)) > 0 or name.startswith("ingest_")
+
+
 def test_the_tuned_completion_model_is_saved_with_its_scores_and_scores_members(
     spark, planted_folder, planted_result, planted_outputs
 ):
@@ -110,11 +127,6 @@ def test_the_saved_term_list_names_the_columns_of_the_design(spark, planted_fold
     assert all(terms[index] == term for index, term in used)
 
 
-@pytest.mark.parametrize("name", sorted(all_queries().keys() - set(sql.names())))
-def test_a_query_without_a_statement_has_its_columns_types_and_key(planted_result, name):
-    assert len(planted_result(name)) > 0 or name.startswith("ingest_")
-
-
 @pytest.mark.parametrize(
     ("name", "search"),
     [("tune_completion_model", COMPLETION_SEARCH), ("tune_spend_models", SPEND_SEARCH)],
