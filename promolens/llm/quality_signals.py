@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from promolens.llm.text import WORD, bind
 
-_SYMBOL = r"[#*$%&|<>]"
+_CHARACTER_KINDS = {"n_symbols": "#*$%&|<>", "n_capitals": r"\p{Lu}", "n_digits": "0123456789"}
 _WINDOW_WORDS = 3
 
 
@@ -18,20 +18,24 @@ def text_counts(text: Column) -> Column:
     - ``n_repeat_words``: words inside any three-word window that occurs twice or more.
     """
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    rare_characters = F.regexp_replace(text, f"[^{''.join(_CHARACTER_KINDS.values())}]+", "")
 
-    def counts(words: Column) -> Column:
+    def counts(words: Column, rare: Column) -> Column:
+        of_kind = {
+            name: F.regexp_count(rare, F.lit(f"[{kind}]")) for name, kind in _CHARACTER_KINDS.items()
+        }
         columns = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+            "n_symbols": of_kind.pop("n_symbols"),
             "n_dup_lines": bind(lines, _surplus),
             "n_repeat_words": _repeat_words(words),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_digits": F.regexp_count(text, F.lit("[0-9]")),
+            **of_kind,
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in columns.items()])
 
-    return bind(F.regexp_extract_all(text, F.lit(WORD), 0), counts)
+    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    return bind(all_words, lambda words: bind(rare_characters, lambda rare: counts(words, rare)))
 
 
 def _surplus(values: Column) -> Column:
@@ -39,18 +43,28 @@ def _surplus(values: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    openers = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0)))
-    all_windows = F.transform(
-        openers,
-        lambda word, at: F.concat_ws(" ", word, *[words[at + k] for k in range(1, _WINDOW_WORDS)]),
+    """Windows are sorted as numbers, hash above place; only those of equal hash are compared."""
+
+    def window(at: Column) -> list[Column]:
+        return [words[at + k] for k in range(_WINDOW_WORDS)]
+
+    places = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
+    codes = F.transform(places, lambda at: F.shiftleft(F.xxhash64(*window(at)), 32) + at)
+    suspects = F.transform(
+        bind(F.sort_array(codes), _places_with_equal_hashes),
+        lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("at")),
     )
+    covered = bind(F.sort_array(suspects), _words_in_equal_neighbours)
+    return F.when(F.size(words) > _WINDOW_WORDS, covered).otherwise(0)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
-        covered = bind(F.sort_array(placed), _words_in_equal_neighbours)
-        return F.when(_surplus(windows) > 0, covered).otherwise(0)
 
-    return bind(all_windows, count)
+def _places_with_equal_hashes(codes: Column) -> Column:
+    ranks = F.filter(
+        F.sequence(F.lit(1), F.size(codes) - 1),
+        lambda rank: F.shiftright(codes[rank].bitwiseXOR(codes[rank - 1]), 32) == 0,
+    )
+    paired = F.flatten(F.transform(ranks, lambda rank: F.slice(codes, rank, 2)))
+    return F.array_distinct(F.transform(paired, lambda code: F.pmod(code, 2**32).cast("int")))
 
 
 def _words_in_equal_neighbours(ordered: Column) -> Column:
