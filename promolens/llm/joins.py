@@ -19,6 +19,17 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, salt_by: str) -> Da
     return salted_lookup(facts, dimension, key, salt_by)
 
 
+def merge_lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, salt_by: str, **options
+) -> DataFrame:
+    """Left-join a table that grows with the corpus: salted, and by sort-merge at every size.
+
+    Spark would broadcast it while its compressed files are small, and a trial on part of a corpus
+    would then say little about the shuffles of the whole.
+    """
+    return salted_lookup(facts, dimension, key, salt_by, hint="merge", **options)
+
+
 def total_before(rows: DataFrame, name: str, amount: Column, order: Column) -> DataFrame:
     """Add the sum of ``amount`` over all earlier rows, by the column ``part`` and then ``order``.
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from promolens.functions.expressions import named
 from promolens.functions.skew import salted_lookup
-from promolens.llm.joins import lookup
+from promolens.llm.joins import lookup, merge_lookup
 from promolens.llm.quality_signals import text_counts
 from promolens.llm.text import content_key, doc_id, whole_row, whole_text
 from promolens.llm.workspace import Workspace, store
@@ -96,7 +96,7 @@ def filter_quality(
         judged = _judge(work.store(grade_documents(docs, settings)), labels, settings)
         rejected = store(judged.where("NOT kept").select("case_key", "kept").distinct())
     rows = docs.select(whole_row(), _case_key(settings))
-    marked = salted_lookup(rows, rejected, "case_key", salt_by="document.doc_id")
+    marked = merge_lookup(rows, rejected, "case_key", salt_by="document.doc_id")
     return marked.where("kept IS NULL").select("document.*")
 
 

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 
 from promolens.functions.expressions import named
 from promolens.functions.frames import union_all
-from promolens.functions.skew import salted_lookup, spread
+from promolens.functions.skew import spread
 from promolens.llm.arrays import flat_bytes, list_column, sliced
 from promolens.llm.bwt import SHARD_BYTES, repeated_intervals
+from promolens.llm.joins import merge_lookup
 from promolens.llm.text import bind, content_key, doc_id, whole_row, whole_text
 from promolens.llm.winnowing import Winnower
 from promolens.llm.workspace import Workspace, store
@@ -59,7 +60,7 @@ def cut_repeats(
         anchor_bytes = math.ceil(_FIRST_ANCHOR_SHARE * min_bytes)
         found = _Search(min_bytes, max_group_bytes, work).intervals(strings, anchor_bytes, "doc_id")
         spans = store(_maximal_runs(found))
-    cut = salted_lookup(rows.drop("content"), spans, "key", salt_by="doc_id").withColumns(
+    cut = merge_lookup(rows.drop("content"), spans, "key", salt_by="doc_id").withColumns(
         {
             "content": whole_text("document.text").cast("binary"),
             "spans": F.coalesce("spans", F.array()),
@@ -98,7 +99,7 @@ class _Search:
         cuts = self._work.store(self._shared_stretches(outlines))
         counts = outlines.selectExpr("key", "copies AS count")
         stretches = self._work.store(
-            salted_lookup(strings, cuts, "key", salt_by, counts=counts)
+            merge_lookup(strings, cuts, "key", salt_by, counts=counts)
             .where("stretches IS NOT NULL")
             .dropDuplicates(["key"])
             .select(F.col("key").alias("owner"), F.inline(_cut_out()))
@@ -106,7 +107,7 @@ class _Search:
         )
         found = self._work.store(self._within_groups(stretches, anchor_bytes))
         placed = (
-            salted_lookup(stretches.select("key", "owner", "offset"), found, "key", "owner, offset")
+            merge_lookup(stretches.select("key", "owner", "offset"), found, "key", "owner, offset")
             .where("start IS NOT NULL")
             .selectExpr("owner AS key", "offset + start AS start", "offset + end AS end")
         )
@@ -118,7 +119,7 @@ class _Search:
         places = stretches.groupBy("anchor").agg(*named(count="sum(1 + int(recurs))"))
         shared = self._work.store(places.where("count > 1"))
         return (
-            salted_lookup(stretches, shared, "anchor", salt_by="key, start", counts=shared)
+            merge_lookup(stretches, shared, "anchor", salt_by="key, start", counts=shared)
             .where("count IS NOT NULL")
             .groupBy("key")
             .agg(*named(stretches="collect_list(struct(anchor, start, end, recurs))"))
@@ -140,7 +141,7 @@ class _Search:
         # Once the anchor is the whole window, a group is one window in stretches of a few lengths.
         divisible = anchor_bytes < self._min_bytes
         too_large = (F.col("load") > self._max_group_bytes) & F.lit(divisible)
-        grouped = salted_lookup(distinct, undecided, "anchor", "key").where("load IS NOT NULL")
+        grouped = merge_lookup(distinct, undecided, "anchor", "key").where("load IS NOT NULL")
         found = [
             distinct.where("copies > 1").selectExpr(*_WHOLE),
             _merge_groups(grouped.where(~too_large), self._min_bytes),

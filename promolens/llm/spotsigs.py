@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from promolens.functions.expressions import named
 from promolens.functions.skew import salted_lookup
 from promolens.llm.components import connected_components, document_groups
+from promolens.llm.joins import merge_lookup
 from promolens.llm.set_index import (
     MIN_PERCENT,
     check_percent,
@@ -137,7 +138,7 @@ def match_signatures(signed: DataFrame, percent: int = MIN_PERCENT) -> DataFrame
             .withColumn("node", F.monotonically_increasing_id())
         )
         groups = store(document_groups(sets, _match(sets, percent, work), work))
-    return salted_lookup(keyed, groups, "key", salt_by="doc_id", counts=groups).selectExpr(
+    return merge_lookup(keyed, groups, "key", salt_by="doc_id", counts=groups).selectExpr(
         "document.*",
         "coalesce(component_id, doc_id) AS class_id",
         "coalesce(n_members, 1) AS n_members",
