@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from promolens.functions.expressions import double_literal, named
 from promolens.functions.frames import union_all
 from promolens.functions.skew import salted_lookup
+from promolens.llm.joins import merge_lookup
 from promolens.llm.set_index import compare, may_link, prefix_postings, with_leaders
 from promolens.llm.voronoi import TOLERANCE, Region
 from promolens.llm.workspace import Workspace
@@ -131,7 +132,7 @@ def _join_tiles(chunked: DataFrame, sets: DataFrame, percent: int, among_open: b
     first = "0L" if among_open else "if(linked, 0L, open_chunks)"
     last = "open_chunks + if(linked, 0, linked_chunks) - 1"
     return (
-        chunked.join(sets.select("node", "items"), "node")
+        merge_lookup(chunked, sets.select("node", "items"), "node", salt_by="pivot")
         .selectExpr("*", f"explode(array_remove(sequence({first}, {last}), chunk)) AS partner")
         .selectExpr(
             "pivot",

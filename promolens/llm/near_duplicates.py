@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.expressions import named
-from promolens.functions.skew import salted_lookup
 from promolens.llm.arrays import bounds_of, list_column, sliced
 from promolens.llm.components import connected_components, document_groups
+from promolens.llm.joins import merge_lookup
 from promolens.llm.metric_join import CHUNK_ITEMS, spanning_links
 from promolens.llm.set_index import MIN_PERCENT, check_percent
 from promolens.llm.shingles import shingle_sets
@@ -39,7 +39,7 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Per row: ``doc_id, n_shingles``, its group's least id ``component_id``, and ``n_members``."""
     members, groups = _find_groups(docs, percent, width, chunk_items)
-    return salted_lookup(members, groups, "key", salt_by="doc_id").selectExpr(
+    return merge_lookup(members, groups, "key", salt_by="doc_id").selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(component_id, doc_id) AS component_id",
@@ -53,7 +53,7 @@ def drop_near_duplicates(
     """One row of each group, with all its columns: that with the least id, ties by a hash."""
     members, groups = _find_groups(docs, percent, width, CHUNK_ITEMS)
     rows = docs.select(whole_row(), doc_id(), content_key(whole_text()).alias("key"))
-    marked = salted_lookup(rows, groups, "key", "doc_id", counts=members.groupBy("key").count())
+    marked = merge_lookup(rows, groups, "key", "doc_id", counts=members.groupBy("key").count())
     firsts = (
         marked.where("root IS NOT NULL AND doc_id <=> component_id")
         .groupBy("root")
@@ -70,18 +70,19 @@ def _find_groups(
     text = whole_text().alias("text")
     texts = docs.select(doc_id(), content_key(text).alias("key"), text)
     with Workspace(docs.sparkSession, "near-duplicates") as work:
-        probed = work.store(_shingled(texts, width, _PROBE_MARGIN * (1 - percent / 100)))
-        suspects = work.store(_suspects(probed, percent))
+        with Workspace(docs.sparkSession, "probes") as probing:
+            probed = probing.store(_shingled(texts, width, _PROBE_MARGIN * (1 - percent / 100)))
+            members = store(probed.drop("node", "items"))
+            suspects = work.store(_suspects(probed, percent))
         distinct = (
-            salted_lookup(texts, suspects, "key", "doc_id", counts=probed.groupBy("key").count())
+            merge_lookup(texts, suspects, "key", "doc_id", counts=members.groupBy("key").count())
             .where("count IS NOT NULL")
             .drop("doc_id")
             .dropDuplicates(["key"])
         )
         sets = work.store(_shingled(distinct, width, share=1))
-
         roots = connected_components(spanning_links(sets, percent, work, chunk_items), work)
-        return store(probed.drop("node", "items")), store(document_groups(sets, roots, work))
+        return members, store(document_groups(sets, roots, work))
 
 
 def _shingled(texts: DataFrame, width: int, share: float) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from promolens.functions.expressions import named
 from promolens.functions.skew import salted_lookup
+from promolens.llm.joins import merge_lookup
 from promolens.llm.workspace import Workspace
 
 MIN_PERCENT = 80
@@ -33,7 +34,7 @@ def prefix_postings(sets: DataFrame, percent: int, work: Workspace) -> DataFrame
     )
     shared = work.store(items.groupBy("item").count().where("count > 1"))
     return (
-        salted_lookup(items, shared, "item", salt_by="node", counts=shared)
+        merge_lookup(items, shared, "item", salt_by="node", counts=shared)
         .where("count IS NOT NULL")
         .selectExpr(
             "item",
@@ -71,7 +72,7 @@ def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Add the Jaccard ``distance`` and ``linked`` to pairs of ``node`` and a possibly hot ``other``."""
     others = sets.selectExpr("node AS other", "items AS other_items")
     return (
-        salted_lookup(pairs, others, "other", salt_by="node", rows_per_slice=_PAIRS_PER_SLICE)
+        merge_lookup(pairs, others, "other", salt_by="node", rows_per_slice=_PAIRS_PER_SLICE)
         .join(sets.select("node", "items"), "node")
         .selectExpr(
             *pairs.columns,
