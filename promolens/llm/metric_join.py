@@ -1,8 +1,8 @@
 """An exact similarity join of sets in the metric space of Jaccard distance.
 
 Unrelated sets are all at distance 1, so a handful of random pivots separates nothing. Instead the
-most central holder of each indexed item is a pivot, unless it lies within twice the link radius of a
-more central one, and a set is measured only against pivots that it meets in the index. Then:
+most central holder of each indexed item is a pivot, unless it lies within twice the link radius of
+a more central one, and a set is measured only against pivots that it meets in the index. Then:
 
 1. Each set joins the Voronoi *cell* of its nearest pivot.
 2. A set that meets a member of another cell in the index is copied into that cell's *window*,
@@ -99,7 +99,7 @@ def _windows(
 
 
 def _chunked(regions: DataFrame, chunk_items: int) -> DataFrame:
-    """Deal out the regions that have *open* sets, not linked to the pivot; open chunks come first."""
+    """Deal out the regions with *open* sets, not linked to the pivot; open chunks come first."""
 
     def chunks(kind: str) -> str:
         return f"ceil(sum(if({kind}, size + {_SET_OVERHEAD}, 0)) / {chunk_items})"

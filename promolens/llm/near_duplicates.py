@@ -2,7 +2,7 @@
 
 A document with more shingles of its own than the threshold allows can link with nothing. Most are
 proved to be such from a share of their shingles, the *probes*. The others, once per distinct text,
-go through :mod:`~promolens.llm.metric_join`. No link is lost; shingles are compared as 64-bit hashes.
+go through :mod:`~promolens.llm.metric_join`. No link is lost. Shingles are 64-bit hashes.
 
 A null or blank text has no shingles and is a group of its own. Repeated rows link like any copies.
 A null id counts as the greatest, so a group's id is null only if all its ids are.
@@ -117,7 +117,8 @@ def _suspects(probed: DataFrame, percent: int) -> DataFrame:
     )
     return (
         probed.join(own, "node", "left")
-        .where(f"n_shingles > 0 AND 100 * (n_shingles - coalesce(n_own, 0)) >= {percent} * n_shingles")
+        .where("n_shingles > 0")
+        .where(f"100 * (n_shingles - coalesce(n_own, 0)) >= {percent} * n_shingles")
         .groupBy("key")
         .agg(*named(first_id="min(doc_id)", count="count(*)"))
     )

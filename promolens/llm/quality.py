@@ -217,7 +217,7 @@ def _test_levels(families: DataFrame, settings: QualitySettings) -> DataFrame:
 
 
 def _best_levels(certified: DataFrame) -> DataFrame:
-    """Each family's level with the fewest mistakes; the middle one of several leaves most margin."""
+    """Each family's level with the fewest mistakes; of several, the middle one is safest."""
     family = Window.partitionBy("family")
     return (
         certified.withColumn("fewest", F.min("mistakes").over(family))

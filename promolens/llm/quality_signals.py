@@ -22,7 +22,8 @@ def text_counts(text: Column) -> Column:
 
     def counts(words: Column, rare: Column) -> Column:
         of_kind = {
-            name: F.regexp_count(rare, F.lit(f"[{kind}]")) for name, kind in _CHARACTER_KINDS.items()
+            name: F.regexp_count(rare, F.lit(f"[{kind}]"))
+            for name, kind in _CHARACTER_KINDS.items()
         }
         columns = {
             "n_words": F.size(words),

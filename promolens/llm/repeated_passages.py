@@ -163,7 +163,9 @@ def _outlines(strings: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFram
             found = winnower.stretches(content, bounds)
             fields = pa.StructArray.from_arrays(found[1:], found._fields[1:])
             stretches = list_column(fields, found.string.searchsorted(np.arange(len(bounds))))
-            yield pa.record_batch({"key": batch["key"], "n_bytes": np.diff(bounds), "stretches": stretches})
+            yield pa.record_batch(
+                {"key": batch["key"], "n_bytes": np.diff(bounds), "stretches": stretches}
+            )
 
     return (
         strings.select("key", "content")
@@ -186,7 +188,10 @@ def _cut_out() -> Column:
             _between(content, stretch["start"], stretch["end"]).alias("content"),
         )
 
-    return bind(F.col("content"), lambda content: F.transform("stretches", lambda s: piece(content, s)))
+    return bind(
+        F.col("content"),
+        lambda content: F.transform("stretches", lambda stretch: piece(content, stretch)),
+    )
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
@@ -210,10 +215,13 @@ def _merge_groups(stretches: DataFrame, min_bytes: int) -> DataFrame:
         for rows in _whole_groups(batches):
             keys, strings = zip(*rows)
             owners, starts, ends = repeated_intervals(strings, min_bytes)
-            yield pa.record_batch({"key": pa.array(keys).take(owners), "start": starts, "end": ends})
+            yield pa.record_batch(
+                {"key": pa.array(keys).take(owners), "start": starts, "end": ends}
+            )
 
     grouped = spread(stretches.select("anchor", "key", "content"), "anchor")
-    return grouped.sortWithinPartitions("anchor").mapInArrow(merge, "key binary, start long, end long")
+    in_order = grouped.sortWithinPartitions("anchor")
+    return in_order.mapInArrow(merge, "key binary, start long, end long")
 
 
 def _maximal_runs(intervals: DataFrame) -> DataFrame:
@@ -230,21 +238,26 @@ def _maximal_runs(intervals: DataFrame) -> DataFrame:
     )
 
 
+def _character_boundary(content: Column, at: Column, step: int) -> Column:
+    """The nearest place in one direction at which no continuation byte stands."""
+    places = [at + step * distance for distance in range(4)]
+    continuation = F.lit(b"\x80"), F.lit(b"\xbf")
+    starts = [F.when(~_between(content, p, p + 1).between(*continuation), p) for p in places]
+    return F.coalesce(*starts, at)
+
+
 def _remainder(whole_characters: bool) -> Column:
     """The bytes of ``content`` outside ``spans``, joined."""
 
     def join_gaps(content: Column) -> Column:
-        def boundary(at: Column, step: int) -> Column:
-            """The nearest place in one direction that is not inside a character."""
-            places = [at + step * k for k in range(4 if whole_characters else 0)]
-            inside = [_between(content, p, p + 1).between(F.lit(b"\x80"), F.lit(b"\xbf")) for p in places]
-            return F.coalesce(*[F.when(~test, p) for test, p in zip(inside, places)], at)
-
-        gaps = F.zip_with(
-            F.array_prepend("spans.end", F.lit(0).cast("long")),
-            F.array_append("spans.start", F.length(content).cast("long")),
-            lambda start, end: _between(content, boundary(start, 1), boundary(end, -1)).cast("string"),
-        )
-        return F.concat_ws("", gaps)
+        def gap(start: Column, end: Column) -> Column:
+            if whole_characters:
+                start = _character_boundary(content, start, step=1)
+                end = _character_boundary(content, end, step=-1)
+            return _between(content, start, end).cast("string")
+
+        starts = F.array_prepend("spans.end", F.lit(0).cast("long"))
+        ends = F.array_append("spans.start", F.length(content).cast("long"))
+        return F.concat_ws("", F.zip_with(starts, ends, gap))
 
     return bind(F.col("content"), join_gaps)

@@ -69,7 +69,7 @@ def may_link(percent: int) -> str:
 
 
 def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Add the Jaccard ``distance`` and ``linked`` to pairs of ``node`` and a possibly hot ``other``."""
+    """Add the Jaccard ``distance`` and ``linked`` to pairs of ``node`` and a hot ``other``."""
     others = sets.selectExpr("node AS other", "items AS other_items")
     return (
         merge_lookup(pairs, others, "other", salt_by="node", rows_per_slice=_PAIRS_PER_SLICE)

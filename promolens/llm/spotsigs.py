@@ -70,7 +70,9 @@ def signatures(text: Column, settings: SpotSettings = SpotSettings()) -> Column:
     steps = [settings.spot_distance * link - 1 for link in range(1, settings.chain_length + 1)]
 
     def of_words(words: Column) -> Column:
-        marks = F.transform(words, lambda word, at: F.when(word.isin(common), -1 - at).otherwise(at))
+        marks = F.transform(
+            words, lambda word, at: F.when(word.isin(common), -1 - at).otherwise(at)
+        )
         return bind(marks, lambda bound: of_marks(words, bound))
 
     def of_marks(words: Column, marks: Column) -> Column:
@@ -90,10 +92,12 @@ def signatures(text: Column, settings: SpotSettings = SpotSettings()) -> Column:
 
     def chains(words: Column, spots: Column, content: Column) -> Column:
         def is_anchor(spot: Column) -> Column:
-            return spot["word"].isin(*settings.anchors) & (spot["next"] + steps[-1] < F.size(content))
+            complete = spot["next"] + steps[-1] < F.size(content)
+            return spot["word"].isin(*settings.anchors) & complete
 
         def signature(spot: Column) -> Column:
-            return F.xxhash64(spot["word"], *[words[content[spot["next"] + step]] for step in steps])
+            chain = [words[content[spot["next"] + step]] for step in steps]
+            return F.xxhash64(spot["word"], *chain)
 
         return F.transform(F.filter(spots, is_anchor), signature)
 
@@ -152,8 +156,9 @@ def _set_key(signature_set: Column) -> Column:
 def _match(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """Compare each index list with its leader, then only pairs that this has left unconnected."""
     postings = with_leaders(_by_length(prefix_postings(sets, percent, work), percent), work)
-    to_leaders = postings.selectExpr("node", "leader.node AS other").where("node != other").distinct()
-    roots = connected_components(compare(to_leaders, sets, percent).where("linked"), work)
+    to_leaders = postings.selectExpr("node", "leader.node AS other").where("node != other")
+    first_links = compare(to_leaders.distinct(), sets, percent).where("linked")
+    roots = connected_components(first_links, work)
 
     rooted = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     remaining = work.store(_unconnected_pairs(work.store(rooted), percent, work))
@@ -174,7 +179,7 @@ def _by_length(postings: DataFrame, percent: int) -> DataFrame:
 
 
 def _unconnected_pairs(postings: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """The pairs in a list that survive pruning, of a set outside its largest class and any other."""
+    """The pairs that survive pruning, of a set outside a list's largest class and any other."""
     classes = postings.groupBy("item", "root").count()
     largest = classes.groupBy("item").agg(*named(largest="max(struct(count, root)).root"))
     postings = work.store(salted_lookup(postings, largest, "item", salt_by="node"))
