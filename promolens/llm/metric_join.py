@@ -14,14 +14,14 @@ a more central one, and a set is measured only against pivots that it meets in t
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from promolens.functions.expressions import double_literal, named
 from promolens.functions.frames import union_all
 from promolens.functions.skew import salted_lookup
 from promolens.llm.joins import merge_lookup
 from promolens.llm.set_index import compare, may_link, prefix_postings, with_leaders
-from promolens.llm.voronoi import TOLERANCE, Region
+from promolens.llm.voronoi import TOLERANCE, LinkedRegion, Region
 from promolens.llm.workspace import Workspace
 
 CHUNK_ITEMS = 2**18
@@ -34,10 +34,7 @@ def spanning_links(
     sets: DataFrame, percent: int, work: Workspace, chunk_items: int = CHUNK_ITEMS
 ) -> DataFrame:
     """Pairs of ``node`` and ``other`` that connect exactly what all links of the stored sets do."""
-    postings = with_leaders(prefix_postings(sets, percent, work), work)
-    cells = work.store(_cells(postings, sets, percent, work))
-    windows = work.store(_windows(postings, cells, sets, percent, work))
-    regions = cells.drop("centrality").unionByName(windows)
+    cells, regions = _regions(sets, percent, work)
     links = [regions.where("linked").selectExpr("node", "pivot AS other")]
 
     unsettled = work.store(_chunked(regions, chunk_items))
@@ -51,6 +48,45 @@ def spanning_links(
     return union_all(links)
 
 
+def link_counts(
+    sets: DataFrame, percent: int, work: Workspace, chunk_items: int = CHUNK_ITEMS
+) -> DataFrame:
+    """Per ``node`` in a region, ``n_links``: the total ``count`` of the other sets it links with.
+
+    Unlike :func:`spanning_links` this must settle every pair, so within a crowd of near copies the
+    work is quadratic. It is spread over bounded tiles, and no pair leaves its task.
+    """
+
+    def count_tile(tile: pa.Table) -> pa.Table:
+        region = LinkedRegion(*_flat_items(tile), percent)
+        region.join()
+        chunk, at_home, count = (tile[name].to_numpy() for name in ("chunk", "at_home", "count"))
+        one_chunk = tile["low"][0] == tile["high"][0]
+        totals = [
+            count[links & (at_home | at_home[row]) & (one_chunk | (chunk != chunk[row]))].sum()
+            for row, links in enumerate(region.links)
+        ]
+        return pa.table({"node": tile["node"], "n_links": totals})
+
+    _, regions = _regions(sets, percent, work)
+    loads = regions.groupBy("pivot").agg(*named(chunks=_chunks_for("true", chunk_items)))
+    chunked = salted_lookup(regions, loads, "pivot", salt_by="node").selectExpr(
+        "*", "pmod(xxhash64(node), chunks) AS chunk"
+    )
+    tiles = _tiles(work.store(chunked), sets, partners="sequence(0L, chunks - 1)")
+    counted = tiles.applyInArrow(count_tile, "node long, n_links long")
+    return counted.groupBy("node").agg(*named(n_links="sum(n_links)"))
+
+
+def _regions(sets: DataFrame, percent: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The cells, and the regions. Just one region has a link with one set ``at_home``."""
+    postings = with_leaders(prefix_postings(sets, percent, work), work)
+    cells = work.store(_cells(postings, sets, percent, work))
+    windows = work.store(_windows(postings, cells, sets, percent, work))
+    homes = cells.selectExpr("* EXCEPT (centrality)", "true AS at_home")
+    return cells, homes.unionByName(windows.selectExpr("*", "false AS at_home"))
+
+
 def _radius(percent: int) -> str:
     return double_literal(1 - percent / 100 + TOLERANCE)
 
@@ -98,14 +134,17 @@ def _windows(
     )
 
 
-def _chunked(regions: DataFrame, chunk_items: int) -> DataFrame:
-    """Deal out the regions with *open* sets, not linked to the pivot; open chunks come first."""
+def _chunks_for(kind: str, chunk_items: int) -> str:
+    return f"ceil(sum(if({kind}, size + {_SET_OVERHEAD}, 0)) / {chunk_items})"
 
-    def chunks(kind: str) -> str:
-        return f"ceil(sum(if({kind}, size + {_SET_OVERHEAD}, 0)) / {chunk_items})"
 
+def _chunked(regions: DataFrame, chunk_items: int) -> DataFrame:
+    """Deal out the regions with *open* sets, not linked to the pivot; open chunks come first."""
     loads = regions.groupBy("pivot").agg(
-        *named(open_chunks=chunks("NOT linked"), linked_chunks=f"greatest({chunks('linked')}, 1)")
+        *named(
+            open_chunks=_chunks_for("NOT linked", chunk_items),
+            linked_chunks=f"greatest({_chunks_for('linked', chunk_items)}, 1)",
+        )
     )
     return (
         salted_lookup(regions, loads, "pivot", salt_by="node")
@@ -122,8 +161,7 @@ def _join_tiles(chunked: DataFrame, sets: DataFrame, percent: int, among_open: b
     """Join each open chunk with each linked one and, if asked, with each other open one."""
 
     def join_tile(tile: pa.Table) -> pa.Table:
-        items, nodes = tile["items"].combine_chunks(), tile["node"].to_numpy()
-        region = Region(items.flatten().to_numpy(), items.value_lengths().to_numpy(), percent)
+        region, nodes = Region(*_flat_items(tile), percent), tile["node"].to_numpy()
         region.connect(np.flatnonzero(tile["linked"].to_numpy()))
         unconnected = np.unique(region.labels)
         region.join()
@@ -131,17 +169,20 @@ def _join_tiles(chunked: DataFrame, sets: DataFrame, percent: int, among_open: b
 
     first = "0L" if among_open else "if(linked, 0L, open_chunks)"
     last = "open_chunks + if(linked, 0, linked_chunks) - 1"
+    tiles = _tiles(chunked, sets, partners=f"array_remove(sequence({first}, {last}), chunk)")
+    return tiles.applyInArrow(join_tile, "node long, other long")
+
+
+def _tiles(chunked: DataFrame, sets: DataFrame, partners: str) -> GroupedData:
+    """The sets of each chunk together with those of each of its partners."""
     return (
-        merge_lookup(chunked, sets.select("node", "items"), "node", salt_by="pivot")
-        .selectExpr("*", f"explode(array_remove(sequence({first}, {last}), chunk)) AS partner")
-        .selectExpr(
-            "pivot",
-            "least(chunk, partner) AS low",
-            "greatest(chunk, partner) AS high",
-            "node",
-            "linked",
-            "items",
-        )
+        merge_lookup(chunked, sets.select("node", "items", "count"), "node", salt_by="pivot")
+        .selectExpr("*", f"explode({partners}) AS partner")
+        .selectExpr("*", "least(chunk, partner) AS low", "greatest(chunk, partner) AS high")
         .groupBy("pivot", "low", "high")
-        .applyInArrow(join_tile, "node long, other long")
     )
+
+
+def _flat_items(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    items = tile["items"].combine_chunks()
+    return items.flatten().to_numpy(), items.value_lengths().to_numpy()

@@ -19,7 +19,7 @@ from promolens.functions.expressions import named
 from promolens.llm.arrays import bounds_of, list_column, sliced
 from promolens.llm.components import connected_components, document_groups
 from promolens.llm.joins import merge_lookup
-from promolens.llm.metric_join import CHUNK_ITEMS, spanning_links
+from promolens.llm.metric_join import CHUNK_ITEMS, link_counts, spanning_links
 from promolens.llm.set_index import MIN_PERCENT, check_percent
 from promolens.llm.shingles import shingle_sets
 from promolens.llm.text import content_key, doc_id, whole_row, whole_text
@@ -62,29 +62,55 @@ def drop_near_duplicates(
     return marked.where("root IS NULL").select("document.*").union(firsts.select("document.*"))
 
 
+def count_links(
+    docs: DataFrame,
+    percent: int = MIN_PERCENT,
+    width: int = SHINGLE_WORDS,
+    chunk_items: int = CHUNK_ITEMS,
+) -> DataFrame:
+    """Per row: ``doc_id`` and ``n_links``, the exact number of other rows that it links with.
+
+    Exact copies cost nothing, but unlike grouping, this takes quadratic time among near copies.
+    """
+    with Workspace(docs.sparkSession, "links") as work:
+        members, sets = _suspect_sets(docs, percent, width, work)
+        counted = sets.join(link_counts(sets, percent, work, chunk_items), "node", "left")
+        links = store(counted.selectExpr("key", "coalesce(n_links, 0) + count - 1 AS n_links"))
+    return merge_lookup(members, links, "key", salt_by="doc_id").selectExpr(
+        "doc_id", "coalesce(n_links, 0) AS n_links"
+    )
+
+
 def _find_groups(
     docs: DataFrame, percent: int, width: int, chunk_items: int
 ) -> tuple[DataFrame, DataFrame]:
     """Every row's text key and size, and the groups of two rows or more by text key."""
-    check_percent(percent)
-    text = whole_text().alias("text")
-    texts = docs.select(doc_id(), content_key(text).alias("key"), text)
     with Workspace(docs.sparkSession, "near-duplicates") as work:
-        with Workspace(docs.sparkSession, "probes") as probing:
-            probed = probing.store(_shingled(texts, width, _PROBE_MARGIN * (1 - percent / 100)))
-            members = store(probed.drop("node", "items"))
-            suspects = work.store(_suspects(probed, percent))
-        distinct = (
-            merge_lookup(texts, suspects, "key", "doc_id", counts=members.groupBy("key").count())
-            .where("count IS NOT NULL")
-            .drop("doc_id")
-            .dropDuplicates(["key"])
-        )
-        sets = work.store(_shingled(distinct, width, share=1))
+        members, sets = _suspect_sets(docs, percent, width, work)
         roots = connected_components(spanning_links(sets, percent, work, chunk_items), work)
         return members, store(document_groups(sets, roots, work))
 
 
+def _suspect_sets(
+    docs: DataFrame, percent: int, width: int, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """Every row's text key and size, and the shingles of each distinct text that may have links."""
+    check_percent(percent)
+    text = whole_text().alias("text")
+    texts = docs.select(doc_id(), content_key(text).alias("key"), text)
+    with Workspace(docs.sparkSession, "probes") as probing:
+        probed = probing.store(_shingled(texts, width, _PROBE_MARGIN * (1 - percent / 100)))
+        members = store(probed.drop("node", "items"))
+        suspects = work.store(_suspects(probed, percent))
+    distinct = (
+        merge_lookup(texts, suspects, "key", "doc_id", counts=members.groupBy("key").count())
+        .where("count IS NOT NULL")
+        .drop("doc_id")
+        .dropDuplicates(["key"])
+    )
+    return members, work.store(_shingled(distinct, width, share=1))
+
+
 def _shingled(texts: DataFrame, width: int, share: float) -> DataFrame:
     """Replace ``text`` by ``n_shingles`` and ``items``, those in a fixed share of all hashes.
 

@@ -52,9 +52,12 @@ class Region:
         common = np.bitwise_count(self._bitmaps[others] & self._bitmaps[one]).sum(1, np.int64)
         common[others == one] = self._sizes[one]
         union = self._sizes[others] + self._sizes[one] - common
-        self.connect(np.append(others[100 * common >= self._percent * union], one))
+        self._record(one, others[100 * common >= self._percent * union])
         return 1 - common / union
 
+    def _record(self, one: int, linked: np.ndarray) -> None:
+        self.connect(np.append(linked, one))
+
     def _split(self, members: np.ndarray) -> list[np.ndarray]:
         """Voronoi cells of far-apart pivots, each with a window of the later cells' sets.
 
@@ -78,3 +81,14 @@ class Region:
         for place, one in enumerate(members[~in_largest], 1):
             later = ordered[place:]
             self._measure(one, later[self.labels[later] != self.labels[one]])
+
+
+class LinkedRegion(Region):
+    """A region whose join marks every link in the matrix ``links``, and so can skip no pair."""
+
+    def __init__(self, items: np.ndarray, sizes: np.ndarray, percent: int):
+        super().__init__(items, sizes, percent)
+        self.links = np.zeros((len(sizes), len(sizes)), bool)
+
+    def _record(self, one: int, linked: np.ndarray) -> None:
+        self.links[one, linked] = self.links[linked, one] = linked != one

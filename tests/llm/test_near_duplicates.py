@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from promolens.llm.components import connected_components
-from promolens.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from promolens.llm.near_duplicates import count_links, drop_near_duplicates, group_near_duplicates
 from promolens.llm.voronoi import Region
 from promolens.llm.workspace import Workspace
 from tests.llm.corpora import documents, edit, least_ids, odd_texts, prose, table, words
@@ -85,3 +85,16 @@ def test_one_row_of_each_group_stays(spark):
     assert left.dtypes == docs.dtypes
     ids = [2, 900, 901, 902, 903, 905, 906, 907, 907, 908, None, None, -(2**62)]
     assert Counter(row.doc_id for row in left.collect()) == Counter(ids)
+
+
+def test_links_are_counted_once_across_regions_and_tiles(spark):
+    rng = random.Random(20)
+    texts = family(rng, 120, 200, 2)
+    rows = [*enumerate(texts + texts[:30]), *odd_texts()]
+    sets = [shingles(text) for _, text in rows]
+    expected = [
+        (doc_id, sum(5 * len(a & b) >= 4 * len(a | b) for b in sets if a & b) - bool(a))
+        for (doc_id, _), a in zip(rows, sets)
+    ]
+    found = count_links(documents(spark, rows), chunk_items=6000).collect()
+    assert Counter(map(tuple, found)) == Counter(expected)
