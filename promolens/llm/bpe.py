@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from promolens.llm.arrays import binary_column, bounds_of, flat_bytes, list_column, sliced
 from promolens.llm.text import doc_id, whole_text
 from promolens.llm.vocabulary import Vocabulary, byte_characters
+from promolens.llm.workers import once_per_worker
 
 _MEMO_PIECES = 400_000
 _MEMO_PIECE_BYTES = 40
@@ -136,10 +137,11 @@ def encode_documents(
     ``decoded``, the bytes that the ids turn back into, so that the round trip can be verified
     without a second pass.
     """
+    get_encoder = once_per_worker(docs.sparkSession, lambda: Encoder(vocabulary.load()))
+    get_decoder = once_per_worker(docs.sparkSession, lambda: Decoder(vocabulary.load()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = vocabulary.load()
-        encoder, decoder = Encoder(tokenizer), Decoder(tokenizer)
+        encoder, decoder = get_encoder(), get_decoder()
         for batch in sliced(batches, "text"):
             ids = encoder.encode(batch["text"])
             columns = {"doc_id": batch["doc_id"], "ids": ids}
@@ -161,9 +163,10 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null ``ids`` are empty. A null or unknown id becomes U+FFFD, and so does, in ``text`` only, a
     character of which the ids hold just a part.
     """
+    get_decoder = once_per_worker(encoded.sparkSession, lambda: Decoder(vocabulary.load()))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(vocabulary.load())
+        decoder = get_decoder()
         for batch in batches:
             for first in range(0, batch.num_rows, _ROWS_PER_DECODE):
                 rows = batch.slice(first, _ROWS_PER_DECODE)

@@ -27,6 +27,7 @@ from promolens.llm.joins import lookup, total_before
 from promolens.llm.task_files import MANIFEST, create_file, full_address, open_file, require_empty
 from promolens.llm.text import doc_id, whole_text
 from promolens.llm.vocabulary import Vocabulary
+from promolens.llm.workers import once_per_worker
 from promolens.llm.workspace import Workspace, store
 
 SEGMENT_TOKENS = 2**20
@@ -49,12 +50,13 @@ def write_tokens(
     spark = docs.sparkSession
     require_empty(spark, folder)
     address = full_address(spark, folder)
+    get_encoder = once_per_worker(spark, lambda: Encoder(vocabulary.load()))
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = sliced(batches, "text")
         if (first := next(slices, None)) is None:
             return
-        encoder = Encoder(vocabulary.load())
+        encoder = get_encoder()
         encoded = (_encode(rows, encoder, end_id) for rows in itertools.chain([first], slices))
         part = TaskContext.get().partitionId()
         name, listed = f"tokens-{part:06d}.dac", []
