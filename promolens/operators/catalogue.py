@@ -38,15 +38,22 @@ class Catalogue:
 
     @cached_property
     def _bounds(self) -> Row:
-        advert_hours = f"if({IS_ADVERT}, ceil(least(greatest(duration_h, 0D), 1e9)) + 1, 0)"
+        valid_hours = "ceil(least(greatest(duration_h, 0D), 1e9)) + 1"
+        advert_hours = f"if({IS_ADVERT}, {valid_hours}, 0)"
         return self.offers.agg(
             *named(
                 size="count(*)",
+                validity_span=f"greatest(max({valid_hours}), 1)",
                 advert_span=f"greatest(max({advert_hours}), 1)",
                 live_adverts=f"coalesce(sum({advert_hours}), 0)",
             )
         ).first()
 
+    @property
+    def validity_span(self) -> int:
+        """The most consecutive whole hours in which one receipt of any offer can be valid."""
+        return self._bounds.validity_span
+
     @property
     def advert_span(self) -> int:
         """The most consecutive whole hours in which one advertisement can be live."""
