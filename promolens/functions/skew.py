@@ -102,6 +102,18 @@ def semi_join(
     return salted_lookup(facts, wanted, key, salt_by).where("wanted").select(*facts.columns)
 
 
+def anti_join(
+    facts: DataFrame, keys: DataFrame, salt_by: str, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """The facts that :func:`semi_join` leaves out."""
+    (key,) = keys.columns
+    keys = keys.distinct()
+    if _fit_broadcast(keys, max_bytes):
+        return facts.join(F.broadcast(keys), key, "left_anti").select(*facts.columns)
+    listed = keys.selectExpr(key, "true AS listed")
+    return salted_lookup(facts, listed, key, salt_by).where("listed IS NULL").select(*facts.columns)
+
+
 def join_group_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], max_groups: int = MAX_SUMMARY_ROWS
 ) -> DataFrame:

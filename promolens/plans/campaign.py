@@ -46,6 +46,11 @@ class CampaignTables(ABC):
     def features(self) -> DataFrame:
         """The analysis table, with one row per receipt of a member."""
 
+    @property
+    @abstractmethod
+    def organic_purchases(self) -> DataFrame:
+        """The purchases that no offer prompted."""
+
     @property
     @abstractmethod
     def history(self) -> DataFrame:
@@ -121,6 +126,15 @@ class Campaign(CampaignTables):
         table = partial(read_input, spark, folder, extension=extension)
         return cls(spark, table, reuse_timeline, reuse_log=extension != "parquet")
 
+    def before(self, hour: int) -> "Campaign":
+        """The same campaign with only the events that happened before an hour."""
+
+        def table(name: str) -> DataFrame:
+            rows = self.table(name)
+            return rows.where(f"time < {hour}") if name == "offer_events" else rows
+
+        return Campaign(self.spark, table, reuse_timeline=True, reuse_log=self.reuse_log)
+
     @cached_property
     def catalogue(self) -> Catalogue:
         return Catalogue(clean_offers(self.table("offers")))
@@ -156,7 +170,6 @@ class Campaign(CampaignTables):
 
     @cached_property
     def organic_purchases(self) -> DataFrame:
-        """The purchases that no offer prompted."""
         return organic_purchases(self.timeline, self.events, self.catalogue)
 
     @cached_property
@@ -198,6 +211,10 @@ class SavedCampaign(CampaignTables):
     def features(self) -> DataFrame:
         return self.tables["receipt_features"].read()
 
+    @cached_property
+    def organic_purchases(self) -> DataFrame:
+        return self.tables["organic_purchases"].read()
+
     @cached_property
     def history(self) -> DataFrame:
         return self.members.where("received IS NOT NULL").drop(*PROFILE_ATTRIBUTES)

@@ -11,7 +11,8 @@ from promolens.sources.scratch import materialize
 from promolens.sources.tables import SavedTable, save_table
 
 
-def _bad_lines(parsed: DataFrame) -> DataFrame:
+def bad_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that belong in a quarantine, with their text and status."""
     return parsed.where("status != 'ok'").select("line_id", "status", "line")
 
 
@@ -22,7 +23,7 @@ def _ingest(parsed: DataFrame, output_folder: str, table: str) -> DataFrame:
         parsed.sparkSession,
         [
             lambda: save_table(good, f"{output_folder}/{table}"),
-            lambda: save_table(_bad_lines(parsed), f"{output_folder}/quarantine"),
+            lambda: save_table(bad_lines(parsed), f"{output_folder}/quarantine"),
         ],
     )
     return parsed.drop("line")
@@ -62,7 +63,7 @@ def upsert_profiles(
     store = SavedTable(lines.sparkSession, f"{store_folder}/profiles", PROFILES)
     stored = store.read() if initial is None else store.ensure(lambda: initial)
     parsed = materialize(parse_profile_lines(lines))
-    save_table(_bad_lines(parsed), f"{store_folder}/quarantine")
+    save_table(bad_lines(parsed), f"{store_folder}/quarantine")
     merged = materialize(merge_profiles(stored, parsed.where("status = 'ok'")))
     store.write(merged.drop("change_type"))
     return merged

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from promolens.functions.frames import literal_table, run_concurrently
 from promolens.operators.exploration import describe_tables
 from promolens.operators.quality import funnel_invariants, require_invariants
-from promolens.plans.campaign import Campaign, SavedCampaign
+from promolens.plans.campaign import Campaign, CampaignTables, SavedCampaign
 
 logger = logging.getLogger(__name__)
 
 
-def save_tables(campaign: Campaign, saved: SavedCampaign) -> None:
+def save_tables(campaign: CampaignTables, saved: SavedCampaign) -> None:
     """Write those of the prepared tables that no earlier run has finished."""
 
     def tenure() -> DataFrame:

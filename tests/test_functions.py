@@ -6,7 +6,13 @@ import pytest
 from promolens.functions import quantiles
 from promolens.functions.expressions import json_literal, period, string_literal
 from promolens.functions.quantiles import exact_quantile
-from promolens.functions.skew import join_group_summary, repeat_rows, salted_lookup, semi_join
+from promolens.functions.skew import (
+    anti_join,
+    join_group_summary,
+    repeat_rows,
+    salted_lookup,
+    semi_join,
+)
 from tests.campaigns import frame
 from tests.comparisons import assert_same_rows
 
@@ -79,6 +85,13 @@ def test_a_semi_join_gives_the_same_rows_either_way(spark, skewed_facts, broadca
     assert_same_rows(kept, skewed_facts.where("person IN ('hot', '7')"))
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
+def test_an_anti_join_gives_the_other_rows_either_way(spark, skewed_facts, broadcast_limit):
+    keys = frame(spark, [("hot",), ("hot",), ("7",), (None,)], "person STRING")
+    kept = anti_join(skewed_facts, keys, "id", broadcast_limit)
+    assert_same_rows(kept, skewed_facts.where("person IS NULL OR person NOT IN ('hot', '7')"))
+
+
 @pytest.mark.parametrize("max_groups", [3, 1000])
 def test_a_group_summary_joins_back_either_way(skewed_facts, max_groups):
     means = skewed_facts.groupBy("person").avg("id").toDF("person", "mean")
