@@ -72,7 +72,9 @@ def by_name(candidates: Sequence[Candidate]) -> dict[str, Candidate]:
 
 def mark_best(results: DataFrame, cost: str, within: Sequence[str] = ()) -> DataFrame:
     """Add ``is_best`` to the folds of the ``setting`` with the lowest mean cost, ties by name."""
-    per_setting = f"OVER (PARTITION BY {', '.join([*within, 'setting'])})"
+    # Costs are added in a fixed order, or rounding would decide between settings that tie.
+    per_setting = f"""OVER (PARTITION BY {', '.join([*within, 'setting'])} ORDER BY {cost}
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
     per_search = f"PARTITION BY {', '.join(within)}" if within else ""
     winner = f"first(setting) OVER ({per_search} ORDER BY mean_cost NULLS LAST, setting)"
     return results.selectExpr("*", f"avg({cost}) {per_setting} AS mean_cost").selectExpr(
@@ -142,6 +144,34 @@ def _log_linear() -> list[Candidate]:
     return [Candidate(f"log-linear(loss={loss})", LinearLearner(loss)) for loss in losses]
 
 
+def full_classifier_grid() -> list[Candidate]:
+    """The default grid crossed with depth and step size: twelve settings."""
+    choices = dict(subsamplingRate=[0.75, 1.0], maxDepth=[2, 3, 4], stepSize=[0.3, 0.5])
+    return grid("boosted", boosted_classifier().learner, **choices)
+
+
+def full_regressor_grid() -> list[Candidate]:
+    """The default grid widened to twelve settings per loss; for squared loss, trees and ridge."""
+    trees = boosted_regressor().learner
+    penalties = (0.0, 0.1, 1.0, 10.0, 100.0, 1000.0)
+    return [
+        *grid("boosted", trees, subsamplingRate=[0.75, 1.0], maxDepth=[2, 3]),
+        *_linear_grid("ridge", "squared", penalties[2:]),
+        *_linear_grid("log-linear", "gamma", penalties),
+        *_linear_grid("log-linear", "tweedie", penalties),
+    ]
+
+
+def _linear_grid(name: str, loss: str, penalties: Sequence[float]) -> list[Candidate]:
+    return [
+        Candidate(
+            f"{name}(loss={loss}, penalty={penalty}, log_inputs={log_inputs})",
+            LinearLearner(loss, penalty, log_inputs),
+        )
+        for penalty, log_inputs in product(penalties, (False, True))
+    ]
+
+
 def _boosting_grid(trees: Estimator, tune: bool, choices: Parameters | None) -> list[Candidate]:
     """The estimator's own setting first and, for a search, those around it."""
     depth, step = trees.getMaxDepth(), trees.getStepSize()

@@ -12,6 +12,10 @@ from promolens.models.newton import Derivatives, GroupedRows, minimise
 _SCORE_MARGIN = 0.05
 
 
+def _term(name: str, log_inputs: bool) -> str:
+    return f"(signum({name}) * log1p(abs({name})))" if log_inputs else name
+
+
 @dataclass(frozen=True)
 class LinearPredictor:
     """An intercept plus weighted inputs; without inputs, a constant.
@@ -24,10 +28,14 @@ class LinearPredictor:
     inputs: Sequence[str] = ()
     weights: Sequence[float] = ()
     log_range: Sequence[float] | None = None
+    log_inputs: bool = False
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the prediction as the column ``output``."""
-        terms = [f"{double_literal(w)} * {name}" for name, w in zip(self.inputs, self.weights)]
+        terms = [
+            f"{double_literal(weight)} * {_term(name, self.log_inputs)}"
+            for name, weight in zip(self.inputs, self.weights)
+        ]
         value = " + ".join([double_literal(self.intercept), *terms])
         if self.log_range is not None:
             low, high = map(double_literal, self.log_range)
@@ -41,11 +49,13 @@ class LinearLearner:
 
     ``loss`` is 'squared', or, with a log link and for positive amounts only, 'gamma' or 'tweedie'
     (power 1.5). ``penalty`` multiplies the squared weights of the unscaled inputs, as in ridge
-    regression.
+    regression. With ``log_inputs`` the model reads each input's signed logarithm, which tames long
+    tails.
     """
 
     loss: str = "squared"
     penalty: float = 0.0
+    log_inputs: bool = False
 
     @property
     def log_link(self) -> bool:
@@ -57,7 +67,8 @@ class LinearLearner:
 
         A model that does not converge is ``None``.
         """
-        grouped = GroupedRows(rows, inputs)
+        terms = [f"{_term(name, self.log_inputs)} AS {name}" for name in inputs]
+        grouped = GroupedRows(rows.selectExpr("model", "y", *terms), inputs)
         penalties = self.penalty * np.pad(grouped.factor, ((0, 0), (1, 0))) ** 2
 
         def penalised(weights: np.ndarray) -> Derivatives:
@@ -82,6 +93,7 @@ class LinearLearner:
                 [name for name, weight in zip(inputs, weights) if weight],
                 weights[weights != 0].tolist(),
                 score_range.tolist() if self.log_link else None,
+                self.log_inputs,
             )
             if np.isfinite(intercept)
             else None

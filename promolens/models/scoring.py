@@ -56,14 +56,20 @@ def score_spend_uplift(customers: DataFrame, models: ModelSet) -> DataFrame:
     return spend.selectExpr("*", "offer_spend - baseline_spend AS uplift_rev")
 
 
-def recommend(
-    customers: DataFrame, key: str, models: ModelSet, catalogue: Catalogue, limit: int = TOP_OFFERS
+def score_offers(
+    customers: DataFrame, key: str, models: ModelSet, catalogue: Catalogue
 ) -> DataFrame:
-    """The best offers for each row of ``customers``, which ``key`` identifies.
+    """The ``probability`` and ``net_uplift`` of every modelled offer for each row of ``customers``.
 
-    The rows are spread by key before they are multiplied by the offers. Ranking reuses that
-    partitioning, so the scored pairs are never shuffled.
+    The rows are spread by their ``key`` before they are multiplied by the offers. Ranking reuses
+    that partitioning, so the scored pairs are never shuffled for it.
     """
     spend = score_spend_uplift(spread(customers, key), models)
-    scores = predict_completion(models.completion, spend, "probability")
-    return top_offers(net_uplift(scores, catalogue), [key], limit)
+    return net_uplift(predict_completion(models.completion, spend, "probability"), catalogue)
+
+
+def recommend(
+    customers: DataFrame, key: str, models: ModelSet, catalogue: Catalogue, limit: int = TOP_OFFERS
+) -> DataFrame:
+    """The best offers for each row of ``customers``, which ``key`` identifies."""
+    return top_offers(score_offers(customers, key, models, catalogue), [key], limit)

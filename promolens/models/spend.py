@@ -35,6 +35,7 @@ from promolens.settings import SEED
 from promolens.sources.scratch import materialize
 
 MIN_ROWS_FOR_MODEL = 50
+MEAN_SETTING = "mean"
 
 
 def labelled_offer_spend(rows: DataFrame, seed: int = SEED) -> DataFrame:
@@ -143,7 +144,7 @@ class SpendTrainer:
             for scope, candidate in chosen.items()
             if any(cell.positives for cell in scope.training_cells())
         ]
-        outcome = {scope: ("mean", scope.mean_predictor()) for scope in self._scopes}
+        outcome = {scope: (MEAN_SETTING, scope.mean_predictor()) for scope in self._scopes}
         for fit, predictor in fit_all(vectors, fits).items():
             outcome[fit.scope] = fit.candidate.name, predictor
         return [Model(each.role, each.name, each.inputs, *outcome[each]) for each in self._scopes]

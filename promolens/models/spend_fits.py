@@ -26,6 +26,8 @@ from promolens.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+BASELINE_LABEL = "baseline"
+
 _POSITIVE_LOSSES = ("gamma", "tweedie")
 _SCORED_SCHEMA = """
     scope STRING, n_rows BIGINT, split STRING, fold INT, amount DOUBLE,
@@ -44,7 +46,7 @@ class Scope:
     @property
     def label(self) -> str:
         """The scope's name in reports."""
-        return self.name if self.role == OFFER_SPEND else "baseline"
+        return self.name if self.role == OFFER_SPEND else BASELINE_LABEL
 
     @property
     def inputs(self) -> tuple[str, ...]:

@@ -22,15 +22,30 @@ def net_uplift(scores: DataFrame, catalogue: Catalogue) -> DataFrame:
     )
 
 
+def _ranked(candidates: DataFrame, key: Sequence[str]) -> DataFrame:
+    scored = candidates.selectExpr("*", "net_uplift * probability AS expected_uplift")
+    return rank_offers(scored, "offer_rank", "expected_uplift DESC NULLS LAST", key)
+
+
+def _is_top(limit: int) -> str:
+    return f"offer_rank <= {limit} AND expected_uplift >= 0"
+
+
 def top_offers(candidates: DataFrame, key: Sequence[str], limit: int = TOP_OFFERS) -> DataFrame:
     """Each key's best offers by ``net_uplift`` times ``probability``, leaving out expected losses.
 
     Losses are dropped after ranking: an earlier filter would be pushed into the scoring step and
     evaluate every model twice.
     """
-    scored = candidates.selectExpr("*", "net_uplift * probability AS expected_uplift")
-    ranked = rank_offers(scored, "offer_rank", "expected_uplift DESC NULLS LAST", key)
-    return ranked.where(f"offer_rank <= {limit} AND expected_uplift >= 0")
+    return _ranked(candidates, key).where(_is_top(limit))
+
+
+def mark_top_offers(
+    candidates: DataFrame, key: Sequence[str], limit: int = TOP_OFFERS
+) -> DataFrame:
+    """All candidates, with an ``offer_rank`` only on those that :func:`top_offers` returns."""
+    rank = F.expr(f"if({_is_top(limit)}, offer_rank, NULL)")
+    return _ranked(candidates, key).withColumn("offer_rank", rank)
 
 
 def recommend_default(routed: DataFrame, lift: DataFrame, limit: int = TOP_OFFERS) -> DataFrame:

@@ -27,6 +27,7 @@ from promolens.models.store import (
     OFFER_SPEND,
     ROLES,
     SCORES,
+    SCORES_SCHEMA,
     SPEND_SEARCH,
     Model,
     ModelSet,
@@ -101,7 +102,8 @@ class Training:
             reports.append(metrics.selectExpr("*", "tp + fp + fn + tn AS n"))
         if self.amounts is not None:
             reports.append(regression_metrics(self.amounts, keys, "amount", "predicted"))
-        return union_all(report.unpivot(keys, None, "metric", "value") for report in reports)
+        parts = [report.unpivot(keys, None, "metric", "value") for report in reports]
+        return union_all(parts or [literal_table(self.spark, [], SCORES_SCHEMA)])
 
     def save(self, folder: str) -> None:
         """Save the models with their searches and their scores, which are also logged."""

@@ -10,6 +10,9 @@ SCORING_DATE = date(2024, 8, 1)
 # Hours of the campaign that the event log covers.
 HORIZON_HOURS = 714
 
+# Hour at which a backtest divides the log into what models learn from and what judges them.
+BACKTEST_HOUR = 360
+
 # Spend at or above this quantile is left out of the spend models' training rows.
 TRIM_QUANTILE = 0.9
 
