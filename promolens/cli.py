@@ -10,16 +10,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.operators.quality import BrokenLogError
+from promolens.plans.backtest import backtest_recommendations
 from promolens.plans.campaign import Campaign, SavedCampaign
 from promolens.plans.ingest import ingest_event_lines, upsert_profiles
 from promolens.plans.prepare import control_totals, prepare_campaign_data
 from promolens.plans.refresh import FunnelStore, StaleFunnelError
+from promolens.plans.release import release_tuned_models
 from promolens.plans.serve import Recommender, recommend_offers
 from promolens.plans.study import ChangedArgumentsError, run_campaign_study
 from promolens.plans.train import TrainingSettings, train_models
+from promolens.plans.update import SavedStudy
 from promolens.queries.directory import all_queries
 from promolens.session import build_session
-from promolens.settings import HORIZON_HOURS, SCORING_DATE
+from promolens.settings import BACKTEST_HOUR, HORIZON_HOURS, SCORING_DATE
 from promolens.sources.json_lines import read_lines
 from promolens.sources.tables import read_input, save_table
 from promolens.streaming.deliveries import DeliveryStream
@@ -40,6 +43,8 @@ _OPTIONS = {
     "--input": {"required": True, "help": "folder of the input tables"},
     "--output": {"required": True, "help": "folder for the results"},
     "--lines": {"required": True, "help": "file or folder of raw JSON Lines"},
+    "--event-lines": {"required": True, "help": "file or folder of raw event lines"},
+    "--profile-lines": {"required": True, "help": "file or folder of raw profile lines"},
     "--inbox": {"required": True, "help": "folder in which deliveries arrive"},
     "--tables": {"required": True, "help": "folder of the prepared tables"},
     "--models": {"required": True, "help": "folder of the saved models"},
@@ -66,6 +71,11 @@ _OPTIONS = {
         "default": HORIZON_HOURS,
         "help": "hours that the log covers (default: %(default)s)",
     },
+    "--split-hour": {
+        "type": int,
+        "default": BACKTEST_HOUR,
+        "help": "first hour that the models may not see (default: %(default)s)",
+    },
     "--through-day": {"type": int, "help": "last load day to merge (default: the latest)"},
     "--every": {"help": "keep polling at this interval, such as '1 minute'"},
 }
@@ -90,10 +100,11 @@ def _prepare(spark: SparkSession, args: Arguments) -> DataFrame:
     return control_totals(saved)
 
 
-def _training_settings(args: Arguments) -> TrainingSettings:
+def _training_settings(args: Arguments, always_tune: bool = False) -> TrainingSettings:
     sizes = {"maxIter": args.trees, "maxDepth": args.depth}
     choices = {name: [size] for name, size in sizes.items() if size is not None} | dict(args.grid)
-    return TrainingSettings.production(args.tune or bool(args.grid), choices, args.tasks_per_fit)
+    tune = always_tune or args.tune or bool(args.grid)
+    return TrainingSettings.production(tune, choices, args.tasks_per_fit)
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
@@ -123,6 +134,29 @@ def _study(spark: SparkSession, args: Arguments) -> DataFrame:
     )
 
 
+def _update(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take raw event and profile lines into a saved study, which begins as the input."""
+    study = SavedStudy(spark, args.output)
+    study.begin(Campaign.read(spark, args.input, args.format, reuse_timeline=True))
+    return study.apply(read_lines(spark, args.event_lines), read_lines(spark, args.profile_lines))
+
+
+def _release(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Search every model's grid, save the winners and answer the input's requests with them."""
+    campaign = Campaign.read(spark, args.input, args.format, reuse_timeline=True)
+    settings = _training_settings(args, always_tune=True)
+    return release_tuned_models(
+        campaign, args.output, settings, args.scoring_date, args.horizon_hours
+    ).where("is_best")
+
+
+def _backtest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train on the early log, and compare predictions with the outcomes of later sends."""
+    campaign, settings = Campaign.read(spark, args.input, args.format), _training_settings(args)
+    _, by_rank = backtest_recommendations(campaign, args.output, args.split_hour, settings)
+    return by_rank
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the log's new daily loads into the saved funnel."""
     campaign = Campaign.read(spark, args.input, args.format)
@@ -181,13 +215,17 @@ def _stream_recommendations(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 _SCORING = "--scoring-date --horizon-hours"
-_TRAINING = "--tune --trees --depth --grid --tasks-per-fit"
+_MODELS = "--trees --depth --grid --tasks-per-fit"
+_TRAINING = f"--tune {_MODELS}"
 _STREAM = "--inbox --output --format --every"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None], str]] = {
     "prepare": (_prepare, "--input --output --format --strict"),
     "train": (_train, f"--tables --models {_TRAINING}"),
     "recommend": (_recommend, f"--input --tables --models --output --format {_SCORING}"),
     "study": (_study, f"--input --output --format --strict {_TRAINING} {_SCORING}"),
+    "update": (_update, "--input --output --format --event-lines --profile-lines"),
+    "release": (_release, f"--input --output --format {_MODELS} {_SCORING}"),
+    "backtest": (_backtest, f"--input --output --format --split-hour {_TRAINING}"),
     "refresh": (_refresh, "--input --output --format --through-day"),
     "ingest-events": (_ingest_events, "--lines --output"),
     "upsert-profiles": (_upsert_profiles, "--lines --input --output --format"),

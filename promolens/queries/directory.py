@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from promolens.queries import (
     attribution,
     exploration,
+    lifecycle,
     modelling,
     preparation,
     recommendation,
     reports,
 )
 
-_MODULES = (preparation, exploration, attribution, reports, modelling, recommendation)
+_MODULES = (preparation, exploration, attribution, reports, modelling, recommendation, lifecycle)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

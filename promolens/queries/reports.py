@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.models import matching
-from promolens.operators import balance, lift, reports, sketches
+from promolens.operators import balance, exposure, lift, reports, rewards, sketches
 from promolens.operators.attribution import attribute_completions
 from promolens.plans.campaign import Campaign
 from promolens.settings import HORIZON_HOURS, SEED
@@ -80,6 +80,26 @@ def wasted_rewards(spark: SparkSession, folder: str) -> DataFrame:
     return reports.wasted_rewards(completions, campaign.catalogue)
 
 
+def audit_earned_rewards(spark: SparkSession, folder: str) -> DataFrame:
+    """When the purchases earned each reward, against when its completion was logged."""
+    campaign = Campaign.read(spark, folder)
+    return rewards.audit_earned_rewards(campaign.events, campaign.catalogue)
+
+
+def spend_between_offers(
+    spark: SparkSession,
+    folder: str,
+    last_hour: int = HORIZON_HOURS,
+    max_daily_purchases: float = exposure.MAX_DAILY_PURCHASES,
+) -> DataFrame:
+    """Each customer group's daily spend with no offer, an unviewed one and a viewed one."""
+    campaign = Campaign.read(spark, folder)
+    states = exposure.time_in_states(
+        campaign.events, campaign.catalogue, campaign.clean_profiles, last_hour
+    )
+    return exposure.spend_between_offers(states, max_daily_purchases)
+
+
 def treatment_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Standardised differences between each offer's recipients and all others."""
     return balance.treatment_balance(Campaign.read(spark, folder).features)

@@ -241,6 +241,26 @@ SHAPES = {
     "recommend_offers": """
         *request_id bigint, *offer_rank int, route string, offer_id string, probability double,
         offer_spend double, baseline_spend double, net_uplift double, expected_uplift double""",
+    "audit_earned_rewards": """
+        *person string, *offer_id string, *time_rec bigint, valid_spend double,
+        time_earned bigint, time_logged bigint, status string""",
+    "spend_between_offers": """
+        *segment string, *state string, members bigint, hours bigint, purchases bigint,
+        revenue double, daily_spend double""",
+    "feature_drift": """
+        *population string, *feature string, n bigint, scored_mean double, history_mean double,
+        n_outside bigint, distance double""",
+    "update_campaign_study": """
+        *offer_id string, receipts bigint, exposed bigint, successes bigint,
+        expected_uplift double, lift_rank int, old_uplift double, old_rank int,
+        mean_income double, mean_days_joined double, new_receipts bigint,
+        changed_receipts bigint""",
+    "release_tuned_models": """
+        *role string, *scope string, *setting string, loss string, n_rows bigint,
+        valid_score double, is_best boolean, test_score double, answers bigint""",
+    "backtest_recommendations": """
+        *person string, *offer_id string, *time_rec bigint, success int, amount double,
+        probability double, net_uplift double, expected_uplift double, offer_rank int""",
 }
 
 
