@@ -30,8 +30,9 @@ class LinearPredictor:
     log_range: Sequence[float] | None = None
     log_inputs: bool = False
 
-    def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the prediction as the column ``output``."""
+    @property
+    def expression(self) -> str:
+        """The prediction as SQL."""
         terms = [
             f"{double_literal(weight)} * {_term(name, self.log_inputs)}"
             for name, weight in zip(self.inputs, self.weights)
@@ -40,7 +41,11 @@ class LinearPredictor:
         if self.log_range is not None:
             low, high = map(double_literal, self.log_range)
             value = f"exp(least(greatest({value}, {low}), {high}))"
-        return rows.selectExpr("*", f"{value} AS {output}")
+        return value
+
+    def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add the prediction as the column ``output``."""
+        return rows.selectExpr("*", f"{self.expression} AS {output}")
 
 
 @dataclass(frozen=True)
@@ -62,14 +67,18 @@ class LinearLearner:
         """Whether the model predicts the logarithm of spend, and so needs positive amounts."""
         return self.loss != "squared"
 
-    def fit_all(self, rows: DataFrame, inputs: Sequence[str]) -> list[LinearPredictor | None]:
+    def fit_all(
+        self, rows: DataFrame, inputs: Sequence[str], penalty_by_model: Sequence[float] = ()
+    ) -> list[LinearPredictor | None]:
         """Fit ``y`` once per ``model`` number, all in the same few passes over the rows.
 
-        A model that does not converge is ``None``.
+        ``penalty_by_model`` gives each model its own penalty, so that a search of penalties shares
+        these passes too. A model that does not converge is ``None``.
         """
         terms = [f"{_term(name, self.log_inputs)} AS {name}" for name in inputs]
         grouped = GroupedRows(rows.selectExpr("model", "y", *terms), inputs)
-        penalties = self.penalty * np.pad(grouped.factor, ((0, 0), (1, 0))) ** 2
+        strengths = np.array(penalty_by_model or [self.penalty])[:, None]
+        penalties = strengths * np.pad(grouped.factor, ((0, 0), (1, 0))) ** 2
 
         def penalised(weights: np.ndarray) -> Derivatives:
             plain = grouped.derivatives(self.loss, weights)

@@ -6,7 +6,7 @@ A scope is the set of rows that one model is about: an offer's completions, or t
 import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
@@ -144,16 +144,16 @@ def find_scopes(rows: DataFrame) -> list[Scope]:
 def fit_all(vectors: ScopeVectors, fits: Sequence[Fit]) -> dict[Fit, Predictor]:
     """Carry out fits on labelled rows; one without rows predicts a mean.
 
-    All fits of one linear kind share their passes over the rows. Spark ML estimators are fitted
-    several at a time, each distributed over a cached copy of its scope. A fit that does not
-    converge is logged and left out.
+    All fits of one linear kind share their passes over the rows, whatever their penalties. Spark ML
+    estimators are fitted several at a time, each distributed over a cached copy of its scope. A fit
+    that does not converge is logged and left out.
     """
     fitted, linear, others = {}, defaultdict(list), []
     for fit in fits:
         if not fit.has_rows:
             fitted[fit] = fit.scope.mean_predictor(fit.held_out)
         elif isinstance(fit.candidate.learner, LinearLearner):
-            linear[fit.candidate.learner].append(fit)
+            linear[replace(fit.candidate.learner, penalty=0.0)].append(fit)
         else:
             others.append(fit)
 
@@ -181,12 +181,19 @@ def score_all(rows: DataFrame, fitted: Mapping[Fit, Predictor]) -> DataFrame:
 def predict_spend(
     predictors: Mapping[str, Predictor], inputs: Sequence[str], rows: DataFrame
 ) -> DataFrame:
-    """Add one column per named predictor; they all read the same ``inputs``."""
+    """Add one column per named predictor; they all read the same ``inputs``.
+
+    The linear ones share one projection, which keeps the plan of a large search shallow.
+    """
     if any(isinstance(predictor, SparkPredictor) for predictor in predictors.values()):
         rows = _vectorize(rows, inputs)
+    linear = []
     for output, predictor in predictors.items():
-        rows = predictor.predict(rows, output)
-    return rows.drop("features")
+        if isinstance(predictor, LinearPredictor):
+            linear.append(f"{predictor.expression} AS {output}")
+        else:
+            rows = predictor.predict(rows, output)
+    return rows.selectExpr("*", *linear).drop("features")
 
 
 def _score_scope(rows: DataFrame, scope: Scope, fitted: Mapping[Fit, Predictor]) -> DataFrame:
@@ -230,4 +237,5 @@ def _fit_linear(
     numbered = rows.where(_usable_amounts(learner.loss)).selectExpr(
         *FEATURES, "amount AS y", f"explode({lookup}[concat(fold, '/', role, '/', scope)]) AS model"
     )
-    return dict(zip(fits, learner.fit_all(numbered, FEATURES), strict=True))
+    penalties = [fit.candidate.learner.penalty for fit in fits]
+    return dict(zip(fits, learner.fit_all(numbered, FEATURES, penalties), strict=True))
