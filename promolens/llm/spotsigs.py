@@ -4,6 +4,10 @@ Articles and auxiliary verbs abound in running prose and are rare in menus and a
 such *anchor*, with the chain of content words that follows it, is a *signature*, and the set of a
 text's signatures is its fingerprint. Likeness is the Jaccard similarity of two sets.
 
+Signatures are sparse and each spans many words, so a few edits can take a near copy's likeness far
+below the share of word shingles that it keeps. Matching therefore also takes weakly alike texts as
+*candidates*, and links those whose shingles, compared exactly, prove them near copies.
+
 Case and punctuation are ignored. A text without a complete chain has one signature, made of all its
 words; so has a null or empty text. Equal texts thus always have equal fingerprints and likeness 1.
 Repeated rows fall in one class like any copies, and a null id counts as the greatest.
@@ -12,6 +16,7 @@ Repeated rows fall in one class like any copies, and a null id counts as the gre
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +33,7 @@ from promolens.llm.set_index import (
     prefix_postings,
     with_leaders,
 )
-from promolens.llm.text import bind, content_key, doc_id, whole_row
+from promolens.llm.text import WORD, bind, content_key, doc_id, whole_row, whole_text
 from promolens.llm.workspace import Workspace, store
 
 # Articles and auxiliary verbs of English, German, French and Spanish, a line each.
@@ -47,6 +52,13 @@ SKIPPED_WORDS = """
     al con del no para por se y
 """.split()
 
+# A text is a candidate if this share of its signatures occurs in other fingerprints.
+CANDIDATE_PERCENT = 44
+
+# One or two edits can break most of so few signatures, so such a text is always a candidate.
+_FEW_SIGNATURES = 16
+
+_SHINGLE_WORDS = 5
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -122,14 +134,26 @@ def match_documents(
     docs: DataFrame, percent: int = MIN_PERCENT, settings: SpotSettings = SpotSettings()
 ) -> DataFrame:
     """Per row: ``doc_id``, its ``signatures``, and its class as in :func:`match_signatures`."""
-    signed = docs.select(doc_id(), signatures(F.col("text"), settings).alias("signatures"))
-    return match_signatures(store(signed), percent)
+    text = F.col("text")
+    signed = docs.select(doc_id(), signatures(text, settings).alias("signatures"), text_key())
+    return match_signatures(store(signed), percent, docs).drop("text_key")
+
 
+def text_key() -> Column:
+    """The column by which :func:`match_signatures` finds a row's text again."""
+    return content_key(whole_text()).alias("text_key")
 
-def match_signatures(signed: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
+
+def match_signatures(
+    signed: DataFrame, percent: int = MIN_PERCENT, docs: DataFrame | None = None
+) -> DataFrame:
     """Add ``class_id``, the class's least id, and ``n_members`` to stored ``doc_id, signatures``.
 
     A class is all that is connected by a likeness of ``percent`` or more. No such link is missed.
+
+    Given the ``docs``, and their :func:`text_key` in ``signed``, candidates also link if they share
+    ``percent`` of their five-word shingles. No such pair is missed whose likeness reaches
+    ``CANDIDATE_PERCENT``, or in which both texts have few signatures.
     """
     check_percent(percent)
     keyed = signed.select(
@@ -141,7 +165,12 @@ def match_signatures(signed: DataFrame, percent: int = MIN_PERCENT) -> DataFrame
             .agg(*named(items="first(signatures)", first_id="min(doc_id)", count="count(*)"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        groups = store(document_groups(sets, _match(sets, percent, work), work))
+        if docs is None:
+            links = _links(sets, percent, work)
+        else:
+            shingled = work.store(_shingled_candidates(signed, docs, sets, work))
+            links = _links_of_either_kind(sets, shingled, percent, work)
+        groups = store(document_groups(sets, connected_components(links, work), work))
     return merge_lookup(keyed, groups, "key", salt_by="doc_id", counts=groups).selectExpr(
         "document.*",
         "coalesce(component_id, doc_id) AS class_id",
@@ -153,7 +182,73 @@ def _set_key(signature_set: Column) -> Column:
     return content_key(signature_set.cast("string"))
 
 
-def _match(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
+def _shingles(text: Column) -> Column:
+    """The hashes of a text's distinct shingles, with words as in :mod:`~promolens.llm.shingles`."""
+
+    def of_words(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, _SHINGLE_WORDS)))
+
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.array_distinct(bind(F.regexp_extract_all(lowered, F.lit(WORD), 0), of_words))
+
+
+def _candidates(sets: DataFrame) -> DataFrame:
+    """The ``key`` and, as ``owner``, the node of the signature sets of candidates."""
+    own = (
+        sets.selectExpr("node", "explode(items) AS item")
+        .groupBy("item")
+        .agg(*named(holders="count(*)", node="min(node)"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(*named(n_own="count(*)"))
+    )
+    alike = f"100 * (size - coalesce(n_own, 0)) >= {CANDIDATE_PERCENT} * size"
+    return (
+        sets.selectExpr("key", "node", "bigint(size(items)) AS size")
+        .join(own.hint("merge"), "node", "left")
+        .where(f"size <= {_FEW_SIGNATURES} OR {alike}")
+        .selectExpr("key", "node AS owner")
+    )
+
+
+def _shingled_candidates(
+    signed: DataFrame, docs: DataFrame, sets: DataFrame, work: Workspace
+) -> DataFrame:
+    """Per distinct candidate text: a negative ``node``, its shingles ``items``, and ``owner``."""
+    keys = work.store(
+        signed.groupBy("text_key", _set_key(F.col("signatures")).alias("key")).count()
+    )
+    wanted = work.store(
+        merge_lookup(keys, _candidates(sets), "key", salt_by="text_key")
+        .where("owner IS NOT NULL")
+        .select("text_key", "owner")
+    )
+    texts = docs.select(doc_id(), text_key(), whole_text().alias("text"))
+    return (
+        merge_lookup(texts, wanted, "text_key", salt_by="doc_id", counts=keys)
+        .where("owner IS NOT NULL")
+        .dropDuplicates(["text_key"])
+        .select("owner", _shingles(F.col("text")).alias("items"))
+        .withColumn("node", -1 - F.monotonically_increasing_id())
+    )
+
+
+def _links_of_either_kind(
+    sets: DataFrame, shingled: DataFrame, percent: int, work: Workspace
+) -> DataFrame:
+    """Match signatures and shingles in one index; a link of shingle sets joins their owners."""
+    both = sets.select("node", "items").union(shingled.select("node", "items"))
+    links = work.store(_links(both, percent, work))
+    for end, far_end in (("other", "node"), ("node", "other")):
+        owners = shingled.selectExpr(f"node AS {end}", "owner")
+        links = merge_lookup(links, owners, end, salt_by=far_end).selectExpr(
+            f"coalesce(owner, {end}) AS {end}", far_end
+        )
+    return links
+
+
+def _links(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """Compare each index list with its leader, then only pairs that this has left unconnected."""
     postings = with_leaders(_by_length(prefix_postings(sets, percent, work), percent), work)
     to_leaders = postings.selectExpr("node", "leader.node AS other").where("node != other")
@@ -163,7 +258,7 @@ def _match(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
     rooted = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     remaining = work.store(_unconnected_pairs(work.store(rooted), percent, work))
     links = compare(remaining, sets, percent).where("linked").select("node", "other")
-    return connected_components(links.union(roots), work)
+    return links.union(roots)
 
 
 def _by_length(postings: DataFrame, percent: int) -> DataFrame:

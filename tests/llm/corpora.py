@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,15 +72,18 @@ def table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), schema).checkpoint()
 
 
-def least_ids(ids: list[int | None], sets: list[set], percent: int = 80) -> list[int | None]:
-    """Each row's least connected id, from comparing every pair of sets."""
+def least_ids(
+    ids: list[int | None], sets: list[set], percent: int = 80, or_sets: Sequence[set] = ()
+) -> list[int | None]:
+    """Each row's least connected id, from comparing every pair of sets, and of ``or_sets``."""
     group = list(range(len(sets)))
-    for a, first in enumerate(sets):
-        for b, second in enumerate(sets[:a]):
-            common = len(first & second)
-            if common and 100 * common >= percent * (len(first) + len(second) - common):
-                old, new = group[a], group[b]
-                group = [new if label == old else label for label in group]
+    for kind in (sets, or_sets):
+        for a, first in enumerate(kind):
+            for b, second in enumerate(kind[:a]):
+                common = len(first & second)
+                if common and 100 * common >= percent * (len(first) + len(second) - common):
+                    old, new = group[a], group[b]
+                    group = [new if label == old else label for label in group]
     return [
         min((n for n, other in zip(ids, group) if other == label and n is not None), default=None)
         for label in group

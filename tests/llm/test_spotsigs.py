@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from promolens.llm import spotsigs
 from tests.llm.corpora import documents, edit, least_ids, odd_texts, prose, table
+from tests.llm.test_near_duplicates import shingles
 
 
 def signatures(text: str | None, distance: int = 2, length: int = 3) -> set[tuple]:
@@ -21,6 +22,10 @@ def signatures(text: str | None, distance: int = 2, length: int = 3) -> set[tupl
     return found or {("whole", *tokens)}
 
 
+def jaccard(first: set, second: set) -> float:
+    return len(first & second) / len(first | second)
+
+
 @pytest.mark.parametrize("distance, length", [(2, 3), (1, 2)])
 def test_likeness_is_the_jaccard_similarity_of_chains(spark, distance, length):
     rng = random.Random(9)
@@ -45,6 +50,26 @@ def test_classes_match_brute_force(spark, no_broadcasts):
         texts.append(f"{edit(rng, parent, rng.randint(0, 6))} {prose(rng, rng.randint(1, 20))}")
     rows = [*enumerate(texts), *odd_texts()]
     ids = [doc_id for doc_id, _ in rows]
-    expected = zip(ids, least_ids(ids, [signatures(text) for _, text in rows]))
-    found = spotsigs.match_documents(documents(spark, rows)).select("doc_id", "class_id")
-    assert Counter(map(tuple, found.collect())) == Counter(expected)
+    signed, shingled = ([sets(text) for _, text in rows] for sets in (signatures, shingles))
+    matched = spotsigs.match_documents(documents(spark, rows))
+    by_likeness = spotsigs.match_signatures(matched.select("doc_id", "signatures").checkpoint())
+    for found, expected in [
+        (matched, least_ids(ids, signed, or_sets=shingled)),
+        (by_likeness, least_ids(ids, signed)),
+    ]:
+        classes = found.select("doc_id", "class_id").collect()
+        assert Counter(map(tuple, classes)) == Counter(zip(ids, expected))
+
+
+def test_planted_near_copies_share_a_class_and_partial_copies_do_not(spark):
+    rng = random.Random(21)
+    # Made-up texts, with copies that are edited as often as 80% of shared shingles allows.
+    texts = [prose(rng, size) for size in (50, 100, 200, 400, 750) * 30]
+    copies = [edit(rng, text, (len(text.split()) - 4) // 45) for text in texts]
+    assert all(jaccard(shingles(a), shingles(b)) >= 0.8 for a, b in zip(texts, copies))
+    assert sum(jaccard(signatures(a), signatures(b)) < 0.8 for a, b in zip(texts, copies)) > 30
+    partial = f"{texts[-1]} {prose(rng, 500)}"
+    assert jaccard(signatures(partial), signatures(texts[-1])) > spotsigs.CANDIDATE_PERCENT / 100
+    matched = spotsigs.match_documents(documents(spark, enumerate([*texts, *copies, partial])))
+    found = [row.class_id for row in matched.orderBy("doc_id").collect()]
+    assert found == [*range(len(texts))] * 2 + [2 * len(texts)]
