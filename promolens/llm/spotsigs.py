@@ -4,12 +4,16 @@ Articles and auxiliary verbs abound in running prose and are rare in menus and a
 such *anchor*, with the chain of content words that follows it, is a *signature*, and the set of a
 text's signatures is its fingerprint. Likeness is the Jaccard similarity of two sets.
 
+A long stretch that no such chain covers, as in a list or another language, gets anchors chosen by
+hash. They follow each other within the span of a chain, so that all of it bears on the fingerprint.
+
 Signatures are sparse and each spans many words, so a few edits can take a near copy's likeness far
 below the share of word shingles that it keeps. Matching therefore also takes weakly alike texts as
 *candidates*, and links those whose shingles, compared exactly, prove them near copies.
 
-Case and punctuation are ignored. A text without a complete chain has one signature, made of all its
-words; so has a null or empty text. Equal texts thus always have equal fingerprints and likeness 1.
+Case and punctuation are ignored. A text without a complete chain after a listed anchor also has a
+signature made of all its words; so has a null or empty text. Equal texts thus always have equal
+fingerprints and likeness 1.
 Repeated rows fall in one class like any copies, and a null id counts as the greatest.
 """
 
@@ -64,7 +68,10 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 @dataclass(frozen=True)
 class SpotSettings:
-    """A chain is ``chain_length`` content words, taking every ``spot_distance``-th of them."""
+    """A chain is ``chain_length`` content words, taking every ``spot_distance``-th of them.
+
+    A stretch without chains is long once it has twice as many content words as a chain spans.
+    """
 
     anchors: Sequence[str] = tuple(ANCHORS)
     skipped_words: Sequence[str] = tuple(SKIPPED_WORDS)
@@ -80,6 +87,7 @@ def signatures(text: Column, settings: SpotSettings = SpotSettings()) -> Column:
     """The distinct signatures of a whole text, as a sorted array of 64-bit hashes."""
     common = [*settings.anchors, *settings.skipped_words]
     steps = [settings.spot_distance * link - 1 for link in range(1, settings.chain_length + 1)]
+    span = settings.spot_distance * settings.chain_length
 
     def of_words(words: Column) -> Column:
         marks = F.transform(
@@ -97,26 +105,44 @@ def signatures(text: Column, settings: SpotSettings = SpotSettings()) -> Column:
             ),
         )
         content = F.filter(marks, lambda mark: mark >= 0)
-        return bind(
-            bind(content, lambda bound: chains(words, spots, bound)),
-            lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.xxhash64(words))),
-        )
+        return bind(content, lambda bound: chains(words, spots, bound))
 
     def chains(words: Column, spots: Column, content: Column) -> Column:
         def is_anchor(spot: Column) -> Column:
             complete = spot["next"] + steps[-1] < F.size(content)
             return spot["word"].isin(*settings.anchors) & complete
 
-        def signature(spot: Column) -> Column:
-            chain = [words[content[spot["next"] + step]] for step in steps]
-            return F.xxhash64(spot["word"], *chain)
+        def signature(anchor: Column, following: Column) -> Column:
+            return F.xxhash64(anchor, *[words[content[following + step]] for step in steps])
+
+        def of_stretch(start: Column, stop: Column) -> Column:
+            """Every content word starts a chain; of any ``span`` in a row, the least hash stays."""
+            hashes = F.transform(
+                F.sequence(start, stop - span - 1), lambda at: signature(words[content[at]], at + 1)
+            )
+            chosen = bind(hashes, lambda bound: _window_minima(bound, span))
+            return F.when(stop - start >= 2 * span, chosen).otherwise(F.array())
+
+        def of_anchors(anchors: Column) -> Column:
+            listed = F.transform(anchors, lambda spot: signature(spot["word"], spot["next"]))
+            starts = F.array_prepend(F.transform(anchors, lambda spot: spot["next"] + span), 0)
+            stops = F.array_append(anchors["next"], F.size(content))
+            return F.concat(
+                F.when(F.size(anchors) > 0, listed).otherwise(F.array(F.xxhash64(words))),
+                F.flatten(F.zip_with(starts, stops, of_stretch)),
+            )
 
-        return F.transform(F.filter(spots, is_anchor), signature)
+        return bind(F.filter(spots, is_anchor), of_anchors)
 
     all_words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
     return F.sort_array(F.array_distinct(bind(all_words, of_words)))
 
 
+def _window_minima(values: Column, width: int) -> Column:
+    firsts = F.sequence(F.lit(1), F.size(values) - width + 1)
+    return F.transform(firsts, lambda first: F.array_min(F.slice(values, first, width)))
+
+
 def fingerprint(signature_set: Column) -> Column:
     """A set of signatures as text: their hexadecimal forms, joined by spaces."""
     return F.array_join(F.transform(signature_set, lambda signature: F.hex(signature)), " ")
@@ -160,16 +186,13 @@ def match_signatures(
         whole_row(), doc_id(), "signatures", _set_key(F.col("signatures")).alias("key")
     )
     with Workspace(signed.sparkSession, "spotsigs") as work:
-        sets = work.store(
-            keyed.groupBy("key")
-            .agg(*named(items="first(signatures)", first_id="min(doc_id)", count="count(*)"))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
+        sets = _distinct_sets(keyed, percent, work)
+        linkable = sets.where("items IS NOT NULL")
         if docs is None:
-            links = _links(sets, percent, work)
+            links = _links(linkable, percent, work)
         else:
             shingled = work.store(_shingled_candidates(signed, docs, sets, work))
-            links = _links_of_either_kind(sets, shingled, percent, work)
+            links = _links_of_either_kind(linkable, shingled, percent, work)
         groups = store(document_groups(sets, connected_components(links, work), work))
     return merge_lookup(keyed, groups, "key", salt_by="doc_id", counts=groups).selectExpr(
         "document.*",
@@ -193,23 +216,31 @@ def _shingles(text: Column) -> Column:
     return F.array_distinct(bind(F.regexp_extract_all(lowered, F.lit(WORD), 0), of_words))
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """The ``key`` and, as ``owner``, the node of the signature sets of candidates."""
-    own = (
-        sets.selectExpr("node", "explode(items) AS item")
-        .groupBy("item")
-        .agg(*named(holders="count(*)", node="min(node)"))
-        .where("holders = 1")
-        .groupBy("node")
-        .agg(*named(n_own="count(*)"))
-    )
-    alike = f"100 * (size - coalesce(n_own, 0)) >= {CANDIDATE_PERCENT} * size"
-    return (
-        sets.selectExpr("key", "node", "bigint(size(items)) AS size")
-        .join(own.hint("merge"), "node", "left")
-        .where(f"size <= {_FEW_SIGNATURES} OR {alike}")
-        .selectExpr("key", "node AS owner")
-    )
+def _distinct_sets(keyed: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """A ``node`` per signature set, with its ``size`` and ``n_shared``, those in other sets too.
+
+    A set that shares less than ``percent`` cannot reach that likeness, and needs no ``items``.
+    """
+    with Workspace(keyed.sparkSession, "signature-sets") as counting:
+        sets = counting.store(
+            keyed.groupBy("key")
+            .agg(*named(items="first(signatures)", first_id="min(doc_id)", count="count(*)"))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        own = counting.store(
+            sets.selectExpr("node", "explode(items) AS item")
+            .groupBy("item")
+            .agg(*named(holders="count(*)", node="min(node)"))
+            .where("holders = 1")
+            .groupBy("node")
+            .agg(*named(n_own="count(*)"))
+        )
+        return work.store(
+            sets.join(own.hint("merge"), "node", "left")
+            .withColumn("size", F.size("items").cast("long"))
+            .withColumn("n_shared", F.expr("size - coalesce(n_own, 0)"))
+            .withColumn("items", F.expr(f"if(100 * n_shared >= {percent} * size, items, NULL)"))
+        )
 
 
 def _shingled_candidates(
@@ -219,8 +250,11 @@ def _shingled_candidates(
     keys = work.store(
         signed.groupBy("text_key", _set_key(F.col("signatures")).alias("key")).count()
     )
+    candidates = sets.where(
+        f"size <= {_FEW_SIGNATURES} OR 100 * n_shared >= {CANDIDATE_PERCENT} * size"
+    ).selectExpr("key", "node AS owner")
     wanted = work.store(
-        merge_lookup(keys, _candidates(sets), "key", salt_by="text_key")
+        merge_lookup(keys, candidates, "key", salt_by="text_key")
         .where("owner IS NOT NULL")
         .select("text_key", "owner")
     )

@@ -4,22 +4,36 @@ from collections import Counter
 import pytest
 import regex
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from promolens.llm import spotsigs
 from tests.llm.corpora import documents, edit, least_ids, odd_texts, prose, table
 from tests.llm.test_near_duplicates import shingles
 
 
+def spark_hash(chain: tuple) -> int:
+    value = 42
+    for word in chain:
+        value = xxh64_intdigest(word.encode(), seed=value)
+    return (value ^ 2**63) - 2**63
+
+
 def signatures(text: str | None, distance: int = 2, length: int = 3) -> set[tuple]:
     tokens = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    common = {*spotsigs.ANCHORS, *spotsigs.SKIPPED_WORDS}
-    found = set()
-    for at, token in enumerate(tokens):
-        if token in spotsigs.ANCHORS:
-            content = [word for word in tokens[at : at + 100] if word not in common]
-            if len(chain := content[distance - 1 :: distance][:length]) == length:
-                found.add((token, *chain))
-    return found or {("whole", *tokens)}
+    common, span = {*spotsigs.ANCHORS, *spotsigs.SKIPPED_WORDS}, distance * length
+    content = [word for word in tokens if word not in common]
+    found, covered, rank = set(), set(), 0
+    for token in tokens:
+        if token in spotsigs.ANCHORS and rank + span <= len(content):
+            found.add((token, *content[rank + distance - 1 : rank + span : distance]))
+            covered.update(range(rank, rank + span))
+        rank += token not in common
+    found = found or {("whole", *tokens)}
+    chains = [tuple(content[at : at + span + 1 : distance]) for at in range(len(content))]
+    for start in range(len(content) - 2 * span + 1):
+        if covered.isdisjoint(range(start, start + 2 * span)):
+            found.add(min(chains[start : start + span], key=spark_hash))
+    return found
 
 
 def jaccard(first: set, second: set) -> float:
@@ -42,6 +56,23 @@ def test_likeness_is_the_jaccard_similarity_of_chains(spark, distance, length):
     assert found == [(len(a), len(a & b) / len(a | b), a == b) for a, b in expected]
 
 
+def test_stretches_without_listed_anchors_bear_on_the_fingerprint(spark):
+    rng = random.Random(22)
+    # Made-up words without any anchor, and a made-up notice with one chain.
+    first, second = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(200)) for _ in range(2))
+    notice = "the sample notice grants everyone free use"
+    pairs = [
+        (first, edit(rng, first, 1)),
+        (f"{notice} {first}", f"{notice} {second}"),
+        (f"{first} {notice}", f"{second} {notice}"),
+    ]
+    sets = [spotsigs.signatures(F.col(name)) for name in "ab"]
+    found = table(spark, pairs, "a string, b string").select(spotsigs.likeness(*sets)).collect()
+    edited, *unrelated = (likeness for (likeness,) in found)
+    assert edited > 0.8 and max(unrelated) < 0.05
+    assert [edited, *unrelated] == [jaccard(*map(signatures, pair)) for pair in pairs]
+
+
 def test_classes_match_brute_force(spark, no_broadcasts):
     rng = random.Random(10)
     texts = [prose(rng, size) for size in (40, 90, 150, 400)]
