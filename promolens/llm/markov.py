@@ -2,17 +2,24 @@
 
 Strings are read as UTF-8. An n-gram is one integer: a leading 1, then nine bits per symbol, where
 symbol 256 pads the start of a string and marks its end. Dropping the last symbol gives its context.
+
+A model keeps every n-gram. Its most frequent ones travel with the tasks, and any others are looked
+up in a table by a join, so scores do not depend on how much of a model fits in memory.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from promolens.functions.frames import union_all
+from promolens.functions.skew import spread
 from promolens.llm.arrays import flat_bytes, ranges, sliced
+from promolens.llm.text import whole_row
+from promolens.llm.workspace import Workspace, store
 
 MAX_CONTEXT = 5
 SLICE_BYTES = 2**18
@@ -72,37 +79,128 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: flo
     return np.where(keys[slots] == wanted, values[slots], default)
 
 
+def _merged(
+    keys: np.ndarray, values: np.ndarray, more_keys: np.ndarray, more_values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    keys, places = np.unique(np.concatenate([keys, more_keys]), return_index=True)
+    return keys, np.concatenate([values, more_values])[places]
+
+
 @dataclass(frozen=True)
 class MarkovModel:
-    """P(symbol | context) = share(n-gram) + escape(context) * P(symbol | shorter context)."""
+    """P(symbol | context) = share(n-gram) + escape(context) * P(symbol | shorter context).
+
+    If the arrays hold only part of the model, ``table`` has all of it as ``key, value``: each
+    n-gram with its share, and each context, negated, with its escape.
+    """
 
     context: int
     grams: np.ndarray
     shares: np.ndarray
     contexts: np.ndarray
     escapes: np.ndarray
+    table: DataFrame | None = None
 
     @classmethod
     def fit(cls, counts: DataFrame, context: int, max_grams: int) -> "MarkovModel":
-        """The model of the ``max_grams`` most frequent n-grams, which bounds its size.
-
-        Rare n-grams hand their probability to the shorter context, so contexts are long only
-        where the data supports them, and probabilities still add up to 1.
-        """
-        siblings = Window.partitionBy(F.shiftright("gram", _SYMBOL_BITS))
-        share = F.col("count") / F.sum(F.col("count") + 1).over(siblings)
-        enough = F.col("count") >= _contending_count(counts, max_grams)
-        ranked = counts.withColumn("share", share).where(enough).orderBy(F.desc("count"), "gram")
-        kept = ranked.limit(max_grams).toArrow().sort_by("gram")
-        grams, shares = kept["gram"].to_numpy(), kept["share"].to_numpy()
-        contexts, owner = np.unique(grams >> _SYMBOL_BITS, return_inverse=True)
-        return cls(context, grams, shares, contexts, 1 - np.bincount(owner, shares))
+        """The model of all n-grams, of which the ``max_grams`` most frequent are held in memory."""
+        own_context = F.shiftright("gram", _SYMBOL_BITS)
+        siblings = Window.partitionBy(own_context)
+        total = F.sum(F.col("count") + 1).over(siblings)
+        weighed = counts.withColumns(
+            {"share": F.col("count") / total, "escape": F.count("*").over(siblings) / total}
+        )
+        frequent, table = weighed, None
+        if counts.count() > max_grams:
+            weighed = store(weighed)
+            escapes = weighed.select(-own_context, "escape").distinct()
+            table = weighed.select("gram", "share").union(escapes).toDF("key", "value")
+            enough = F.col("count") >= _contending_count(counts, max_grams)
+            frequent = weighed.where(enough).orderBy(F.desc("count"), "gram").limit(max_grams)
+        held = frequent.select("gram", "share", "escape").toArrow().sort_by("gram")
+        grams, shares = held["gram"].to_numpy(), held["share"].to_numpy()
+        contexts, firsts = np.unique(grams >> _SYMBOL_BITS, return_index=True)
+        return cls(context, grams, shares, contexts, held["escape"].to_numpy()[firsts], table)
+
+    def missing_keys(self, strings: pa.Array) -> np.ndarray:
+        """The distinct keys that scoring these strings needs and the arrays do not hold."""
+        grams = np.unique(np.concatenate(_grams(strings, self.context)[0]))
+        contexts = np.setdiff1d(grams >> _SYMBOL_BITS, self.contexts)
+        return np.concatenate([np.setdiff1d(grams, self.grams, assume_unique=True), -contexts])
+
+    def with_entries(self, entries: pa.Table) -> "MarkovModel":
+        """The model of the arrays together with these rows of ``key, value``."""
+        keys, values = entries["key"].to_numpy(), entries["value"].to_numpy()
+        return MarkovModel(
+            self.context,
+            *_merged(self.grams, self.shares, keys[keys > 0], values[keys > 0]),
+            *_merged(self.contexts, self.escapes, -keys[keys < 0], values[keys < 0]),
+        )
 
     def bits_per_character(self, strings: pa.Array) -> np.ndarray:
         """Each string's negative log-likelihood over its length, its end counted as a character."""
+        if self.table is not None:
+            raise ValueError("Only part of this model is in memory; score with add_scores.")
         grams, lengths = _grams(strings, self.context)
         probability = 1 / (_EDGE + 1)
         for gram in grams:
             escape = _find(self.contexts, self.escapes, gram >> _SYMBOL_BITS, 1.0)
             probability = _find(self.grams, self.shares, gram, 0.0) + escape * probability
         return np.add.reduceat(-np.log2(probability), lengths.cumsum() - lengths) / lengths
+
+
+def add_scores(rows: DataFrame, first: MarkovModel, second: MarkovModel) -> DataFrame:
+    """Add ``score``: the bits per character of ``string`` by the first model less the second."""
+    if first.table is not None or second.table is not None:
+        return _scores_by_lookup(rows, [first, second])
+
+    def add_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "string", SLICE_BYTES):
+            bits = [model.bits_per_character(batch["string"]) for model in (first, second)]
+            yield batch.append_column("score", pa.array(bits[0] - bits[1]))
+
+    return rows.mapInArrow(add_score, f"{rows.schema.toDDL()}, score double")
+
+
+def _scores_by_lookup(rows: DataFrame, models: list[MarkovModel]) -> DataFrame:
+    """Score blocks of bounded size, each with the entries that it needs from the models' tables.
+
+    A block asks for a key once, however many of its strings have it.
+    """
+    in_memory = [replace(model, table=None) for model in models]
+    partial = [number for number, model in enumerate(models) if model.table is not None]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "string", SLICE_BYTES):
+            yield batch.append_column("block", pa.repeat(batch["row_id"][0], batch.num_rows))
+
+    def ask(block: pa.Table) -> pa.Table:
+        keys = [in_memory[n].missing_keys(block["string"].combine_chunks()) for n in partial]
+        model = np.repeat(partial, [len(of_model) for of_model in keys])
+        asker = pa.repeat(block["block"][0], len(model))
+        return pa.table({"asker": asker, "model": model, "key": np.concatenate(keys)})
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        strings, owners = block["string"].combine_chunks(), found["model"].to_numpy()
+        bits = [
+            model.with_entries(found.filter(owners == number)).bits_per_character(strings)
+            for number, model in enumerate(in_memory)
+        ]
+        return pa.table({"document": block["document"], "score": bits[0] - bits[1]})
+
+    entries = union_all([models[n].table.selectExpr(f"{n}L AS model", "*") for n in partial])
+    numbered = rows.select(whole_row(), "string", F.monotonically_increasing_id().alias("row_id"))
+    with Workspace(rows.sparkSession, "scores") as work:
+        blocks = work.store(numbered.mapInArrow(cut, f"{numbered.schema.toDDL()}, block long"))
+        asked = (
+            spread(blocks.select("block", "string"), "block")
+            .groupBy("block")
+            .applyInArrow(ask, "asker long, model long, key long")
+        )
+        answers = work.store(asked.join(entries.hint("merge"), ["model", "key"]))
+        scored = (
+            blocks.groupBy("block")
+            .cogroup(answers.groupBy("asker"))
+            .applyInArrow(score, f"{blocks.select('document').schema.toDDL()}, score double")
+        )
+        return store(scored.select("document.*", "score"))

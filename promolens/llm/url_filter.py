@@ -9,18 +9,16 @@ the path runs from there to ``?`` or ``#``. A null URL, or one without ``://``,
 score and is allowed. Every row is judged by itself, so repeated rows get the same verdict.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.expressions import named
-from promolens.llm.arrays import sliced
-from promolens.llm.markov import SLICE_BYTES, MarkovModel, count_grams
+from promolens.llm.markov import MarkovModel, add_scores, count_grams
 from promolens.llm.text import whole_text
 from promolens.llm.workspace import Workspace
 
@@ -81,6 +79,7 @@ class UrlModel:
 
         Repeated examples count once, and those with a null are ignored. Without training examples
         of both kinds nothing is blocked, and without held-out ones the threshold is 0.
+        ``max_grams`` bounds the part of each model that is sent to tasks, and changes no score.
         """
         string = F.concat(_host(), _path()).alias("string")
         distinct = (
@@ -103,15 +102,7 @@ class UrlModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``score`` of the column ``string``; higher means more like a rejected URL."""
-        accepted, rejected = self.accepted, self.rejected
-
-        def add_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in sliced(batches, "string", SLICE_BYTES):
-                as_accepted = accepted.bits_per_character(batch["string"])
-                as_rejected = rejected.bits_per_character(batch["string"])
-                yield batch.append_column("score", pa.array(as_accepted - as_rejected))
-
-        return rows.mapInArrow(add_score, f"{rows.schema.toDDL()}, score double")
+        return add_scores(rows, self.accepted, self.rejected)
 
 
 def _calibrate(scored: DataFrame) -> float:

@@ -73,3 +73,20 @@ def test_unseen_urls_are_told_apart(spark, max_grams):
     pages = table(spark, [(n, url, "") for n, url in enumerate(good[:200] + bad[:200])], PAGES)
     verdicts = judge_urls(pages, model, rules=[]).collect()
     assert sum((row.verdict == "block") == (row.page_id >= 200) for row in verdicts) >= 396
+
+
+def test_scores_do_not_depend_on_how_much_of_the_models_is_in_memory(spark, monkeypatch):
+    monkeypatch.setattr("promolens.llm.markov.SLICE_BYTES", 2000)
+    rng = random.Random(23)
+    urls = made_up_urls(rng, "news garden library recipe science travel", 300)
+    urls += made_up_urls(rng, "casino- lucky- pills-", 40)
+    urls += ["http://é.example/" + "z" * 5000, None]
+    pages = table(spark, [(n, url, "") for n, url in enumerate(urls)], PAGES)
+    examples = seed_examples(pages.where("page_id < 330"))
+    whole = UrlModel.fit(examples)
+    expected = sorted(judge_urls(pages, whole).collect())
+    assert 50 < len(whole.rejected.grams) < len(whole.accepted.grams)
+    for max_grams in (50, len(whole.rejected.grams)):
+        model = UrlModel.fit(examples, max_grams=max_grams)
+        assert len(model.accepted.grams) == max_grams and model.threshold == whole.threshold
+        assert sorted(judge_urls(pages, model).collect()) == expected
