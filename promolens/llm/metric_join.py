@@ -34,7 +34,26 @@ def spanning_links(
     sets: DataFrame, percent: int, work: Workspace, chunk_items: int = CHUNK_ITEMS
 ) -> DataFrame:
     """Pairs of ``node`` and ``other`` that connect exactly what all links of the stored sets do."""
+    return _span(sets, *_regions(sets, percent, work), percent, work, chunk_items)
+
+
+def links_and_counts(
+    sets: DataFrame, percent: int, work: Workspace, chunk_items: int = CHUNK_ITEMS
+) -> tuple[DataFrame, DataFrame]:
+    """Both :func:`spanning_links` and :func:`link_counts`, from one division into regions."""
     cells, regions = _regions(sets, percent, work)
+    links = _span(sets, cells, regions, percent, work, chunk_items)
+    return links, _count(sets, regions, percent, work, chunk_items)
+
+
+def _span(
+    sets: DataFrame,
+    cells: DataFrame,
+    regions: DataFrame,
+    percent: int,
+    work: Workspace,
+    chunk_items: int,
+) -> DataFrame:
     links = [regions.where("linked").selectExpr("node", "pivot AS other")]
 
     unsettled = work.store(_chunked(regions, chunk_items))
@@ -56,7 +75,13 @@ def link_counts(
     Unlike :func:`spanning_links` this must settle every pair, so within a crowd of near copies the
     work is quadratic. It is spread over bounded tiles, and no pair leaves its task.
     """
+    _, regions = _regions(sets, percent, work)
+    return _count(sets, regions, percent, work, chunk_items)
+
 
+def _count(
+    sets: DataFrame, regions: DataFrame, percent: int, work: Workspace, chunk_items: int
+) -> DataFrame:
     def count_tile(tile: pa.Table) -> pa.Table:
         region = LinkedRegion(*_flat_items(tile), percent)
         region.join()
@@ -68,7 +93,6 @@ def link_counts(
         ]
         return pa.table({"node": tile["node"], "n_links": totals})
 
-    _, regions = _regions(sets, percent, work)
     loads = regions.groupBy("pivot").agg(*named(chunks=_chunks_for("true", chunk_items)))
     chunked = salted_lookup(regions, loads, "pivot", salt_by="node").selectExpr(
         "*", "pmod(xxhash64(node), chunks) AS chunk"

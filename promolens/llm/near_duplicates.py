@@ -19,7 +19,7 @@ from promolens.functions.expressions import named
 from promolens.llm.arrays import bounds_of, list_column, sliced
 from promolens.llm.components import connected_components, document_groups
 from promolens.llm.joins import merge_lookup
-from promolens.llm.metric_join import CHUNK_ITEMS, link_counts, spanning_links
+from promolens.llm.metric_join import CHUNK_ITEMS, link_counts, links_and_counts, spanning_links
 from promolens.llm.set_index import MIN_PERCENT, check_percent
 from promolens.llm.shingles import shingle_sets
 from promolens.llm.text import content_key, doc_id, whole_row, whole_text
@@ -30,6 +30,13 @@ SHINGLE_WORDS = 5
 # Probes are this many times the share of shingles that must be a document's own.
 _PROBE_MARGIN = 1.5
 
+_GROUP_COLUMNS = (
+    "doc_id",
+    "n_shingles",
+    "coalesce(component_id, doc_id) AS component_id",
+    "coalesce(n_members, 1) AS n_members",
+)
+
 
 def group_near_duplicates(
     docs: DataFrame,
@@ -39,12 +46,7 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Per row: ``doc_id, n_shingles``, its group's least id ``component_id``, and ``n_members``."""
     members, groups = _find_groups(docs, percent, width, chunk_items)
-    return merge_lookup(members, groups, "key", salt_by="doc_id").selectExpr(
-        "doc_id",
-        "n_shingles",
-        "coalesce(component_id, doc_id) AS component_id",
-        "coalesce(n_members, 1) AS n_members",
-    )
+    return merge_lookup(members, groups, "key", salt_by="doc_id").selectExpr(*_GROUP_COLUMNS)
 
 
 def drop_near_duplicates(
@@ -74,13 +76,35 @@ def count_links(
     """
     with Workspace(docs.sparkSession, "links") as work:
         members, sets = _suspect_sets(docs, percent, width, work)
-        counted = sets.join(link_counts(sets, percent, work, chunk_items), "node", "left")
-        links = store(counted.selectExpr("key", "coalesce(n_links, 0) + count - 1 AS n_links"))
+        links = store(_links_by_key(sets, link_counts(sets, percent, work, chunk_items)))
     return merge_lookup(members, links, "key", salt_by="doc_id").selectExpr(
         "doc_id", "coalesce(n_links, 0) AS n_links"
     )
 
 
+def group_and_count_links(
+    docs: DataFrame,
+    percent: int = MIN_PERCENT,
+    width: int = SHINGLE_WORDS,
+    chunk_items: int = CHUNK_ITEMS,
+) -> DataFrame:
+    """The columns of :func:`group_near_duplicates`, and ``n_links`` as in :func:`count_links`."""
+    with Workspace(docs.sparkSession, "linked-groups") as work:
+        members, sets = _suspect_sets(docs, percent, width, work)
+        links, counts = links_and_counts(sets, percent, work, chunk_items)
+        groups = document_groups(sets, connected_components(links, work), work)
+        counted = store(groups.join(_links_by_key(sets, counts), "key"))
+    return merge_lookup(members, counted, "key", salt_by="doc_id").selectExpr(
+        *_GROUP_COLUMNS, "coalesce(n_links, 0) AS n_links"
+    )
+
+
+def _links_by_key(sets: DataFrame, counts: DataFrame) -> DataFrame:
+    """A text's links with other texts' rows, and with its own copies."""
+    counted = sets.join(counts, "node", "left")
+    return counted.selectExpr("key", "coalesce(n_links, 0) + count - 1 AS n_links")
+
+
 def _find_groups(
     docs: DataFrame, percent: int, width: int, chunk_items: int
 ) -> tuple[DataFrame, DataFrame]:

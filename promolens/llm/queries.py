@@ -98,11 +98,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group under links of 80% or more shared five-word shingles."""
-    return near_duplicates.group_near_duplicates(read_table(spark, folder, "documents"))
+    """Each document's group and number of links, at 80% or more shared five-word shingles."""
+    return near_duplicates.group_and_count_links(read_table(spark, folder, "documents"))
 
 
-# The same groups in DuckDB, from every pair of documents that share a shingle.
+# The same groups and counts in DuckDB, from every pair of documents that share a shingle.
 JACCARD_GROUPS_SQL = r"""
 WITH RECURSIVE
 texts AS MATERIALIZED (
@@ -131,16 +131,18 @@ links AS MATERIALIZED (
     JOIN sizes b ON b.node = other
     WHERE 100 * common >= 80 * (a.size + b.size - common)
 ),
+degrees AS (SELECT node, count(*) AS degree FROM links WHERE node != other GROUP BY node),
 reached(node, other) AS (
     SELECT node, node FROM texts
     UNION
     SELECT reached.node, links.other FROM reached JOIN links ON links.node = reached.other
 )
 SELECT own.doc_id, coalesce(size, 0) AS n_shingles, min(member.doc_id) AS component_id,
-    count(*) AS n_members
+    count(*) AS n_members, coalesce(degree, 0) AS n_links
 FROM texts own
 LEFT JOIN sizes USING (node)
+LEFT JOIN degrees USING (node)
 JOIN reached USING (node)
 JOIN texts member ON member.node = reached.other
-GROUP BY own.node, own.doc_id, size
+GROUP BY own.node, own.doc_id, size, degree
 """

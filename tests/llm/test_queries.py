@@ -65,6 +65,16 @@ def test_jaccard_groups_match_their_statement(spark, sample_folder):
     assert_same_rows(queries.jaccard_groups(spark, sample_folder), expected)
 
 
+def test_jaccard_groups_count_each_documents_own_links(spark, tmp_path):
+    # Made-up texts in a chain: each links with the next, and the first has an exact copy.
+    texts = [" ".join(f"w{n}" for n in range(at, at + 104)) for at in (0, 0, 10, 20, 500)]
+    docs = documents(spark, enumerate([*texts, None]))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.jaccard_groups(spark, str(tmp_path)).select("doc_id", "n_members", "n_links")
+    expected = [(0, 4, 2), (1, 4, 2), (2, 4, 3), (3, 4, 1), (4, 1, 0), (5, 1, 0)]
+    assert sorted(found.collect()) == expected
+
+
 def test_token_digests_are_those_of_whole_texts(spark, sample_folder):
     tokenizer, start, in_files, round_trips = Vocabulary.from_json().load(), 0, [], []
     for row in sorted(sample_rows(sample_folder, "documents"), key=lambda row: row["doc_id"]):
