@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from promolens.functions.expressions import flag, string_literal
 from promolens.functions.frames import literal_table, run_concurrently
+from promolens.models.boosting import BoostedPredictor, TrainingSet, fit_boosted, shares_passes
 from promolens.models.candidates import (
     Candidate,
     boosted_classifier,
@@ -83,7 +84,7 @@ def logistic_coefficients(features: DataFrame, penalty: float = 1.0) -> DataFram
 
 
 class CompletionTrainer:
-    """Fits classifiers to one split of the receipts, whose vectors it caches within a ``with``.
+    """Fits classifiers to one split of the receipts, whose rows it caches within a ``with``.
 
     ``features`` is scanned several times, so it should be a stored table. Each fit is spread over
     ``tasks_per_fit`` tasks, by default a number that follows the rows.
@@ -92,33 +93,32 @@ class CompletionTrainer:
     def __init__(self, features: DataFrame, seed: int = SEED, tasks_per_fit: int | None = None):
         self.rows = labelled_receipts(features, seed)
         self.design = CompletionDesign.of(self.rows)
+        self._tasks_per_fit = tasks_per_fit
         cells = self.rows.groupBy("fold", "success").count().collect()
         self._counts = Counter({(fold, label): count for fold, label, count in cells})
         ordered = in_training_order(self.rows, RECEIPT_KEY, self._counts.total(), tasks_per_fit)
-        self._vectors = ordered.selectExpr("*", "success AS label")
-        if self.design.offers:
-            self._vectors = self.design.vectorize(self._vectors)
+        self._ordered = self.design.number_offers(ordered).selectExpr(
+            "fold", "success AS label", "_offer", *FEATURES
+        )
 
     def __enter__(self) -> "CompletionTrainer":
-        self._vectors.persist()
+        self._ordered.persist()
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._vectors.unpersist()
+        self._ordered.unpersist()
 
     def fit(self, candidate: Candidate | None = None) -> Model | None:
         """A model of all training rows, or ``None`` if there are no receipts at all."""
         if not self.design.offers:
             return None
         candidate = candidate or boosted_classifier()
-        predictor = self._fit(candidate, None)
+        (predictor,) = self._fit_all([(candidate, None)])
         return Model(COMPLETION, ALL_OFFERS, self.design.terms, candidate.name, predictor)
 
     def predictions(self, model: Model | None) -> DataFrame:
-        """The verdict of one of this trainer's models on every row, from the cached vectors."""
-        if model is None:
-            return completion_predictions(None, self.rows)
-        return _verdicts(model.predictor.predict(self._vectors, "probability"))
+        """The verdict of one of this trainer's models on every row."""
+        return completion_predictions(model, self.rows)
 
     def compare(self, candidates: Sequence[Candidate] | None = None) -> DataFrame:
         """Each candidate's metrics on the training and on the test rows."""
@@ -157,25 +157,54 @@ class CompletionTrainer:
         results = materialize(mark_best(per_fold, "-valid_f1"))
         return results, self.fit(settings[results.where("is_best").first().setting])
 
-    def _fit(self, candidate: Candidate, held_out: int | None) -> Predictor:
+    def _labels(self, held_out: int | None) -> set[int]:
+        return {label for fold, label in self._counts if fold in training_folds(held_out)}
+
+    def _training_set(self, held_out: int | None) -> TrainingSet:
         folds = training_folds(held_out)
-        labels = {label for fold, label in self._counts if fold in folds}
-        if len(labels) < 2:
+        size = sum(count for (fold, _), count in self._counts.items() if fold in folds)
+        rows = self._ordered.where(f"fold IN {folds}")
+        return TrainingSet(rows, size, tuple(FEATURES), self.design.offers)
+
+    def _fit_alone(self, candidate: Candidate, held_out: int | None) -> Predictor:
+        if len(labels := self._labels(held_out)) < 2:
             return LinearPredictor(float(max(labels, default=0)))
-        in_folds = f"fold IN {folds}"
+        in_folds = f"fold IN {training_folds(held_out)}"
         if isinstance(candidate.learner, LogisticLearner):
             return candidate.learner.fit(self.rows.where(in_folds), self.design, "success")
-        return SparkPredictor.fit(candidate.learner, self._vectors.where(in_folds))
+        vectors = self.design.vectorize(self._ordered.where(in_folds))
+        return SparkPredictor.fit(candidate.learner, vectors)
+
+    def _fit_all(self, fits: Sequence[tuple[Candidate, int | None]]) -> list[Predictor]:
+        """Fit candidates, each without one fold or none. Boosted trees share their passes."""
+        boosted = [
+            (candidate, fold)
+            for candidate, fold in fits
+            if shares_passes(candidate.learner) and len(self._labels(fold)) > 1
+        ]
+        others = [fit for fit in fits if fit not in boosted]
+        sets = {fold: self._training_set(fold) for fold in {fold for _, fold in boosted}}
+        shared = [(candidate.learner, sets[fold]) for candidate, fold in boosted]
+        actions = [partial(fit_boosted, shared, self._tasks_per_fit)]
+        actions += [partial(self._fit_alone, *fit) for fit in others]
+        together, *alone = run_concurrently(self.rows.sparkSession, actions)
+        fitted = dict(zip([*boosted, *others], [*together, *alone]))
+        return [fitted[fit] for fit in fits]
 
     def _fit_and_score(self, fits: Sequence[tuple[Candidate, int | None]]) -> DataFrame:
         """Every row's ``score`` under every fit, which ``setting`` and ``held_out`` identify."""
-        actions = [partial(self._fit, *fit) for fit in fits]
-        scored, entries = self._vectors, []
-        for index, predictor in enumerate(run_concurrently(self.rows.sparkSession, actions)):
-            candidate, held_out = fits[index]
-            scored = predictor.predict(scored, f"score_{index}")
+        predictors = self._fit_all(fits)
+        scored, boosted, entries = self.rows, {}, []
+        if any(isinstance(predictor, SparkPredictor) for predictor in predictors):
+            scored = self.design.vectorize(scored)
+        for index, ((candidate, held_out), predictor) in enumerate(zip(fits, predictors)):
+            if isinstance(predictor, BoostedPredictor):
+                boosted[f"score_{index}"] = predictor.column
+            else:
+                scored = predictor.predict(scored, f"score_{index}")
             fold = fold_literal(held_out)
             entries.append(f"{string_literal(candidate.name)}, {fold}, score_{index}")
+        scored = scored.withColumns(boosted)
         stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (setting, held_out, score)"
         return scored.selectExpr("split", "fold", "success", stacked)
 

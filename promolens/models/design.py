@@ -90,5 +90,6 @@ class CompletionDesign:
             Interaction(inputCols=["_offer", "_own"], outputCol="_products"),
             VectorAssembler(inputCols=["_own", "_offers", "_products"], outputCol="features"),
         ]
-        vectors = PipelineModel(steps).transform(self.number_offers(rows))
+        numbered = rows if "_offer" in rows.columns else self.number_offers(rows)
+        vectors = PipelineModel(steps).transform(numbered)
         return vectors.selectExpr(*rows.columns, "features")

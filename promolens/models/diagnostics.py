@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolens.functions.expressions import double_literal, named
 from promolens.functions.frames import literal_table
+from promolens.models.boosting import BoostedPredictor
 from promolens.models.estimators import SparkPredictor
 from promolens.models.metrics import with_overall_scope
 from promolens.models.scoring import predict
@@ -40,7 +41,7 @@ def calibration(predictions: DataFrame, bands: int = CALIBRATION_BANDS) -> DataF
 
 def _split_gains(model: Model) -> Counter:
     gains = Counter()
-    if isinstance(model.predictor, SparkPredictor):
+    if isinstance(model.predictor, SparkPredictor | BoostedPredictor):
         by_input = getattr(model.predictor.model, "featureImportances", [])
         for name, share in zip(model.inputs, by_input):
             gains[name.partition(":")[0]] += float(share)

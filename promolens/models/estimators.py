@@ -8,6 +8,7 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from promolens.models.boosting import BoostedPredictor
 from promolens.models.linear import LinearPredictor
 from promolens.models.logistic import LogisticPredictor
 
@@ -34,7 +35,7 @@ class SparkPredictor:
         return scored.withColumn(output, value).drop(*(added - {output}))
 
 
-Predictor = SparkPredictor | LinearPredictor | LogisticPredictor
+Predictor = SparkPredictor | BoostedPredictor | LinearPredictor | LogisticPredictor
 
 
 def in_training_order(

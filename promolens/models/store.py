@@ -11,6 +11,7 @@ from pyspark.ml.util import MLReadable
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.functions.frames import run_concurrently
+from promolens.models.boosting import BoostedPredictor
 from promolens.models.estimators import Predictor, SparkPredictor
 from promolens.models.linear import LinearPredictor
 from promolens.models.logistic import LogisticPredictor
@@ -24,7 +25,11 @@ ALL_OFFERS = "all"
 SCORES, COMPLETION_SEARCH, SPEND_SEARCH = "scores", "completion_search", "spend_search"
 SCORES_SCHEMA = "role STRING, scope STRING, split STRING, metric STRING, value DOUBLE"
 _MANIFEST = "manifest.json"
-_PLAIN_PREDICTORS = {"linear": LinearPredictor, "logistic": LogisticPredictor}
+_PLAIN_PREDICTORS = {
+    "linear": LinearPredictor,
+    "logistic": LogisticPredictor,
+    "boosted": BoostedPredictor,
+}
 
 
 @dataclass(frozen=True)
