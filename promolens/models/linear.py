@@ -1,6 +1,6 @@
 """Least-squares, ridge, gamma and Tweedie models of spend."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,6 +43,21 @@ class LinearPredictor:
             value = f"exp(least(greatest({value}, {low}), {high}))"
         return value
 
+    @property
+    def function(self) -> Callable[[Mapping[str, np.ndarray]], np.ndarray | float]:
+        """The prediction from arrays by name, as a function that tasks run without this package."""
+        intercept, log_range, log_inputs = self.intercept, self.log_range, self.log_inputs
+        weights = list(zip(self.inputs, self.weights))
+
+        def predict(columns: Mapping[str, np.ndarray]) -> np.ndarray | float:
+            value = intercept
+            for name, weight in weights:
+                x = columns[name]
+                value = value + weight * (np.sign(x) * np.log1p(np.abs(x)) if log_inputs else x)
+            return value if log_range is None else np.exp(np.clip(value, *log_range))
+
+        return predict
+
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the prediction as the column ``output``."""
         return rows.selectExpr("*", f"{self.expression} AS {output}")
@@ -68,16 +83,17 @@ class LinearLearner:
         return self.loss != "squared"
 
     def fit_all(
-        self, rows: DataFrame, inputs: Sequence[str], penalty_by_model: Sequence[float] = ()
+        self, rows: DataFrame, inputs: Sequence[str], fits: Sequence[tuple[int, float]] = ()
     ) -> list[LinearPredictor | None]:
         """Fit ``y`` once per ``model`` number, all in the same few passes over the rows.
 
-        ``penalty_by_model`` gives each model its own penalty, so that a search of penalties shares
-        these passes too. A model that does not converge is ``None``.
+        Given ``fits``, pairs of a model number and a penalty, fit each of those instead, so that a
+        search of penalties reads the rows no more often. A fit that does not converge is ``None``.
         """
         terms = [f"{_term(name, self.log_inputs)} AS {name}" for name in inputs]
-        grouped = GroupedRows(rows.selectExpr("model", "y", *terms), inputs)
-        strengths = np.array(penalty_by_model or [self.penalty])[:, None]
+        models = [model for model, _ in fits]
+        grouped = GroupedRows(rows.selectExpr("model", "y", *terms), inputs, models)
+        strengths = np.array([penalty for _, penalty in fits] or [self.penalty])[:, None]
         penalties = strengths * np.pad(grouped.factor, ((0, 0), (1, 0))) ** 2
 
         def penalised(weights: np.ndarray) -> Derivatives:

@@ -2,34 +2,36 @@
 
 Fitting a model per offer and fold with Spark ML would scan the rows once per model and iteration,
 and its direct solver cannot cope with features that depend on each other, as the gender flags do.
-Here one ``groupBy`` sums every model's gradient and curvature. Only those small matrices leave the
-executors, and a pseudo-inverse handles the dependent features.
+Here tasks sum every model's gradient and curvature over Arrow batches, and one ``groupBy`` adds
+them up. Only those small matrices leave the executors, and a pseudo-inverse handles the dependent
+features.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from promolens.functions.expressions import json_literal, named
+from promolens.functions.expressions import named
 
 MAX_PASSES = 100
 _RELATIVE_NOISE = 1e-12
 
 # Each loss of the label y at the linear score z, with its first and second derivative by z.
 LOSSES = {
-    "squared": ("(z - y) * (z - y) / 2", "z - y", "1D"),
-    "gamma": ("y * exp(-z) + z", "1 - y * exp(-z)", "y * exp(-z)"),
-    "tweedie": (
-        "y * exp(-z / 2) + exp(z / 2)",
-        "(exp(z / 2) - y * exp(-z / 2)) / 2",
-        "(exp(z / 2) + y * exp(-z / 2)) / 4",
+    "squared": lambda y, z: ((z - y) ** 2 / 2, z - y, np.ones_like(z)),
+    "gamma": lambda y, z: ((ratio := y * np.exp(-z)) + z, 1 - ratio, ratio),
+    "tweedie": lambda y, z: (
+        (root := np.exp(z / 2)) + (ratio := y / root),
+        (root - ratio) / 2,
+        (root + ratio) / 4,
     ),
-    "logistic": (
-        "greatest(z, 0D) + log1p(exp(-abs(z))) - y * z",
-        "1 / (1 + exp(-z)) - y",
-        "1 / (2 + exp(z) + exp(-z))",
+    "logistic": lambda y, z: (
+        np.logaddexp(0, z) - y * z,
+        1 / (1 + np.exp(-z)) - y,
+        1 / (2 + np.exp(z) + np.exp(-z)),
     ),
 }
 
@@ -47,40 +49,41 @@ class Derivatives:
 class GroupedRows:
     """Rows with a label ``y`` and a ``model`` number, standardised within each model.
 
-    Arrays have one entry per model that has rows, in the order of ``models``. Position 0 of all
-    weights is the intercept.
+    Arrays have one entry per model that has rows, in the order of ``models``. With ``fits``, a list
+    of model numbers that may repeat, they have one per fit instead. Position 0 of all weights is
+    the intercept.
     """
 
-    def __init__(self, rows: DataFrame, inputs: Sequence[str]):
+    def __init__(self, rows: DataFrame, inputs: Sequence[str], fits: Sequence[int] = ()):
         def each_input(aggregate: str) -> str:
             return f"array({', '.join(f'{aggregate}(double({name}))' for name in inputs)})"
 
         moments = rows.groupBy("model").agg(
             *named(y="avg(y)", mean=each_input("avg"), deviation=each_input("stddev_pop"))
         )
-        models, label_mean, mean, deviation = map(np.array, zip(*sorted(moments.collect())))
+        by_model = {row.model: row for row in moments.collect()}
+        entries = [by_model[model] for model in fits or sorted(by_model)]
+        models, label_mean, mean, deviation = map(np.array, zip(*entries))
         varies = deviation > _RELATIVE_NOISE * np.abs(mean)
         self.models = models
         self.label_mean = label_mean
         self.mean = mean
         self.deviation = np.where(varies, deviation, 0.0)
         self.factor = np.divide(1.0, deviation, out=np.zeros_like(deviation), where=varies)
-        self._rows = rows
-        self._inputs = list(inputs)
+        numbers = [f"double({name}) AS {name}" for name in ("y", *inputs)]
+        self._rows = rows.selectExpr("model", *numbers)
 
     def derivatives(self, loss: str, weights: np.ndarray) -> Derivatives:
         """One pass over the rows, at the given weights of the standardised inputs."""
         scale = np.pad(self.factor, ((0, 0), (1, 0)), constant_values=1.0)
-        value, slope, bend = LOSSES[loss]
-        terms = ["1D", *self._inputs]
-        curvature_row = ", ".join(f"sum(bend * x * {term})" for term in terms)
-        sums = f"array(sum(value), min(z), max(z), sum(slope * x), {curvature_row})"
+        curvature = [f"curvature_{j}" for j in range(weights.shape[1])]
+        measures = ["value", "low", "high", "slope", *curvature]
+        schema = ", ".join(["fit BIGINT", "i BIGINT", *(f"{name} DOUBLE" for name in measures)])
+        curvature_row = ", ".join(f"sum({name})" for name in curvature)
+        sums = f"array(sum(value), min(low), max(high), sum(slope), {curvature_row})"
+        per_task = self._task_sums(LOSSES[loss], weights * scale, ["fit", "i", *measures])
         matrix_rows = (
-            self._centred_and_scored(weights * scale)
-            .selectExpr("*", f"{value} AS value", f"{slope} AS slope", f"{bend} AS bend")
-            .selectExpr("*", f"posexplode_outer(array({', '.join(terms)})) AS (i, x)")
-            .groupBy("model", "i")
-            .agg(*named(sums=sums))
+            self._rows.mapInArrow(per_task, schema).groupBy("fit", "i").agg(*named(sums=sums))
         )
         table = np.array([row.sums for row in sorted(matrix_rows.collect())], dtype=float)
         table = table.reshape(*weights.shape, -1)
@@ -91,26 +94,34 @@ class GroupedRows:
             score_range=table[:, 0, 1:3],
         )
 
-    def _centred_and_scored(self, weights: np.ndarray) -> DataFrame:
-        centred = [f"{name} - mean.{name} AS {name}" for name in self._inputs]
-        score = " + ".join(["w.intercept", *(f"w.{name} * {name}" for name in self._inputs)])
-        return (
-            self._rows.selectExpr(
-                "*",
-                f"{self._per_model(self.mean, self._inputs)} AS mean",
-                f"{self._per_model(weights, ['intercept', *self._inputs])} AS w",
-            )
-            .selectExpr("model", "y", "w", *centred)
-            .selectExpr("*", f"{score} AS z")
-        )
-
-    def _per_model(self, values: np.ndarray, fields: Sequence[str]) -> str:
-        # Structs rather than arrays: bounds checks would make the generated code too long to JIT.
-        by_number = [None] * (self.models.max() + 1)
-        for model, row in zip(self.models, values.tolist()):
-            by_number[model] = dict(zip(fields, row))
-        struct = ", ".join(f"{name}: DOUBLE" for name in fields)
-        return f"{json_literal(by_number, f'ARRAY<STRUCT<{struct}>>')}[model]"
+    def _task_sums(self, loss: Callable, weights: np.ndarray, columns: list[str]) -> Callable:
+        """A function that reduces a partition to one row per fit and row of its curvature."""
+        models, means = self.models, self.mean
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((*weights.shape, 4 + weights.shape[1]))
+            sums[:, :, 1:3] = np.inf, -np.inf
+            seen = np.zeros(weights.shape, dtype=bool)
+            for batch in batches:
+                model, label, *inputs = (each.to_numpy(zero_copy_only=False) for each in batch)
+                terms = np.array([np.ones(len(batch)), *inputs])
+                for number in np.unique(model):
+                    fits, rows = np.flatnonzero(models == number), np.flatnonzero(model == number)
+                    x, y = terms.take(rows, axis=1), label[rows]
+                    x[1:] -= means[fits[0], :, None]
+                    seen[fits] = True
+                    for fit in fits:
+                        # A step that overshoots may overflow; the search then halves it.
+                        with np.errstate(all="ignore"):
+                            value, slope, bend = loss(y, z := weights[fit] @ x)
+                            sums[fit, :, 0] += value.sum()
+                            sums[fit, :, 1] = z.min(initial=sums[fit, 0, 1])
+                            sums[fit, :, 2] = z.max(initial=sums[fit, 0, 2])
+                            sums[fit, :, 3] += x @ slope
+                            sums[fit, :, 4:] += (x * bend) @ x.T
+            yield pa.record_batch([*np.nonzero(seen), *sums[seen].T], columns)
+
+        return add_up
 
 
 def inverse(curvature: np.ndarray) -> np.ndarray:

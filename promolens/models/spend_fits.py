@@ -9,15 +9,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from promolens.functions.expressions import json_literal, named, string_literal
 from promolens.functions.frames import literal_table, run_concurrently, union_all
+from promolens.models.boosting import BoostedPredictor, TrainingSet, fit_boosted, shares_passes
 from promolens.models.candidates import Candidate
 from promolens.models.estimators import Predictor, SparkPredictor, in_training_order
 from promolens.models.linear import LinearLearner, LinearPredictor
-from promolens.models.splits import fold_literal, training_folds
+from promolens.models.splits import training_folds
 from promolens.models.store import OFFER_SPEND
 from promolens.operators.attribution import RECEIPT_KEY
 from promolens.operators.features import FEATURES
@@ -100,11 +104,11 @@ def store_by_scope(rows: DataFrame) -> DataFrame:
 
 
 class ScopeVectors:
-    """Caches each scope's training vectors from their first use to the end of a ``with``."""
+    """Caches each scope's training rows from their first use to the end of a ``with``."""
 
     def __init__(self, rows: DataFrame, tasks_per_fit: int | None = None):
         self.rows = rows
-        self._tasks_per_fit = tasks_per_fit
+        self.tasks_per_fit = tasks_per_fit
         self._cached: dict[Scope, DataFrame] = {}
 
     def __enter__(self) -> "ScopeVectors":
@@ -115,12 +119,12 @@ class ScopeVectors:
             vectors.unpersist()
 
     def of(self, scope: Scope) -> DataFrame:
-        """The scope's ``features`` and ``label``, in a repeatable order."""
+        """The scope's inputs and ``label``, in a repeatable order."""
         if scope not in self._cached:
             own = self.rows.where(scope.condition)
-            ordered = in_training_order(own, RECEIPT_KEY, scope.size, self._tasks_per_fit)
-            columns = ["fold", "amount", "features", "amount AS label"]
-            self._cached[scope] = _vectorize(ordered, scope.inputs).selectExpr(*columns).persist()
+            ordered = in_training_order(own, RECEIPT_KEY, scope.size, self.tasks_per_fit)
+            columns = ["fold", "amount", *scope.inputs, "amount AS label"]
+            self._cached[scope] = ordered.selectExpr(*columns).persist()
         return self._cached[scope]
 
 
@@ -144,21 +148,25 @@ def find_scopes(rows: DataFrame) -> list[Scope]:
 def fit_all(vectors: ScopeVectors, fits: Sequence[Fit]) -> dict[Fit, Predictor]:
     """Carry out fits on labelled rows; one without rows predicts a mean.
 
-    All fits of one linear kind share their passes over the rows, whatever their penalties. Spark ML
-    estimators are fitted several at a time, each distributed over a cached copy of its scope. A fit
-    that does not converge is logged and left out.
+    All fits of one linear kind share their passes over the rows, whatever their penalties, and so
+    do all boosted trees. Other Spark ML estimators are fitted several at a time, each distributed
+    over a cached copy of its scope. A fit that does not converge is logged and left out.
     """
-    fitted, linear, others = {}, defaultdict(list), []
+    fitted, linear, boosted, others = {}, defaultdict(list), [], []
     for fit in fits:
         if not fit.has_rows:
             fitted[fit] = fit.scope.mean_predictor(fit.held_out)
         elif isinstance(fit.candidate.learner, LinearLearner):
             linear[replace(fit.candidate.learner, penalty=0.0)].append(fit)
+        elif shares_passes(fit.candidate.learner):
+            boosted.append(fit)
         else:
             others.append(fit)
 
     rows = vectors.rows
     actions = [partial(_fit_linear, rows, learner, alike) for learner, alike in linear.items()]
+    ordered = {fit.scope: vectors.of(fit.scope) for fit in boosted}
+    actions.append(partial(_fit_boosted, ordered, boosted, vectors.tasks_per_fit))
     actions += [partial(_fit_estimator, vectors.of(fit.scope), fit) for fit in others]
     for found in run_concurrently(rows.sparkSession, actions):
         fitted.update(found)
@@ -183,33 +191,62 @@ def predict_spend(
 ) -> DataFrame:
     """Add one column per named predictor; they all read the same ``inputs``.
 
-    The linear ones share one projection, which keeps the plan of a large search shallow.
+    Linear and boosted ones share their projections, which keeps the plan shallow.
     """
     if any(isinstance(predictor, SparkPredictor) for predictor in predictors.values()):
         rows = _vectorize(rows, inputs)
-    linear = []
+    linear, boosted = [], {}
     for output, predictor in predictors.items():
         if isinstance(predictor, LinearPredictor):
             linear.append(f"{predictor.expression} AS {output}")
+        elif isinstance(predictor, BoostedPredictor):
+            boosted[output] = predictor.column
         else:
             rows = predictor.predict(rows, output)
-    return rows.selectExpr("*", *linear).drop("features")
+    return rows.withColumns(boosted).selectExpr("*", *linear).drop("features")
+
+
+def _all_predictions(predictors: Sequence[Predictor], inputs: Sequence[str]) -> Column:
+    """An array with the amount of each linear or boosted predictor.
+
+    As SQL, a large search takes longer to compile in every task than to evaluate.
+    """
+    functions = [predictor.function for predictor in predictors]
+
+    def score(*arrays: pa.Array) -> pa.Array:
+        columns = {name: array.to_numpy() for name, array in zip(inputs, arrays)}
+        amounts = np.empty((len(functions), len(arrays[0])))
+        for index, function in enumerate(functions):
+            amounts[index] = function(columns)
+        offsets = np.arange(len(arrays[0]) + 1) * len(functions)
+        return pa.ListArray.from_arrays(offsets, amounts.T.ravel())
+
+    return F.arrow_udf(score, "array<double>")(*[F.expr(f"double({name})") for name in inputs])
 
 
 def _score_scope(rows: DataFrame, scope: Scope, fitted: Mapping[Fit, Predictor]) -> DataFrame:
-    predictors = {f"fit_{index}": predictor for index, predictor in enumerate(fitted.values())}
-    entries = ", ".join(
-        f"{string_literal(fit.candidate.name)}, '{fit.candidate.loss}', "
-        f"{fold_literal(fit.held_out)}, {column}"
-        for fit, column in zip(fitted, predictors)
+    alone = [fit for fit in fitted if isinstance(fitted[fit], SparkPredictor)]
+    together = [fit for fit in fitted if fit not in alone]
+    columns = {f"fit_{index}": fitted[fit] for index, fit in enumerate(alone)}
+    labels = json_literal(
+        [
+            {"setting": fit.candidate.name, "loss": fit.candidate.loss, "held_out": fit.held_out}
+            for fit in [*alone, *together]
+        ],
+        "ARRAY<STRUCT<setting: STRING, loss: STRING, held_out: INT>>",
     )
-    return predict_spend(predictors, scope.inputs, rows.where(scope.condition)).selectExpr(
-        f"{string_literal(scope.label)} AS scope",
-        f"{scope.size}L AS n_rows",
-        "split",
-        "fold",
-        "amount",
-        f"stack({len(fitted)}, {entries}) AS (setting, loss, held_out, predicted)",
+    amounts = f"concat(array({', '.join(columns)}), together)"
+    return (
+        predict_spend(columns, scope.inputs, rows.where(scope.condition))
+        .withColumn("together", _all_predictions([fitted[fit] for fit in together], scope.inputs))
+        .selectExpr("split", "fold", "amount", f"posexplode_outer({amounts}) AS (fit, predicted)")
+        .selectExpr(
+            f"{string_literal(scope.label)} AS scope",
+            f"{scope.size}L AS n_rows",
+            "* EXCEPT (fit)",
+            f"{labels}[fit] AS labels",
+        )
+        .select("scope", "n_rows", "split", "fold", "amount", "labels.*", "predicted")
     )
 
 
@@ -221,21 +258,36 @@ def _vectorize(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(rows)
 
 
-def _fit_estimator(vectors: DataFrame, fit: Fit) -> dict[Fit, Predictor]:
-    return {fit: SparkPredictor.fit(fit.candidate.learner, vectors.where(fit.condition))}
+def _fit_estimator(rows: DataFrame, fit: Fit) -> dict[Fit, Predictor]:
+    vectors = _vectorize(rows.where(fit.condition), fit.scope.inputs)
+    return {fit: SparkPredictor.fit(fit.candidate.learner, vectors)}
+
+
+def _fit_boosted(
+    ordered: Mapping[Scope, DataFrame], fits: Sequence[Fit], tasks: int | None
+) -> dict[Fit, Predictor]:
+    sets = {}
+    for fit in fits:
+        if (key := (fit.scope, fit.held_out)) not in sets:
+            size = sum(cell.size for cell in fit.scope.training_cells(fit.held_out))
+            sets[key] = TrainingSet(ordered[fit.scope].where(fit.condition), size, fit.scope.inputs)
+    shared = [(fit.candidate.learner, sets[fit.scope, fit.held_out]) for fit in fits]
+    return dict(zip(fits, fit_boosted(shared, tasks), strict=True))
 
 
 def _fit_linear(
     rows: DataFrame, learner: LinearLearner, fits: Sequence[Fit]
 ) -> dict[Fit, Predictor]:
-    """Send each row to every model that learns from its scope and fold."""
-    models_by_cell = defaultdict(list)
-    for number, fit in enumerate(fits):
-        for fold in training_folds(fit.held_out):
-            models_by_cell[f"{fold}/{fit.scope.role}/{fit.scope.name}"].append(number)
+    """Send each row to every training set with its scope and fold; penalties share the sets."""
+    numbers, models_by_cell = {}, defaultdict(list)
+    for fit in fits:
+        numbers.setdefault((fit.scope, fit.held_out), len(numbers))
+    for (scope, held_out), number in numbers.items():
+        for fold in training_folds(held_out):
+            models_by_cell[f"{fold}/{scope.role}/{scope.name}"].append(number)
     lookup = json_literal(models_by_cell, "MAP<STRING, ARRAY<INT>>")
     numbered = rows.where(_usable_amounts(learner.loss)).selectExpr(
         *FEATURES, "amount AS y", f"explode({lookup}[concat(fold, '/', role, '/', scope)]) AS model"
     )
-    penalties = [fit.candidate.learner.penalty for fit in fits]
+    penalties = [(numbers[fit.scope, fit.held_out], fit.candidate.learner.penalty) for fit in fits]
     return dict(zip(fits, learner.fit_all(numbered, FEATURES, penalties), strict=True))
