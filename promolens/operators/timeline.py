@@ -3,6 +3,7 @@
 The timeline has a row per receipt and a row per hour in which the customer bought something. An
 account with millions of purchases thus has no more rows than the calendar and the catalogue allow.
 It is built with a single shuffle by customer, which later windows and joins on ``person`` reuse.
+Only the events of busy accounts are reduced before that; all others are shuffled just this once.
 
 Its columns:
 
@@ -18,13 +19,15 @@ from pyspark.sql import DataFrame
 
 from promolens.functions.expressions import flag, named
 from promolens.functions.frames import union_all
-from promolens.functions.skew import repeat_rows
+from promolens.functions.skew import KeyLoad, repeat_rows
 from promolens.operators.attribution import RECEIPT_KEY, credited_receipts
 from promolens.operators.catalogue import Catalogue
 
 _BY_AMOUNT = "PARTITION BY person, time ORDER BY amount DESC"
 _WHOLE_PARTITION = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _WHOLE_HOUR = f"OVER ({_BY_AMOUNT} {_WHOLE_PARTITION})"
+_WITHOUT_NEGATIVE_ZERO = "if(amount = 0, 0D, amount)"
+_LONGEST_ARRAY = 2**31 - 1
 
 # Hour by hour, spare purchases go to the live advertisements that have none yet, in the order of
 # ``adverts``. A claim names its advertisement by position in that list.
@@ -67,7 +70,7 @@ def _claimable_purchases(events: DataFrame, catalogue: Catalogue) -> DataFrame:
     )
 
 
-def _purchase_hours(events: DataFrame, catalogue: Catalogue) -> DataFrame:
+def _busy_hours(events: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Per customer and hour: the claimable amounts, ``largest`` first, and the rest as a sum."""
     totals = (
         _distinct_purchases(events)
@@ -93,6 +96,32 @@ def _purchase_hours(events: DataFrame, catalogue: Catalogue) -> DataFrame:
     )
 
 
+def _purchase_hours(events: DataFrame, catalogue: Catalogue, load: KeyLoad) -> DataFrame:
+    """The same for everybody, gathered by customer; ordinary customers keep all their amounts."""
+    ordinary, busy = load.split(events.where("kind = 'purchase'"))
+    hours = (
+        load.gather(ordinary.select("person", "time", "amount"))
+        .selectExpr(
+            "person",
+            "time AS hour",
+            f"count(*) {_WHOLE_HOUR} AS purchases",
+            f"collect_list({_WITHOUT_NEGATIVE_ZERO}) {_WHOLE_HOUR} AS largest",
+            "0D AS rest_spend",
+            f"row_number() OVER ({_BY_AMOUNT}) AS place",
+        )
+        .where("place = 1")
+        .drop("place")
+    )
+    return hours.unionByName(load.gather(_busy_hours(busy, catalogue)))
+
+
+def _offer_events(events: DataFrame, load: KeyLoad) -> DataFrame:
+    """The offer events gathered by customer, those of busy accounts without their repeats."""
+    offer_events = events.where("kind != 'purchase'").select("kind", "person", "offer_id", "time")
+    ordinary, busy = load.split(offer_events)
+    return load.gather(ordinary.unionByName(busy.distinct()))
+
+
 def _attach_to_completions(rows: DataFrame) -> DataFrame:
     """Share each hour's largest purchase among its completions, and mark what is contested.
 
@@ -151,12 +180,18 @@ def _match_adverts(rows: DataFrame, span_hours: int) -> DataFrame:
     )
 
 
-def build_timeline(events: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """Attribute usable events, and return the timeline that the module describes."""
-    receipts = credited_receipts(events, catalogue).selectExpr(
+def build_timeline(
+    events: DataFrame, catalogue: Catalogue, load: KeyLoad | None = None
+) -> DataFrame:
+    """Attribute usable events, and return the timeline that the module describes.
+
+    ``load`` is that of the events by ``person``; passing it saves a scan.
+    """
+    load = load or KeyLoad.of(events, "person")
+    receipts = credited_receipts(_offer_events(events, load), catalogue).selectExpr(
         "*", "coalesce(time_comp, time_view, time_rec) AS hour"
     )
-    rows = _attach_to_completions(union_all([receipts, _purchase_hours(events, catalogue)]))
+    rows = _attach_to_completions(union_all([receipts, _purchase_hours(events, catalogue, load)]))
     paid = "time_comp IS NOT NULL AND attached = 1"
     claim = "if(is_receipt, get(claims, 0), NULL)"
     claimed = "if(is_receipt, NULL, coalesce(array_size(claims), 0))"
@@ -187,18 +222,22 @@ def build_timeline(events: DataFrame, catalogue: Catalogue) -> DataFrame:
     )
 
 
-def organic_purchases(timeline: DataFrame, events: DataFrame, catalogue: Catalogue) -> DataFrame:
+def organic_purchases(
+    timeline: DataFrame, events: DataFrame, catalogue: Catalogue, load: KeyLoad | None = None
+) -> DataFrame:
     """One row per purchase that no offer is credited with, equal purchases included.
 
     The timeline lists those that could have been claimed and were not. Purchases that rank too low
-    in a crowded hour are organic whatever happens, so they never enter the shuffle by customer.
+    in a busy account's hour are organic whatever happens, so they never enter the shuffle by
+    customer. ``events`` must be those from which the timeline was built.
     """
+    _, busy = (load or KeyLoad.of(events, "person")).split(events)
     unclaimed = timeline.selectExpr(
         "person", "hour AS time_trans", "explode_outer(organic_amounts) AS amount"
     ).where("amount IS NOT NULL")
     out_of_reach = (
-        _distinct_purchases(events)
-        .join(_claimable_purchases(events, catalogue), ["person", "time", "amount"], "left")
+        _distinct_purchases(busy)
+        .join(_claimable_purchases(busy, catalogue), ["person", "time", "amount"], "left")
         .selectExpr(
             "person", "time AS time_trans", "amount", "copies - coalesce(claimable, 0) AS copies"
         )
@@ -211,7 +250,9 @@ def deciding_events(events: DataFrame, catalogue: Catalogue) -> DataFrame:
 
     These are the distinct offer events and each hour's claimable purchases.
     """
-    purchases = _claimable_purchases(events, catalogue).selectExpr(
-        "'purchase' AS kind", "person", "time", "explode(array_repeat(amount, claimable)) AS amount"
+    load = KeyLoad.of(events, "person")
+    claimable = f"slice(largest, 1, {min(catalogue.claims_per_hour, _LONGEST_ARRAY)})"
+    purchases = _purchase_hours(events, catalogue, load).selectExpr(
+        "'purchase' AS kind", "person", "hour AS time", f"explode({claimable}) AS amount"
     )
-    return union_all([events.where("kind != 'purchase'").distinct(), purchases])
+    return union_all([_offer_events(events, load).distinct(), purchases])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolens.functions.expressions import named
 from promolens.functions.frames import union_all
-from promolens.functions.skew import repeat_rows, semi_join
+from promolens.functions.skew import repeat_rows, sieve
 from promolens.operators.attribution import RECEIPT_KEY
 from promolens.operators.catalogue import IS_ADVERT, Catalogue
 from promolens.operators.events import EVENTS_SCHEMA, parse_payloads, usable_events
@@ -180,11 +180,9 @@ class FunnelStore:
         return entry.write("receipts", changed.selectExpr("*", f"{version} AS version"))
 
     def _saved_rows(self, table: str, customers: DataFrame) -> DataFrame:
+        """The saved rows of these customers, and of some others, whom attribution leaves alone."""
         saved = self._journal.read(table, near=customers)
-        if not self.version():
-            return saved.limit(0)
-        numbered = saved.selectExpr("*", "_metadata.row_index AS row_in_file")
-        return semi_join(numbered, customers, salt_by="row_in_file").drop("row_in_file")
+        return sieve(saved, customers) if self.version() else saved.limit(0)
 
     def _attribute(self, events: DataFrame, version: int) -> DataFrame:
         share = "if(time_trans IS NULL, 0D, 1 / if(logged, offers_served, 1)) AS share"
@@ -201,7 +199,9 @@ class FunnelStore:
 
 def _states(history: DataFrame, version: int) -> DataFrame:
     """Each receipt's newest ``state``, and its ``former`` one from before ``version``."""
-    return history.groupBy(*RECEIPT_KEY).agg(
+    # Shuffled by customer, the rows stay in runs with one id, which compress to a fraction.
+    by_customer = history.select(*RECEIPT_KEY, "version", "state").repartition("person")
+    return by_customer.groupBy(*RECEIPT_KEY).agg(
         *named(
             state="max_by(state, version)",
             former=f"max_by(state, version) FILTER (WHERE version < {version})",

@@ -145,5 +145,5 @@ class Entry:
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return just these rows as read back."""
         folder = self.version.folder / table
-        rows.write.parquet(folder.path)
+        rows.write.parquet(folder.path, compression="zstd")
         return folder.spark.read.schema(rows.schema).parquet(folder.path)
