@@ -7,6 +7,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolens.functions.skew import KeyLoad
 from promolens.models.spend_rows import baseline_spend_rows, offer_spend_rows
 from promolens.operators.catalogue import Catalogue, clean_offers
 from promolens.operators.events import parse_payloads, usable_events
@@ -158,19 +159,25 @@ class Campaign(CampaignTables):
         flat = self.parsed_log.drop("value", "load_day")
         return usable_events(materialize(flat) if self.reuse_log else flat)
 
+    @cached_property
+    def load(self) -> KeyLoad:
+        """How the usable events are spread over the customers."""
+        return KeyLoad.of(self.events, "person")
+
     @cached_property
     def timeline(self) -> DataFrame:
         """The attributed receipts and purchase hours of every customer."""
-        timeline = build_timeline(self.events, self.catalogue)
+        timeline = build_timeline(self.events, self.catalogue, self.load)
         return materialize(timeline) if self.reuse_timeline else timeline
 
     @cached_property
     def features(self) -> DataFrame:
-        return receipt_features(self.timeline, self.catalogue, self.clean_profiles)
+        timeline = self.load.gather(self.timeline) if self.reuse_timeline else self.timeline
+        return receipt_features(timeline, self.catalogue, self.clean_profiles)
 
     @cached_property
     def organic_purchases(self) -> DataFrame:
-        return organic_purchases(self.timeline, self.events, self.catalogue)
+        return organic_purchases(self.timeline, self.events, self.catalogue, self.load)
 
     @cached_property
     def history(self) -> DataFrame:
@@ -178,12 +185,15 @@ class Campaign(CampaignTables):
 
 
 class SavedCampaign(CampaignTables):
-    """The four prepared CSV tables in a folder, and the summaries saved beside them."""
+    """The four prepared CSV tables in a folder, and the summaries saved beside them.
+
+    ``compression`` names a codec for writing the CSV files; reading needs none.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, compression: str | None = None):
         super().__init__(spark)
         self.tables = {
-            name: CsvTable(spark, f"{folder}/{name}", schema)
+            name: CsvTable(spark, f"{folder}/{name}", schema, compression)
             for name, schema in PREPARED_TABLES.items()
         }
         self.saved_members = SavedTable(spark, f"{folder}/reports/members", MEMBERS)

@@ -2,7 +2,7 @@
 
 Every state of the study is one version of its folder, which holds:
 
-- ``tables`` and ``offer_lift``: the prepared tables and the lift report, whole;
+- ``tables`` and ``offer_lift``: the prepared tables, as gzipped CSV, and the lift report, whole;
 - ``profiles``: the profiles before cleaning, from which means and tenure are worked out anew;
 - ``events``: the usable events that this version added to the log;
 - after a delivery, its ``quarantine`` and the ``changes`` that it caused.
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolens.functions.expressions import named
 from promolens.functions.frames import run_concurrently, union_all
-from promolens.functions.skew import anti_join, semi_join
+from promolens.functions.skew import KeyLoad, anti_join, semi_join
 from promolens.operators.attribution import RECEIPT_KEY
 from promolens.operators.catalogue import Catalogue
 from promolens.operators.events import EVENTS_SCHEMA, unusable_events, usable_events
@@ -51,7 +51,8 @@ class _UpdatedCampaign(CampaignTables):
         super().__init__(saved.spark)
         self._saved, self._profiles, self._touched = saved, profiles, touched
         self._events = materialize(semi_join(log, touched, salt_by="time, amount"))
-        self._timeline = materialize(build_timeline(self._events, saved.catalogue))
+        self._load = KeyLoad.of(self._events, "person")
+        self._timeline = materialize(build_timeline(self._events, saved.catalogue, self._load))
 
     @property
     def catalogue(self) -> Catalogue:
@@ -70,13 +71,15 @@ class _UpdatedCampaign(CampaignTables):
         # Filled-in means and tenure move for everybody, so kept receipts get their profile anew.
         kept = anti_join(self._saved.stored_features, self._touched, salt_by="time_rec")
         members = self.clean_profiles.withColumnRenamed("id", "person")
-        redone = receipt_features(self._timeline, self.catalogue, self.clean_profiles)
+        timeline = self._load.gather(self._timeline)
+        redone = receipt_features(timeline, self.catalogue, self.clean_profiles)
         return redone.unionByName(kept.drop(*PROFILE_ATTRIBUTES).join(members, "person"))
 
     @cached_property
     def organic_purchases(self) -> DataFrame:
         kept = anti_join(self._saved.organic_purchases, self._touched, "time_trans, amount")
-        return organic_purchases(self._timeline, self._events, self.catalogue).unionByName(kept)
+        redone = organic_purchases(self._timeline, self._events, self.catalogue, self._load)
+        return redone.unionByName(kept)
 
     @cached_property
     def history(self) -> DataFrame:
@@ -151,7 +154,7 @@ class SavedStudy:
         logger.info("Saved the tables in %s", (version.folder / "tables").path)
 
     def _tables_of(self, version: Version) -> SavedCampaign:
-        return SavedCampaign(self.spark, (version.folder / "tables").path)
+        return SavedCampaign(self.spark, (version.folder / "tables").path, compression="gzip")
 
     def _profiles_of(self, version: Version) -> DataFrame:
         return self.spark.read.schema(PROFILES).parquet((version.folder / "profiles").path)
@@ -189,7 +192,10 @@ def offer_changes(before: CampaignTables, after: CampaignTables) -> DataFrame:
 
 def _write(version: Version, **tables: DataFrame) -> None:
     folder = version.folder
-    writes = [partial(rows.write.parquet, (folder / name).path) for name, rows in tables.items()]
+    writes = [
+        partial(rows.write.parquet, (folder / name).path, compression="zstd")
+        for name, rows in tables.items()
+    ]
     run_concurrently(folder.spark, writes)
 
 

@@ -136,8 +136,13 @@ class SavedTable:
 class CsvTable(SavedTable):
     """A saved table as CSV with a header. Null is an empty field, and empty text is ``""``."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: str, compression: str | None = None):
+        super().__init__(spark, path, schema)
+        self.compression = compression
+
     def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
+        writer = rows.write.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
+        writer.option("zlib.compress.level", "BEST_SPEED").csv(path, compression=self.compression)
 
     def _load(self, path: str) -> DataFrame:
         # The reader turns every field equal to nullValue into null, by default also quoted empty
