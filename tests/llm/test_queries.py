@@ -75,6 +75,16 @@ def test_jaccard_groups_count_each_documents_own_links(spark, tmp_path):
     assert sorted(found.collect()) == expected
 
 
+def test_the_substring_report_counts_input_bytes_and_cuts_from_400_on(spark, tmp_path):
+    # Made-up passages of over 50 words that occur twice: one of 399 bytes and one of 400.
+    short, long = (" ".join(f"{mark}{n}" for n in range(200)) for mark in "xy")
+    texts = [f"a{short[:399]}a", f"b{short[:399]}b", f"c{long[:400]}c", f"d{long[:400]}d"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    kept = [(n, 401, 0, 0, sha256(texts[n])) for n in (0, 1)]
+    cut = [(2, 402, 400, 1, sha256("cc")), (3, 402, 400, 1, sha256("dd"))]
+    assert_same_rows(queries.substring_dedup(spark, str(tmp_path)), kept + cut)
+
+
 def test_token_digests_are_those_of_whole_texts(spark, sample_folder):
     tokenizer, start, in_files, round_trips = Vocabulary.from_json().load(), 0, [], []
     for row in sorted(sample_rows(sample_folder, "documents"), key=lambda row: row["doc_id"]):
