@@ -229,7 +229,7 @@ def organic_purchases(
 
     The timeline lists those that could have been claimed and were not. Purchases that rank too low
     in a busy account's hour are organic whatever happens, so they never enter the shuffle by
-    customer. ``events`` must be those from which the timeline was built.
+    customer. ``events`` and ``load`` must be those from which the timeline was built.
     """
     _, busy = (load or KeyLoad.of(events, "person")).split(events)
     unclaimed = timeline.selectExpr(

@@ -153,16 +153,20 @@ class Campaign(CampaignTables):
         """Every logged row with its offer id and amount."""
         return parse_payloads(self.table("offer_events"))
 
+    @cached_property
+    def _flat_log(self) -> DataFrame:
+        flat = self.parsed_log.drop("value", "load_day")
+        return materialize(flat) if self.reuse_log else flat
+
     @cached_property
     def events(self) -> DataFrame:
         """The usable receipts, views, completions and purchases, repeats included."""
-        flat = self.parsed_log.drop("value", "load_day")
-        return usable_events(materialize(flat) if self.reuse_log else flat)
+        return usable_events(self._flat_log)
 
     @cached_property
     def load(self) -> KeyLoad:
-        """How the usable events are spread over the customers."""
-        return KeyLoad.of(self.events, "person")
+        """How the log is spread over the customers; unusable rows count, so no payload is read."""
+        return KeyLoad.of(self._flat_log.where("person IS NOT NULL"), "person")
 
     @cached_property
     def timeline(self) -> DataFrame:
