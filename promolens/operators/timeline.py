@@ -245,14 +245,18 @@ def organic_purchases(
     return unclaimed.unionByName(repeat_rows(out_of_reach, "copies").drop("copies", "copy"))
 
 
-def deciding_events(events: DataFrame, catalogue: Catalogue) -> DataFrame:
+def deciding_events(
+    events: DataFrame, catalogue: Catalogue, load: KeyLoad | None = None
+) -> DataFrame:
     """Just the events on which a receipt's outcome can depend, whatever else arrives later.
 
-    These are the distinct offer events and each hour's claimable purchases.
+    These are the distinct offer events and each hour's claimable purchases. Both come in runs of
+    one customer, whose id then takes little room in files and in later shuffles.
     """
-    load = KeyLoad.of(events, "person")
+    load = load or KeyLoad.of(events, "person")
     claimable = f"slice(largest, 1, {min(catalogue.claims_per_hour, _LONGEST_ARRAY)})"
     purchases = _purchase_hours(events, catalogue, load).selectExpr(
         "'purchase' AS kind", "person", "hour AS time", f"explode({claimable}) AS amount"
     )
-    return union_all([_offer_events(events, load).distinct(), purchases])
+    offer_events = _offer_events(events, load).distinct()
+    return union_all([offer_events.sortWithinPartitions("person", "kind", "offer_id"), purchases])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolens.functions.expressions import named
 from promolens.functions.frames import union_all
-from promolens.functions.skew import repeat_rows, sieve
+from promolens.functions.skew import KeyLoad, repeat_rows, sieve
 from promolens.operators.attribution import RECEIPT_KEY
 from promolens.operators.catalogue import IS_ADVERT, Catalogue
 from promolens.operators.events import EVENTS_SCHEMA, parse_payloads, usable_events
@@ -27,6 +27,7 @@ _SCHEMAS = {
     """,
     "organic": "person STRING, time_trans BIGINT, amount DOUBLE, copies BIGINT",
 }
+_STATE_COLUMNS = [*RECEIPT_KEY, "version", "state"]
 _CUSTOMER_SHELF = "pmod(xxhash64(person), 64)"
 
 
@@ -116,7 +117,8 @@ class FunnelStore:
         """Every receipt's outcome, and whether it was 'inserted', 'updated' or left 'unchanged'."""
         same = " AND ".join(f"state.{name} <=> former.{name}" for name in OUTCOME)
         history = self._journal.read("receipts", unfolded_after=version)
-        return _states(history, version + 1).selectExpr(
+        by_customer = KeyLoad.even(history, "person").gather(history.select(*_STATE_COLUMNS))
+        return _states(by_customer, version + 1).selectExpr(
             *RECEIPT_KEY,
             *[f"state.{name}" for name in OUTCOME],
             f"""CASE WHEN former IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged'
@@ -154,15 +156,17 @@ class FunnelStore:
         return events.where(events.offer_id.isin(changed)).isEmpty()
 
     def _add(self, entry: Entry, arrived: DataFrame) -> None:
-        kept = entry.write("events", deciding_events(arrived, self._catalogue))
+        load = KeyLoad.of(arrived, "person")
+        kept = entry.write("events", deciding_events(arrived, self._catalogue, load))
         customers = kept.select("person")
         events = kept.unionByName(self._saved_rows("events", customers))
         changed = self._save_states(entry, events, self._saved_rows("receipts", customers))
-        entry.write("organic", _organic_changes(_purchases(arrived), changed))
+        entry.write("organic", _organic_changes(_purchases(arrived), changed, load))
 
     def _correct(self, entry: Entry, events: DataFrame) -> None:
         saved_events, saved_states = self._journal.read("events"), self._journal.read("receipts")
-        deciding = deciding_events(events, self._catalogue).select(*saved_events.columns)
+        load = KeyLoad.of(events, "person")
+        deciding = deciding_events(events, self._catalogue, load).select(*saved_events.columns)
         entry.write("events", deciding.exceptAll(saved_events))
         changed = self._save_states(entry, events, saved_states)
         # Every purchase that has been merged is either organic or claimed, and is not new.
@@ -171,11 +175,13 @@ class FunnelStore:
             "person", "state.time_trans", "state.amount", "-state.share AS change"
         )
         new_purchases = union_all([_purchases(events), organic, claimed])
-        entry.write("organic", _organic_changes(new_purchases, changed))
+        entry.write("organic", _organic_changes(new_purchases, changed, load))
 
     def _save_states(self, entry: Entry, events: DataFrame, saved: DataFrame) -> DataFrame:
-        version = entry.version.number
-        states = _states(union_all([saved, self._attribute(events, version)]), version)
+        version, load = entry.version.number, KeyLoad.of(events, "person")
+        # Saved states go where attribution leaves the new ones, which thus need no shuffle.
+        saved = load.gather(saved.select(*_STATE_COLUMNS))
+        states = _states(union_all([self._attribute(events, version, load), saved]), version)
         changed = states.where("NOT state <=> former")
         return entry.write("receipts", changed.selectExpr("*", f"{version} AS version"))
 
@@ -184,10 +190,10 @@ class FunnelStore:
         saved = self._journal.read(table, near=customers)
         return sieve(saved, customers) if self.version() else saved.limit(0)
 
-    def _attribute(self, events: DataFrame, version: int) -> DataFrame:
+    def _attribute(self, events: DataFrame, version: int, load: KeyLoad) -> DataFrame:
         share = "if(time_trans IS NULL, 0D, 1 / if(logged, offers_served, 1)) AS share"
         return (
-            build_timeline(events, self._catalogue)
+            build_timeline(events, self._catalogue, load)
             .where("is_receipt")
             .selectExpr(
                 *RECEIPT_KEY,
@@ -199,9 +205,7 @@ class FunnelStore:
 
 def _states(history: DataFrame, version: int) -> DataFrame:
     """Each receipt's newest ``state``, and its ``former`` one from before ``version``."""
-    # Shuffled by customer, the rows stay in runs with one id, which compress to a fraction.
-    by_customer = history.select(*RECEIPT_KEY, "version", "state").repartition("person")
-    return by_customer.groupBy(*RECEIPT_KEY).agg(
+    return history.groupBy(*RECEIPT_KEY).agg(
         *named(
             state="max_by(state, version)",
             former=f"max_by(state, version) FILTER (WHERE version < {version})",
@@ -225,7 +229,7 @@ def _purchases(events: DataFrame) -> DataFrame:
     return purchases.selectExpr("person", "time AS time_trans", "amount", "1D AS change")
 
 
-def _organic_changes(purchases: DataFrame, changed: DataFrame) -> DataFrame:
+def _organic_changes(purchases: DataFrame, changed: DataFrame, load: KeyLoad) -> DataFrame:
     """New purchases and those that receipts gave up, less those that receipts claimed."""
     claims = changed.selectExpr(
         "person",
@@ -233,9 +237,14 @@ def _organic_changes(purchases: DataFrame, changed: DataFrame) -> DataFrame:
                     state.time_trans, state.amount, -state.share)
            AS (time_trans, amount, change)""",
     ).where("time_trans IS NOT NULL")
+    # Only a busy account has many equal purchases, so only its rows are summed before they meet.
+    ordinary, busy = load.split(purchases.unionByName(claims))
+    return _net_change(load.gather(ordinary)).unionByName(_net_change(busy))
+
+
+def _net_change(changes: DataFrame) -> DataFrame:
     return (
-        purchases.unionByName(claims)
-        .groupBy("person", "time_trans", "amount")
+        changes.groupBy("person", "time_trans", "amount")
         .agg(*named(copies="bigint(rint(sum(change)))"))
         .where("copies != 0")
     )
