@@ -22,7 +22,7 @@ from promolens.operators.profiles import PROFILE_ATTRIBUTES, clean_profiles, lat
 from promolens.operators.timeline import build_timeline, organic_purchases
 from promolens.settings import HORIZON_HOURS, SCORING_DATE
 from promolens.sources.schemas import MEMBERS, OFFER_LIFT, PREPARED_TABLES
-from promolens.sources.scratch import materialize
+from promolens.sources.scratch import materialize, materialize_by_key
 from promolens.sources.tables import CsvTable, SavedTable, read_input
 
 
@@ -172,12 +172,13 @@ class Campaign(CampaignTables):
     def timeline(self) -> DataFrame:
         """The attributed receipts and purchase hours of every customer."""
         timeline = build_timeline(self.events, self.catalogue, self.load)
-        return materialize(timeline) if self.reuse_timeline else timeline
+        if self.reuse_timeline:
+            return materialize_by_key(timeline, "person", self.load.tasks)
+        return timeline
 
     @cached_property
     def features(self) -> DataFrame:
-        timeline = self.load.gather(self.timeline) if self.reuse_timeline else self.timeline
-        return receipt_features(timeline, self.catalogue, self.clean_profiles)
+        return receipt_features(self.timeline, self.catalogue, self.clean_profiles)
 
     @cached_property
     def organic_purchases(self) -> DataFrame:
