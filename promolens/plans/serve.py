@@ -82,9 +82,10 @@ def deploy(
     """Save a campaign's tables for serving, and return their folder and that of the models.
 
     Without a ``models_folder``, models are trained by ``settings`` and saved beside the tables.
+    The CSV files are gzipped, since as plain text they are most of what a deployment writes.
     """
     tables_folder = f"{folder}/tables"
-    save_tables(campaign, SavedCampaign(campaign.spark, tables_folder))
+    save_tables(campaign, SavedCampaign(campaign.spark, tables_folder, "gzip"))
     if models_folder is None:
         models_folder = f"{folder}/models"
         training = train_models(campaign, settings, evaluate=False)
