@@ -29,6 +29,7 @@ from promolens.models.trees import Bins, add_rows, best_splits, margins
 
 _ROWS_FOR_THRESHOLDS = 10_000
 _BATCHES_PER_BLOCK = 6
+_UNKNOWN_OFFER = "The model was not trained on one of these offers."
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 500_000, 4_000_000
 
 # Node numbers and sums of two ranks have to fit a byte.
@@ -96,13 +97,30 @@ class BoostedPredictor:
             if offers:
                 positions = pc.index_in(arrays[-1], pa.array(offers, arrays[-1].type))
                 if positions.null_count:
-                    raise ValueError("The model was not trained on one of these offers.")
+                    raise ValueError(_UNKNOWN_OFFER)
                 columns["_offer"] = positions.to_numpy()
             return pa.array(function(columns))
 
         numbers = [F.expr(f"double({name})") for name in inputs]
         return F.arrow_udf(score, "double")(*numbers, *(["offer_id"] if offers else []))
 
+    def for_offers(self, wanted: Sequence[str]) -> Column:
+        """An array with each row's :attr:`column` under every ``wanted`` offer."""
+        function, inputs = self.function, self.inputs
+        known = {offer: position for position, offer in enumerate(self.offers)}
+        positions = [known.get(offer) for offer in wanted]
+
+        def score(*arrays: pa.Array) -> pa.Array:
+            if None in positions:
+                raise ValueError(_UNKNOWN_OFFER)
+            columns = {name: array.to_numpy() for name, array in zip(inputs, arrays)}
+            scores = np.empty((len(positions), count := len(arrays[0])))
+            for index, position in enumerate(positions):
+                scores[index] = function(columns | {"_offer": np.full(count, position)})
+            return pa.ListArray.from_arrays(np.arange(count + 1) * len(scores), scores.T.ravel())
+
+        return F.arrow_udf(score, "array<double>")(*[F.expr(f"double({name})") for name in inputs])
+
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the prediction as the column ``output``."""
         return rows.withColumn(output, self.column)

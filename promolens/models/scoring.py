@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from promolens.functions.expressions import string_literal
 from promolens.functions.skew import spread
+from promolens.models.boosting import BoostedPredictor
 from promolens.models.completion import predict_completion
 from promolens.models.design import CompletionDesign
 from promolens.models.linear import LinearPredictor
@@ -37,6 +38,11 @@ def score_spend_uplift(customers: DataFrame, models: ModelSet) -> DataFrame:
 
     If nobody has bought without an offer, there is no baseline model and that spend is 0.
     """
+    return _per_offer(_with_spend(customers, models), customers.columns, models)
+
+
+def _with_spend(customers: DataFrame, models: ModelSet) -> DataFrame:
+    """Add ``baseline_spend``, and each offer's spend as a column that is numbered from 0."""
     baseline, by_offer = models.baseline_spend, models.offer_spend
     if baseline:
         scored = predict_spend({"baseline_spend": baseline.predictor}, baseline.inputs, customers)
@@ -47,12 +53,19 @@ def score_spend_uplift(customers: DataFrame, models: ModelSet) -> DataFrame:
     for inputs in {model.inputs for model in outputs.values()}:
         alike = {name: each.predictor for name, each in outputs.items() if each.inputs == inputs}
         scored = predict_spend(alike, inputs, scored)
-    pairs = ", ".join(
-        f"struct({string_literal(model.scope)} AS offer_id, {name} AS offer_spend)"
-        for name, model in outputs.items()
-    )
-    per_offer = f"CAST(array({pairs}) AS ARRAY<STRUCT<offer_id: STRING, offer_spend: DOUBLE>>)"
-    spend = scored.selectExpr(*customers.columns, "baseline_spend", f"inline({per_offer})")
+    return scored
+
+
+def _per_offer(scored: DataFrame, columns: list[str], models: ModelSet, *arrays: str) -> DataFrame:
+    """A row per offer of :func:`_with_spend`, with its element of each of the ``arrays``."""
+    pairs = []
+    for index, offer in enumerate(models.offer_spend):
+        values = [f"{string_literal(offer)} AS offer_id", f"spend_{index} AS offer_spend"]
+        values += [f"{name}[{index}] AS {name}" for name in arrays]
+        pairs.append(f"struct({', '.join(values)})")
+    numbers = ", ".join(f"{name}: DOUBLE" for name in ("offer_spend", *arrays))
+    per_offer = f"CAST(array({', '.join(pairs)}) AS ARRAY<STRUCT<offer_id: STRING, {numbers}>>)"
+    spend = scored.selectExpr(*columns, "baseline_spend", f"inline({per_offer})")
     return spend.selectExpr("*", "offer_spend - baseline_spend AS uplift_rev")
 
 
@@ -62,9 +75,14 @@ def score_offers(
     """The ``probability`` and ``net_uplift`` of every modelled offer for each row of ``customers``.
 
     The rows are spread by their ``key`` before they are multiplied by the offers. Ranking reuses
-    that partitioning, so the scored pairs are never shuffled for it.
+    that partitioning, so the scored pairs are never shuffled for it. Spark forgets it at a Python
+    function, so boosted trees score each customer for all offers before the rows are spread.
     """
-    spend = score_spend_uplift(spread(customers, key), models)
+    if models.completion and isinstance(trees := models.completion.predictor, BoostedPredictor):
+        chances = trees.for_offers(list(models.offer_spend))
+        scored = spread(_with_spend(customers, models).withColumn("probability", chances), key)
+        return net_uplift(_per_offer(scored, customers.columns, models, "probability"), catalogue)
+    spend = _per_offer(spread(_with_spend(customers, models), key), customers.columns, models)
     return net_uplift(predict_completion(models.completion, spend, "probability"), catalogue)
 
 
