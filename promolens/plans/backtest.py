@@ -1,6 +1,7 @@
 """Testing the recommender on the future: learn from the early log, and judge by later sends."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from promolens.functions.expressions import named
 from promolens.models.scoring import score_offers
@@ -32,6 +33,17 @@ def outcomes_by_rank(sends: DataFrame) -> DataFrame:
     )
 
 
+def with_predictions(sends: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Add to each send what ``ranked`` predicts for its customer and offer, or nulls.
+
+    With the offer as a second join key, Spark would shuffle every scored pair again. It is matched
+    within the customer instead, so the pairs stay where they were ranked.
+    """
+    scored = ranked.selectExpr("person AS member", "offer_id AS offer", *_PREDICTIONS)
+    same_pair = F.expr("person = member AND array_contains(array(offer), offer_id)")
+    return sends.join(scored.hint("merge"), same_pair, "left").drop("member", "offer")
+
+
 def backtest_recommendations(
     campaign: Campaign,
     output_folder: str,
@@ -51,10 +63,7 @@ def backtest_recommendations(
     members = early.customer_features(early.tenure_date or SCORING_DATE, split_hour)
     scores = score_offers(members, "person", training.models, early.catalogue)
     later = campaign.features.where(f"time_rec >= {split_hour}")
-    sends = (
-        later.select(*RECEIPT_KEY, "success", "amount")
-        .join(mark_top_offers(scores, ["person"]), ["person", "offer_id"], "left")
-        .select(*RECEIPT_KEY, "success", "amount", *_PREDICTIONS)
-    )
+    outcomes = later.select(*RECEIPT_KEY, "success", "amount")
+    sends = with_predictions(outcomes, mark_top_offers(scores, ["person"]))
     sends = save_table(sends, f"{output_folder}/sends")
     return sends, save_table(outcomes_by_rank(sends), f"{output_folder}/outcomes_by_rank")
