@@ -3,9 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Interaction, StringIndexerModel, VectorAssembler
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from promolens.functions.expressions import json_literal
 from promolens.operators.attribution import RECEIPT_KEY
@@ -83,13 +86,31 @@ class CompletionDesign:
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Add the terms as the sparse vector ``features`` to rows whose features hold no null."""
-        # Interaction expands a categorical column to sparse indicators, even if it stands alone.
-        steps = [
-            VectorAssembler(inputCols=FEATURES, outputCol="_own"),
-            Interaction(inputCols=["_offer"], outputCol="_offers"),
-            Interaction(inputCols=["_offer", "_own"], outputCol="_products"),
-            VectorAssembler(inputCols=["_own", "_offers", "_products"], outputCol="features"),
-        ]
+        width, first_product = len(FEATURES), len(FEATURES) + len(self.offers)
+        size = len(self.terms)
+
+        # A fit builds its vectors anew for each of its first passes, so they are made by the batch.
+        def vectors(*arrays: pa.Array) -> pa.Array:
+            offer, *own = (array.to_numpy(zero_copy_only=False) for array in arrays)
+            values = np.column_stack([*own, np.ones(len(offer)), *own])
+            if np.isnan(values).any():
+                raise ValueError("A feature is null or NaN.")
+            of_first_offer = np.r_[: width + 1, first_product : first_product + width]
+            indices = of_first_offer + np.outer(offer, np.repeat([0, 1, width], [width, 1, width]))
+            kept = values != 0
+            offsets = np.r_[0, kept.sum(axis=1).cumsum()]
+            fields = {
+                "type": np.zeros(len(offer), np.int8),
+                "size": np.full(len(offer), size, np.int32),
+                "indices": pa.ListArray.from_arrays(offsets, indices[kept].astype(np.int32)),
+                "values": pa.ListArray.from_arrays(offsets, values[kept]),
+            }
+            return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
         numbered = rows if "_offer" in rows.columns else self.number_offers(rows)
-        vectors = PipelineModel(steps).transform(numbered)
-        return vectors.selectExpr(*rows.columns, "features")
+        inputs = map(F.expr, ["int(_offer)", *(f"double({name})" for name in FEATURES)])
+        column = F.arrow_udf(vectors, VectorUDT())(*inputs)
+        # Trees split the indicators as categories only if they are marked as such.
+        indicators = [{"idx": index} for index in range(width, first_product)]
+        metadata = {"ml_attr": {"num_attrs": size, "attrs": {"binary": indicators}}}
+        return numbered.select(*rows.columns, column.alias("features", metadata=metadata))
