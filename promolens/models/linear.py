@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from promolens.functions.expressions import double_literal
-from promolens.models.newton import Derivatives, GroupedRows, minimise
+from promolens.models.newton import Derivatives, GroupedRows, RowBlocks, minimise
 
 _SCORE_MARGIN = 0.05
 
@@ -90,9 +90,19 @@ class LinearLearner:
         Given ``fits``, pairs of a model number and a penalty, fit each of those instead, so that a
         search of penalties reads the rows no more often. A fit that does not converge is ``None``.
         """
-        terms = [f"{_term(name, self.log_inputs)} AS {name}" for name in inputs]
-        models = [model for model, _ in fits]
-        grouped = GroupedRows(rows.selectExpr("model", "y", *terms), inputs, models)
+        with RowBlocks(rows, inputs) as blocks:
+            return self.fit_blocks(blocks, [((model,), penalty) for model, penalty in fits])
+
+    def fit_blocks(
+        self, blocks: RowBlocks, fits: Sequence[tuple[tuple[int, ...], float]] = ()
+    ) -> list[LinearPredictor | None]:
+        """Like :meth:`fit_all` for cached rows; a fit pools the rows of all its model numbers."""
+        inputs, matrices = blocks.inputs, blocks.matrices
+        if self.log_inputs:
+            matrices = matrices.mapValues(
+                lambda x: np.vstack([x[0], np.sign(x[1:]) * np.log1p(np.abs(x[1:]))])
+            )
+        grouped = GroupedRows(matrices, [models for models, _ in fits])
         strengths = np.array([penalty for _, penalty in fits] or [self.penalty])[:, None]
         penalties = strengths * np.pad(grouped.factor, ((0, 0), (1, 0))) ** 2
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from promolens.functions.expressions import json_literal
 from promolens.models.design import CompletionDesign
-from promolens.models.newton import Derivatives, GroupedRows, inverse, minimise
+from promolens.models.newton import Derivatives, GroupedRows, RowBlocks, inverse, minimise
 from promolens.operators.features import FEATURES
 
 _WIDTH = len(FEATURES) + 1
@@ -58,11 +58,13 @@ class LogisticLearner:
 
     def fit(self, rows: DataFrame, design: CompletionDesign, label: str) -> LogisticPredictor:
         """Fit to rows with an ``offer_id``, the twelve features and both values of ``label``."""
-        numbered = design.number_offers(rows)
-        grouped = GroupedRows(
-            numbered.selectExpr(*FEATURES, "int(_offer) AS model", f"double({label}) AS y"),
-            FEATURES,
+        numbered = design.number_offers(rows).selectExpr(
+            *FEATURES, "int(_offer) AS model", f"double({label}) AS y"
         )
+        with RowBlocks(numbered, FEATURES) as cached:
+            return self._fit(GroupedRows(cached.matrices), design, label)
+
+    def _fit(self, grouped: GroupedRows, design: CompletionDesign, label: str) -> LogisticPredictor:
         # Per offer, the map from weights of the raw features to those of the standardised ones.
         maps = np.eye(_WIDTH) * np.insert(grouped.deviation, 0, 1.0, axis=1)[:, :, None]
         maps[:, 0, 1:] = grouped.mean

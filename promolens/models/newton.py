@@ -2,20 +2,22 @@
 
 Fitting a model per offer and fold with Spark ML would scan the rows once per model and iteration,
 and its direct solver cannot cope with features that depend on each other, as the gender flags do.
-Here tasks sum every model's gradient and curvature over Arrow batches, and one ``groupBy`` adds
-them up. Only those small matrices leave the executors, and a pseudo-inverse handles the dependent
-features.
+Here the rows are read once and cached as matrices. Tasks sum every model's gradient and curvature
+over them, and one shuffle adds these up. Only those small matrices leave the executors, and a
+pseudo-inverse handles the dependent features.
 """
 
+import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from promolens.functions.expressions import named
-
 MAX_PASSES = 100
 _RELATIVE_NOISE = 1e-12
 
@@ -46,82 +48,107 @@ class Derivatives:
     score_range: np.ndarray | None = None
 
 
+class RowBlocks:
+    """Rows with a label ``y`` and a ``model`` number, cached until the end of a ``with``.
+
+    Each element of ``matrices`` is a number and some of its rows: the label, then the ``inputs``.
+    """
+
+    def __init__(self, rows: DataFrame, inputs: Sequence[str]):
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                model, *columns = (each.to_numpy(zero_copy_only=False) for each in batch)
+                values = np.array(columns)
+                for number in np.unique(model).tolist():
+                    block = number, values.compress(model == number, axis=1)
+                    yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+        numbers = [f"double({name}) AS {name}" for name in ("y", *inputs)]
+        packed = rows.selectExpr("model", *numbers).mapInArrow(pack, "block BINARY")
+        self.inputs = inputs
+        self.matrices = packed.rdd.map(lambda row: pickle.loads(row.block))
+        # Filled at once, or fits that run side by side would each read and cache the rows.
+        self.matrices.persist(StorageLevel.MEMORY_AND_DISK).count()
+
+    def __enter__(self) -> "RowBlocks":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.unpersist()
+
+    def unpersist(self) -> None:
+        """Free the cached rows."""
+        self.matrices.unpersist()
+
+
 class GroupedRows:
-    """Rows with a label ``y`` and a ``model`` number, standardised within each model.
+    """The matrices of :class:`RowBlocks`, standardised within each model.
 
-    Arrays have one entry per model that has rows, in the order of ``models``. With ``fits``, a list
-    of model numbers that may repeat, they have one per fit instead. Position 0 of all weights is
-    the intercept.
+    Arrays have one entry per model that has rows, in the order of ``models``. With ``fits`` they
+    have one per fit instead; a fit names the model numbers whose rows it learns from together.
+    Position 0 of all weights is the intercept.
     """
 
-    def __init__(self, rows: DataFrame, inputs: Sequence[str], fits: Sequence[int] = ()):
-        def each_input(aggregate: str) -> str:
-            return f"array({', '.join(f'{aggregate}(double({name}))' for name in inputs)})"
+    def __init__(self, matrices: RDD, fits: Sequence[tuple[int, ...]] = ()):
+        def moments(values: np.ndarray) -> tuple:
+            return values.shape[1], values.mean(axis=1), values.var(axis=1)
 
-        moments = rows.groupBy("model").agg(
-            *named(y="avg(y)", mean=each_input("avg"), deviation=each_input("stddev_pop"))
-        )
-        by_model = {row.model: row for row in moments.collect()}
-        entries = [by_model[model] for model in fits or sorted(by_model)]
-        models, label_mean, mean, deviation = map(np.array, zip(*entries))
+        def pooled(one: tuple, other: tuple) -> tuple:
+            share, gap = other[0] / (one[0] + other[0]), other[1] - one[1]
+            variance = (1 - share) * (one[2] + share * gap**2) + share * other[2]
+            return one[0] + other[0], one[1] + share * gap, variance
+
+        by_model = matrices.mapValues(moments).reduceByKey(pooled).collectAsMap()
+        fits = fits or [(model,) for model in sorted(by_model)]
+        entries = [reduce(pooled, (by_model[n] for n in fit if n in by_model)) for fit in fits]
+        _, means, variances = map(np.array, zip(*entries))
+        mean, deviation = means[:, 1:], np.sqrt(variances[:, 1:])
         varies = deviation > _RELATIVE_NOISE * np.abs(mean)
-        self.models = models
-        self.label_mean = label_mean
+        self.models = np.array(sorted(by_model))
+        self.label_mean = means[:, 0]
         self.mean = mean
         self.deviation = np.where(varies, deviation, 0.0)
         self.factor = np.divide(1.0, deviation, out=np.zeros_like(deviation), where=varies)
-        numbers = [f"double({name}) AS {name}" for name in ("y", *inputs)]
-        self._rows = rows.selectExpr("model", *numbers)
+        self._matrices = matrices
+        self._fits_by_model = defaultdict(list)
+        for fit, models in enumerate(fits):
+            for model in models:
+                self._fits_by_model[model].append(fit)
 
     def derivatives(self, loss: str, weights: np.ndarray) -> Derivatives:
         """One pass over the rows, at the given weights of the standardised inputs."""
         scale = np.pad(self.factor, ((0, 0), (1, 0)), constant_values=1.0)
-        curvature = [f"curvature_{j}" for j in range(weights.shape[1])]
-        measures = ["value", "low", "high", "slope", *curvature]
-        schema = ", ".join(["fit BIGINT", "i BIGINT", *(f"{name} DOUBLE" for name in measures)])
-        curvature_row = ", ".join(f"sum({name})" for name in curvature)
-        sums = f"array(sum(value), min(low), max(high), sum(slope), {curvature_row})"
-        per_task = self._task_sums(LOSSES[loss], weights * scale, ["fit", "i", *measures])
-        matrix_rows = (
-            self._rows.mapInArrow(per_task, schema).groupBy("fit", "i").agg(*named(sums=sums))
-        )
-        table = np.array([row.sums for row in sorted(matrix_rows.collect())], dtype=float)
-        table = table.reshape(*weights.shape, -1)
+        sums = self._sums(LOSSES[loss], weights * scale)
+        value, slope, bend, low, high = map(np.array, zip(*(sums[fit] for fit in sorted(sums))))
         return Derivatives(
-            loss=table[:, 0, 0],
-            gradient=table[:, :, 3] * scale,
-            curvature=table[:, :, 4:] * scale[:, :, None] * scale[:, None, :],
-            score_range=table[:, 0, 1:3],
+            loss=value,
+            gradient=slope * scale,
+            curvature=bend * scale[:, :, None] * scale[:, None, :],
+            score_range=np.column_stack([low, high]),
         )
 
-    def _task_sums(self, loss: Callable, weights: np.ndarray, columns: list[str]) -> Callable:
-        """A function that reduces a partition to one row per fit and row of its curvature."""
-        models, means = self.models, self.mean
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((*weights.shape, 4 + weights.shape[1]))
-            sums[:, :, 1:3] = np.inf, -np.inf
-            seen = np.zeros(weights.shape, dtype=bool)
-            for batch in batches:
-                model, label, *inputs = (each.to_numpy(zero_copy_only=False) for each in batch)
-                terms = np.array([np.ones(len(batch)), *inputs])
-                for number in np.unique(model):
-                    fits, rows = np.flatnonzero(models == number), np.flatnonzero(model == number)
-                    x, y = terms.take(rows, axis=1), label[rows]
-                    x[1:] -= means[fits[0], :, None]
-                    seen[fits] = True
-                    for fit in fits:
-                        # A step that overshoots may overflow; the search then halves it.
-                        with np.errstate(all="ignore"):
-                            value, slope, bend = loss(y, z := weights[fit] @ x)
-                            sums[fit, :, 0] += value.sum()
-                            sums[fit, :, 1] = z.min(initial=sums[fit, 0, 1])
-                            sums[fit, :, 2] = z.max(initial=sums[fit, 0, 2])
-                            sums[fit, :, 3] += x @ slope
-                            sums[fit, :, 4:] += (x * bend) @ x.T
-            yield pa.record_batch([*np.nonzero(seen), *sums[seen].T], columns)
-
-        return add_up
+    def _sums(self, loss: Callable, weights: np.ndarray) -> dict[int, tuple]:
+        """Each fit's loss, gradient and curvature, and its lowest and highest score."""
+        fits_by_model, centres = self._fits_by_model, np.pad(self.mean, ((0, 0), (1, 0)))
+
+        def of_block(block: tuple[int, np.ndarray]) -> Iterator[tuple[int, tuple]]:
+            model, values = block
+            for fit in fits_by_model[model]:
+                x = values - centres[fit, :, None]
+                x[0] = 1.0
+                # A step that overshoots may overflow; the search then halves it.
+                with np.errstate(all="ignore"):
+                    value, slope, bend = loss(values[0], z := weights[fit] @ x)
+                    sums = value.sum(), x @ slope, (x * bend) @ x.T, z.min(), z.max()
+                yield fit, sums
+
+        def add_up(one: tuple, other: tuple) -> tuple:
+            merges = np.add, np.add, np.add, np.minimum, np.maximum
+            with np.errstate(all="ignore"):
+                return tuple(merge(*pair) for merge, *pair in zip(merges, one, other))
+
+        tasks = min(self._matrices.getNumPartitions(), len(weights))
+        return self._matrices.flatMap(of_block).reduceByKey(add_up, tasks).collectAsMap()
 
 
 def inverse(curvature: np.ndarray) -> np.ndarray:

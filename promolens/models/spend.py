@@ -15,6 +15,7 @@ from promolens.models.candidates import (
     default_regressors,
     mark_best,
 )
+from promolens.models.estimators import Predictor
 from promolens.models.metrics import regression_metrics, sides_as_columns
 from promolens.models.spend_fits import (
     Fit,
@@ -22,6 +23,7 @@ from promolens.models.spend_fits import (
     ScopeVectors,
     find_scopes,
     fit_all,
+    name_fits,
     predict_spend,
     score_all,
     store_by_scope,
@@ -86,23 +88,25 @@ class SpendTrainer:
         """Each candidate's training and test error in every scope."""
         settings = by_name(candidates or default_regressors())
         with ScopeVectors(self.rows, self._tasks_per_fit) as vectors:
-            scored = self._fit_and_score(vectors, settings.values(), [None])
-        keys = ["scope", "setting", "n_rows"]
-        report = sides_as_columns(
-            regression_metrics(scored, [*keys, "split"], "amount", "predicted"),
-            keys,
+            fitted = self._fit_candidates(vectors, settings.values(), [None])
+        scored = score_all(self.rows, fitted)
+        errors = sides_as_columns(
+            regression_metrics(scored, ["fit", "split"], "amount", "predicted"),
+            ["fit"],
             "split",
             n_train=("train", "n"),
             n_test=("test", "n"),
             **{f"{side}_{m}": (side, m) for m in ("mse", "r2") for side in ("train", "test")},
         )
+        report = name_fits(errors, fitted).drop("loss")
         return report.fillna(0, ["n_train", "n_test"]).withColumnRenamed("setting", "model")
 
     def tune(self, candidates: Sequence[Candidate] | None = None) -> tuple[DataFrame, list[Model]]:
         """Cross-validate candidates per scope, and refit the one with the least squared error."""
         settings = by_name(candidates or default_regressor_grid())
         with ScopeVectors(self.rows, self._tasks_per_fit) as vectors:
-            per_fold = _fold_errors(self._fit_and_score(vectors, settings.values(), range(FOLDS)))
+            fitted = self._fit_candidates(vectors, settings.values(), range(FOLDS))
+            per_fold = _fold_errors(self.rows, fitted)
             results = materialize(mark_best(per_fold, "valid_mse", ["scope"]))
             best = {row.scope: settings[row.setting] for row in results.where("is_best").collect()}
             winners = {each: best[each.label] for each in self._large_scopes if each.label in best}
@@ -126,17 +130,16 @@ class SpendTrainer:
             parts.append(rows.selectExpr(*columns, split, f"{predicted} AS predicted"))
         return union_all(parts)
 
-    def _fit_and_score(
+    def _fit_candidates(
         self, vectors: ScopeVectors, candidates: Iterable[Candidate], held_out: Iterable[int | None]
-    ) -> DataFrame:
+    ) -> dict[Fit, Predictor]:
         fits = [
             Fit(scope, candidate, fold)
             for fold, candidate, scope in product(held_out, candidates, self._large_scopes)
         ]
         fitted = fit_all(vectors, fits)
         failed = {(fit.scope, fit.candidate) for fit in fits if fit not in fitted}
-        whole = {fit: fitted[fit] for fit in fitted if (fit.scope, fit.candidate) not in failed}
-        return score_all(self.rows, whole)
+        return {fit: fitted[fit] for fit in fitted if (fit.scope, fit.candidate) not in failed}
 
     def _models(self, vectors: ScopeVectors, chosen: Mapping[Scope, Candidate]) -> list[Model]:
         fits = [
@@ -150,15 +153,17 @@ class SpendTrainer:
         return [Model(each.role, each.name, each.inputs, *outcome[each]) for each in self._scopes]
 
 
-def _fold_errors(scored: DataFrame) -> DataFrame:
-    keys = ["scope", "setting", "fold", "loss", "n_rows"]
-    return sides_as_columns(
-        regression_metrics(validation_sides(scored), [*keys, "side"], "amount", "predicted"),
+def _fold_errors(rows: DataFrame, fitted: Mapping[Fit, Predictor]) -> DataFrame:
+    scored, keys = validation_sides(score_all(rows, fitted)), ["fit", "fold"]
+    errors = sides_as_columns(
+        regression_metrics(scored, [*keys, "side"], "amount", "predicted"),
         keys,
         "side",
         n_valid=("valid", "n"),
         **{f"{side}_{m}": (side, m) for side in ("valid", "train") for m in ("mse", "r2")},
     ).fillna(0, ["n_valid"])
+    labels = ["scope", "setting", "fold", "loss", "n_rows"]
+    return name_fits(errors, fitted).select(*labels, *errors.drop(*keys).columns)
 
 
 def _clipped(prediction: str, scope: Scope) -> str:

@@ -5,7 +5,7 @@ A scope is the set of rows that one model is about: an offer's completions, or t
 
 import logging
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -15,13 +15,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from promolens.functions.expressions import json_literal, named, string_literal
+from promolens.functions.expressions import flag, json_literal, named, string_literal
 from promolens.functions.frames import literal_table, run_concurrently, union_all
 from promolens.models.boosting import BoostedPredictor, TrainingSet, fit_boosted, shares_passes
 from promolens.models.candidates import Candidate
 from promolens.models.estimators import Predictor, SparkPredictor, in_training_order
 from promolens.models.linear import LinearLearner, LinearPredictor
-from promolens.models.splits import training_folds
+from promolens.models.newton import RowBlocks
+from promolens.models.splits import FOLDS, training_folds
 from promolens.models.store import OFFER_SPEND
 from promolens.operators.attribution import RECEIPT_KEY
 from promolens.operators.features import FEATURES
@@ -33,10 +34,7 @@ logger = logging.getLogger(__name__)
 BASELINE_LABEL = "baseline"
 
 _POSITIVE_LOSSES = ("gamma", "tweedie")
-_SCORED_SCHEMA = """
-    scope STRING, n_rows BIGINT, split STRING, fold INT, amount DOUBLE,
-    setting STRING, loss STRING, held_out INT, predicted DOUBLE
-"""
+_SCORED_SCHEMA = "split STRING, fold INT, amount DOUBLE, fit INT, predicted DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -110,6 +108,7 @@ class ScopeVectors:
         self.rows = rows
         self.tasks_per_fit = tasks_per_fit
         self._cached: dict[Scope, DataFrame] = {}
+        self._blocks: list[tuple[Sequence[Scope], RowBlocks]] = []
 
     def __enter__(self) -> "ScopeVectors":
         return self
@@ -117,6 +116,8 @@ class ScopeVectors:
     def __exit__(self, *error: object) -> None:
         for vectors in self._cached.values():
             vectors.unpersist()
+        for _, blocks in self._blocks:
+            blocks.unpersist()
 
     def of(self, scope: Scope) -> DataFrame:
         """The scope's inputs and ``label``, in a repeatable order."""
@@ -127,6 +128,17 @@ class ScopeVectors:
             self._cached[scope] = ordered.selectExpr(*columns).persist()
         return self._cached[scope]
 
+    def blocks(self, scopes: Sequence[Scope]) -> tuple[Sequence[Scope], RowBlocks]:
+        """At least these scopes, and their training rows numbered by scope, fold and sign."""
+        for held, blocks in self._blocks:
+            if set(scopes) <= set(held):
+                return held, blocks
+        model = f"2 * ({FOLDS} * scope_number + fold) + {flag('amount > 0')}"
+        numbered = _number_scopes(self.rows.where(f"fold IN {training_folds(None)}"), scopes)
+        rows = numbered.selectExpr(*FEATURES, "amount AS y", f"{model} AS model")
+        self._blocks.append((scopes, RowBlocks(rows, FEATURES)))
+        return self._blocks[-1]
+
 
 def find_scopes(rows: DataFrame) -> list[Scope]:
     """Summarise labelled rows by scope, of which there is at most one per catalogue offer."""
@@ -148,9 +160,10 @@ def find_scopes(rows: DataFrame) -> list[Scope]:
 def fit_all(vectors: ScopeVectors, fits: Sequence[Fit]) -> dict[Fit, Predictor]:
     """Carry out fits on labelled rows; one without rows predicts a mean.
 
-    All fits of one linear kind share their passes over the rows, whatever their penalties, and so
-    do all boosted trees. Other Spark ML estimators are fitted several at a time, each distributed
-    over a cached copy of its scope. A fit that does not converge is logged and left out.
+    All linear fits share one cached copy of the rows. Those of one kind share their passes over it,
+    whatever their penalties, and all boosted trees share theirs. Other Spark ML estimators are
+    fitted several at a time, each distributed over a cached copy of its scope. A fit that does not
+    converge is logged and left out.
     """
     fitted, linear, boosted, others = {}, defaultdict(list), [], []
     for fit in fits:
@@ -163,12 +176,12 @@ def fit_all(vectors: ScopeVectors, fits: Sequence[Fit]) -> dict[Fit, Predictor]:
         else:
             others.append(fit)
 
-    rows = vectors.rows
-    actions = [partial(_fit_linear, rows, learner, alike) for learner, alike in linear.items()]
+    scopes = list(dict.fromkeys(fit.scope for alike in linear.values() for fit in alike))
+    actions = [partial(_fit_linear, *vectors.blocks(scopes), *kind) for kind in linear.items()]
     ordered = {fit.scope: vectors.of(fit.scope) for fit in boosted}
     actions.append(partial(_fit_boosted, ordered, boosted, vectors.tasks_per_fit))
     actions += [partial(_fit_estimator, vectors.of(fit.scope), fit) for fit in others]
-    for found in run_concurrently(rows.sparkSession, actions):
+    for found in run_concurrently(vectors.rows.sparkSession, actions):
         fitted.update(found)
     for fit in [fit for fit, predictor in fitted.items() if predictor is None]:
         logger.warning("%s did not converge for %s", fit.candidate.name, fit.scope.label)
@@ -177,13 +190,39 @@ def fit_all(vectors: ScopeVectors, fits: Sequence[Fit]) -> dict[Fit, Predictor]:
 
 
 def score_all(rows: DataFrame, fitted: Mapping[Fit, Predictor]) -> DataFrame:
-    """Each scope's rows once for every fit of that scope, with the ``predicted`` amount."""
-    by_scope = defaultdict(dict)
-    for fit, predictor in fitted.items():
-        by_scope[fit.scope][fit] = predictor
-    plans = [partial(_score_scope, rows, scope, own) for scope, own in by_scope.items()]
+    """Each scope's rows once for every fit of that scope, with the ``predicted`` amount.
+
+    ``fit`` is the fit's position in ``fitted``, and ``held_out`` its fold. Grouping by that number
+    is much cheaper than by names, which :func:`name_fits` adds afterwards.
+    """
+    alone, together = defaultdict(dict), defaultdict(dict)
+    for number, (fit, predictor) in enumerate(fitted.items()):
+        by_scope = alone if isinstance(predictor, SparkPredictor) else together
+        by_scope[fit.scope][number] = predictor
+    plans = [partial(_score_scope, rows, scope, own) for scope, own in alone.items()]
+    if together:
+        plans.append(partial(_score_together, rows, together))
     no_rows = literal_table(rows.sparkSession, [], _SCORED_SCHEMA)
-    return union_all([no_rows, *run_concurrently(rows.sparkSession, plans)])
+    scored = union_all([no_rows, *run_concurrently(rows.sparkSession, plans)])
+    folds = json_literal([fit.held_out for fit in fitted], "ARRAY<INT>")
+    return scored.selectExpr("*", f"{folds}[fit] AS held_out")
+
+
+def name_fits(report: DataFrame, fits: Iterable[Fit]) -> DataFrame:
+    """Replace the ``fit`` of :func:`score_all` by its scope, setting, loss and scope's size."""
+    labels = json_literal(
+        [
+            {
+                "scope": fit.scope.label,
+                "setting": fit.candidate.name,
+                "loss": fit.candidate.loss,
+                "n_rows": fit.scope.size,
+            }
+            for fit in fits
+        ],
+        "ARRAY<STRUCT<scope: STRING, setting: STRING, loss: STRING, n_rows: BIGINT>>",
+    )
+    return report.selectExpr(f"inline(array({labels}[fit]))", "* EXCEPT (fit)")
 
 
 def predict_spend(
@@ -206,47 +245,56 @@ def predict_spend(
     return rows.withColumns(boosted).selectExpr("*", *linear).drop("features")
 
 
-def _all_predictions(predictors: Sequence[Predictor], inputs: Sequence[str]) -> Column:
-    """An array with the amount of each linear or boosted predictor.
+def _number_scopes(rows: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
+    """The rows of these scopes, with their scope's position as ``scope_number``."""
+    numbers = [
+        {"role": scope.role, "scope": scope.name, "scope_number": number}
+        for number, scope in enumerate(scopes)
+    ]
+    table = literal_table(rows.sparkSession, numbers, "role STRING, scope STRING, scope_number INT")
+    return rows.join(F.broadcast(table), ["role", "scope"])
+
+
+def _all_predictions(predictors: Iterable[Iterable[Predictor]]) -> Column:
+    """An array with the amount of each linear or boosted predictor of the row's ``scope_number``.
 
     As SQL, a large search takes longer to compile in every task than to evaluate.
     """
-    functions = [predictor.function for predictor in predictors]
+    functions = [[predictor.function for predictor in own] for own in predictors]
+    counts = np.array([len(own) for own in functions])
 
     def score(*arrays: pa.Array) -> pa.Array:
-        columns = {name: array.to_numpy() for name, array in zip(inputs, arrays)}
-        amounts = np.empty((len(functions), len(arrays[0])))
-        for index, function in enumerate(functions):
-            amounts[index] = function(columns)
-        offsets = np.arange(len(arrays[0]) + 1) * len(functions)
-        return pa.ListArray.from_arrays(offsets, amounts.T.ravel())
+        scopes, *inputs = (array.to_numpy() for array in arrays)
+        offsets = np.r_[0, counts[scopes].cumsum()]
+        amounts = np.empty(offsets[-1])
+        for scope in np.unique(scopes):
+            rows = np.flatnonzero(scopes == scope)
+            columns = {name: values[rows] for name, values in zip(FEATURES, inputs)}
+            for index, function in enumerate(functions[scope]):
+                amounts[offsets[rows] + index] = function(columns)
+        return pa.ListArray.from_arrays(offsets, amounts)
 
-    return F.arrow_udf(score, "array<double>")(*[F.expr(f"double({name})") for name in inputs])
+    numbers = [F.expr(f"double({name})") for name in FEATURES]
+    return F.arrow_udf(score, "array<double>")("scope_number", *numbers)
 
 
-def _score_scope(rows: DataFrame, scope: Scope, fitted: Mapping[Fit, Predictor]) -> DataFrame:
-    alone = [fit for fit in fitted if isinstance(fitted[fit], SparkPredictor)]
-    together = [fit for fit in fitted if fit not in alone]
-    columns = {f"fit_{index}": fitted[fit] for index, fit in enumerate(alone)}
-    labels = json_literal(
-        [
-            {"setting": fit.candidate.name, "loss": fit.candidate.loss, "held_out": fit.held_out}
-            for fit in [*alone, *together]
-        ],
-        "ARRAY<STRUCT<setting: STRING, loss: STRING, held_out: INT>>",
-    )
-    amounts = f"concat(array({', '.join(columns)}), together)"
-    return (
-        predict_spend(columns, scope.inputs, rows.where(scope.condition))
-        .withColumn("together", _all_predictions([fitted[fit] for fit in together], scope.inputs))
-        .selectExpr("split", "fold", "amount", f"posexplode_outer({amounts}) AS (fit, predicted)")
-        .selectExpr(
-            f"{string_literal(scope.label)} AS scope",
-            f"{scope.size}L AS n_rows",
-            "* EXCEPT (fit)",
-            f"{labels}[fit] AS labels",
-        )
-        .select("scope", "n_rows", "split", "fold", "amount", "labels.*", "predicted")
+def _score_together(rows: DataFrame, fitted: Mapping[Scope, Mapping[int, Predictor]]) -> DataFrame:
+    amounts = _all_predictions(own.values() for own in fitted.values())
+    fits = json_literal([list(own) for own in fitted.values()], "ARRAY<ARRAY<INT>>")
+    scored = _number_scopes(rows, list(fitted)).withColumn("amounts", amounts)
+    return _row_per_fit(scored, f"{fits}[scope_number]", "amounts")
+
+
+def _score_scope(rows: DataFrame, scope: Scope, fitted: Mapping[int, Predictor]) -> DataFrame:
+    columns = {f"fit_{number}": predictor for number, predictor in fitted.items()}
+    scored = predict_spend(columns, scope.inputs, rows.where(scope.condition))
+    fits = json_literal(list(fitted), "ARRAY<INT>")
+    return _row_per_fit(scored, fits, f"array({', '.join(columns)})")
+
+
+def _row_per_fit(rows: DataFrame, fits: str, amounts: str) -> DataFrame:
+    return rows.selectExpr("*", f"posexplode_outer({amounts}) AS (place, predicted)").selectExpr(
+        "split", "fold", "amount", f"{fits}[place] AS fit", "predicted"
     )
 
 
@@ -276,18 +324,15 @@ def _fit_boosted(
 
 
 def _fit_linear(
-    rows: DataFrame, learner: LinearLearner, fits: Sequence[Fit]
+    scopes: Sequence[Scope], blocks: RowBlocks, learner: LinearLearner, fits: Sequence[Fit]
 ) -> dict[Fit, Predictor]:
-    """Send each row to every training set with its scope and fold; penalties share the sets."""
-    numbers, models_by_cell = {}, defaultdict(list)
-    for fit in fits:
-        numbers.setdefault((fit.scope, fit.held_out), len(numbers))
-    for (scope, held_out), number in numbers.items():
-        for fold in training_folds(held_out):
-            models_by_cell[f"{fold}/{scope.role}/{scope.name}"].append(number)
-    lookup = json_literal(models_by_cell, "MAP<STRING, ARRAY<INT>>")
-    numbered = rows.where(_usable_amounts(learner.loss)).selectExpr(
-        *FEATURES, "amount AS y", f"explode({lookup}[concat(fold, '/', role, '/', scope)]) AS model"
-    )
-    penalties = [(numbers[fit.scope, fit.held_out], fit.candidate.learner.penalty) for fit in fits]
-    return dict(zip(fits, learner.fit_all(numbered, FEATURES, penalties), strict=True))
+    """Pool for each fit the :meth:`ScopeVectors.blocks` of its folds that its loss can use."""
+    numbers = {scope: number for number, scope in enumerate(scopes)}
+    signs = (1,) if learner.loss in _POSITIVE_LOSSES else (0, 1)
+
+    def models(fit: Fit) -> tuple[int, ...]:
+        cells = (FOLDS * numbers[fit.scope] + fold for fold in training_folds(fit.held_out))
+        return tuple(2 * cell + sign for cell in cells for sign in signs)
+
+    pooled = [(models(fit), fit.candidate.learner.penalty) for fit in fits]
+    return dict(zip(fits, learner.fit_blocks(blocks, pooled), strict=True))

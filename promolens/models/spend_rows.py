@@ -13,6 +13,13 @@ from promolens.sources.scratch import materialize
 _ROUNDING_NOISE = 1e-9
 
 
+def store_for_spend(features: DataFrame) -> DataFrame:
+    """Store what :func:`offer_spend_rows` reads: all outcomes, and the rest of each success."""
+    details = f"if(success = 1, struct({', '.join([*RECEIPT_KEY, *FEATURES])}), NULL)"
+    stored = materialize(features.selectExpr("success", "amount", f"{details} AS details"))
+    return stored.select("success", "amount", "details.*")
+
+
 def offer_spend_rows(
     features: DataFrame, quantile: float = TRIM_QUANTILE, among_successes: bool = False
 ) -> DataFrame:

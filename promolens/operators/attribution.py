@@ -2,6 +2,7 @@
 
 Both steps are windows over one customer's events of one offer. Repeats are counted away before
 that shuffle, so a window holds at most three rows per campaign hour however busy the customer is.
+Events that are already gathered by customer lose their few repeats within the first window instead.
 """
 
 from pyspark.sql import DataFrame
@@ -34,14 +35,33 @@ def link_views(events: DataFrame) -> DataFrame:
     and ``unviewed`` a receipt that no view belongs to. Every receipt thus has exactly one row with
     one of the two marks.
     """
+    return _place_views(distinct_offer_events(events))
+
+
+def _link_gathered_views(events: DataFrame) -> DataFrame:
+    """:func:`link_views` without a hash table of all events: sorted, repeats are neighbours.
+
+    Only the last copy of a receipt can be followed by its view, so that one stays. Repeated views
+    stay too, since no more than one of them is a ``first_view``.
+    """
+    repeated = f"lead(time) OVER ({_IN_ORDER}) <=> time AND lead(step) OVER ({_IN_ORDER}) <=> step"
+    steps = events.where("kind != 'purchase'").selectExpr(
+        "person", "offer_id", "time", f"{_STEP} AS step"
+    )
+    linked = _place_views(steps, f"{repeated} AS repeated")
+    return linked.where(f"step = {VIEW} OR NOT repeated").drop("repeated")
+
+
+def _place_views(steps: DataFrame, *more_columns: str) -> DataFrame:
     receipt_or_view = f"nullif(step, {COMPLETION})"
     before = f"lag({receipt_or_view}) IGNORE NULLS OVER ({_IN_ORDER})"
     after = f"lead({receipt_or_view}) IGNORE NULLS OVER ({_IN_ORDER})"
-    return distinct_offer_events(events).selectExpr(
+    return steps.selectExpr(
         "*",
         f"max(if(step = {RECEIPT}, time, NULL)) OVER ({_SO_FAR}) AS time_rec",
         f"step = {VIEW} AND {before} <=> {RECEIPT} AS first_view",
         f"step = {RECEIPT} AND NOT {after} <=> {VIEW} AS unviewed",
+        *more_columns,
     )
 
 
@@ -114,15 +134,17 @@ def attribute_completions(events: DataFrame, catalogue: Catalogue) -> DataFrame:
     )
 
 
-def credited_receipts(events: DataFrame, catalogue: Catalogue) -> DataFrame:
+def credited_receipts(events: DataFrame, catalogue: Catalogue, gathered: bool = False) -> DataFrame:
     """One row per receipt with its view and its credited completion.
 
     ``open_until`` is the end of validity of a viewed advertisement that no logged completion has
-    claimed, and null for every other receipt.
+    claimed, and null for every other receipt. ``gathered`` says that the events are partitioned by
+    customer already, and that those of busy accounts are distinct.
     """
     waiting = "is_advert AND time_view IS NOT NULL AND NOT credited"
+    linked = _link_gathered_views(events) if gathered else link_views(events)
     return (
-        link_completions(link_views(events), catalogue)
+        link_completions(linked, catalogue)
         .where("is_receipt")
         .selectExpr(
             *RECEIPT_KEY,

@@ -1,6 +1,7 @@
 """From raw log rows to the four kinds of event that attribution works with."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from promolens.functions.expressions import named
 from promolens.functions.payloads import plain_decimal, unified_offer_id
@@ -42,6 +43,16 @@ def parse_payloads(log: DataFrame) -> DataFrame:
     )
 
 
+def _having(parsed: DataFrame, field: str) -> DataFrame:
+    """The rows whose payload holds ``field``.
+
+    Spark would copy the parsing into a plain filter, and run it ahead of any later filter by
+    customer. Behind a generator it runs once, and only for the rows that those filters leave.
+    """
+    once = parsed.withColumn(field, F.explode(F.array(field)))
+    return once.where(f"{field} IS NOT NULL")
+
+
 def usable_events(parsed: DataFrame) -> DataFrame:
     """The usable rows by ``kind``, repeats included.
 
@@ -49,10 +60,10 @@ def usable_events(parsed: DataFrame) -> DataFrame:
     once, with the event names pushed down to the files.
     """
     placed = parsed.where("person IS NOT NULL AND time IS NOT NULL")
-    offer_events = placed.where(f"{_IS_OFFER_EVENT} AND offer_id IS NOT NULL").selectExpr(
+    offer_events = _having(placed.where(_IS_OFFER_EVENT), "offer_id").selectExpr(
         f"{_OFFER_EVENT_KIND} AS kind", "person", "offer_id", "time", "double(NULL) AS amount"
     )
-    purchases = placed.where(f"{_IS_PURCHASE} AND amount IS NOT NULL").selectExpr(
+    purchases = _having(placed.where(_IS_PURCHASE), "amount").selectExpr(
         "'purchase' AS kind", "person", "string(NULL) AS offer_id", "time", "amount"
     )
     return offer_events.unionByName(purchases)

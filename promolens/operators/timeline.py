@@ -188,7 +188,7 @@ def build_timeline(
     ``load`` is that of the events by ``person``; passing it saves a scan.
     """
     load = load or KeyLoad.of(events, "person")
-    receipts = credited_receipts(_offer_events(events, load), catalogue).selectExpr(
+    receipts = credited_receipts(_offer_events(events, load), catalogue, gathered=True).selectExpr(
         "*", "coalesce(time_comp, time_view, time_rec) AS hour"
     )
     rows = _attach_to_completions(union_all([receipts, _purchase_hours(events, catalogue, load)]))

@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.functions.skew import KeyLoad
-from promolens.models.spend_rows import baseline_spend_rows, offer_spend_rows
+from promolens.models.spend_rows import baseline_spend_rows, offer_spend_rows, store_for_spend
 from promolens.operators.catalogue import Catalogue, clean_offers
 from promolens.operators.events import parse_payloads, usable_events
 from promolens.operators.features import (
@@ -79,8 +79,10 @@ class CampaignTables(ABC):
 
     @cached_property
     def offer_spend_rows(self) -> DataFrame:
-        """The training rows of the offers' spend models."""
-        return offer_spend_rows(self.stored_features)
+        """The training rows of the offers' spend models; stored features are reused, if any."""
+        is_stored = "stored_features" in vars(self)
+        features = self.stored_features if is_stored else store_for_spend(self.features)
+        return offer_spend_rows(features)
 
     @cached_property
     def baseline_spend_rows(self) -> DataFrame:
